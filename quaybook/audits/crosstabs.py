@@ -69,13 +69,13 @@ def wrong_totals(sheets: DataFrame) -> DataFrame:
         "addend",
         F.when(~is_withheld(cell), tolerant_number(cell)),
     )
-    computed = F.when(F.count("addend") == F.count("*"), F.sum("addend")).alias("computed")
+    sums = F.sum("addend").alias("summed"), F.bool_or(F.col("addend").isNull()).alias("is_unknown")
 
-    row_sums = addends.groupBy("sheet_id", "row_no", TOTAL_LABEL).agg(computed)
-    year_sums = addends.groupBy("sheet_id", "year").agg(computed)
+    row_sums = addends.groupBy("sheet_id", "row_no", TOTAL_LABEL).agg(*sums)
+    year_sums = addends.groupBy("sheet_id", "year").agg(*sums)
     total_rows = rows.filter(is_total_label(F.col("month_name")))
     year_totals = look_up(
-        unpivot_years(total_rows, "sheet_id", "row_no"), year_sums, ["sheet_id", "year"]
+        unpivot_years(total_rows, "sheet_id", "row_no"), year_sums, ["sheet_id", "year"], "left"
     )
     checks = _checks(row_sums, F.lit(TOTAL_LABEL), F.col(TOTAL_LABEL)).union(
         _checks(year_totals, F.concat(F.lit("y"), "year"), cell)
@@ -129,5 +129,11 @@ def ledger_crosstab_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _checks(sums: DataFrame, column_name: Column, total: Column) -> DataFrame:
-    stated = with_pinned_column(sums, "stated", figure(total))
-    return stated.select("sheet_id", "row_no", column_name.alias("column_name"), "stated", "computed")
+    checkable = sums.filter(~F.col("is_unknown").eqNullSafe(True))
+    return with_pinned_column(checkable, "stated", figure(total)).select(
+        "sheet_id",
+        "row_no",
+        column_name.alias("column_name"),
+        "stated",
+        F.coalesce("summed", zero()).alias("computed"),
+    )

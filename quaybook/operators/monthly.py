@@ -31,7 +31,7 @@ def published_totals() -> list[Column]:
     return [
         F.col("weight").cast("double").alias("rundvekt_tonn"),
         F.col("value").cast("double").alias("forstehandsverdi_nok"),
-        F.col("rows").cast("bigint"),
+        F.col("rows").cast("bigint").alias("rows"),
     ]
 
 

@@ -37,6 +37,15 @@ class Screened(NamedTuple):
         return Screened(self.rows, write_parquet(self.rejected, f"{folder}/{name}_rejected"))
 
 
+def faulty_files(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """The files in which any row has a ``fault_rank``, each with its foremost ``fault``."""
+    return (
+        rows.filter(F.col("fault_rank").isNotNull())
+        .groupBy(*file_columns)
+        .agg(fault_name(F.min("fault_rank")).alias("fault"))
+    )
+
+
 def screen_files(rows: DataFrame, file_columns: Sequence[str]) -> Screened:
     """Drop every row of a file in which any row has a ``fault_rank``, and report these files.
 
@@ -44,11 +53,7 @@ def screen_files(rows: DataFrame, file_columns: Sequence[str]) -> Screened:
     last record can still condemn its first.
     """
     rows = staged(rows)
-    rejected = staged(
-        rows.filter(F.col("fault_rank").isNotNull())
-        .groupBy(*file_columns)
-        .agg(fault_name(F.min("fault_rank")).alias("fault"))
-    )
+    rejected = staged(faulty_files(rows, file_columns))
     return Screened(rows.join(rejected, file_columns[0], "left_anti").drop("fault_rank"), rejected)
 
 

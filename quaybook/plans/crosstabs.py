@@ -100,9 +100,8 @@ def publish_crosstabs(files: Deliveries, output: str) -> Screened:
         cells, rejected = current_file_cells(files, origin).report(output, origin.dataset)
         # File and record break the ties, so that one crowded month can be sorted by many tasks.
         rows = _monthly_rows(cells.orderBy(*PERIOD, "file_id", "record_no"))
-        for file_format, stored in write_parquet_and_csv(rows, output, origin.dataset).items():
-            tags = F.lit(origin.dataset).alias("dataset"), F.lit(file_format).alias("file_format")
-            outputs.append(stored.select(*tags, "*"))
+        stored = write_parquet_and_csv(rows, output, origin.dataset)
+        outputs.append(stored.select(F.lit(origin.dataset).alias("dataset"), "*"))
         reports.append(rejected)
     return Screened(reduce(DataFrame.union, outputs), reduce(DataFrame.union, reports))
 

@@ -50,7 +50,7 @@ def export_table(files: Deliveries) -> DataFrame:
     cells = [field_at(F.col("fields"), F.col("numbers")[at]) for at in range(len(names))]
     return (
         explode_records(blocks.withColumn("numbers", numbers))
-        .filter(F.when(fault.isNull(), True).otherwise(stop))
+        .filter(F.when(fault.isNull(), F.col("record_no").isNotNull()).otherwise(stop))
         .select(*(null_if_missing(cell).alias(name) for cell, name in zip(cells, names)))
     )
 

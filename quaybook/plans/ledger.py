@@ -25,6 +25,7 @@ from quaybook.operators.monthly import (
 from quaybook.operators.screening import Screened
 from quaybook.sinks.files import write_csv, write_parquet, write_together
 from quaybook.sinks.scratch import scratch_folder, staged
+from quaybook.sources.delimited import read_delimited
 from quaybook.sources.tables import read_ledger, read_table, table_path
 from quaybook.vocabulary import LEDGER_ALIASES, MONTH_NAMES, Aliases
 
@@ -44,9 +45,13 @@ def monthly_table(
     return Screened(sort_by_period(months), bad_number_rows(ledger, date_formats))
 
 
-def roll_up_ledger(spark: SparkSession, source: str, output: str) -> Screened:
-    """Write the ``monthly_table`` of the Parquet ledger at ``source`` to ``<output>/monthly``."""
-    return monthly_table(spark.read.parquet(source)).write(output, "monthly")
+def roll_up_ledger(
+    spark: SparkSession, source: str, output: str, date_formats: Sequence[str] | None = None
+) -> Screened:
+    """Write the ``monthly_table`` of a Parquet or ``.csv`` ledger to ``<output>/monthly``."""
+    is_text = source.lower().rstrip("/").endswith(".csv")
+    raw = read_delimited(spark, source, multi_line=True) if is_text else spark.read.parquet(source)
+    return monthly_table(raw, date_formats=date_formats).write(output, "monthly")
 
 
 def ledger_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

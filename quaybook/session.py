@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small cached table is written as few files rather than one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the call site of every column expression triples the time spent building plans.
+    # The JVM lower-cases these labels just as well, without three seconds of set-up per executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -48,16 +48,19 @@ def write_csv(
     return rows.sparkSession.read.csv(path, schema=schema, multiLine=True, **dialect)
 
 
-def write_parquet_and_csv(rows: DataFrame, folder: str, stem: str) -> dict[str, DataFrame]:
-    """Compute ``rows`` once and write them as ``<stem>.parquet`` and ``<stem>.csv``."""
+def write_parquet_and_csv(rows: DataFrame, folder: str, stem: str) -> DataFrame:
+    """Compute ``rows`` once and write them as ``<stem>.parquet`` and ``<stem>.csv``.
+
+    Returns the rows of both outputs, after a column ``file_format``.
+    """
     rows = rows.persist()
     try:
-        return {
-            "parquet": write_parquet(rows, f"{folder}/{stem}.parquet"),
-            "csv": write_csv(rows, f"{folder}/{stem}.csv"),
-        }
+        parquet = write_parquet(rows, f"{folder}/{stem}.parquet")
+        csv = write_csv(rows, f"{folder}/{stem}.csv")
     finally:
         rows.unpersist()
+    tagged = parquet.select(F.lit("parquet").alias("file_format"), "*")
+    return tagged.union(csv.select(F.lit("csv"), "*"))
 
 
 def replace_extract_years(rows: DataFrame, path: str, years: Collection[int] = ()) -> DataFrame:

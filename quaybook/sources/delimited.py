@@ -1,11 +1,10 @@
 """Headed text tables of a known dialect, read by Spark's own splittable CSV reader."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quaybook.functions.fields import has_surplus, split_fields
 from quaybook.functions.inference import inferred_type, strip_ascii
 from quaybook.functions.text import null_if_missing
 from quaybook.operators.columns import column_named, distinct_names
@@ -15,30 +14,43 @@ _RAGGED = "_ragged_record"
 
 def read_delimited(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    paths: str | list[str],
     separator: str = ";",
     encoding: str = "UTF-8",
     multi_line: bool = False,
 ) -> DataFrame:
     """Read files that share one header as text columns, with missing cells as nulls.
 
-    Short records are padded. A surplus field, or a file with another header, stops the job.
-    ``multi_line`` allows quoted line breaks, at the price of one task per file; UTF-16 implies it.
+    Short records are padded, and a surplus field stops the job. ``multi_line`` allows quoted line
+    breaks at the price of one task per file; UTF-16 implies it. For files whose headers or dialects
+    differ, see ``quaybook.plans.exports.export_table``.
     """
-    options = {
+    dialect = {
         "sep": separator,
         "encoding": encoding,
         "escape": '"',
         "multiLine": multi_line or encoding.upper().startswith("UTF-16"),
     }
-    header = spark.read.options(**options).csv(paths).first()
+    header = spark.read.csv(paths, **dialect).first()
     if header is None:
         raise ValueError(f"No header in {paths}")
-    # Spark would number a repeated "2023" as "20231", which looks like a year.
+
+    # Left to itself, Spark would rename a repeated "2023" to "20231", which looks like a year.
     names = distinct_names(name or "" for name in header)
-    schema = StructType([StructField(name, StringType()) for name in (*names, _RAGGED)])
-    table = spark.read.options(**options).csv(paths, schema=schema, header=True)
-    return table
+    table = spark.read.option("columnPruning", False).csv(
+        paths,
+        StructType([StructField(name, StringType()) for name in (*names, _RAGGED)]),
+        header=True,
+        enforceSchema=names != list(header),
+        columnNameOfCorruptRecord=_RAGGED,
+        **dialect,
+    )
+    ragged = F.btrim(_RAGGED, F.lit("\r\n"))
+    is_too_long = has_surplus(split_fields(ragged, F.lit(separator)), F.lit(len(names)))
+    stop = F.raise_error(F.format_string("Surplus field in: %s", ragged))
+    return table.filter(F.when(is_too_long, stop).otherwise(True)).select(
+        *(null_if_missing(column_named(name)).alias(name) for name in names)
+    )
 
 
 def cast_inferred_types(table: DataFrame) -> DataFrame:
@@ -47,11 +59,8 @@ def cast_inferred_types(table: DataFrame) -> DataFrame:
     if not texts:
         return table
     kinds = table.agg(*map(inferred_type, texts.values())).first()
-    return table.withColumns(
-        {
-            name: null_if_missing(text)
-            if kind in ("string", "empty")
-            else strip_ascii(null_if_missing(text)).cast(kind)
-            for (name, text), kind in zip(texts.items(), kinds)
-        }
-    )
+    typed = {}
+    for (name, text), kind in zip(texts.items(), kinds):
+        cell = null_if_missing(text)
+        typed[name] = cell if kind in ("string", "empty") else strip_ascii(cell).cast(kind)
+    return table.withColumns(typed)

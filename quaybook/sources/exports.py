@@ -18,6 +18,7 @@ from quaybook.sources import unpack
 from quaybook.sources.deliveries import Deliveries, as_table, with_origin
 from quaybook.sources.records import (
     parse_records,
+    raw_records,
     record_fault_rank,
     role_texts,
     spread_blocks,
@@ -69,10 +70,7 @@ def sniff_separators(blocks: DataFrame) -> DataFrame:
     records, the header being one. A file without any separator is one consistent column.
     """
     signs = list(SNIFFED_SEPARATORS.values())
-    header = F.when(F.col("first_record_no") == 1, F.col("header_record"))
-    records = blocks.select(
-        "file_id", F.explode(F.concat(F.array(header), F.col("records"))).alias("record")
-    ).filter(F.col("record").isNotNull())
+    records = raw_records(blocks, "file_id").filter(F.col("record").isNotNull())
     bare = F.col("bare")
     tally = [F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(sign))) for sign in signs]
     supports = (

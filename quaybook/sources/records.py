@@ -5,8 +5,10 @@ so the records of one huge file are split, parsed and summed by as many tasks as
 """
 
 import io
-from collections.abc import Callable, Iterator, Mapping
+import string
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -51,7 +53,7 @@ def unpack_files(files: DataFrame, unpack: Unpacker) -> DataFrame:
 
 def spread_blocks(blocks: DataFrame, file_id: str) -> DataFrame:
     """Deal the blocks out over the cluster, whichever files they come from."""
-    return blocks.repartition(file_id, "first_record_no")
+    return blocks.hint("rebalance", file_id, "first_record_no")
 
 
 def with_header(blocks: DataFrame, separator: Column) -> DataFrame:
@@ -61,6 +63,15 @@ def with_header(blocks: DataFrame, separator: Column) -> DataFrame:
     return named.withColumn("width", F.array_size("header"))
 
 
+def raw_records(blocks: DataFrame, *keep: str) -> DataFrame:
+    """Each unsplit ``record`` with its ``record_no``. The header is number 0, and null if absent."""
+    is_first = F.col("first_record_no") == 1
+    headed = F.when(is_first, F.concat(F.array("header_record"), "records"))
+    record_no = F.col("first_record_no") + F.col("offset") - is_first.cast("int")
+    records = F.posexplode(headed.otherwise(F.col("records"))).alias("offset", "record")
+    return blocks.select("*", records).select(*keep, record_no.alias("record_no"), "record")
+
+
 def explode_records(blocks: DataFrame) -> DataFrame:
     """One row per data record, with ``record_no`` from 1 and its ``fields``.
 
@@ -77,8 +88,13 @@ def explode_records(blocks: DataFrame) -> DataFrame:
 def role_texts(blocks: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """The records with ``<role>_no`` and ``<role>_text``, given each role's column number."""
     bound = blocks.withColumns({f"{role}_no": number for role, number in columns.items()})
-    return explode_records(bound).withColumns(
-        {f"{role}_text": field_at(F.col("fields"), F.col(f"{role}_no")) for role in columns}
+    return with_role_texts(explode_records(bound), columns)
+
+
+def with_role_texts(records: DataFrame, roles: Iterable[str]) -> DataFrame:
+    """Add ``<role>_text``, the field in the column ``<role>_no``."""
+    return records.withColumns(
+        {f"{role}_text": field_at(F.col("fields"), F.col(f"{role}_no")) for role in roles}
     )
 
 
@@ -146,7 +162,7 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     """The file's bytes, or the stored file itself if it was too large to be held in a row."""
     if content is not None:
         return io.BytesIO(content)
-    system, location = FileSystem.from_uri(path)
+    system, location = FileSystem.from_uri(quote(path, safe=string.punctuation))
     return system.open_input_file(location)
 
 

@@ -38,7 +38,7 @@ Unpacker = Callable[[BinaryIO], Iterator[Block]]
 def export_blocks(file: BinaryIO) -> Iterator[Block]:
     """The blocks of a text file in UTF-8, UTF-16 or Latin-1."""
     encoding = detect_encoding(file)
-    return _blocks(_records(_lines(file, encoding)), Block(encoding=encoding))
+    return line_blocks(text_lines(file, encoding), Block(encoding=encoding))
 
 
 def archive_blocks(file: BinaryIO, max_records: int | None = None) -> Iterator[Block]:
@@ -46,14 +46,14 @@ def archive_blocks(file: BinaryIO, max_records: int | None = None) -> Iterator[B
 
     With ``max_records`` reading stops there, and what follows need not be UTF-8.
     """
-    archive = _intact_archive(file)
+    archive = intact_archive(file)
     if archive is None:
         return iter([Block(read_fault="not_zip")])
     member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
     if member is None:
         return iter([Block(read_fault="no_csv")])
 
-    records = _records(_lines(archive.open(member), "utf-8"))
+    records = _records(text_lines(archive.open(member), "utf-8"))
     if max_records is None:
         is_utf8 = _decodes(archive.open(member), "utf-8")
     else:
@@ -79,7 +79,8 @@ def detect_encoding(file: BinaryIO) -> str:
     return encoding
 
 
-def _intact_archive(file: BinaryIO) -> zipfile.ZipFile | None:
+def intact_archive(file: BinaryIO) -> zipfile.ZipFile | None:
+    """The opened ZIP if all its members can be read and match their checksums, else None."""
     try:
         archive = zipfile.ZipFile(file)
         return archive if archive.testzip() is None else None
@@ -87,6 +88,17 @@ def _intact_archive(file: BinaryIO) -> zipfile.ZipFile | None:
         return None
 
 
+def text_lines(file: BinaryIO, encoding: str) -> Iterable[str]:
+    """The lines of a file with their ends, and without a byte order mark."""
+    codec = "utf-8-sig" if encoding == "utf-8" else encoding
+    return io.TextIOWrapper(file, codec, errors="surrogateescape", newline="\n")
+
+
+def line_blocks(lines: Iterable[str], file: Block) -> Iterator[Block]:
+    """The records in these lines as blocks that are otherwise like ``file``."""
+    return _blocks(_records(lines), file)
+
+
 def _decodes(file: BinaryIO, encoding: str) -> bool:
     decoder = codecs.getincrementaldecoder(encoding)()
     try:
@@ -98,11 +110,6 @@ def _decodes(file: BinaryIO, encoding: str) -> bool:
     return True
 
 
-def _lines(file: BinaryIO, encoding: str) -> Iterable[str]:
-    codec = "utf-8-sig" if encoding == "utf-8" else encoding
-    return io.TextIOWrapper(file, codec, errors="surrogateescape", newline="\n")
-
-
 def _records(lines: Iterable[str]) -> Iterator[str]:
     """The non-empty records, without their line ends."""
     for text in _joined_lines(lines):
