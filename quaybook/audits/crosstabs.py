@@ -12,14 +12,16 @@ from quaybook.functions.cells import (
     is_unreported,
     is_withheld,
 )
-from quaybook.functions.numbers import tolerant_number, zero
+from quaybook.functions.numbers import SUM, tolerant_number, zero
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.crosstab import (
     distinct_rows,
     latest_figures,
-    month_cells,
+    month_rows,
+    per_year,
     unpivot_years,
     with_month,
+    year_headers,
 )
 from quaybook.operators.joins import look_up
 from quaybook.operators.ledger import current_sales_lines
@@ -62,32 +64,14 @@ def wrong_totals(sheets: DataFrame) -> DataFrame:
 
     Gaps add nothing. A total is not checked if it, or a cell under it, is withheld or unreadable.
     """
-    rows = distinct_rows(sheets, TOTAL_LABEL)
-    cell = F.col("cell")
-    addends = with_pinned_column(
-        month_cells(rows, "sheet_id", "row_no", TOTAL_LABEL),
-        "addend",
-        F.when(~is_withheld(cell), tolerant_number(cell)),
-    )
-    sums = F.sum("addend").alias("summed"), F.bool_or(F.col("addend").isNull()).alias("is_unknown")
-
-    row_sums = addends.groupBy("sheet_id", "row_no", TOTAL_LABEL).agg(*sums)
-    year_sums = addends.groupBy("sheet_id", "year").agg(*sums)
-    total_rows = rows.filter(is_total_label(F.col("month_name")))
-    year_totals = look_up(
-        unpivot_years(total_rows, "sheet_id", "row_no"), year_sums, ["sheet_id", "year"], "left"
-    )
-    checks = _checks(row_sums, F.lit(TOTAL_LABEL), F.col(TOTAL_LABEL)).union(
-        _checks(year_totals, F.concat(F.lit("y"), "year"), cell)
-    )
+    checks = _row_checks(sheets).unionByName(_year_checks(sheets))
     amounts = {
         "stated": F.col("stated"),
         "computed": F.col("computed"),
         "difference": F.col("stated") - F.col("computed"),
     }
-    return checks.filter(amounts["difference"] != 0).withColumns(
-        {name: amount.cast("double") for name, amount in amounts.items()}
-    )
+    failed = checks.filter(amounts["difference"] != 0).distinct()
+    return failed.withColumns({name: amount.cast("double") for name, amount in amounts.items()})
 
 
 def crosstab_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +112,43 @@ def ledger_crosstab_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return reconcile(read_ledger(spark, data_dir), read_sheets(spark, data_dir))
 
 
-def _checks(sums: DataFrame, column_name: Column, total: Column) -> DataFrame:
-    checkable = sums.filter(~F.col("is_unknown").eqNullSafe(True))
-    return with_pinned_column(checkable, "stated", figure(total)).select(
+def _row_checks(sheets: DataFrame) -> DataFrame:
+    row_sum = F.aggregate(per_year(sheets, _addend), zero().cast(SUM), lambda a, b: a + b)
+    return (
+        with_pinned_column(month_rows(sheets), "stated", figure(F.col(TOTAL_LABEL)))
+        .filter(F.col("stated").isNotNull())
+        .transform(with_pinned_column, "computed", row_sum)
+        .select("sheet_id", "row_no", F.lit(TOTAL_LABEL).alias("column_name"), "stated", "computed")
+    )
+
+
+def _year_checks(sheets: DataFrame) -> DataFrame:
+    def year_sum(at: int) -> Column:
+        addend = F.col("addends")[at]
+        return F.when(F.count(addend) == F.count("*"), F.sum(addend))
+
+    years = list(map(int, year_headers(sheets)))
+    by_year = F.map_from_arrays(F.lit(years), F.array(*map(year_sum, range(len(years)))))
+    sums = (
+        distinct_rows(month_rows(sheets))
+        .select("sheet_id", per_year(sheets, _addend).alias("addends"))
+        .groupBy("sheet_id")
+        .agg(by_year.alias("sums"))
+    )
+    total_rows = sheets.filter(is_total_label(F.col("month_name")))
+    totals = unpivot_years(total_rows, "sheet_id", "row_no")
+    has_no_months = F.col("sums").isNull()
+    computed = F.when(has_no_months, zero()).otherwise(F.try_element_at("sums", F.col("year")))
+    stated = with_pinned_column(totals, "stated", figure(F.col("cell")))
+    return look_up(stated, sums, ["sheet_id"], "left").select(
         "sheet_id",
         "row_no",
-        column_name.alias("column_name"),
+        F.concat(F.lit("y"), "year").alias("column_name"),
         "stated",
-        F.coalesce("summed", zero()).alias("computed"),
+        computed.alias("computed"),
     )
+
+
+def _addend(cell: Column) -> Column:
+    """What a month cell adds to its totals, or null if that cannot be known."""
+    return F.when(~is_withheld(cell), tolerant_number(cell))

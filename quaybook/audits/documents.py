@@ -89,7 +89,8 @@ def settle_lots(ledger: DataFrame) -> DataFrame:
     noted, sold = F.col("noted"), F.col("sold")
     lots = (
         rows.filter(F.col("landed_at").isNotNull())
-        .groupBy("vessel_id", "receiver_id", F.to_date("landed_at").alias("landing_day"), "species_code")
+        .withColumn("landing_day", F.to_date("landed_at"))
+        .groupBy("vessel_id", "receiver_id", "landing_day", "species_code")
         .agg(
             F.sum(F.when(is_document_type(LANDING_NOTE), F.col("weight"))).alias("noted"),
             F.sum(F.when(F.col("is_sale"), F.col("weight"))).alias("sold"),

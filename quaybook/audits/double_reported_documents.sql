@@ -1,6 +1,8 @@
 WITH documents AS (
     SELECT document_id,
-        list_sort(list((vessel_id, receiver_id, landing_day, species_code, weight, value))) AS lines,
+        list_sort(
+            list((vessel_id, receiver_id, landing_day, species_code, weight, value))
+        ) AS lines,
         sum(weight)::DOUBLE AS rundvekt_tonn
     FROM current_sales
     WHERE replaces_id IS NULL

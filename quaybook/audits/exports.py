@@ -57,9 +57,10 @@ def separator_sniffing(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_types(files: Deliveries) -> DataFrame:
     """The type that all cells of each column fit, for the files that can be read as tables."""
     records = explode_records(export_blocks(as_table(files, "file_id")))
-    cells = explode_cells(records.withColumn("fault_rank", record_fault_rank()), "file_id", "fault_rank")
     return (
-        cells.groupBy("file_id", "column_no", "header")
+        records.withColumn("fault_rank", record_fault_rank())
+        .transform(explode_cells, "file_id", "fault_rank")
+        .groupBy("file_id", "column_no", "header")
         .agg(
             (F.count("record_no") - F.count("cell")).alias("missing_cells"),
             inferred_type(F.col("cell")).alias("inferred_type"),

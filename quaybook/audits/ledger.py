@@ -44,7 +44,7 @@ def ledger_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_values(ledger: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """The values in the named ledger columns that the one-column tables in ``known`` lack.
 
-    Only different values are compared, so a value on a third of the rows costs no more than another.
+    Only different values are compared, so a very common one costs no more than a rare one.
     """
     strangers = [
         ledger.select(name)

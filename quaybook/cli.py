@@ -65,7 +65,8 @@ def _clean(spark: SparkSession, args: Args) -> Screened:
 
 def _to_crosstab(spark: SparkSession, args: Args) -> DataFrame:
     """Publish a ledger as crosstabs per species."""
-    return ledger.publish_species_crosstabs(spark.read.parquet(args.source), args.output, args.years)
+    raw = spark.read.parquet(args.source)
+    return ledger.publish_species_crosstabs(raw, args.output, args.years)
 
 
 def _year(spark: SparkSession, args: Args) -> Screened:

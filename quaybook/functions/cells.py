@@ -45,19 +45,29 @@ def is_unit_cell(cell: Column) -> Column:
 
 def is_unreported(cell: Column) -> Column:
     """Whether a cell is missing or blank."""
-    return is_missing(cell) | (strip(cell) == "")
+    return is_missing(cell) | _is_sign(cell, "")
 
 
 def is_withheld(cell: Column) -> Column:
     """Whether a cell hides its amount behind a dot."""
-    return strip(cell).eqNullSafe(WITHHELD_SIGN)
+    return _is_sign(cell, WITHHELD_SIGN)
 
 
 def is_nil(cell: Column) -> Column:
     """Whether a cell says with a dash that nothing was landed."""
-    return strip(cell).eqNullSafe(NIL_SIGN)
+    return _is_sign(cell, NIL_SIGN)
 
 
 def figure(cell: Column) -> Column:
     """The amount that a cell really states: a dash is 0; gaps, dots, units and junk are null."""
-    return F.when(~is_unreported(cell) & ~is_withheld(cell), tolerant_number(cell))
+    return F.when(~is_missing(cell) & ~_is_sign(cell, "", WITHHELD_SIGN), tolerant_number(cell))
+
+
+def _is_sign(cell: Column, *signs: str) -> Column:
+    """Whether the stripped cell is one of ``signs``; the commonest cells need no stripping."""
+    starts_with_digit = (cell >= "0") & (cell < ":")
+    return (
+        F.when(cell.isNull() | starts_with_digit, False)
+        .when(cell == NIL_SIGN, NIL_SIGN in signs)
+        .otherwise(strip(cell).isin(*signs))
+    )

@@ -13,10 +13,14 @@ from quaybook.functions.text import strip
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _YEAR = r"(?!0000)(\d{4})"
-_OFFSET = r"[+-]\d\d:\d\d"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = r"([T ]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)"
 _ISO = rf"{_YEAR}-(\d\d?)-(\d\d?)(?:{_ISO_TIME}(?:Z|{_OFFSET})?)?"
 _DAY_FIRST = rf"(\d\d?)\.(\d\d?)\.{_YEAR}( \d\d?:\d\d(?::\d\d)?)?"
+_ISO_DAY = rf"^{_YEAR}-\d\d-\d\d\z"
+_DOTTED_DAY = rf"^\d\d\.\d\d\.{_YEAR}\z"
+# A cast that fails costs an exception, so text without three numbers in a row is never cast.
+_ANY_DAY = r"\d[-.]\d\d?[-.]\d"
 
 # Groups 1-4 are year, month, day and time of an ISO date, groups 5-8 day, month, year and time of a
 # day-first one. Unmatched groups are empty, so any other text is rewritten to "--".
@@ -35,12 +39,13 @@ def parse_timestamp_utc(text: Column, formats: Sequence[str] | None = None) -> C
     """
     if formats:
         return _parse_with_formats(strip(text), formats)
-    local = F.regexp_replace(text, _ANY_TEXT, _AS_ISO).try_cast("timestamp_ntz")
-    stated_offset = F.when(text.contains(":"), F.regexp_substr(text, F.lit(_OFFSET)))
-    offset = F.when(stated_offset.isNull(), F.expr("INTERVAL '0:00' HOUR TO MINUTE")).otherwise(
-        stated_offset.try_cast("interval hour to minute")
+    # Most dates are bare days of ten characters, which are read much faster without rewriting.
+    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return (
+        F.when(text.rlike(_ISO_DAY), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(_DOTTED_DAY), reordered.try_cast("timestamp_ntz"))
+        .when(text.rlike(_ANY_DAY), _parse_any_notation(text))
     )
-    return local - offset
 
 
 def as_instant(utc_time: Column) -> Column:
@@ -68,6 +73,13 @@ def year_and_month_of_index(index: Column) -> dict[str, Column]:
     return {"year": F.floor(index / 12).cast("int"), "month": (index % 12 + 1).cast("int")}
 
 
+def _parse_any_notation(text: Column) -> Column:
+    local = F.regexp_replace(text, _ANY_TEXT, _AS_ISO).try_cast("timestamp_ntz")
+    offset = F.regexp_extract(F.concat(text, F.lit("+00:00")), _OFFSET, 0)
+    hhmm = F.replace(offset, F.lit(":")).cast("int")
+    return local - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+
+
 def _parse_with_formats(text: Column, formats: Sequence[str]) -> Column:
     # The added " Z" pins text without an offset to UTC; text with one only fits the plain pattern.
     pinned = F.concat(text, F.lit(" Z"))

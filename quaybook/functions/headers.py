@@ -33,7 +33,7 @@ def label_column_no(header: Column) -> Column:
 
 
 def year_columns(header: Column) -> Column:
-    """A ``(year, column_no)`` struct for each all-digit name; of a repeated one the first counts."""
+    """A ``(year, column_no)`` struct for the first occurrence of each all-digit name."""
     return F.transform(
         F.array_distinct(F.filter(header, _is_year)),
         lambda name: F.struct(

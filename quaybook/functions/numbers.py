@@ -12,7 +12,9 @@ from quaybook.functions.text import is_missing, strip
 from quaybook.vocabulary import NIL_SIGN, WITHHELD_SIGN
 
 NUMBER = "decimal(28,6)"
-NUMERAL_PATTERN = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+SUM = "decimal(38,6)"
+
+_NUMERAL_PATTERN = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 # The usual notation, which needs neither stripping nor care for exponents and is always in range.
 _PLAIN_PATTERN = r"^-?\d[\d ]{0,20}+(?:[.,]\d*+)?\z"
@@ -28,30 +30,32 @@ def numeral(text: Column) -> Column:
     # A decimal cast fails or stalls on huge exponents, also where they only make the value vanish.
     vanishes = F.abs(text.try_cast("double")) < 1e-7
     value = F.when(vanishes, zero()).otherwise(text.try_cast(NUMBER))
-    return F.when(text.rlike(NUMERAL_PATTERN), value)
+    return F.when(text.rlike(_NUMERAL_PATTERN), value)
 
 
 def strict_number(text: Column) -> Column:
     """A ledger amount: missing text is 0, spaces go and a comma is the decimal mark."""
-    return _number(text, numeral(_compact(strip(text))))
+    return _number(text, _any_strict(text))
 
 
 def tolerant_number(text: Column) -> Column:
     """A crosstab amount: as ``strict_number``, but placeholders are 0 and NBSP and breaks go."""
-    stripped = strip(text)
-    unbroken = F.translate(stripped, ", \xa0\t\r\n", ".")
-    is_placeholder = stripped.isin("", NIL_SIGN, WITHHELD_SIGN)
-    return _number(text, F.when(is_placeholder, zero()).otherwise(numeral(unbroken)))
+    return F.when(text == NIL_SIGN, zero()).otherwise(_number(text, _any_tolerant(text)))
 
 
 def is_bad_strict_number(text: Column) -> Column:
     """Whether ``strict_number`` is null, found without parsing the numbers in usual notation."""
-    return ~is_missing(text) & ~text.rlike(_PLAIN_PATTERN) & numeral(_compact(strip(text))).isNull()
+    return _is_unusual(text) & _any_strict(text).isNull()
+
+
+def is_bad_tolerant_number(text: Column) -> Column:
+    """Whether ``tolerant_number`` is null, found without parsing the numbers in usual notation."""
+    return (text != NIL_SIGN) & _is_unusual(text) & _any_tolerant(text).isNull()
 
 
 def document_code(text: Column) -> Column:
     """A document type as a number, so that ``0``, ``00`` and ``0.0`` agree; null for junk."""
-    return F.when(text == "0", zero()).otherwise(numeral(strip(text)))
+    return F.when(text == "0", zero()).when(text == "1", 1).otherwise(numeral(strip(text)))
 
 
 def or_raise(number: Column, text: Column) -> Column:
@@ -77,5 +81,19 @@ def _number(text: Column, unusual: Column) -> Column:
     )
 
 
+def _is_unusual(text: Column) -> Column:
+    return ~text.rlike(_PLAIN_PATTERN) & ~is_missing(text)
+
+
+def _any_strict(text: Column) -> Column:
+    return numeral(_compact(strip(text)))
+
+
+def _any_tolerant(text: Column) -> Column:
+    stripped = strip(text)
+    unbroken = F.translate(stripped, ", \xa0\t\r\n", ".")
+    return F.when(stripped.isin("", NIL_SIGN, WITHHELD_SIGN), zero()).otherwise(numeral(unbroken))
+
+
 def _compact(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit(" ")), F.lit(","), F.lit("."))

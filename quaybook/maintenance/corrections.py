@@ -1,10 +1,13 @@
 """The ledger and its monthly totals as they stand after all corrections."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.concurrency import together
+from quaybook.functions.numbers import NUMBER
 from quaybook.maintenance.loads import yearly_loads
 from quaybook.operators.groups import replacements
 from quaybook.operators.ledger import LINE_KEY, VERSION_ORDER, bind_ledger, parse_rows
@@ -38,55 +41,63 @@ class CorrectedTotals:
     """Stored totals of the current sales lines per group, which corrections adjust.
 
     ``<output>/lines`` holds what each line now adds as ``sale``, and what that took back as
-    ``withdrawn``. ``<output>/totals`` holds the sums. A load is one step in each, in this order, so
-    a job that stops between the two finishes the second from the first.
+    ``withdrawn``. ``<output>/totals`` holds the sums and follows it step by step, so a job that
+    stops between the two catches up without its input.
     """
 
     def __init__(self, spark: SparkSession, output: str, groups: Mapping[str, str]):
         """``groups`` gives the name and SQL type of each column that the totals are kept by."""
         self.groups = list(groups)
         group_schema = ", ".join(f"{name} {kind}" for name, kind in groups.items())
-        sale = f"struct<{group_schema}, weight decimal(28,6), value decimal(28,6)>"
+        sale = f"struct<{group_schema}, weight {NUMBER}, value {NUMBER}>"
         line_schema = (
             "document_id bigint, line_no int, version_no int, received_at timestamp_ntz, "
-            f"sale {sale}, withdrawn {sale}"
+            f"extract_year int, sale {sale}, withdrawn {sale}"
         )
         total_schema = f"{group_schema}, {TOTALS_SCHEMA}, action string, extract_year int"
         self.lines = KeyedTable(spark, f"{output}/lines", line_schema, LINE_KEY)
         self.totals = KeyedTable(spark, f"{output}/totals", total_schema, self.groups)
 
-    def apply(self, label: str, raw: DataFrame, extract_year: int | None = None) -> None:
-        """Merge raw ledger rows, noting their ``extract_year`` on the totals that they change."""
-        if not self.lines.has(label):
-            self.lines.merge(label, self._line_changes(raw))
-        if not self.totals.has(label):
-            changes = self._total_changes(self.lines.history(label))
-            self.totals.merge(label, changes.withColumn("extract_year", F.lit(extract_year)))
-
-    def _line_changes(self, raw: DataFrame) -> DataFrame:
-        sale = F.when(F.col("is_sale"), F.struct(*self.groups, "weight", "value"))
-        arriving = parse_rows(bind_ledger(raw)).select(*LINE_KEY, *VERSION_ORDER, sale.alias("sale"))
-        stored = self.lines.versions_of(raw).drop("withdrawn")
-        changes = replacements(arriving, stored, LINE_KEY, VERSION_ORDER)
-        return changes.withColumn("withdrawn", F.col("previous.sale"))
+    def apply(self, label: str, raw: DataFrame) -> None:
+        """Merge raw ledger rows into the lines and the totals."""
+        self.record(label, raw)
+        self.settle()
+
+    def record(self, label: str, raw: DataFrame) -> None:
+        """Merge raw ledger rows into the lines."""
+        if self.lines.has(label):
+            return
+        sale = F.when(F.col("is_sale"), F.struct(*self.groups, "weight", "value")).alias("sale")
+        rows = parse_rows(bind_ledger(raw)).select(*LINE_KEY, *VERSION_ORDER, "extract_year", sale)
+        stored = self.lines.versions_of(raw).drop("withdrawn", "extract_year")
+        changes = replacements(rows, stored, LINE_KEY, VERSION_ORDER)
+        self.lines.merge(label, changes.withColumn("withdrawn", F.col("previous.sale")))
+
+    def settle(self) -> None:
+        """Bring the totals up to the recorded lines. The next load may be recorded meanwhile."""
+        for label in self.totals.behind(self.lines):
+            self.totals.merge(label, self._total_changes(self.lines.history(label)))
 
     def _total_changes(self, lines: DataFrame) -> DataFrame:
-        def signed(side: str, sign: int) -> DataFrame:
-            amounts = {name: F.col(name) * sign for name in ("weight", "value")}
-            sales = lines.filter(F.col(side).isNotNull()).select(f"{side}.*")
-            return sales.withColumns({**amounts, "rows": F.lit(sign)})
-
         def moves(name: str) -> Column:
             return F.sum(F.when(F.col("action").isNull(), F.col(name))) != 0
 
-        movements = signed("sale", 1).union(signed("withdrawn", -1))
+        sides = F.create_map(F.lit(1), "sale", F.lit(-1), "withdrawn")
+        movements = (
+            lines.select("extract_year", F.explode(sides).alias("rows", "line"))
+            .filter(F.col("line").isNotNull())
+            .select("extract_year", "rows", "line.*")
+            .withColumns({name: F.col(name) * F.col("rows") for name in ("weight", "value")})
+        )
+        stored = self.totals.read().drop("extract_year")
         is_emptied = F.col("rows") == 0
         action = F.when(F.col("is_new"), "insert").when(is_emptied, "delete").otherwise("update")
         return (
-            movements.unionByName(self.totals.read(), allowMissingColumns=True)
+            movements.unionByName(stored, allowMissingColumns=True)
             .groupBy(*self.groups)
             .agg(
                 *summed_totals(),
+                F.max("extract_year").alias("extract_year"),
                 (F.count("action") == 0).alias("is_new"),
                 (moves("weight") | moves("value") | moves("rows")).alias("is_changed"),
             )
@@ -103,7 +114,8 @@ def merge_monthly_loads(raw: DataFrame, output: str) -> KeyedTable:
     """
     months = CorrectedTotals(raw.sparkSession, output, {"year": "int", "month": "int"})
     for load in yearly_loads(raw, F.col("extract_year"), "received_at"):
-        months.apply(load.label, load.rows, load.year)
+        together(months.settle, partial(months.record, load.label, load.rows))
+    months.settle()
     return months.totals
 
 

@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.concurrency import together
+from quaybook.functions.numbers import NUMBER
 from quaybook.maintenance.loads import yearly_loads
-from quaybook.operators.crosstab import EDITION_ORDER, SERIES_KEY, figures, kept_cells
+from quaybook.operators.crosstab import (
+    EDITION_ORDER,
+    SERIES_KEY,
+    bad_cells,
+    figure_rows,
+    year_headers,
+)
 from quaybook.operators.screening import Screened
-from quaybook.sinks.files import write_together
 from quaybook.sinks.scratch import scratch_folder
 from quaybook.sinks.tables import KeyedTable, LogTable
 from quaybook.sources.tables import read_sheets
 
-_KEY = "receiver_id bigint, origin string, year int, month int"
-_FIGURE = "struct<published_at timestamp_ntz, sheet_id bigint, row_no int, figure decimal(28,6)>"
-_ENDS = f"earliest {_FIGURE}, latest {_FIGURE}"
+_EDITION_KEY = ("sheet_id", *SERIES_KEY)
+_FIGURE = f"struct<published_at timestamp_ntz, sheet_id bigint, row_no int, figure {NUMBER}>"
+_MONTH = f"""
+    receiver_id bigint, origin string, year int, month int, earliest {_FIGURE}, latest {_FIGURE}
+"""
 
 
 class EditionSeries:
@@ -24,24 +33,19 @@ class EditionSeries:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        edition = f"{_KEY}, sheet_id bigint, {_ENDS}, is_new boolean"
+        edition = f"sheet_id bigint, {_MONTH}, is_new boolean"
+        series = f"{_MONTH}, editions bigint"
         rejected = "sheet_id bigint, row_no int, year int, bad_text string"
-        self.editions = LogTable(spark, f"{output}/editions", edition)
+        self.editions = KeyedTable(spark, f"{output}/editions", edition, _EDITION_KEY)
+        self.series = KeyedTable(spark, f"{output}/series", series, SERIES_KEY)
         self.rejected = LogTable(spark, f"{output}/series_rejected", rejected)
-        self.series = KeyedTable(
-            spark, f"{output}/series", f"{_KEY}, {_ENDS}, editions bigint", SERIES_KEY
-        )
 
     def merge(self, label: str, sheets: DataFrame) -> None:
         """Merge bound sheets. Gaps and dots erase nothing, and bad cells are set aside."""
-        if self.series.has(label):
-            return
-        write_together(
-            sheets.sparkSession,
-            lambda: self.editions.append(label, self._editions_in(sheets)),
-            lambda: self.rejected.append(label, _bad_cells(sheets)),
+        together(
+            lambda: self._merge_figures(label, sheets),
+            lambda: self.rejected.append(label, bad_cells(sheets)),
         )
-        self.series.merge(label, self._series_changes(self.editions.history(label)))
 
     def read(self) -> Screened:
         """The series as published, and the bad cells."""
@@ -54,15 +58,25 @@ class EditionSeries:
         )
         return Screened(series, self.rejected.read().distinct())
 
+    def _merge_figures(self, label: str, sheets: DataFrame) -> None:
+        if not self.editions.has(label):
+            self.editions.merge(label, self._editions_in(sheets))
+        for pending in self.series.behind(self.editions):
+            self.series.merge(pending, self._series_changes(self.editions.history(pending)))
+
     def _editions_in(self, sheets: DataFrame) -> DataFrame:
-        edition = [*SERIES_KEY, "sheet_id"]
-        stated = F.struct(*EDITION_ORDER, "figure").alias("stated")
-        known = self.editions.read().join(sheets.select("sheet_id").distinct(), "sheet_id", "semi")
+        year = F.get(F.lit(list(map(int, year_headers(sheets)))), "position")
+        stated = (
+            figure_rows(sheets)
+            .select("*", F.posexplode("figures").alias("position", "figure"))
+            .filter(F.col("figure").isNotNull())
+            .withColumn("year", year)
+            .select(*_EDITION_KEY, F.struct(*EDITION_ORDER, "figure").alias("stated"))
+        )
+        known = self.editions.versions_of(sheets.select("sheet_id")).select(*_EDITION_KEY)
         return (
-            figures(sheets)
-            .select(*edition, stated)
-            .unionByName(known.select(*edition), allowMissingColumns=True)
-            .groupBy(*edition)
+            stated.unionByName(known, allowMissingColumns=True)
+            .groupBy(*_EDITION_KEY)
             .agg(
                 F.min("stated").alias("earliest"),
                 F.max("stated").alias("latest"),
@@ -72,17 +86,18 @@ class EditionSeries:
         )
 
     def _series_changes(self, editions: DataFrame) -> DataFrame:
-        arriving = editions.select(*SERIES_KEY, "earliest", "latest", "is_new")
         # The count only grows, so its greatest stored version is the current one.
         count = F.coalesce(F.max("editions"), F.lit(0)) + F.count_if("is_new")
         return (
-            arriving.unionByName(self.series.versions_of(editions), allowMissingColumns=True)
+            editions.unionByName(self.series.versions_of(editions), allowMissingColumns=True)
             .groupBy(*SERIES_KEY)
             .agg(
                 F.min("earliest").alias("earliest"),
                 F.max("latest").alias("latest"),
                 count.alias("editions"),
+                F.count("sheet_id").alias("arrivals"),
             )
+            .filter(F.col("arrivals") > 0)
         )
 
 
@@ -97,8 +112,3 @@ def merge_editions(sheets: DataFrame, output: str) -> Screened:
 def crosstab_edition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series of all sheets."""
     return merge_editions(read_sheets(spark, data_dir), scratch_folder(spark)).rows
-
-
-def _bad_cells(sheets: DataFrame) -> DataFrame:
-    cells = kept_cells(sheets, "sheet_id", "row_no")
-    return cells.filter(F.col("weight").isNull()).withColumnRenamed("cell", "bad_text")

@@ -14,7 +14,9 @@ from quaybook.sources.deliveries import Deliveries
 from quaybook.sources.tables import read_table
 
 _DELIVERY = ("archive_id", "file_path", "extract_year", "delivered_at")
-_DELIVERY_SCHEMA = "archive_id bigint, file_path string, extract_year int, delivered_at timestamp_ntz"
+_DELIVERY_SCHEMA = (
+    "archive_id bigint, file_path string, extract_year int, delivered_at timestamp_ntz"
+)
 _DELIVERY_ORDER = ("delivered_at", "archive_id")
 
 
@@ -28,8 +30,9 @@ class ExtractMonths:
 
     def __init__(self, spark: SparkSession, output: str):
         extract = f"{_DELIVERY_SCHEMA}, months array<struct<{MONTHLY_SCHEMA}>>"
+        delivery = f"{_DELIVERY_SCHEMA}, fault string"
         self.extracts = KeyedTable(spark, f"{output}/extracts", extract, ["file_path"])
-        self.deliveries = LogTable(spark, f"{output}/deliveries", f"{_DELIVERY_SCHEMA}, fault string")
+        self.deliveries = LogTable(spark, f"{output}/deliveries", delivery)
 
     def refresh(self, archives: Deliveries) -> None:
         """Apply the deliveries that are new; the others are not unpacked again.

@@ -67,9 +67,8 @@ def estimate_withheld(sheets: DataFrame, sweeps: int = 20) -> DataFrame:
     )
     fitted = fit_grids(pools, ["sheet_id"], partial(_rake, sweeps=sweeps), "pool_estimate")
     is_informed = F.col("has_remainder") | F.col("year_remainder").isNotNull()
-    shares = fitted.select(
-        *_POOL, "year", F.when(is_informed, F.col("pool_estimate") / F.col("pool_mass")).alias("share")
-    )
+    share = F.when(is_informed, F.col("pool_estimate") / F.col("pool_mass"))
+    shares = fitted.select(*_POOL, "year", share.alias("share"))
     estimate = F.col("mass") * F.col("share")
     return look_up(rows, shares, _POOL).select(
         "sheet_id", "row_no", "year", "month", estimate.alias("estimate")

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaybook.functions.text import WHITE_SPACE
 
@@ -55,6 +56,11 @@ def optional_alias(table: DataFrame, aliases: Sequence[str], default: Column) ->
     return default if found is None else found
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it plans no work for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def with_pinned_column(table: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that later filters use.
 

@@ -5,9 +5,9 @@ Unpivoting turns those columns into ``year`` and ``cell``.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.cells import (
@@ -17,16 +17,16 @@ from quaybook.functions.cells import (
     month_number,
     year_number,
 )
-from quaybook.functions.numbers import tolerant_number, zero
+from quaybook.functions.numbers import is_bad_tolerant_number, tolerant_number, zero
 from quaybook.operators.columns import (
     MissingColumnError,
     column_named,
     distinct_names,
     with_pinned_column,
 )
-from quaybook.operators.groups import last_per_key
 
 SERIES_KEY = ("receiver_id", "origin", "year", "month")
+SERIES_ROW_KEY = ("receiver_id", "origin", "month")
 EDITION_ORDER = ("published_at", "sheet_id", "row_no")
 
 _YEAR_HEADER = re.compile("[0-9]+")
@@ -100,10 +100,20 @@ def month_cells(table: DataFrame, *keep: str) -> DataFrame:
     return unpivot_years(month_rows(table), *keep, "month")
 
 
+def weigh_cells(cells: DataFrame) -> DataFrame:
+    """Drop the unit cells and add ``weight`` to the others: 0 for a gap, null for junk."""
+    return with_pinned_column(drop_unit_cells(cells), "weight", tolerant_number(F.col("cell")))
+
+
 def kept_cells(table: DataFrame, *keep: str) -> DataFrame:
-    """The month cells other than unit cells, with ``weight``: 0 for a gap, null for junk."""
-    cells = drop_unit_cells(month_cells(table, *keep))
-    return with_pinned_column(cells, "weight", tolerant_number(F.col("cell")))
+    """The month cells that become rows of the monthly table, with their ``weight``."""
+    return weigh_cells(month_cells(table, *keep))
+
+
+def bad_cells(sheets: DataFrame) -> DataFrame:
+    """The month cells that hold neither an amount nor a unit, quoted as ``bad_text``."""
+    cells = month_cells(sheets, "sheet_id", "row_no").filter(is_bad_tolerant_number(F.col("cell")))
+    return drop_unit_cells(cells).withColumnRenamed("cell", "bad_text")
 
 
 def add_monthly_defaults(cells: DataFrame) -> DataFrame:
@@ -111,13 +121,34 @@ def add_monthly_defaults(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"value": zero(), "rows": F.lit(1)})
 
 
-def figures(sheets: DataFrame) -> DataFrame:
-    """Every amount that a receiver's sheet really states for a month, as ``figure``."""
-    cells = month_cells(sheets, "receiver_id", "origin", *EDITION_ORDER)
-    stated = with_pinned_column(cells, "figure", figure(F.col("cell")))
-    return stated.filter(F.col("figure").isNotNull()).drop("cell")
+def per_year(table: DataFrame, read: Callable[[Column], Column]) -> Column:
+    """An array with what ``read`` makes of each of a row's year cells, in column order."""
+    return F.transform(F.array(*map(column_named, year_headers(table))), read)
+
+
+def figure_rows(sheets: DataFrame) -> DataFrame:
+    """The month rows with the amounts that they really state, as the array ``figures``."""
+    figures = per_year(sheets, figure).alias("figures")
+    return month_rows(sheets).select(*SERIES_ROW_KEY, *EDITION_ORDER, figures)
 
 
 def latest_figures(sheets: DataFrame) -> DataFrame:
-    """The most recently published figure for each receiver, origin, year and month."""
-    return last_per_key(figures(sheets), SERIES_KEY, EDITION_ORDER)
+    """The most recently published ``figure`` for each receiver, origin, year and month.
+
+    Years are unpivoted last, so that whole rows are grouped and shuffled rather than single cells.
+    """
+
+    def latest(at: int, year: str) -> Column:
+        stated = F.col("figures")[at]
+        newest = F.max_by(stated, F.when(stated.isNotNull(), F.col("edition")))
+        return F.struct(F.lit(int(year)).alias("year"), newest.alias("figure"))
+
+    years = F.array(*(latest(at, year) for at, year in enumerate(year_headers(sheets))))
+    return (
+        figure_rows(sheets)
+        .withColumn("edition", F.struct(*EDITION_ORDER))
+        .groupBy(*SERIES_ROW_KEY)
+        .agg(years.alias("years"))
+        .select(*SERIES_ROW_KEY, F.inline("years"))
+        .filter(F.col("figure").isNotNull())
+    )

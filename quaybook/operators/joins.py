@@ -49,8 +49,8 @@ def later_copies(
 ) -> DataFrame:
     """The rows that are not the first by ``order`` among those with equal ``keys``.
 
-    The struct ``original`` holds the ``order`` and ``details`` columns of that first row. Copies are
-    joined to their original, never to each other, however many they are.
+    The struct ``original`` holds the ``order`` and ``details`` columns of that first row. Copies
+    are joined to their original, never to each other, however many they are.
     """
     rows = staged(rows)
     identity = F.struct(*order, *details)

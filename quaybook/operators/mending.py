@@ -36,12 +36,11 @@ def below_real_header(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     written, header = F.col("written"), F.col("header")
     years = F.filter(header, lambda name: name.rlike(_YEAR_IN_NAME))
     known = F.size(F.array_union(F.array_intersect(header, F.lit(_ALIASES)), years))
-    is_data = F.exists(written, lambda name: month_number(name).isNotNull() | name.rlike(_DATE_START))
     candidates = (
         with_pinned_column(records, "separator", header_separator(F.col("record")))
         .filter(F.col("separator").isNotNull())
         .transform(with_pinned_column, "written", header_names(F.col("record"), F.col("separator")))
-        .filter(~is_data)
+        .filter(~F.exists(written, _is_month_or_date))
         .transform(with_pinned_column, "header", _respelt(written))
         .select(
             *file_key,
@@ -68,7 +67,7 @@ def realign_fields(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
     The surplus is either trailing junk or comes from a stray separator inside one field. The
     reading wins whose cells are most like those of the file's regular records. Adds
-    ``is_realigned``, and where those records hold months and dates as ``month_no`` and ``dated_no``.
+    ``is_realigned``, and the columns that hold months and dates as ``month_no`` and ``dated_no``.
     """
     marked = records.withColumn("is_realigned", has_surplus(F.col("fields"), F.col("width")))
     shapes = _column_shapes(marked.filter(~F.col("is_realigned")), file_key)
@@ -85,6 +84,10 @@ def realign_fields(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     )
 
 
+def _is_month_or_date(text: Column) -> Column:
+    return month_number(text).isNotNull() | text.rlike(_DATE_START)
+
+
 def _respelt(header: Column) -> Column:
     by_letters = F.map_from_arrays(
         F.lit(list(_ALIAS_BY_LETTERS)), F.lit(list(_ALIAS_BY_LETTERS.values()))
@@ -149,7 +152,7 @@ def _scored(reading: Column) -> Column:
         kinds, lambda kind, position: F.try_element_at("shape", F.concat_ws(":", position, kind))
     )
     score = F.aggregate(F.array_compact(counts), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    cells = F.zip_with(reading, kinds, lambda cell, kind: F.when(kind == "text", "?").otherwise(cell))
+    cells = F.zip_with(reading, kinds, lambda c, kind: F.when(kind == "text", "?").otherwise(c))
     return F.struct(score.alias("score"), cells.alias("cells"))
 
 

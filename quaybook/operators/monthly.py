@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaybook.functions.numbers import SUM
+
 PERIOD = ("year", "month")
 MONTHLY_SCHEMA = (
     "year int, month int, rundvekt_tonn double, forstehandsverdi_nok double, rows bigint"
 )
 
 # The exact sums of a group, as stored between runs.
-TOTALS_SCHEMA = "weight decimal(38,6), value decimal(38,6), rows bigint"
+TOTALS_SCHEMA = f"weight {SUM}, value {SUM}, rows bigint"
 
 
 def line_totals() -> list[Column]:

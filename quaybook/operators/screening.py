@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaybook.concurrency import together
 from quaybook.functions.faults import fault_name
 from quaybook.operators.monthly import PERIOD, line_totals
-from quaybook.sinks.files import write_parquet, write_together
+from quaybook.sinks.files import write_parquet
 from quaybook.sinks.scratch import staged
 
 
@@ -25,8 +26,7 @@ class Screened(NamedTuple):
     def write(self, folder: str, name: str, writer: Callable = write_parquet) -> "Screened":
         """Store both tables, as ``<name>`` and ``<name>_rejected``, and return them as stored."""
         return Screened(
-            *write_together(
-                self.rows.sparkSession,
+            *together(
                 lambda: writer(self.rows, f"{folder}/{name}"),
                 lambda: writer(self.rejected, f"{folder}/{name}_rejected"),
             )

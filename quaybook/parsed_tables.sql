@@ -56,9 +56,11 @@ readings AS MATERIALIZED (
         CASE WHEN NOT is_missing AND stripped NOT IN ('', '.') THEN tolerant END AS figure,
         try_cast(
             nullif(part.y, '0000') || '-' || part.m || '-' || part.d || ' ' || lpad(part.h, 2, '0')
-            || ':' || lpad(part.mi, 2, '0') || ':' || coalesce(nullif(part.s, ''), '00') AS TIMESTAMP
+            || ':' || lpad(part.mi, 2, '0') || ':' || coalesce(nullif(part.s, ''), '00')
+            AS TIMESTAMP
         ) - to_minutes(
-            (part.sign || '0' || part.offset_h)::INT * 60 + (part.sign || '0' || part.offset_mi)::INT
+            (part.sign || '0' || part.offset_h)::INT * 60
+            + (part.sign || '0' || part.offset_mi)::INT
         ) AS instant,
         list_position([
             'januar', 'februar', 'mars', 'april', 'mai', 'juni', 'juli', 'august', 'september',

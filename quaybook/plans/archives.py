@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.fields import split_fields, unquote
 from quaybook.functions.numbers import sum_where
 from quaybook.functions.text import null_if_missing
+from quaybook.operators.columns import no_rows
 from quaybook.operators.monthly import (
     MONTHLY_SCHEMA,
     PERIOD,
@@ -22,7 +23,7 @@ from quaybook.operators.monthly import (
     summed_totals,
 )
 from quaybook.operators.screening import Screened, file_months, screen_files, screen_months
-from quaybook.sinks.files import replace_extract_years
+from quaybook.sinks.files import read_as_written, replace_extract_years
 from quaybook.sinks.filesystem import names_in, put_marker
 from quaybook.sinks.scratch import scratch_folder, staged
 from quaybook.sources.archives import (
@@ -203,6 +204,5 @@ def _absent_years(spark: SparkSession, years: Collection[int]) -> DataFrame:
 
 def _read_years(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table divided by extract year, which is empty as long as no year has been written."""
-    folders = [path] if names_in(spark, path) else []
-    table = spark.read.schema(f"{schema}, extract_year int").parquet(*folders)
-    return table.select("extract_year", *table.drop("extract_year").columns)
+    empty = no_rows(spark, f"extract_year int, {schema}")
+    return read_as_written(empty, path) if names_in(spark, path) else empty

@@ -3,21 +3,26 @@
 Nothing is summed or de-duplicated: every cell becomes one row, and a gap or placeholder becomes 0.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.concurrency import started
 from quaybook.functions.dates import parse_timestamp_utc
 from quaybook.functions.numbers import document_code, or_raise
 from quaybook.operators.columns import find_alias, normalize_headers
 from quaybook.operators.crosstab import (
     add_monthly_defaults,
+    bad_cells,
     bind_crosstab,
     drop_header_rows,
     kept_cells,
     label_header,
+    month_cells,
+    weigh_cells,
 )
+from quaybook.operators.groups import first_per_key
 from quaybook.operators.monthly import PERIOD, project_monthly
 from quaybook.operators.screening import Screened, screen_files
 from quaybook.sinks.files import write_parquet_and_csv
@@ -28,11 +33,13 @@ from quaybook.sources.tables import read_sheets, read_table
 from quaybook.vocabulary import DOMESTIC, FOREIGN, ORIGINS, SALES_NOTE, Origin
 
 
-def table_months(raw: DataFrame, origin: Origin | None = None, label: str | None = None) -> DataFrame:
+def table_months(
+    raw: DataFrame, origin: Origin | None = None, label: str | None = None
+) -> DataFrame:
     """The monthly rows of one crosstab that is a table; an unreadable amount stops the job.
 
-    The row label is the first column that is no year, unless ``label`` names it. With an ``origin``,
-    that origin's code and date columns filter the rows, where the table has them.
+    The row label is the first column that is no year, unless ``label`` names it. With an
+    ``origin``, that origin's code and date columns filter the rows, where the table has them.
     """
     table = normalize_headers(raw)
     if origin and (code := find_alias(table, origin.aliases.code)) is not None:
@@ -47,15 +54,12 @@ def table_months(raw: DataFrame, origin: Origin | None = None, label: str | None
 
 def sheet_months(sheets: DataFrame) -> Screened:
     """The monthly rows of many bound sheets. A sheet with an unreadable amount gives none."""
-    cells = kept_cells(sheets, "sheet_id", "row_no")
-    rejected = staged(
-        cells.filter(F.col("weight").isNull())
-        .groupBy("sheet_id")
-        .agg(F.min(F.struct("row_no", "year", F.col("cell").alias("bad_text"))).alias("first"))
-        .select("sheet_id", "first.*")
-    )
-    kept = cells.join(rejected, "sheet_id", "left_anti")
-    return Screened(_monthly_rows(kept.orderBy("sheet_id", *PERIOD, "row_no"), "sheet_id"), rejected)
+    junk = bad_cells(sheets).drop("month")
+    rejected = staged(first_per_key(junk, ["sheet_id"], ["row_no", "year"]))
+    sound = sheets.join(rejected, "sheet_id", "left_anti")
+    # A sort samples its input first, so the cells are parsed after it, and only once.
+    ordered = month_cells(sound, "sheet_id", "row_no").orderBy("sheet_id", *PERIOD, "row_no")
+    return Screened(_monthly_rows(weigh_cells(ordered), "sheet_id"), rejected)
 
 
 def crosstab_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +99,10 @@ def publish_crosstabs(files: Deliveries, output: str) -> Screened:
 
     The domestic outputs are finished first, so they stand even if the foreign half fails.
     """
-    outputs, reports = [], []
-    for origin in ORIGINS:
-        cells, rejected = current_file_cells(files, origin).report(output, origin.dataset)
-        # File and record break the ties, so that one crowded month can be sorted by many tasks.
-        rows = _monthly_rows(cells.orderBy(*PERIOD, "file_id", "record_no"))
-        stored = write_parquet_and_csv(rows, output, origin.dataset)
-        outputs.append(stored.select(F.lit(origin.dataset).alias("dataset"), "*"))
-        reports.append(rejected)
-    return Screened(reduce(DataFrame.union, outputs), reduce(DataFrame.union, reports))
+    readers = [partial(current_file_cells, files, origin) for origin in ORIGINS]
+    with started(*readers) as reads:
+        halves = [_publish(read.result(), origin, output) for origin, read in zip(ORIGINS, reads)]
+    return Screened(*(reduce(DataFrame.union, tables) for tables in zip(*halves)))
 
 
 def publish_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +111,13 @@ def publish_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_crosstabs(files, scratch_folder(spark)).rows
 
 
+def _publish(screened: Screened, origin: Origin, output: str) -> Screened:
+    cells, rejected = screened.report(output, origin.dataset)
+    # File and record break the ties, so that one crowded month can be sorted by many tasks.
+    rows = _monthly_rows(cells.orderBy(*PERIOD, "file_id", "record_no"))
+    stored = write_parquet_and_csv(rows, output, origin.dataset)
+    return Screened(stored.select(F.lit(origin.dataset).alias("dataset"), "*"), rejected)
+
+
 def _monthly_rows(cells: DataFrame, *keys: str) -> DataFrame:
     return project_monthly(add_monthly_defaults(cells), *keys)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.concurrency import together
 from quaybook.functions.dates import as_instant
 from quaybook.functions.text import is_missing
 from quaybook.operators.columns import with_pinned_column
@@ -23,7 +24,7 @@ from quaybook.operators.monthly import (
     sort_by_period,
 )
 from quaybook.operators.screening import Screened
-from quaybook.sinks.files import write_csv, write_parquet, write_together
+from quaybook.sinks.files import write_csv, write_parquet
 from quaybook.sinks.scratch import scratch_folder, staged
 from quaybook.sources.delimited import read_delimited
 from quaybook.sources.tables import read_ledger, read_table, table_path
@@ -88,8 +89,7 @@ def store_clean_lines(raw: DataFrame, output: str) -> Screened:
         .filter(F.col("failed_test").isNotNull())
         .drop(*ROLE_COLUMNS)
     )
-    stored = write_together(
-        raw.sparkSession,
+    stored = together(
         lambda: write_parquet(lines, f"{output}/lines", "extract_year"),
         lambda: write_parquet(others, f"{output}/lines_rejected"),
     )

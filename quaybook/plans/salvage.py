@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quaybook.audits.archives import validate_archives
 from quaybook.audits.exports import validate_crosstab_files
+from quaybook.concurrency import together
 from quaybook.functions.headers import label_column_no, year_columns
 from quaybook.functions.numbers import tolerant_number
 from quaybook.operators.crosstab import add_monthly_defaults
@@ -17,7 +18,7 @@ from quaybook.operators.ledger import has_amounts
 from quaybook.operators.mending import below_real_header, realign_fields
 from quaybook.operators.monthly import PERIOD, published_totals
 from quaybook.operators.screening import Screened, faulty_files
-from quaybook.sinks.files import write_parquet, write_together
+from quaybook.sinks.files import write_parquet
 from quaybook.sinks.scratch import scratch_folder, staged
 from quaybook.sources import unpack
 from quaybook.sources.deliveries import Deliveries, as_table
@@ -47,10 +48,10 @@ _FILE_COLUMNS = (*_FILE_KEY, "file_path", "fault")
 def salvage(archives: Deliveries, exports: Deliveries, output: str) -> Screened:
     """Write the sales records and crosstab cells that can be had from rejected deliveries.
 
-    ``file_kind`` is ``archive``, ``ledger`` or ``crosstab``, ``fault`` is why the delivery was rejected,
-    and ``repairs`` lists what was done beyond reading past that fault. A crosstab that is sound but
-    yields nothing has the fault ``no_months``. Amounts are never guessed: a record or cell with an
-    unreadable one is left out. Deliveries that yield nothing even so are reported.
+    ``file_kind`` is ``archive``, ``ledger`` or ``crosstab``, ``fault`` is why the delivery was
+    rejected, and ``repairs`` lists what was done beyond reading past that fault. A crosstab that is
+    sound but yields nothing has the fault ``no_months``. Amounts are never guessed: a record or
+    cell with an unreadable one is left out. Deliveries that yield nothing even so are reported.
     """
     damaged = staged(_damaged_records(archives, exports))
     headed = staged(below_real_header(damaged, _FILE_KEY))
@@ -79,8 +80,7 @@ def _damaged_records(archives: Deliveries, exports: Deliveries) -> DataFrame:
         faults = verdicts.select(file_id, "fault").dropna()
         return look_up(files, faults, [file_id]).withColumnRenamed(file_id, "file_id")
 
-    bad_archives, bad_crosstabs, bad_ledgers = write_together(
-        zipped.sparkSession,
+    bad_archives, bad_crosstabs, bad_ledgers = together(
         lambda: rejected(zipped, validate_archives(zipped), "archive_id"),
         lambda: rejected(
             crosstabs,
@@ -88,7 +88,9 @@ def _damaged_records(archives: Deliveries, exports: Deliveries) -> DataFrame:
         ),
         lambda: rejected(ledgers, faulty_files(ledger_file_records(ledgers), ["file_id"])),
     )
-    extracts = bad_archives.withColumns({"file_kind": F.lit("archive"), "origin": F.lit(DOMESTIC.name)})
+    extracts = bad_archives.withColumns(
+        {"file_kind": F.lit("archive"), "origin": F.lit(DOMESTIC.name)}
+    )
     texts = bad_crosstabs.withColumn("file_kind", F.lit("crosstab")).union(
         bad_ledgers.withColumn("file_kind", F.lit("ledger"))
     )

@@ -1,26 +1,15 @@
 """Parquet and CSV outputs. Every writer replaces its earlier output and returns it as stored."""
 
-from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Collection
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from quaybook.concurrency import together
 from quaybook.operators.columns import column_named
 from quaybook.sinks.filesystem import names_in
 
-Result = TypeVar("Result")
-
-
-def write_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
-    """Run independent writes as concurrent Spark jobs and return their results in order."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-        return [write.result() for write in running]
-
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path``."""
@@ -55,8 +44,10 @@ def write_parquet_and_csv(rows: DataFrame, folder: str, stem: str) -> DataFrame:
     """
     rows = rows.persist()
     try:
-        parquet = write_parquet(rows, f"{folder}/{stem}.parquet")
-        csv = write_csv(rows, f"{folder}/{stem}.csv")
+        parquet, csv = together(
+            lambda: write_parquet(rows, f"{folder}/{stem}.parquet"),
+            lambda: write_csv(rows, f"{folder}/{stem}.csv"),
+        )
     finally:
         rows.unpersist()
     tagged = parquet.select(F.lit("parquet").alias("file_format"), "*")

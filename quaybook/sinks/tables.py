@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaybook.operators.columns import no_rows
 from quaybook.operators.groups import last_per_key, replacements
-from quaybook.sinks.filesystem import names_in, put_marker
+from quaybook.operators.joins import look_up
+from quaybook.sinks.filesystem import names_in, put_marker, size_in_bytes
 
 DELETED = "is_deleted"
+LARGE_TABLE_BYTES = 10 << 20
 
 _STEP_NO = "step_no"
 _SNAPSHOT = "(snapshot)"
@@ -51,9 +54,19 @@ class _SteppedTable:
         self._schema = StructType(fields).add(DELETED, "boolean").add(_STEP_NO, "integer")
         self._steps = [_Step.from_marker(name) for name in names_in(spark, f"{path}/_steps")]
 
+    @property
+    def labels(self) -> list[str]:
+        """The labels of the finished steps, in order."""
+        return [step.label for step in self._steps if step.label != _SNAPSHOT]
+
     def has(self, label: str) -> bool:
         """Whether the step with this label is finished."""
-        return any(step.label == label for step in self._steps)
+        return label in self.labels
+
+    def behind(self, leader: "_SteppedTable") -> list[str]:
+        """The labels that ``leader`` has finished and this table has not, in order."""
+        finished = set(self.labels)
+        return [label for label in leader.labels if label not in finished]
 
     def history(self, label: str | None = None) -> DataFrame:
         """The rows as the steps wrote them: all steps, or the one with this label."""
@@ -71,10 +84,10 @@ class _SteppedTable:
         self._steps.append(step)
 
     def _read(self, steps: Sequence[_Step]) -> DataFrame:
+        if not steps:
+            return no_rows(self.spark, self._schema)
         folders = [f"{self.path}/{step.folder}" for step in steps]
-        rows = self.spark.read.schema(self._schema).parquet(*folders)
-        # Telling the optimizer that there are no rows lets it drop the joins of a first load.
-        return rows if folders else rows.limit(0)
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
 
 class LogTable(_SteppedTable):
@@ -119,16 +132,27 @@ class KeyedTable(_SteppedTable):
 
     def merge_newest(self, label: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Merge the last row of each key by ``order``, where it comes after the stored one."""
+        if self.has(label):
+            return
         stored = self.versions_of(rows).select(*self.keys, *order)
         self.merge(label, replacements(rows.select(*self.columns), stored, self.keys, order))
 
     def versions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows for the keys in ``rows``: the current ones and some that they replaced.
+        """What a merge must compare ``rows`` with: at least their keys' current rows.
 
-        Unlike ``read`` it passes on only what a merge needs. It suits tables without deletions.
+        Replaced rows and other keys may be among them, so it suits tables without deletions. A
+        large table is narrowed down in ways that pay where the first key grows with time, as
+        document numbers do. Files below the lowest arriving key are skipped, and arriving keys
+        above all stored ones are not looked for, which mostly leaves few enough to broadcast.
         """
         stored = self._read(self._live_steps()).select(*self.columns)
-        return stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        if size_in_bytes(self.spark, self.path) <= LARGE_TABLE_BYTES:
+            return stored
+        keys = [key for key in self.keys if key in rows.columns]
+        first = F.col(keys[0])
+        recent = stored.filter(first >= rows.agg(F.min(first)).first()[0])
+        wanted = rows.filter(first <= recent.agg(F.max(first)).first()[0])
+        return look_up(recent, wanted.select(*keys).distinct(), keys, "left_semi")
 
     def read(self) -> DataFrame:
         """The current row of every key."""

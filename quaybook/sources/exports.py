@@ -104,7 +104,7 @@ def ledger_file_records(files: DataFrame) -> DataFrame:
 
 
 def crosstab_file_cells(files: DataFrame) -> DataFrame:
-    """The ``crosstab_cells`` of ``crosstab_files``, labelled by the first column that is no year."""
+    """The ``crosstab_cells`` of ``crosstab_files``, labelled by their first non-year column."""
     header = F.col("header")
     blocks = export_blocks(files).withColumn("years", year_columns(header))
     columns = {**role_columns("date", "code"), "label": label_column_no(header)}

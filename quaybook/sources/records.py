@@ -64,7 +64,7 @@ def with_header(blocks: DataFrame, separator: Column) -> DataFrame:
 
 
 def raw_records(blocks: DataFrame, *keep: str) -> DataFrame:
-    """Each unsplit ``record`` with its ``record_no``. The header is number 0, and null if absent."""
+    """Each unsplit ``record`` with its ``record_no``. The header, maybe null, is number 0."""
     is_first = F.col("first_record_no") == 1
     headed = F.when(is_first, F.concat(F.array("header_record"), "records"))
     record_no = F.col("first_record_no") + F.col("offset") - is_first.cast("int")

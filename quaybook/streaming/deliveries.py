@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quaybook.concurrency import together
 from quaybook.functions.faults import fault_name
 from quaybook.operators.crosstab import add_monthly_defaults
 from quaybook.operators.joins import look_up
 from quaybook.operators.monthly import MONTHLY_SCHEMA, project_monthly
 from quaybook.plans.archives import archive_months
-from quaybook.sinks.files import write_together
 from quaybook.sinks.tables import KeyedTable, LogTable
 from quaybook.sources.archives import ARCHIVE_COLUMNS, yearly_extracts
 from quaybook.sources.exports import EXPORT_COLUMNS, crosstab_file_cells, crosstab_files
@@ -37,8 +37,7 @@ class ArchiveIngestStream(StreamJob):
 
     def _apply(self, label: str, archives: DataFrame) -> None:
         months, rejected = archive_months(archives)
-        write_together(
-            self.spark,
+        together(
             lambda: self.months.append(label, project_monthly(months, *ARCHIVE_COLUMNS)),
             lambda: self.rejected.append(label, rejected),
         )
@@ -81,8 +80,7 @@ class CrosstabPublishStream(StreamJob):
             .agg(fault_name(F.min("fault_rank")).alias("fault"))
         )
         is_sound, order = F.col("fault").isNull(), ["delivered_at", "file_id"]
-        write_together(
-            self.spark,
+        together(
             lambda: self.in_force.merge_newest(label, verdicts.filter(is_sound), order),
             lambda: self.rejected.append(label, verdicts.filter(~is_sound)),
         )

@@ -107,7 +107,9 @@ class IntakeQualityStream(StreamJob):
     """
 
     table = "landing_lines"
-    schema = "window_start date, rows bigint, bad_dates bigint, bad_numbers bigint, late_rows bigint"
+    schema = (
+        "window_start date, rows bigint, bad_dates bigint, bad_numbers bigint, late_rows bigint"
+    )
 
     def __init__(self, spark: SparkSession, output: str, late_after_days: int = 30):
         super().__init__(spark, output)

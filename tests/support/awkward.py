@@ -18,7 +18,10 @@ DATES = [
     *["2024-03-10 02:30", "2014-6-1", "01.13.2024", "3.3.2024 kl 8", "29.02.2023", "2024"],
     *["2024-01-15T24:00", "2024-01-15Z", "15.01.2024T10:00", "２０２４-01-15", "NA", None],
 ]
-GOOD_NUMBERS = ["1", "1,0", "2,5", "1 200,25", "-1", "0", "+,5", "4.", "2e1", "0,0000005", "n/a", ""]
+GOOD_NUMBERS = [
+    *["1", "1,0", "2,5", "1 200,25", "-1", "0"],
+    *["+,5", "4.", "2e1", "0,0000005", "n/a", ""],
+]
 NUMBERS = [*GOOD_NUMBERS * 4, None, "-", ".", " ", "1\xa0000", "1.000,5", "1e22", "٣", "1d", "NA "]
 CELLS = [*["1", "2,5", "10", "-", ".", None] * 5, " . ", "1\n0", " ", "-3", "NULL", "Rundvekt"]
 LABELS = [*MONTH_NAMES[:4], "JANUAR ", "\tMai", "Totalt", " totalt", "Landingsmåned", "jan", None]
@@ -136,12 +139,12 @@ def _archives(draw: random.Random) -> list[dict]:
 
     sale = "\n0;2024-01-15;1;1"
     stored = zipped({"a.csv": LEDGER_HEADER + sale}, zipfile.ZIP_STORED)
+    rival_aliases = "kvantum_rundvekt; RUNDVEKT ;rundvekt;dokumenttype;landings_dato"
     contents = [
         *(zipped({"a.csv": sound()}) for _ in range(14)),
         zipped({"notes.txt": "", "folder.csv/": "", "A.CSV": "\ufeff" + sound(), "b.csv": "x"}),
         zipped({"a.csv": LEDGER_HEADER}),
-        zipped({"a.csv": "kvantum_rundvekt; RUNDVEKT ;rundvekt;dokumenttype;landings_dato\n"
-                         "1;2;3;0;1.1.2024;;\n7"}),
+        zipped({"a.csv": f"{rival_aliases}\n1;2;3;0;1.1.2024;;\n7"}),
         zipped({"a.csv": f"{LEDGER_HEADER}\n1;2024-01-15;junk;1\n0;no date;junk;1{sale}"}),
         zipped({"a.csv": f"{LEDGER_HEADER}{sale}\n0;2024-01-15;-;1"}),
         zipped({"a.csv": f"{LEDGER_HEADER}\n0;2024-01-15;junk;1{sale * 10};;extra"}),
@@ -179,9 +182,10 @@ def _exports(draw: random.Random) -> list[dict]:
         ]
 
     def ledger() -> list[list]:
-        header = ["dokument type", "date", draw.choice(["Rundvekt", "qty_kg"]), "value_nok", "Ærlig"]
+        weight, amounts = draw.choice(["Rundvekt", "qty_kg"]), [*GOOD_NUMBERS, "-"]
+        header = ["dokument type", "date", weight, "value_nok", "Ærlig"]
         return [header] + [
-            [draw.choice(CODES), draw.choice(DATES), *draw.choices([*GOOD_NUMBERS, "-"], k=2), "TRUE"]
+            [draw.choice(CODES), draw.choice(DATES), *draw.choices(amounts, k=2), "TRUE"]
             for _ in range(draw.randint(0, 20))
         ]
 
@@ -198,8 +202,9 @@ def _exports(draw: random.Random) -> list[dict]:
     ]
     crosstabs = [saved(table) for table in [crosstab() for _ in range(8)] * 3]
     ledgers = [saved(table) for table in [ledger() for _ in range(6)] * 2]
+    crosstab_names = ["landings_og_art.csv", "landings_og_art_utenland.csv"]
     files = [
-        *((each, ["landings_og_art.csv", "landings_og_art_utenland.csv"]) for each in crosstabs + odd),
+        *((each, crosstab_names) for each in crosstabs + odd),
         *((each, ["sedler.csv", "sedler_utenland.csv"]) for each in ledgers + odd[:7]),
         (b"date;rundvekt\n1.1.2024;junk\n2.1.2024;1", ["sedler_utenland.csv"]),
     ]

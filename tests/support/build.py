@@ -126,8 +126,11 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 def text_frame(spark: SparkSession, text: str) -> DataFrame:
     """Semicolon-separated lines as text columns, with empty cells as nulls."""
     header, *records = (record.split(";") for record in text.strip("\n").split("\n"))
-    columns = [pa.array([cell or None for cell in cells], _TEXT) for cells in zip(*records)]
-    return spark.createDataFrame(pa.table(columns, list(map(str, range(len(header)))))).toDF(*header)
+    columns = {
+        str(at): pa.array([cell or None for cell in cells], _TEXT)
+        for at, cells in enumerate(zip(*records))
+    }
+    return spark.createDataFrame(pa.table(columns)).toDF(*header)
 
 
 def write_table(folder: Path, name: str, rows: list[dict], part: str = "rows") -> Path:
@@ -158,4 +161,5 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def csv_lines(path: str) -> list[str]:
     """The lines of a CSV table that Spark wrote, in the order of its files."""
-    return [text for part in sorted(Path(path).glob("*.csv")) for text in part.read_text().splitlines()]
+    parts = sorted(Path(path).glob("*.csv"))
+    return [text for part in parts for text in part.read_text().splitlines()]

@@ -19,7 +19,7 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame, expected) -> None:
-    """Check for the same rows, as often each, in any order; floats may differ in the last digits."""
+    """Check for the same rows, as often each, in any order; floats need only be close."""
     if isinstance(expected, DataFrame | pa.Table):
         assert actual.columns == expected.schema.names
         expected = tuples(expected)

@@ -190,7 +190,8 @@ class Export(Delivery):
     def _read_crosstab(self) -> None:
         table, aliases = self.table, self.crosstab_origin.aliases
         self.years = {n: table.header.index(n) for n in table.header if re.fullmatch("[0-9]+", n)}
-        self.label_no = next((at for at, n in enumerate(table.header, 1) if n not in self.years), None)
+        others = [at for at, name in enumerate(table.header, 1) if name not in self.years]
+        self.label_no = min(others, default=None)
         self.cells = [
             (int(year), month, tolerant(record[at]))
             for record, (date, code, _, _) in zip(table.records, table.roles(aliases))

@@ -89,7 +89,11 @@ def test_active_vessels(spark, data_dir, ledger_rows):
     periods = {}
     for line in plain.sales_lines(ledger_rows):
         if None not in (line.species_code, line.vessel_id):
-            levels = {"month": (line.year, line.month), "year": (line.year, None), "all": (None,) * 2}
+            levels = {
+                "month": (line.year, line.month),
+                "year": (line.year, None),
+                "all": (None, None),
+            }
             for level, period in levels.items():
                 periods.setdefault((level, line.species_code, *period), []).append(line.vessel_id)
     found = {row[:4]: row[4:] for row in tuples(vessels.approx_active_vessels(spark, data_dir))}

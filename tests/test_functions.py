@@ -20,10 +20,10 @@ few_examples = settings(max_examples=5, deadline=None, derandomize=True, databas
 STRICT_AND_TOLERANT = {
     **dict.fromkeys([None, "", "NA", "#N/A N/A", "-0", "0e99", "1e-999999999"], (0.0, 0.0)),
     **dict.fromkeys(["-", " . ", " ", "\xa0"], (None, 0.0)),
-    **dict.fromkeys(["1 234,5", "1234.5", "\xa0+1 234,5 ", "1,2345E3"], (1234.5, 1234.5)),
+    **dict.fromkeys(["1 234,5", "1234.5", "\xa0+1 234,5\u202f", "1,2345E3"], (1234.5, 1234.5)),
     **dict.fromkeys(["1\xa0234,5", "1\t2\r\n34,5"], (None, 1234.5)),
     **dict.fromkeys(["1.234,5", ",", "abc", "1d", "0x1p3", "−5", "inf", "1_000"], (None, None)),
-    **dict.fromkeys(["1e22", "1" + "0" * 22, "1e999999999999", "٣", " NA", "1 0"], (None, None)),
+    **dict.fromkeys(["1e22", "1" + "0" * 22, "1e999999999999", "٣", " NA", "1\u202f0"], (None, None)),
     "1,234": (1.234, 1.234),
     ",5": (0.5, 0.5),
     "4.": (4.0, 4.0),
@@ -66,7 +66,8 @@ def test_the_quick_test_for_bad_numbers_agrees_with_parsing(spark):
 @given(st.lists(st.text("0123456789 ,.-+e\xa0\t", max_size=7), min_size=200, max_size=400))
 def test_arbitrary_text_reads_as_in_plain_python(spark, texts):
     def both(raw):
-        return tuple(None if n is None else float(n) for n in (plain.strict(raw), plain.tolerant(raw)))
+        readings = plain.strict(raw), plain.tolerant(raw)
+        return tuple(None if each is None else float(each) for each in readings)
 
     found = read(spark, texts, numbers.strict_number, numbers.tolerant_number)
     assert found == {raw: both(raw) for raw in texts}
@@ -116,7 +117,7 @@ def test_month_names(spark):
 
 
 def test_cleaning_strips_unicode_space_and_keeps_the_inside(spark):
-    expected = {" FØRST (NOK)\xa0\n": "først (nok)", " ": "", None: None}
+    expected = {"\u2003FØRST (NOK)\xa0\n": "først (nok)", " ": "", None: None}
     assert read(spark, expected, text.clean_text) == expected
 
 

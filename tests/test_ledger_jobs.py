@@ -39,7 +39,8 @@ def test_the_value_is_zero_without_its_column(spark):
 
 
 @pytest.mark.parametrize(
-    "column, role", [("Landingsdato", "date"), ("Dokumenttype (kode)", "code"), ("Rundvekt", "weight")]
+    "column, role",
+    [("Landingsdato", "date"), ("Dokumenttype (kode)", "code"), ("Rundvekt", "weight")],
 )
 def test_a_missing_required_column_stops_the_job_naming_its_role(spark, column, role):
     with pytest.raises(MissingColumnError, match=f"No {role} column"):

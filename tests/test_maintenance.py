@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaybook.maintenance import corrections, editions, extracts
 from quaybook.operators.monthly import project_monthly, published_totals
+from quaybook.sinks import tables
 from quaybook.sources.tables import bind_sheets, read_table
 from tests.support import awkward, plain
 from tests.support.build import data_folder, delivery, extract, frame, line, read_rows
@@ -17,12 +18,19 @@ def awkward_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Merge as into large tables, which are narrowed down before they are compared."""
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+
+
 def expected_series(rows):
     for key, stated in plain.figures(rows).items():
         (*_, first), (_, sheet_id, _, last) = stated[0], stated[-1]
         yield *key, last, sheet_id, first, len({each[1] for each in stated})
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_upserts_survive_any_order_a_stop_and_a_repeat(spark, awkward_dir, output):
     expected = stated_result(corrections.ledger_upsert_current, awkward_dir)
     raw = read_table(spark, awkward_dir, "landing_lines").select(expected.schema.names)
@@ -41,6 +49,7 @@ def test_an_extract_that_has_grown_is_merged_again(spark, output):
     assert tuples(stored.select("version_no", "rundvekt")) == [(1, None)]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_stop_between_lines_and_totals_counts_nothing_twice(spark, awkward_dir, output):
     raw = read_table(spark, awkward_dir, "landing_lines")
     with stop_at_marker("totals/_steps/0000000002"):
@@ -56,11 +65,20 @@ def test_a_stop_between_lines_and_totals_counts_nothing_twice(spark, awkward_dir
     assert_same_rows(project_monthly(totals.read()), remaining)
 
 
+def test_a_load_that_grows_after_a_stop_is_still_counted_once(spark, output):
+    with stop_at_marker("totals/_steps"):
+        corrections.merge_monthly_loads(frame(spark, "landing_lines", [line(1)]), output)
+    grown = frame(spark, "landing_lines", [line(1), line(2)])
+    totals = corrections.merge_monthly_loads(grown, output)
+    assert tuples(project_monthly(totals.read())) == [(2024, 1, 2.0, 20.0, 2)]
+
+
 def test_merged_editions_equal_a_plain_reading(spark, data_dir):
     expected = expected_series(read_rows(data_dir, "crosstab_rows"))
     assert_same_rows(editions.crosstab_edition_merge(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_sheets_may_come_in_parts_out_of_order_and_twice(spark, output):
     rows = awkward.tables()["crosstab_rows"]
     sheets = bind_sheets(frame(spark, "crosstab_rows", rows))

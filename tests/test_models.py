@@ -176,7 +176,11 @@ def test_segments_are_tight_and_settled(spark, large_dir, large_sales):
 
 
 def test_fewer_profiles_than_segments(spark):
-    rows = [line(1), line(2, vessel_id=2, rundvekt="5"), line(3, vessel_id=3, landingsdato="1.7.2024")]
+    rows = [
+        line(1),
+        line(2, vessel_id=2, rundvekt="5"),
+        line(3, vessel_id=3, landingsdato="1.7.2024"),
+    ]
     found = segments.segment_vessels(sales_lines(ledger_of(spark, rows)))
     assert_same_rows(found, [(1, 1.0, 1, 0, 0.0), (2, 5.0, 1, 0, 0.0), (3, 1.0, 7, 3, 0.0)])
 
@@ -196,7 +200,8 @@ def test_column_roles_are_recognized_without_headers_or_order(spark, large_dir):
     everything = read_table(spark, large_dir, "extract_archives").union(disguised)
     found = column_roles.predict_roles(everything).collect()
 
-    assert {(row.archive_id, row.column_no, row.subset) for row in found if row.archive_id != 1} == {
+    columns = {(row.archive_id, row.column_no, row.subset) for row in found if row.archive_id != 1}
+    assert columns == {
         (each.id, at + 1, subset)
         for subset, own in (("test", held_out), ("unbound", unbound))
         for each in own
@@ -254,9 +259,10 @@ def test_a_change_to_kilograms_stands_out_in_the_sample_ledger(spark, large_dir,
     by_receiver = plain.groups(large_sales, attrgetter("receiver_id"))
     changed = sorted(filter(None, by_receiver), key=lambda each: -len(by_receiver[each]))[:50]
     series = breaks.receiver_series(read_ledger(spark, large_dir), read_sheets(spark, large_dir))
-    is_changed = series.receiver_id.isin(changed) & (series.source == "ledger") & (series.year > 2021)
-    in_kilograms = series.withColumn("weight", series.weight * F.when(is_changed, 1000).otherwise(1))
-    found = tuples(breaks.find_breaks(in_kilograms).select("receiver_id", "source", "year", "month"))
+    is_changed = series.receiver_id.isin(changed) & (series.source == "ledger")
+    unit = F.when(is_changed & (series.year > 2021), 1000).otherwise(1)
+    shifts = breaks.find_breaks(series.withColumn("weight", series.weight * unit))
+    found = tuples(shifts.select("receiver_id", "source", "year", "month"))
     hits = set(found) & {(each, "ledger", 2022, 1) for each in changed}
     assert len(hits) >= 40
     assert len(found) <= 55

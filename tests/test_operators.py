@@ -17,7 +17,8 @@ from tests.support.compare import assert_same_rows, tuples
 
 def test_headers_are_cleaned_and_the_first_of_equal_ones_keeps_its_name(spark):
     table = text_frame(spark, " Første (NOK)\xa0;2023; 2023;2023.1\n1;2;3;4")
-    assert columns.normalize_headers(table).columns == ["første (nok)", "2023", "2023.1", "2023.1.1"]
+    cleaned = columns.normalize_headers(table)
+    assert cleaned.columns == ["første (nok)", "2023", "2023.1", "2023.1.1"]
 
 
 def test_the_first_listed_alias_wins_wherever_it_stands(spark):

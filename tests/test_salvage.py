@@ -104,7 +104,8 @@ def test_the_sure_cells_of_a_damaged_crosstab_come_back(salvaged, name, repairs)
 
 
 def test_a_loose_ledger_is_bound_by_the_aliases_of_its_origin(salvaged):
-    assert recovered(salvaged, "sedler_utenland.csv") == [("title_lines_skipped", 2024, 1, 3.0, 0.0)]
+    expected = [("title_lines_skipped", 2024, 1, 3.0, 0.0)]
+    assert recovered(salvaged, "sedler_utenland.csv") == expected
 
 
 def test_sound_files_are_left_alone_and_hopeless_ones_reported(salvaged):

@@ -18,7 +18,8 @@ PAIRS = "key string, value int"
 
 def test_csv_has_plain_decimals_and_reads_back_equal(spark, output):
     rows = [(' a,"b" ', 12345678.9), ("c", 0.000001), ("d", 0.0), ("e", -1e21), (None, 1e-30)]
-    stored = write_csv(spark.createDataFrame(rows, "name string, weight double").coalesce(1), output)
+    table = spark.createDataFrame(rows, "name string, weight double")
+    stored = write_csv(table.coalesce(1), output)
     assert csv_lines(output) == [
         "name,weight",
         '" a,""b"" ",12345678.9',
@@ -32,7 +33,7 @@ def test_csv_has_plain_decimals_and_reads_back_equal(spark, output):
 
 def test_both_formats_come_from_one_computation_and_replace_earlier_output(spark, output):
     write_parquet_and_csv(spark.range(9), output, "table")
-    clock = spark.range(1).select(F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).alias("t"))
+    clock = spark.range(1).selectExpr("reflect('java.lang.System', 'nanoTime') AS t")
     stored = write_parquet_and_csv(clock, output, "table")
     assert stored.count() == 2
     assert stored.select("t").distinct().count() == 1
@@ -61,7 +62,7 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, output, snapshot_every
 
 
 def test_a_step_is_invisible_until_finished_and_then_never_repeated(spark, output):
-    rows = spark.range(4, numPartitions=4).select(F.lit("a").alias("key"), F.col("id").alias("value"))
+    rows = spark.range(4, numPartitions=4).selectExpr("'a' AS key", "id AS value")
     failing = rows.filter(F.when(F.col("value") < 3, True).otherwise(F.raise_error("key")))
     with pytest.raises(PySparkException):
         LogTable(spark, output, PAIRS).append("load", failing)

@@ -34,7 +34,7 @@ def exports(spark, *contents):
 
 def test_every_dialect_in_one_folder_gives_the_same_table(spark, tmp_path):
     encodings = [("", "utf-8"), ("", "latin-1")]
-    encodings += [("﻿", name) for name in ("utf-8", "utf-16-le", "utf-16-be")]
+    encodings += [("\ufeff", name) for name in ("utf-8", "utf-16-le", "utf-16-be")]
     dialects = list(product(encodings, ";,\t|:", ["\n", "\r\n"]))
     for number, ((mark, encoding), separator, line_end) in enumerate(dialects):
         text = mark + written(separator, line_end)
@@ -142,7 +142,7 @@ def test_a_known_dialect_is_read_natively(spark, tmp_path, encoding):
 
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_native_reading_pads_short_records_and_stops_at_long_ones(spark, tmp_path, multi_line):
-    (tmp_path / "a.csv").write_text("﻿;2023;2023\nmai;1\n\njuni;1;2;;\n")
+    (tmp_path / "a.csv").write_text("\ufeff;2023;2023\nmai;1\n\njuni;1;2;;\n")
     table = read_delimited(spark, str(tmp_path / "a.csv"), multi_line=multi_line)
     assert table.columns == ["", "2023", "2023.1"]
     assert_same_rows(table, [("mai", "1", None), ("juni", "1", "2")])
