@@ -10,7 +10,13 @@ from quaybook.functions.numbers import document_code, sum_where
 from quaybook.functions.text import is_missing
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.joins import look_up
-from quaybook.operators.ledger import LINE_KEY, ROLE_COLUMNS, parse_rows, sales_lines
+from quaybook.operators.ledger import (
+    LINE_KEY,
+    ROLE_COLUMNS,
+    VERSION_ORDER,
+    VERSIONS_PER_TASK,
+    parse_rows,
+)
 from quaybook.operators.monthly import PERIOD
 from quaybook.sources.tables import read_ledger, read_table
 from quaybook.vocabulary import SALES_NOTE
@@ -81,50 +87,47 @@ def ledger_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_values(ledger, known)
 
 
-def overcounts(ledger: DataFrame) -> DataFrame:
+def overcounts(ledger: DataFrame, versions_per_task: int = VERSIONS_PER_TASK) -> DataFrame:
     """Each month's sales lines divided into current ones, repeats of these, and outdated versions.
 
-    Copies are summed and the highest versions picked within each task before anything is shuffled.
-    The classes are then differences: repeats are the highest versions less the current rows, and
-    outdated lines are all lines less the highest versions.
+    Copies are summed before a line's versions are compared. Should a line have very many versions,
+    they are compared in bands, and its highest one is looked up.
     """
+    version, rows, weight = F.col("version_no"), F.col("rows"), F.col("weight")
     period = [F.when(F.col("is_sale"), F.col(name)).alias(name) for name in PERIOD]
+    long_lines = (
+        ledger.filter(version >= versions_per_task)
+        .groupBy(*LINE_KEY)
+        .agg(F.max(version).alias("highest"))
+    )
     copies = (
-        parse_rows(ledger)
-        .groupBy(*LINE_KEY, "version_no", *period)
+        parse_rows(look_up(ledger, long_lines, LINE_KEY, "left"))
+        .groupBy(*LINE_KEY, "version_no", "highest", *period)
         .agg(
             F.count("*").alias("rows"),
-            F.sum("weight").alias("weight"),
+            F.sum(weight).alias("weight"),
             F.max("received_at").alias("received_at"),
-            F.max_by("weight", "received_at").alias("last_weight"),
-        )
-    )
-    line = Window.partitionBy(*LINE_KEY)
-    is_current = F.col("received_at") == F.max("received_at").over(line)
-    highest = (
-        copies.withColumn("rank", F.rank().over(line.orderBy(F.desc("version_no"))))
-        .filter(F.col("rank") == 1)
-        .select(
-            *PERIOD,
-            F.col("rows").alias("highest_rows"),
-            F.col("weight").alias("highest_weight"),
-            is_current.cast("bigint").alias("current_rows"),
-            F.when(is_current, F.col("last_weight")).alias("current_weight"),
+            F.max_by(weight, "received_at").alias("last_weight"),
         )
     )
-    everything = sales_lines(ledger).select(*PERIOD, F.lit(1).alias("rows"), "weight")
-    both = everything.unionByName(highest, allowMissingColumns=True).dropna(subset=["year"])
-    sums = both.groupBy(*PERIOD).agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.drop(*PERIOD).columns)
-    )
-    return sums.select(
-        *PERIOD,
-        "current_rows",
-        (F.col("highest_rows") - F.col("current_rows")).alias("repeat_rows"),
-        (F.col("rows") - F.col("highest_rows")).alias("outdated_rows"),
-        F.col("current_weight").cast("double"),
-        (F.col("highest_weight") - F.col("current_weight")).cast("double").alias("repeat_weight"),
-        (F.col("weight") - F.col("highest_weight")).cast("double").alias("outdated_weight"),
+    band = Window.partitionBy(*LINE_KEY, F.greatest(F.floor(version / versions_per_task), F.lit(0)))
+    is_outdated = version < F.coalesce("highest", "newest.version_no")
+    is_current = ~is_outdated & (F.col("received_at") == F.col("newest.received_at"))
+    current_rows = F.count_if(is_current)
+    current_weight = sum_where(is_current, F.col("last_weight"))
+    classes = {
+        "current_rows": current_rows,
+        "repeat_rows": F.sum(F.when(is_outdated, 0).otherwise(rows)) - current_rows,
+        "outdated_rows": F.sum(F.when(is_outdated, rows).otherwise(0)),
+        "current_weight": current_weight.cast("double"),
+        "repeat_weight": (sum_where(~is_outdated, weight) - current_weight).cast("double"),
+        "outdated_weight": sum_where(is_outdated, weight).cast("double"),
+    }
+    return (
+        copies.withColumn("newest", F.max(F.struct(*VERSION_ORDER)).over(band))
+        .filter(F.col("month").isNotNull())
+        .groupBy(*PERIOD)
+        .agg(*(total.alias(name) for name, total in classes.items()))
     )
 
 

@@ -43,7 +43,7 @@ def sample_months(ledger: DataFrame, size: int = 25, seed: int = 0) -> DataFrame
     alone, not on row order, partitioning or retried tasks.
     """
     weight = F.col("weight").cast("double").alias("rundvekt_tonn")
-    lines = current_sales_lines(ledger).select(*PERIOD, *LINE_KEY, weight)
+    lines = staged(current_sales_lines(ledger).select(*PERIOD, *LINE_KEY, weight))
     lot = F.xxhash64(F.lit(seed), *LINE_KEY)
     drawn = top_per_key(lines, PERIOD, [lot, *LINE_KEY], size, "draw_no")
     sizes = lines.groupBy(*PERIOD).agg(F.count("*").alias("month_lines"))

@@ -11,6 +11,7 @@ from quaybook.operators.ledger import (
     LINE_KEY,
     ROLE_COLUMNS,
     VERSION_ORDER,
+    VERSIONS_PER_TASK,
     parse_amounts,
     sales_lines,
 )
@@ -20,7 +21,7 @@ from quaybook.sinks.scratch import scratch_folder
 from quaybook.sources.tables import read_ledger
 
 
-def line_history(ledger: DataFrame, versions_per_task: int = 10_000) -> DataFrame:
+def line_history(ledger: DataFrame, versions_per_task: int = VERSIONS_PER_TASK) -> DataFrame:
     """Every version that took effect, with the time from and to which it was in force.
 
     A version arrives with its first copy and lasts until the earliest arrival of a higher one. If

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import ratio
 from quaybook.functions.text import is_missing
+from quaybook.operators.joins import join_stored
 from quaybook.operators.ledger import LINE_KEY, current_sales_lines, is_priced
 from quaybook.operators.monthly import PERIOD
 from quaybook.sinks.scratch import staged
@@ -43,7 +44,7 @@ class PriceModel(NamedTuple):
 
     def with_price(self, lines: DataFrame) -> DataFrame:
         """Add the expected ``price``. A trait that was never seen has no effect."""
-        anchored = _with_species_key(lines).join(self.usual, "species_key", "left")
+        anchored = join_stored(_with_species_key(lines), self.usual, ["species_key"], "left")
         scored = self.departures.transform(_with_features(anchored, self.last_year))
         log_price = F.coalesce("usual", F.lit(self.overall)) + F.col("prediction")
         return scored.select(*lines.columns, F.exp(log_price).alias("price"))
@@ -71,7 +72,7 @@ def fit_prices(lines: DataFrame, last_year: int) -> PriceModel | None:
 
     usual = usual.drop("lines")
     training = (
-        cells.join(usual, "species_key")
+        join_stored(cells, usual, ["species_key"])
         .withColumn("label", F.col("log_price") - F.col("usual"))
         .filter(F.abs("label") <= _OUTLIER_DISTANCE)
     )

@@ -7,6 +7,7 @@ Each pass is stored, which keeps plans short and lets a lost executor cost one p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.operators.joins import join_stored
 from quaybook.sinks.scratch import staged
 
 
@@ -39,7 +40,7 @@ def ancestry(links: DataFrame) -> DataFrame:
     reach = 1
     while not (farthest := pairs.filter(F.col("steps") == reach)).isEmpty():
         onward = pairs.toDF("ancestor", "beyond", "more_steps")
-        further = farthest.join(onward, "ancestor").select(
+        further = join_stored(farthest, onward, ["ancestor"]).select(
             "node", "beyond", F.col("steps") + F.col("more_steps")
         )
         shortest = F.min("steps").alias("steps")
@@ -51,14 +52,10 @@ def ancestry(links: DataFrame) -> DataFrame:
 def _extend(walks: DataFrame) -> DataFrame:
     """Continue each open walk with the walk of the node where it stands, or end it there."""
     onward = walks.toDF("root", "next_root", "next_depth", "next_has_ended")
-    extended = (
-        walks.filter(~F.col("has_ended"))
-        .join(onward, "root", "left")
-        .select(
-            "node",
-            F.coalesce("next_root", "root"),
-            F.col("depth") + F.coalesce("next_depth", F.lit(0)),
-            F.coalesce("next_has_ended", F.lit(True)),
-        )
+    extended = join_stored(walks.filter(~F.col("has_ended")), onward, ["root"], "left").select(
+        "node",
+        F.coalesce("next_root", "root"),
+        F.col("depth") + F.coalesce("next_depth", F.lit(0)),
+        F.coalesce("next_has_ended", F.lit(True)),
     )
     return walks.filter("has_ended").union(extended)

@@ -1,24 +1,49 @@
 """Joins for a large table in which one key may hold a great share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quaybook.sinks.scratch import staged
 
+# Salting the hundred commonest keys of a sample covers every key with over 1 % of the rows.
+_SALTED_KEYS = 100
+_SAMPLED_SHARE = 0.01
+_SALTS_PER_PARTITION = 64
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a computed ``table`` that has one row per key, or a few.
+    """``join_stored`` for a computed ``table``.
+
+    An aggregate is estimated to be as large as its input. Where that rules out a broadcast, the
+    table is stored first to learn its true size, which often saves shuffling ``rows`` at all.
+    """
+    return join_stored(rows, table if _fits_broadcast(table) else staged(table), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of ``rows`` to a ``table`` that has one row per key, or a few.
 
-    The table is stored first. Spark then knows its size and broadcasts it only below
-    ``spark.sql.autoBroadcastJoinThreshold``, in which case ``rows`` are not shuffled at all. Above
-    it both sides are plain shuffles, the one shape in which adaptive execution splits a hot key
-    over many tasks; it cannot do so in a join that sits directly on an aggregate.
+    The table is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    Otherwise both sides are shuffled, and the rows of a common key are salted so that they spread
+    over many tasks, each with a copy of the key's table rows. ``rows`` are then sampled first.
     """
-    return rows.join(staged(table), list(keys), how)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    salts = _salt_count(rows, keys)
+    # Unlike a random salt, this one sends a row to the same place when its task is run again.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def as_of_day(
@@ -101,3 +126,20 @@ def with_earlier_extreme(
         .filter(is_own_row)
         .drop("band", "carried")
     )
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts a row's key is split: in proportion to its rows, or 1 if it is rare."""
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    sample = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    common = dict(sample.groupBy("key").count().orderBy(F.desc("count")).take(_SALTED_KEYS))
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = [math.ceil(salts * count / sum(common.values())) for count in common.values()]
+    position = F.array_position(F.lit(list(common)).cast("array<bigint>"), key)
+    return F.get(F.lit([1, *parts]), position.cast("int"))

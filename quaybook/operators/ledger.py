@@ -25,6 +25,9 @@ ROLE_COLUMNS = ("code_text", "date_text", "weight_text", "value_text")
 LINE_KEY = ("document_id", "line_no")
 VERSION_ORDER = ("version_no", "received_at")
 
+# Jobs that put a line's versions in order divide a line with more than these among several tasks.
+VERSIONS_PER_TASK = 10_000
+
 
 def bind_ledger(raw: DataFrame, aliases: Aliases = LEDGER_ALIASES) -> DataFrame:
     """Add the role columns. Date, code and weight are required; an absent value is missing."""

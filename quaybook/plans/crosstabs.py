@@ -23,6 +23,7 @@ from quaybook.operators.crosstab import (
     weigh_cells,
 )
 from quaybook.operators.groups import first_per_key
+from quaybook.operators.joins import join_stored
 from quaybook.operators.monthly import PERIOD, project_monthly
 from quaybook.operators.screening import Screened, screen_files
 from quaybook.sinks.files import write_parquet_and_csv
@@ -56,7 +57,7 @@ def sheet_months(sheets: DataFrame) -> Screened:
     """The monthly rows of many bound sheets. A sheet with an unreadable amount gives none."""
     junk = bad_cells(sheets).drop("month")
     rejected = staged(first_per_key(junk, ["sheet_id"], ["row_no", "year"]))
-    sound = sheets.join(rejected, "sheet_id", "left_anti")
+    sound = join_stored(sheets, rejected, ["sheet_id"], "left_anti")
     # A sort samples its input first, so the cells are parsed after it, and only once.
     ordered = month_cells(sound, "sheet_id", "row_no").orderBy("sheet_id", *PERIOD, "row_no")
     return Screened(_monthly_rows(weigh_cells(ordered), "sheet_id"), rejected)

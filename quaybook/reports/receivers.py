@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.dates import month_index, year_and_month_of_index
 from quaybook.functions.numbers import ratio, zero
 from quaybook.functions.text import clean_text
+from quaybook.operators.joins import join_stored
 from quaybook.operators.ledger import sales_lines
 from quaybook.operators.monthly import PERIOD, line_totals, published_totals, summed_totals
 from quaybook.sources.tables import read_ledger, read_table
@@ -65,12 +66,13 @@ def receiver_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trends(sales_lines(read_ledger(spark, data_dir)))
 
 
-def region_subtotals(lines: DataFrame, receivers: DataFrame) -> DataFrame:
+def region_subtotals(ledger: DataFrame, receivers: DataFrame) -> DataFrame:
     """Totals and exact vessel counts per region and month, and the subtotals above them."""
     region = F.nullif(clean_text(F.col("region_name")), F.lit(""))
     regions = receivers.select("receiver_id", region.alias("region_name"))
     vessel_months = (
-        lines.join(regions, "receiver_id", "left")
+        join_stored(ledger, regions, ["receiver_id"], "left")
+        .transform(sales_lines)
         .fillna({"region_name": UNKNOWN_REGION})
         .groupBy(*_SUBTOTAL_KEYS, "vessel_id")
         .agg(*line_totals())
@@ -90,8 +92,7 @@ def region_subtotals(lines: DataFrame, receivers: DataFrame) -> DataFrame:
 
 def region_period_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's totals by the receivers' regions."""
-    lines = sales_lines(read_ledger(spark, data_dir))
-    return region_subtotals(lines, read_table(spark, data_dir, "receivers"))
+    return region_subtotals(read_ledger(spark, data_dir), read_table(spark, data_dir, "receivers"))
 
 
 def _grouping_id(grouped: tuple[str, ...]) -> int:

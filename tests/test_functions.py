@@ -23,7 +23,8 @@ STRICT_AND_TOLERANT = {
     **dict.fromkeys(["1 234,5", "1234.5", "\xa0+1 234,5\u202f", "1,2345E3"], (1234.5, 1234.5)),
     **dict.fromkeys(["1\xa0234,5", "1\t2\r\n34,5"], (None, 1234.5)),
     **dict.fromkeys(["1.234,5", ",", "abc", "1d", "0x1p3", "−5", "inf", "1_000"], (None, None)),
-    **dict.fromkeys(["1e22", "1" + "0" * 22, "1e999999999999", "٣", " NA", "1\u202f0"], (None, None)),
+    **dict.fromkeys(["1e22", "1" + "0" * 22, "1e999999999999"], (None, None)),
+    **dict.fromkeys(["٣", " NA", "1\u202f0"], (None, None)),
     "1,234": (1.234, 1.234),
     ",5": (0.5, 0.5),
     "4.": (4.0, 4.0),
