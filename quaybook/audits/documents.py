@@ -12,19 +12,26 @@ from quaybook.operators.ledger import (
     is_document_type,
     parse_rows,
 )
+from quaybook.operators.monthly import PERIOD
 from quaybook.sources.tables import read_ledger
 from quaybook.vocabulary import LANDING_NOTE
 
 _PARTIES = ("vessel_id", "receiver_id", "species_code")
 
 
-def double_reports(ledger: DataFrame) -> DataFrame:
-    """The documents whose current sales lines are exactly those of a lower-numbered document.
+def document_lines(ledger: DataFrame) -> DataFrame:
+    """The current sales lines, with what documents are compared by."""
+    return current_sales_lines(ledger, *_PARTIES, "replaces_id").select(
+        "document_id", "replaces_id", *_PARTIES, "landed_at", *PERIOD, "weight", "value"
+    )
+
+
+def double_reports(lines: DataFrame) -> DataFrame:
+    """The documents whose ``document_lines`` are exactly those of a lower-numbered document.
 
     Dates and amounts compare by value, and line numbers do not matter. Lines that openly replace
     another document are left out.
     """
-    lines = current_sales_lines(ledger, *_PARTIES, "replaces_id")
     content = [*map(F.col, (*_PARTIES, "weight", "value")), F.to_date("landed_at")]
     documents = (
         lines.filter(F.col("replaces_id").isNull())
@@ -45,7 +52,7 @@ def double_reports(ledger: DataFrame) -> DataFrame:
 
 def double_reported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales notes that the ledger holds again under a new number."""
-    return double_reports(read_ledger(spark, data_dir))
+    return double_reports(document_lines(read_ledger(spark, data_dir)))
 
 
 def trace_replacements(ledger: DataFrame) -> DataFrame:

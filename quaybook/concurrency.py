@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,9 @@ Result = TypeVar("Result")
 @contextmanager
 def started(*actions: Callable[[], Result]) -> Iterator[list[Future[Result]]]:
     """Start the actions in the caller's job group; leaving the block waits for all of them."""
-    spark = SparkSession.active()
+    inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(actions)) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield [pool.submit(copy_context().run, inheriting(action)) for action in actions]
 
 
 def together(*actions: Callable[[], Result]) -> list[Result]:

@@ -1,11 +1,15 @@
-"""Lasting level shifts in the receivers' monthly series."""
+"""Lasting level shifts in the receivers' monthly series.
+
+All windows here run over one receiver's monthly sums, which the calendar bounds.
+"""
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quaybook.functions.dates import month_index
+from quaybook.functions.numbers import ratio
 from quaybook.operators.crosstab import latest_figures
 from quaybook.operators.ledger import current_sales_lines
 from quaybook.operators.monthly import PERIOD
@@ -13,21 +17,37 @@ from quaybook.sources.tables import read_ledger, read_sheets
 
 KILOGRAMS_PER_TONNE = 1000
 
+_QUOTIENT = "crosstab_per_ledger"
+
 # The median size of the difference between two normal draws, in standard deviations.
 _MEDIAN_STEP = 0.954
 _LEAST_NOISE = 0.05
 
 
 def receiver_series(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Each receiver's monthly ``weight`` by ``source``, and the number of ``parts`` it sums."""
+    """Each receiver's monthly ``weight`` by ``source``, and the number of ``parts`` that it sums.
+
+    Beside ``ledger`` and ``crosstab`` the sources include their quotient. Seasons and luck cancel
+    in it, so it shows a change of reporting even where landings are too uneven to show one.
+    """
     keys = ["receiver_id", *PERIOD]
     lines = current_sales_lines(ledger, "receiver_id").filter(F.col("receiver_id").isNotNull())
-    stated = latest_figures(sheets).filter(F.col("figure") != 0)
+    figures = latest_figures(sheets).filter(F.col("figure") != 0)
+    sold, stated = ((F.sum(name), F.count(name)) for name in ("weight", "figure"))
+    sources = {"ledger": sold, "crosstab": stated, _QUOTIENT: map(ratio, stated, sold)}
+    series = [
+        F.struct(
+            F.lit(source).alias("source"),
+            weight.cast("double").alias("weight"),
+            parts.cast("double").alias("parts"),
+        )
+        for source, (weight, parts) in sources.items()
+    ]
     return (
-        lines.select(F.lit("ledger").alias("source"), *keys, "weight")
-        .union(stated.select(F.lit("crosstab"), *keys, "figure"))
-        .groupBy("source", *keys)
-        .agg(F.sum("weight").cast("double").alias("weight"), F.count("*").alias("parts"))
+        lines.unionByName(figures, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.array(*series).alias("series"))
+        .select(*keys, F.inline("series"))
     )
 
 
@@ -36,74 +56,92 @@ def find_breaks(
 ) -> DataFrame:
     """The months at which a ``receiver_series`` moves to another level and stays there.
 
-    The year from each month on is compared with the year before it, as logarithms less the series'
-    own seasonal pattern; each needs ``least_months`` with a weight. A break changes both mean and
-    median by ``least_factor``, so that a few wild months do not make one, by ``least_score``
-    standard errors, and by more than any month within a year of it.
+    The year from each month on is compared with the year before it; each needs ``least_months``
+    with a weight. A break changes both mean and median by ``least_factor``, so that a few wild
+    months do not make one, by ``least_score`` standard errors, and by more than any month within a
+    year of it. A series without a break shows its nearest miss, with a false ``is_break``.
 
     ``likely_cause`` is ``unit`` for a factor near a thousand, ``activity`` if the receiver's other
     source moves along, ``coverage`` if the number of lines or figures does, and else ``practice``.
-    All windows run over one receiver's monthly sums, which the calendar bounds.
     """
-    own = Window.partitionBy("receiver_id", "source")
-    in_order = own.orderBy("index")
-    before, after = in_order.rangeBetween(-12, -1), in_order.rangeBetween(0, 11)
-    same_month = Window.partitionBy("receiver_id", "source", "month")
-    both_sources = Window.partitionBy("receiver_id", "index")
+    shift, is_break = F.col("shift"), F.col("is_break")
+    strength = F.struct(F.abs(shift), "index")
+    lasting_shift = F.least(F.abs(shift), F.col("median_shift") * F.signum(shift))
+    breaks = (
+        (strength == F.max(strength).over(_months_around(-11, 11)))
+        & (lasting_shift >= math.log(least_factor))
+        & (F.col("score") >= least_score)
+    )
+    ranking = _own_series().orderBy(is_break.desc(), F.desc("score"), "index")
+    findings = ["level_before", "level_after", "factor", "score", "is_break", "likely_cause"]
+    return (
+        _year_on_year_shifts(series)
+        .filter(F.least("months_before", "months_after") >= least_months)
+        .withColumn("is_break", breaks)
+        .withColumn("likely_cause", F.when(is_break, _likely_cause()))
+        .withColumn("place", F.row_number().over(ranking))
+        .filter(is_break | (F.col("place") == 1))
+        .select("receiver_id", "source", *PERIOD, *findings)
+    )
+
+
+def monthly_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaks in every receiver's series, by the ledger and by its own sheets."""
+    return find_breaks(receiver_series(read_ledger(spark, data_dir), read_sheets(spark, data_dir)))
+
+
+def _year_on_year_shifts(series: DataFrame) -> DataFrame:
+    """Compare the years around each month, as logarithms less the series' seasonal pattern."""
+    before, after = _months_around(-12, -1), _months_around(0, 11)
 
     def change(statistic: Column) -> Column:
         return statistic.over(after) - statistic.over(before)
 
-    log_weight, level, shift = F.log("weight"), F.col("level"), F.col("shift")
-    season = F.avg(log_weight).over(same_month) - F.avg(log_weight).over(own)
-    levels = (
+    log_weight, level = F.log("weight"), F.col("level")
+    same_month = _own_series().orderBy("month").rangeBetween(0, 0)
+    season = F.avg(log_weight).over(same_month) - F.avg(log_weight).over(_own_series())
+    noise = F.greatest(F.median("step").over(_own_series()) / _MEDIAN_STEP, F.lit(_LEAST_NOISE))
+    error = F.col("noise") * F.sqrt(F.pow("months_before", -1) + F.pow("months_after", -1))
+    return (
         series.filter(F.col("weight") > 0)
         .repartition("receiver_id")
         .withColumn("index", month_index(F.col("year"), F.col("month")))
         .withColumn("level", log_weight - season)
-        .withColumn("step", F.abs(level - F.lag(level).over(in_order)))
+        .withColumn("step", F.abs(level - F.lag(level).over(_own_series().orderBy("index"))))
+        .withColumns(
+            {
+                "noise": noise,
+                "months_before": F.count("*").over(before),
+                "months_after": F.count("*").over(after),
+                "level_before": F.exp(F.avg(level).over(before)),
+                "level_after": F.exp(F.avg(level).over(after)),
+                "shift": change(F.avg(level)),
+                "median_shift": change(F.percentile(level, 0.5)),
+                "parts_shift": change(F.avg(F.log("parts"))),
+            }
+        )
+        .withColumns({"factor": F.exp("shift"), "score": F.abs("shift") / error})
     )
-    shifts = levels.withColumns(
-        {
-            "noise": F.greatest(F.median("step").over(own) / _MEDIAN_STEP, F.lit(_LEAST_NOISE)),
-            "months_before": F.count("*").over(before),
-            "months_after": F.count("*").over(after),
-            "level_before": F.exp(F.avg(level).over(before)),
-            "level_after": F.exp(F.avg(level).over(after)),
-            "shift": change(F.avg(level)),
-            "median_shift": change(F.percentile(level, 0.5)),
-            "parts_shift": change(F.avg(F.log("parts"))),
-        }
-    ).filter(F.least("months_before", "months_after") >= least_months)
+
+
+def _likely_cause() -> Column:
+    shift, is_measured = F.col("shift"), F.col("source") != _QUOTIENT
 
     def moves_along(other_shift: Column) -> Column:
         return other_shift * F.signum(shift) >= F.abs(shift) / 2
 
-    error = F.col("noise") * F.sqrt(1 / F.col("months_before") + 1 / F.col("months_after"))
-    strength = F.struct(F.abs(shift), "index")
-    cause = (
+    both_shifts = F.sum(F.when(is_measured, shift)).over(Window.partitionBy("receiver_id", "index"))
+    return (
         F.when(F.abs(F.abs(shift) - math.log(KILOGRAMS_PER_TONNE)) <= math.log(3), "unit")
-        .when(moves_along(F.sum(shift).over(both_sources) - shift), "activity")
+        .when(is_measured & moves_along(both_shifts - shift), "activity")
         .when(moves_along(F.col("parts_shift")), "coverage")
         .otherwise("practice")
     )
-    judged = shifts.withColumns(
-        {
-            "factor": F.exp(shift),
-            "score": F.abs(shift) / error,
-            "likely_cause": cause,
-            "is_peak": strength == F.max(strength).over(in_order.rangeBetween(-11, 11)),
-        }
-    )
-    lasting_shift = F.least(F.abs(shift), F.col("median_shift") * F.signum(shift))
-    findings = ["level_before", "level_after", "factor", "score", "likely_cause"]
-    return (
-        judged.filter(F.col("is_peak") & (F.col("score") >= least_score))
-        .filter(lasting_shift >= math.log(least_factor))
-        .select("receiver_id", "source", *PERIOD, *findings)
-    )
 
 
-def monthly_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breaks in every receiver's series, by the ledger and by its own sheets."""
-    return find_breaks(receiver_series(read_ledger(spark, data_dir), read_sheets(spark, data_dir)))
+def _own_series() -> WindowSpec:
+    return Window.partitionBy("receiver_id", "source")
+
+
+def _months_around(first: int, last: int) -> WindowSpec:
+    return _own_series().orderBy("index").rangeBetween(first, last)

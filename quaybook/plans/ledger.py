@@ -24,9 +24,9 @@ from quaybook.operators.monthly import (
     sort_by_period,
 )
 from quaybook.operators.screening import Screened
+from quaybook.plans.exports import export_table
 from quaybook.sinks.files import write_csv, write_parquet
 from quaybook.sinks.scratch import scratch_folder, staged
-from quaybook.sources.delimited import read_delimited
 from quaybook.sources.tables import read_ledger, read_table, table_path
 from quaybook.vocabulary import LEDGER_ALIASES, MONTH_NAMES, Aliases
 
@@ -51,7 +51,7 @@ def roll_up_ledger(
 ) -> Screened:
     """Write the ``monthly_table`` of a Parquet or ``.csv`` ledger to ``<output>/monthly``."""
     is_text = source.lower().rstrip("/").endswith(".csv")
-    raw = read_delimited(spark, source, multi_line=True) if is_text else spark.read.parquet(source)
+    raw = export_table(source) if is_text else spark.read.parquet(source)
     return monthly_table(raw, date_formats=date_formats).write(output, "monthly")
 
 

@@ -1,5 +1,9 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +33,28 @@ def put_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_folder_until_exit(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. It must not exist before."""
+def new_folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in ``parent``; it goes away when the application ends."""
+    path, system, location = _new_folder(spark, parent)
+    system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def new_folder_within_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``; it goes away when the block is left."""
+    path, system, location = _new_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str):
+    path = f"{parent.rstrip('/')}/quaybook-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    return path, system, location
 
 
 def _locate(spark: SparkSession, path: str):

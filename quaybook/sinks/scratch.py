@@ -1,14 +1,18 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.sinks.filesystem import make_folder_until_exit
+from quaybook.sinks.filesystem import new_folder_until_exit, new_folder_within_block
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack] = ContextVar("scratch scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -22,10 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared folder that lasts as long as the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/quaybook-{uuid.uuid4().hex}"
-    make_folder_until_exit(spark, path)
-    return path
+    """A new folder in the shared one, kept until the ``scratch_scope`` or the application ends."""
+    if scope := _scope.get(None):
+        return scope.enter_context(new_folder_within_block(spark, shared_folder(spark)))
+    return new_folder_until_exit(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """End the scratch folders that are made in this block with it, as a long-lived stream must."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def staged(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,18 @@ from typing import BinaryIO, NamedTuple
 
 BLOCK_SIZE = 1 << 20
 
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+# A field that is still open after this many characters began with a stray quote.
+_RUNAWAY_QUOTE_SIZE = 1 << 28
+
+_ZIP_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 _OPEN_FIELD = re.compile(r'(?:^|[;,\t|:])"(?:[^"]++|"")*+\Z')
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -86,6 +97,11 @@ def intact_archive(file: BinaryIO) -> zipfile.ZipFile | None:
         return archive if archive.testzip() is None else None
     except _ZIP_ERRORS:
         return None
+    except OSError:
+        # Damaged bzip2 data raises this too, but for a stored file it may be a read to try again.
+        if isinstance(file, io.BytesIO):
+            return None
+        raise
 
 
 def text_lines(file: BinaryIO, encoding: str) -> Iterable[str]:
@@ -118,15 +134,17 @@ def _records(lines: Iterable[str]) -> Iterator[str]:
 
 
 def _joined_lines(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines that a quoted field spans. A quote that never closes joins nothing."""
+    """Join the lines that a quoted field spans. A quote that does not close joins nothing."""
     held: list[str] = []
+    held_size = 0
     for line in lines:
         odd_quotes = '"' in line and line.count('"') % 2
         if held:
             held.append(line)
-            if odd_quotes:
-                yield "".join(held)
-                held = []
+            held_size += len(line)
+            if odd_quotes or held_size > _RUNAWAY_QUOTE_SIZE:
+                yield from ["".join(held)] if odd_quotes else held
+                held, held_size = [], 0
         elif odd_quotes and _OPEN_FIELD.search(line):
             held = [line]
         else:

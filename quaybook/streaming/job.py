@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quaybook.sinks.filesystem import is_folder
-from quaybook.sinks.scratch import scratch_folder
+from quaybook.sinks.scratch import scratch_folder, scratch_scope
 from quaybook.sinks.tables import KeyedTable
 from quaybook.sources.tables import SCHEMAS, table_path
 
@@ -78,7 +78,12 @@ class StreamJob(ABC):
 
 def for_each_batch(stream: DataFrame, apply: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """Hand each batch to ``apply`` with a label that is the same when the batch is replayed."""
-    return stream.writeStream.foreachBatch(lambda batch, number: apply(f"batch {number}", batch))
+
+    def apply_labelled(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(f"batch {number}", batch)
+
+    return stream.writeStream.foreachBatch(apply_labelled)
 
 
 def merge_updates(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:

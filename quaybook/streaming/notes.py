@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quaybook.operators.joins import look_up
 from quaybook.operators.ledger import bind_ledger, derive_period, is_document_type
+from quaybook.sinks.scratch import staged
 from quaybook.sinks.tables import DELETED, KeyedTable, LogTable
 from quaybook.streaming.job import StreamJob, for_each_batch
 from quaybook.vocabulary import LANDING_NOTE
@@ -31,7 +32,7 @@ class UnsettledNotesStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, days_to_settle: int = 14):
         super().__init__(spark, output)
         self.grace = F.make_dt_interval(F.lit(days_to_settle))
-        times = "first_received timestamp_ntz, last_received timestamp_ntz, batch string"
+        times = "first_received timestamp_ntz, last_received timestamp_ntz"
         self.sightings = LogTable(spark, f"{output}/sightings", f"{_NOTE_SCHEMA}, {times}")
         self.overdue = KeyedTable(
             spark, f"{output}/overdue", f"{_NOTE_SCHEMA}, noted_at timestamp_ntz", _NOTE
@@ -44,34 +45,39 @@ class UnsettledNotesStream(StreamJob):
         return self.overdue.read()
 
     def _apply(self, label: str, mentions: DataFrame) -> None:
-        self.sightings.append(
-            label,
-            mentions.groupBy(*_NOTE).agg(
-                F.min("received_at").alias("first_received"),
-                F.max("received_at").alias("last_received"),
-                F.lit(label).alias("batch"),
-            ),
+        if self.overdue.has(label):
+            return
+        judged = self.overdue.labels
+        before = self._time_after(judged[-1]) if judged else F.lit(None).cast("timestamp_ntz")
+        sightings = mentions.groupBy(*_NOTE).agg(
+            F.min("received_at").alias("first_received"),
+            F.greatest(F.max("received_at"), before).alias("last_received"),
         )
-        if not self.overdue.has(label):
-            self.overdue.merge(label, self._verdicts(label))
+        self.sightings.append(label, sightings)
+        self.overdue.merge(label, self._verdicts(label, before, self._time_after(label)))
 
-    def _verdicts(self, label: str) -> DataFrame:
+    def _time_after(self, label: str) -> Column:
+        """The latest arrival up to this batch; each batch carries that of the one before on."""
+        (time,) = self.sightings.history(label).agg(F.max("last_received").cast("string")).first()
+        return F.lit(time).cast("timestamp_ntz")
+
+    def _verdicts(self, label: str, before: Column, now: Column) -> DataFrame:
         """The due notes that this batch may have changed, marked as deleted if they are settled."""
         seen = self.sightings.read()
-        is_new, is_note = F.col("batch") == label, F.col("document_id").isNotNull()
-        before, now = _latest_times(seen, ~is_new, F.lit(True))
-
-        deadline = F.col("first_received") + self.grace
-        has_come_due = is_note & (deadline >= before) & (deadline < now)
-        landings = seen.filter(is_new | has_come_due).select(*_LANDING).distinct()
-        concerned = look_up(seen, landings, _LANDING, "left_semi")
-
-        first = F.min("first_received")
-        notes = concerned.filter(is_note).groupBy(*_NOTE).agg(first.alias("noted_at"))
-        sales = concerned.filter(~is_note).groupBy(*_LANDING).agg(first.alias("sold_at"))
-        due_at = F.col("noted_at") + self.grace
-        due = look_up(notes.filter(due_at < now), sales, _LANDING, "left")
-        return due.withColumn(DELETED, F.coalesce(F.col("sold_at") <= due_at, F.lit(False)))
+        is_note, received = F.col("document_id").isNotNull(), F.col("first_received")
+        come_due = seen.filter(is_note & received.between(before - self.grace, now - self.grace))
+        landings = self.sightings.history(label).union(come_due).select(*_LANDING).distinct()
+        due = seen.filter(is_note & (received < now - self.grace))
+        notes = staged(
+            look_up(due, landings, _LANDING, "left_semi")
+            .groupBy(*_NOTE)
+            .agg(F.min(received).alias("noted_at"))
+        )
+        noted_landings = notes.select(*_LANDING).distinct()
+        sales = look_up(seen.filter(~is_note), noted_landings, _LANDING, "left_semi")
+        first_sales = sales.groupBy(*_LANDING).agg(F.min(received).alias("sold_at"))
+        is_settled = F.coalesce(F.col("sold_at") <= F.col("noted_at") + self.grace, F.lit(False))
+        return look_up(notes, first_sales, _LANDING, "left").withColumn(DELETED, is_settled)
 
 
 def stream_unsettled_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +104,3 @@ def _mentions(ledger: DataFrame) -> DataFrame:
         *(F.when(is_note | is_sale, F.col(name)).alias(name) for name in _LANDING),
         "received_at",
     )
-
-
-def _latest_times(seen: DataFrame, *conditions: Column) -> list[Column]:
-    """For each condition, the latest arrival among the sightings that meet it, as a literal."""
-    latest = [F.max(F.when(each, F.col("last_received"))).cast("string") for each in conditions]
-    return [F.lit(time).cast("timestamp_ntz") for time in seen.agg(*latest).first()]

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from quaybook.models import breaks, column_roles, crosstab_fits, forecast, prices, segments
 from quaybook.operators.ledger import bind_ledger, sales_lines
-from quaybook.sources.tables import read_ledger, read_sheets, read_table
-from quaybook.vocabulary import LEDGER_ALIASES
+from quaybook.sources.tables import bind_sheets, read_ledger, read_sheets, read_table
+from quaybook.vocabulary import LEDGER_ALIASES, MONTH_NAMES
 from tests.support import plain
-from tests.support.build import YEARS, delivery, frame, line, read_rows, zipped
+from tests.support.build import YEARS, delivery, frame, line, read_rows, sheet_row, zipped
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -241,8 +241,10 @@ def test_planted_breaks_are_found_and_told_apart(spark):
     ]
     schema = "source string, receiver_id bigint, year int, month int, weight double, parts bigint"
     found = breaks.find_breaks(spark.createDataFrame(rows, schema))
+    steady = [(1, "ledger"), (5, "ledger"), *((each, "ledger") for each in range(10, 60))]
+    assert_same_rows(found.filter("NOT is_break").select("receiver_id", "source"), steady)
     assert_same_rows(
-        found.select("receiver_id", "source", "year", "month", "likely_cause"),
+        found.filter("is_break").select("receiver_id", "source", "year", "month", "likely_cause"),
         [
             (1, "crosstab", 2021, 5, "unit"),
             (2, "ledger", 2021, 5, "coverage"),
@@ -262,7 +264,27 @@ def test_a_change_to_kilograms_stands_out_in_the_sample_ledger(spark, large_dir,
     is_changed = series.receiver_id.isin(changed) & (series.source == "ledger")
     unit = F.when(is_changed & (series.year > 2021), 1000).otherwise(1)
     shifts = breaks.find_breaks(series.withColumn("weight", series.weight * unit))
-    found = tuples(shifts.select("receiver_id", "source", "year", "month"))
+    found = tuples(shifts.filter("is_break").select("receiver_id", "source", "year", "month"))
     hits = set(found) & {(each, "ledger", 2022, 1) for each in changed}
     assert len(hits) >= 40
     assert len(found) <= 55
+
+
+def test_the_quotient_shows_a_change_that_uneven_landings_hide(spark):
+    draw = random.Random(6)
+    landed = {(year, month): 4 ** draw.randint(1, 6) for year in YEARS for month in range(1, 13)}
+    lines = [
+        line(number, landingsdato=f"{year}-{month}-1", rundvekt=str(weight))
+        for number, ((year, month), weight) in enumerate(landed.items())
+    ]
+    stated = {key: str(weight * (3 if key >= (2022, 7) else 1)) for key, weight in landed.items()}
+    rows = [
+        sheet_row(1, month, name, **{f"y{year}": stated[year, month] for year in YEARS})
+        for month, name in enumerate(MONTH_NAMES, 1)
+    ]
+    sheets = bind_sheets(frame(spark, "crosstab_rows", rows))
+    found = breaks.find_breaks(breaks.receiver_series(ledger_of(spark, lines), sheets))
+    assert_same_rows(
+        found.filter("is_break").select("source", "year", "month", "factor", "likely_cause"),
+        [("crosstab_per_ledger", 2022, 7, 3.0, "practice")],
+    )

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quaybook.concurrency import together
 from quaybook.sinks.files import replace_extract_years, write_csv, write_parquet_and_csv
-from quaybook.sinks.scratch import shared_folder, staged
+from quaybook.sinks.filesystem import is_folder
+from quaybook.sinks.scratch import scratch_folder, scratch_scope, shared_folder, staged
 from quaybook.sinks.tables import KeyedTable, LogTable
 from tests.support.build import csv_lines
 from tests.support.compare import assert_same_rows
@@ -79,6 +81,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(Path(each.removeprefix("file:")).is_relative_to(shared) for each in files)
 
 
+def test_a_scope_ends_only_the_scratch_folders_made_in_it(spark):
+    lasting = scratch_folder(spark)
+    with scratch_scope():
+        passing = [scratch_folder(spark), *together(lambda: scratch_folder(spark))]
+        assert all(is_folder(spark, each) for each in passing)
+    assert not any(is_folder(spark, each) for each in passing)
+    assert is_folder(spark, lasting) and is_folder(spark, scratch_folder(spark))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import zipfile
 from itertools import product
 
 import pytest
@@ -14,6 +15,7 @@ from quaybook.sources import unpack
 from quaybook.sources.archives import all_archives, archive_records, yearly_extracts
 from quaybook.sources.delimited import cast_inferred_types, read_delimited
 from quaybook.sources.deliveries import current_deliveries, read_folder
+from quaybook.sources.unpack_damaged import damaged_archive_blocks
 from tests.support.build import delivery, extract, frame, text_frame, zipped
 from tests.support.compare import assert_same_rows, tuples
 
@@ -126,6 +128,17 @@ def test_the_whole_file_decides_its_encoding(content, encoding):
     assert unpack.detect_encoding(io.BytesIO(content)) == encoding
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_no_damage_to_an_archive_raises_or_changes_its_records(method):
+    content = zipped({"notes.txt": "read me", "a.csv": "a;b\n1;2\n"}, method)
+    for at, flipped in product(range(len(content)), [1, 4, 128, 255]):
+        altered = content[:at] + bytes([content[at] ^ flipped]) + content[at + 1 :]
+        for damaged in (altered, content[:at]):
+            (block,) = unpack.archive_blocks(io.BytesIO(damaged))
+            assert block.read_fault or block.records == ["1;2"]
+            assert list(damaged_archive_blocks(io.BytesIO(damaged)))
+
+
 def test_stray_quotes_do_not_swallow_records():
     records = ['1;5" nail', "2;x", '3;6" nail', '4;"never closed', "5;y"]
     (block,) = unpack.export_blocks(io.BytesIO("\n".join(["a;b", *records]).encode()))
