@@ -10,7 +10,13 @@ from quaybook.concurrency import together
 from quaybook.functions.numbers import NUMBER
 from quaybook.maintenance.loads import yearly_loads
 from quaybook.operators.groups import replacements
-from quaybook.operators.ledger import LINE_KEY, VERSION_ORDER, bind_ledger, parse_rows
+from quaybook.operators.ledger import (
+    LINE_KEY,
+    ROLE_COLUMNS,
+    VERSION_ORDER,
+    bind_ledger,
+    parse_rows,
+)
 from quaybook.operators.monthly import PERIOD, TOTALS_SCHEMA, published_totals, summed_totals
 from quaybook.sinks.scratch import scratch_folder
 from quaybook.sinks.tables import DELETED, KeyedTable
@@ -24,7 +30,7 @@ def upsert_extracts(raw: DataFrame, output: str) -> DataFrame:
     """
     table = KeyedTable(raw.sparkSession, f"{output}/current_lines", raw.schema, LINE_KEY)
     for load in yearly_loads(raw, F.col("extract_year"), "received_at"):
-        table.merge_newest(load.label, load.rows, VERSION_ORDER)
+        table.add_newest(load.label, load.rows, VERSION_ORDER)
     return table.read()
 
 
@@ -58,25 +64,33 @@ class CorrectedTotals:
         self.lines = KeyedTable(spark, f"{output}/lines", line_schema, LINE_KEY)
         self.totals = KeyedTable(spark, f"{output}/totals", total_schema, self.groups)
 
-    def apply(self, label: str, raw: DataFrame) -> None:
-        """Merge raw ledger rows into the lines and the totals."""
-        self.record(label, raw)
+    def needed(self, raw: DataFrame) -> DataFrame:
+        """Raw ledger rows with just the columns that a merge takes."""
+        described = [name for name in self.groups if name not in PERIOD]
+        columns = [*LINE_KEY, *VERSION_ORDER, "extract_year", *ROLE_COLUMNS, *described]
+        return bind_ledger(raw).select(*columns)
+
+    def apply(self, label: str, rows: DataFrame) -> None:
+        """Merge ``needed`` rows into the lines and the totals."""
+        self.record(label, rows)
         self.settle()
 
-    def record(self, label: str, raw: DataFrame) -> None:
-        """Merge raw ledger rows into the lines."""
+    def record(self, label: str, rows: DataFrame) -> None:
+        """Merge ``needed`` rows into the lines. Only those that win are parsed."""
         if self.lines.has(label):
             return
-        sale = F.when(F.col("is_sale"), F.struct(*self.groups, "weight", "value")).alias("sale")
-        rows = parse_rows(bind_ledger(raw)).select(*LINE_KEY, *VERSION_ORDER, "extract_year", sale)
-        stored = self.lines.versions_of(raw).drop("withdrawn", "extract_year")
-        changes = replacements(rows, stored, LINE_KEY, VERSION_ORDER)
-        self.lines.merge(label, changes.withColumn("withdrawn", F.col("previous.sale")))
+        stored = self.lines.versions_of(rows).select(*LINE_KEY, *VERSION_ORDER, "sale")
+        winners = replacements(rows, stored, LINE_KEY, VERSION_ORDER)
+        sides = {
+            "sale": F.when(F.col("is_sale"), F.struct(*self.groups, "weight", "value")),
+            "withdrawn": F.col("previous.sale"),
+        }
+        self.lines.add(label, parse_rows(winners).withColumns(sides))
 
     def settle(self) -> None:
         """Bring the totals up to the recorded lines. The next load may be recorded meanwhile."""
         for label in self.totals.behind(self.lines):
-            self.totals.merge(label, self._total_changes(self.lines.history(label)))
+            self.totals.add(label, self._total_changes(self.lines.history(label)))
 
     def _total_changes(self, lines: DataFrame) -> DataFrame:
         def moves(name: str) -> Column:
@@ -114,7 +128,7 @@ def merge_monthly_loads(raw: DataFrame, output: str) -> KeyedTable:
     """
     months = CorrectedTotals(raw.sparkSession, output, {"year": "int", "month": "int"})
     for load in yearly_loads(raw, F.col("extract_year"), "received_at"):
-        together(months.settle, partial(months.record, load.label, load.rows))
+        together(months.settle, partial(months.record, load.label, months.needed(load.rows)))
     months.settle()
     return months.totals
 

@@ -1,18 +1,15 @@
 """One stored series per receiver, merged from the successive editions of its crosstab."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.concurrency import together
 from quaybook.functions.numbers import NUMBER
 from quaybook.maintenance.loads import yearly_loads
-from quaybook.operators.crosstab import (
-    EDITION_ORDER,
-    SERIES_KEY,
-    bad_cells,
-    figure_rows,
-    year_headers,
-)
+from quaybook.operators.crosstab import SERIES_KEY, bad_cells, pick_figures
+from quaybook.operators.joins import look_up
 from quaybook.operators.screening import Screened
 from quaybook.sinks.scratch import scratch_folder
 from quaybook.sinks.tables import KeyedTable, LogTable
@@ -36,16 +33,22 @@ class EditionSeries:
         edition = f"sheet_id bigint, {_MONTH}, is_new boolean"
         series = f"{_MONTH}, editions bigint"
         rejected = "sheet_id bigint, row_no int, year int, bad_text string"
-        self.editions = KeyedTable(spark, f"{output}/editions", edition, _EDITION_KEY)
+        self.editions = LogTable(spark, f"{output}/editions", edition)
         self.series = KeyedTable(spark, f"{output}/series", series, SERIES_KEY)
         self.rejected = LogTable(spark, f"{output}/series_rejected", rejected)
 
-    def merge(self, label: str, sheets: DataFrame) -> None:
-        """Merge bound sheets. Gaps and dots erase nothing, and bad cells are set aside."""
-        together(
-            lambda: self._merge_figures(label, sheets),
-            lambda: self.rejected.append(label, bad_cells(sheets)),
-        )
+    def record(self, label: str, sheets: DataFrame) -> None:
+        """Note the figures in bound sheets, and set their bad cells aside."""
+        if not (self.editions.has(label) and self.rejected.has(label)):
+            together(
+                lambda: self.editions.add(label, self._editions_in(sheets)),
+                lambda: self.rejected.add(label, bad_cells(sheets)),
+            )
+
+    def settle(self) -> None:
+        """Bring the series up to the recorded sheets. The next load may be recorded meanwhile."""
+        for label in self.series.behind(self.editions):
+            self.series.add(label, self._series_changes(self.editions.history(label)))
 
     def read(self) -> Screened:
         """The series as published, and the bad cells."""
@@ -58,32 +61,13 @@ class EditionSeries:
         )
         return Screened(series, self.rejected.read().distinct())
 
-    def _merge_figures(self, label: str, sheets: DataFrame) -> None:
-        if not self.editions.has(label):
-            self.editions.merge(label, self._editions_in(sheets))
-        for pending in self.series.behind(self.editions):
-            self.series.merge(pending, self._series_changes(self.editions.history(pending)))
-
     def _editions_in(self, sheets: DataFrame) -> DataFrame:
-        year = F.get(F.lit(list(map(int, year_headers(sheets)))), "position")
-        stated = (
-            figure_rows(sheets)
-            .select("*", F.posexplode("figures").alias("position", "figure"))
-            .filter(F.col("figure").isNotNull())
-            .withColumn("year", year)
-            .select(*_EDITION_KEY, F.struct(*EDITION_ORDER, "figure").alias("stated"))
-        )
-        known = self.editions.versions_of(sheets.select("sheet_id")).select(*_EDITION_KEY)
-        return (
-            stated.unionByName(known, allowMissingColumns=True)
-            .groupBy(*_EDITION_KEY)
-            .agg(
-                F.min("stated").alias("earliest"),
-                F.max("stated").alias("latest"),
-                (F.count("stated") == F.count("*")).alias("is_new"),
-            )
-            .filter(F.col("latest").isNotNull())
-        )
+        sheet = ["sheet_id", "receiver_id", "origin"]
+        stated = pick_figures(sheets, sheet, earliest=F.min, latest=F.max)
+        counted = self.editions.read().filter("is_new").select(*_EDITION_KEY)
+        known = look_up(counted, sheets.select("sheet_id").distinct(), ["sheet_id"], "left_semi")
+        compared = look_up(stated, known.withColumn("is_known", F.lit(True)), _EDITION_KEY, "left")
+        return compared.withColumn("is_new", F.col("is_known").isNull())
 
     def _series_changes(self, editions: DataFrame) -> DataFrame:
         # The count only grows, so its greatest stored version is the current one.
@@ -105,7 +89,8 @@ def merge_editions(sheets: DataFrame, output: str) -> Screened:
     """Merge bound sheets into the stored series, one year of publication at a time."""
     series = EditionSeries(sheets.sparkSession, output)
     for load in yearly_loads(sheets, F.year("published_at"), "published_at"):
-        series.merge(load.label, load.rows)
+        together(series.settle, partial(series.record, load.label, load.rows))
+    series.settle()
     return series.read()
 
 

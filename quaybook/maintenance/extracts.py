@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.fingerprints import multiset_fingerprint
 from quaybook.operators.groups import first_per_key
+from quaybook.operators.joins import join_stored, look_up
 from quaybook.operators.monthly import MONTHLY_SCHEMA, PERIOD, published_totals
 from quaybook.operators.screening import Screened, file_months
 from quaybook.sinks.scratch import scratch_folder, staged
@@ -39,7 +40,8 @@ class ExtractMonths:
 
         A faulty delivery, or one older than the stored one, changes nothing.
         """
-        new = yearly_extracts(archives).join(self.deliveries.read(), "archive_id", "left_anti")
+        applied = self.deliveries.read().select("archive_id")
+        new = join_stored(yearly_extracts(archives), applied, ["archive_id"], "left_anti")
         count, label = new.agg(F.count("*"), F.hex(multiset_fingerprint(new.archive_id))).first()
         if not count:
             return
@@ -50,8 +52,8 @@ class ExtractMonths:
             .agg(F.sort_array(F.collect_list(month)).alias("months"))
         )
         sound = rolled_up.filter(F.col("fault").isNull())
-        self.extracts.merge_newest(label, sound, _DELIVERY_ORDER)
-        self.deliveries.append(label, rolled_up)
+        self.extracts.add_newest(label, sound, _DELIVERY_ORDER)
+        self.deliveries.add(label, rolled_up)
 
     def read(self) -> Screened:
         """One row per extract and month, and the faulty deliveries."""
@@ -65,9 +67,9 @@ def refresh_extracts(archives: Deliveries, output: str) -> Screened:
     """Bring the table in ``output`` up to date: first deliveries first, then the later ones."""
     extracts = yearly_extracts(archives)
     listed = extracts.select("file_path", *_DELIVERY_ORDER)
-    firsts = staged(first_per_key(listed, ["file_path"], _DELIVERY_ORDER).select("archive_id"))
+    firsts = first_per_key(listed, ["file_path"], _DELIVERY_ORDER).select("archive_id")
     table = ExtractMonths(extracts.sparkSession, output)
-    table.refresh(extracts.join(firsts, "archive_id", "left_semi"))
+    table.refresh(look_up(extracts, firsts, ["archive_id"], "left_semi"))
     table.refresh(extracts)
     return table.read()
 

@@ -1,12 +1,14 @@
-"""A model of first-hand prices, for sale values that are missing and would count as zero."""
+"""A model of first-hand prices, for sale values that are missing and would count as zero.
+
+The logarithm of a price is a sum of effects. They are learned in stages, each from what the stages
+before it leave unexplained, and each shrunk towards 0 the fewer lines support it.
+"""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import ratio
@@ -19,43 +21,62 @@ from quaybook.sources.tables import read_ledger
 
 TRAITS = ("species_code", "gear", "grade")
 
-# The combinations of traits that get an effect on the logarithm of the price.
-_EFFECTS = (
-    ("species_code",),
-    ("gear",),
-    ("grade",),
-    ("species_code", "gear"),
-    ("species_code", "month"),
-    ("species_code", "known_year"),
+Traits = tuple[str, ...]
+
+# Per stage, the combinations of traits that get an effect. Those of one stage hardly overlap.
+_SPECIES = ("species_code",)
+_STAGES = (
+    (("grade",), ("gear",)),
+    (_SPECIES,),
+    ((*_SPECIES, "month"), (*_SPECIES, "gear")),
 )
+
 _LOG_PRICE_STEP = 0.25
 _OUTLIER_DISTANCE = math.log(5)
-_PRIOR_LINES = 5.0
+_PRIOR_LINES = 5
 _TREND_YEARS = 10
 
 
+class Effects(NamedTuple):
+    """One stage: a ``level`` and a yearly ``slope`` for each ``key`` of its trait combinations."""
+
+    combinations: Sequence[Traits]
+    table: DataFrame
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the effects to the rows' ``expected`` log price. An unseen key has none."""
+        effect = F.coalesce(F.col("level") + F.col("slope") * F.col("years_on"), F.lit(0.0))
+        for traits in self.combinations:
+            joined = join_stored(rows.withColumn("key", _key(traits)), self.table, ["key"], "left")
+            rows = joined.withColumn("expected", F.col("expected") + effect).select(*rows.columns)
+        return rows
+
+
 class PriceModel(NamedTuple):
-    """Each species' usual price, and a ridge regression for how a line departs from it."""
+    """The log price of an unknown species, and the effects that are added to it."""
 
-    usual: DataFrame
-    overall: float
-    departures: PipelineModel
+    base: float
+    stages: Sequence[Effects]
     last_year: int
 
-    def with_price(self, lines: DataFrame) -> DataFrame:
-        """Add the expected ``price``. A trait that was never seen has no effect."""
-        anchored = join_stored(_with_species_key(lines), self.usual, ["species_key"], "left")
-        scored = self.departures.transform(_with_features(anchored, self.last_year))
-        log_price = F.coalesce("usual", F.lit(self.overall)) + F.col("prediction")
-        return scored.select(*lines.columns, F.exp(log_price).alias("price"))
+    def with_expected(self, rows: DataFrame) -> DataFrame:
+        """Add the ``expected`` log price."""
+        # Clamped, so that a mistyped year neither tilts a trend nor is priced absurdly.
+        years_on = F.least(F.col("year") - self.last_year, F.lit(_TREND_YEARS))
+        rows = rows.withColumns(
+            {"years_on": F.greatest(years_on, F.lit(-_TREND_YEARS)), "expected": F.lit(self.base)}
+        )
+        for effects in self.stages:
+            rows = effects.add_to(rows)
+        return rows
 
 
 def fit_prices(lines: DataFrame, last_year: int) -> PriceModel | None:
     """Learn from the priced lines up to ``last_year``; None if there are none.
 
-    Lines are first counted per combination of traits, month and price step, so the regression works
-    on a table that stops growing with the ledger. Prices far from their species' median, the mark
-    of a slipped comma, are left out.
+    Lines are first counted per combination of traits, month and price step, so the stages work on a
+    table that stops growing with the ledger. The model starts from each species' median, and prices
+    far from that, the mark of a slipped comma, teach it nothing.
     """
     log_price = F.log(ratio(F.col("value"), F.col("weight")))
     step = F.rint(log_price / _LOG_PRICE_STEP) * _LOG_PRICE_STEP
@@ -63,27 +84,21 @@ def fit_prices(lines: DataFrame, last_year: int) -> PriceModel | None:
         lines.filter(is_priced() & (F.col("year") <= last_year))
         .groupBy(*TRAITS, *PERIOD, step.alias("step"))
         .agg(F.count("*").alias("lines"), F.avg(log_price).alias("log_price"))
-        .transform(_with_species_key)
     )
-    usual = staged(_median_steps(cells))
-    line_count, summed = usual.agg(F.sum("lines"), F.sum(F.col("lines") * F.col("usual"))).first()
-    if not line_count:
+    medians = staged(_median_steps(cells))
+    (base,) = medians.agg(_mean(F.col("median"))).first()
+    if base is None:
         return None
 
-    usual = usual.drop("lines")
-    training = (
-        join_stored(cells, usual, ["species_key"])
-        .withColumn("label", F.col("log_price") - F.col("usual"))
-        .filter(F.abs("label") <= _OUTLIER_DISTANCE)
-    )
-    hasher = FeatureHasher(
-        inputCols=["trend", *map(_effect_name, _EFFECTS)], outputCol="features", numFeatures=1 << 16
-    )
-    ridge = LinearRegression(
-        weightCol="lines", regParam=_PRIOR_LINES / line_count, standardization=False, maxIter=30
-    )
-    departures = Pipeline(stages=[hasher, ridge]).fit(_with_features(training, last_year))
-    return PriceModel(usual, summed / line_count, departures, last_year)
+    usual = medians.select("key", (F.col("median") - base).alias("level"), F.lit(0).alias("slope"))
+    stages = [Effects([_SPECIES], usual)]
+    residual = F.col("log_price") - F.col("expected")
+    fitted = PriceModel(base, stages, last_year).with_expected(cells)
+    fitted = fitted.filter(F.abs(residual) <= _OUTLIER_DISTANCE)
+    for combinations in _STAGES:
+        stages.append(_fit_effects(fitted, combinations, residual))
+        fitted = stages[-1].add_to(fitted)
+    return PriceModel(base, stages, last_year)
 
 
 def estimate_values(ledger: DataFrame, test_from: int = 2025) -> DataFrame:
@@ -101,13 +116,13 @@ def estimate_values(ledger: DataFrame, test_from: int = 2025) -> DataFrame:
     )
     model = fit_prices(lines, test_from - 1)
     wanted = lines.filter(F.col("subset").isNotNull()).drop("value")
-    priced = model.with_price(wanted) if model else wanted.withColumn("price", F.lit(None))
+    priced = model.with_expected(wanted) if model else wanted.withColumn("expected", F.lit(None))
     weight = F.col("weight").cast("double")
     return priced.select(
         *LINE_KEY,
         "subset",
         weight.alias("rundvekt_tonn"),
-        (weight * F.col("price")).alias("predicted_value"),
+        (weight * F.exp("expected")).alias("predicted_value"),
     )
 
 
@@ -117,30 +132,35 @@ def missing_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _median_steps(cells: DataFrame) -> DataFrame:
-    species = Window.partitionBy("species_key")
+    species = Window.partitionBy("key")
     share = F.sum("lines").over(species.orderBy("step")) / F.sum("lines").over(species)
     return (
-        cells.groupBy("species_key", "step")
+        cells.groupBy(_key(_SPECIES).alias("key"), "step")
         .agg(F.sum("lines").alias("lines"))
         .withColumn("upper_step", F.when(share >= 0.5, F.col("step")))
-        .groupBy("species_key")
-        .agg(F.min("upper_step").alias("usual"), F.sum("lines").alias("lines"))
+        .groupBy("key")
+        .agg(F.min("upper_step").alias("median"), F.sum("lines").alias("lines"))
     )
 
 
-def _with_species_key(rows: DataFrame) -> DataFrame:
-    """Add a join key under which lines without a species are a species of their own."""
-    return rows.withColumn("species_key", F.coalesce("species_code", F.lit("")))
+def _fit_effects(cells: DataFrame, combinations: Sequence[Traits], residual: Column) -> Effects:
+    """The shrunk mean residual per key; a species also gets a shrunk trend over the years."""
+    years_on, lines = F.col("years_on"), F.sum("lines")
+    slope = F.lit(0.0)
+    if _SPECIES in combinations:
+        covariance = _mean(years_on * residual) - _mean(years_on) * _mean(residual)
+        variance = _mean(years_on**2) - _mean(years_on) ** 2
+        slope = covariance / (variance + _PRIOR_LINES * _TREND_YEARS / lines)
+    level = _mean(residual) * lines / (lines + _PRIOR_LINES) - slope * _mean(years_on)
+    keyed = cells.withColumn("key", F.explode(F.array(*map(_key, combinations))))
+    table = keyed.groupBy("key").agg(level.alias("level"), slope.alias("slope"))
+    return Effects(combinations, staged(table))
 
 
-def _with_features(rows: DataFrame, last_year: int) -> DataFrame:
-    # The trend is clamped so that a mistyped year neither tilts it nor is priced absurdly.
-    years_on = F.col("year") - last_year
-    trend = F.greatest(F.least(years_on, F.lit(_TREND_YEARS)), F.lit(-_TREND_YEARS))
-    effects = {_effect_name(traits): F.concat_ws("/", *traits) for traits in _EFFECTS}
-    dated = rows.withColumn("known_year", F.least("year", F.lit(last_year)))
-    return dated.withColumns({"trend": trend, **effects})
+def _key(traits: Traits) -> Column:
+    """The traits' names and values as one join key, in which null is a value like any other."""
+    return F.xxhash64(*(part for name in traits for part in (F.lit(name), F.col(name))))
 
 
-def _effect_name(traits: tuple[str, ...]) -> str:
-    return "by_" + "_and_".join(traits)
+def _mean(value: Column) -> Column:
+    return F.sum(F.col("lines") * value) / F.sum("lines")

@@ -26,7 +26,6 @@ from quaybook.operators.columns import (
 )
 
 SERIES_KEY = ("receiver_id", "origin", "year", "month")
-SERIES_ROW_KEY = ("receiver_id", "origin", "month")
 EDITION_ORDER = ("published_at", "sheet_id", "row_no")
 
 _YEAR_HEADER = re.compile("[0-9]+")
@@ -126,29 +125,33 @@ def per_year(table: DataFrame, read: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(*map(column_named, year_headers(table))), read)
 
 
-def figure_rows(sheets: DataFrame) -> DataFrame:
-    """The month rows with the amounts that they really state, as the array ``figures``."""
-    figures = per_year(sheets, figure).alias("figures")
-    return month_rows(sheets).select(*SERIES_ROW_KEY, *EDITION_ORDER, figures)
+def pick_figures(
+    sheets: DataFrame, keys: Sequence[str], **picks: Callable[[Column], Column]
+) -> DataFrame:
+    """Per ``keys``, year and month, the figures that aggregates like ``F.min`` and ``F.max`` pick.
 
-
-def latest_figures(sheets: DataFrame) -> DataFrame:
-    """The most recently published ``figure`` for each receiver, origin, year and month.
-
-    Years are unpivoted last, so that whole rows are grouped and shuffled rather than single cells.
+    Each pick is a struct of ``EDITION_ORDER`` and ``figure``; cells that state no amount take no
+    part. Years are unpivoted last, so that whole rows are grouped and shuffled, not single cells.
     """
 
-    def latest(at: int, year: str) -> Column:
-        stated = F.col("figures")[at]
-        newest = F.max_by(stated, F.when(stated.isNotNull(), F.col("edition")))
-        return F.struct(F.lit(int(year)).alias("year"), newest.alias("figure"))
+    def picked(at: int, year: str) -> Column:
+        amount = F.col("figures")[at]
+        stated = F.when(amount.isNotNull(), F.struct(*EDITION_ORDER, amount.alias("figure")))
+        chosen = (pick(stated).alias(name) for name, pick in picks.items())
+        return F.struct(F.lit(int(year)).alias("year"), *chosen)
 
-    years = F.array(*(latest(at, year) for at, year in enumerate(year_headers(sheets))))
+    years = F.array(*(picked(at, year) for at, year in enumerate(year_headers(sheets))))
     return (
-        figure_rows(sheets)
-        .withColumn("edition", F.struct(*EDITION_ORDER))
-        .groupBy(*SERIES_ROW_KEY)
+        month_rows(sheets)
+        .withColumn("figures", per_year(sheets, figure))
+        .groupBy(*keys, "month")
         .agg(years.alias("years"))
-        .select(*SERIES_ROW_KEY, F.inline("years"))
-        .filter(F.col("figure").isNotNull())
+        .select(*keys, "month", F.inline("years"))
+        .dropna(subset=list(picks))
     )
+
+
+def latest_figures(sheets: DataFrame) -> DataFrame:
+    """The most recently published ``figure`` for each receiver, origin, year and month."""
+    picked = pick_figures(sheets, ["receiver_id", "origin"], latest=F.max)
+    return picked.select(*SERIES_KEY, "latest.figure")

@@ -46,6 +46,21 @@ def join_stored(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def near_keys(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``stored`` that has all its rows with the non-null ``keys`` of ``arriving`` rows.
+
+    A small table is returned whole. A large one is narrowed in ways that pay where the first key
+    grows with time, as document numbers do: files below the lowest arriving key are skipped, and
+    keys above all stored ones are not looked for, which mostly leaves few enough to broadcast.
+    """
+    if _fits_broadcast(stored):
+        return stored
+    first = F.col(keys[0])
+    recent = stored.filter(first >= arriving.agg(F.min(first)).first()[0])
+    wanted = arriving.filter(first <= recent.agg(F.max(first)).first()[0])
+    return look_up(recent, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def as_of_day(
     daily: DataFrame, entries: DataFrame, key: str, day: str, valid_from: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The monthly table that both ledgers and crosstabs end in."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import SUM
@@ -54,5 +54,10 @@ def sort_by_period(table: DataFrame) -> DataFrame:
 
 def earliest_months(table: DataFrame, count: int) -> DataFrame:
     """The ``count`` earliest rows, with their ``place`` from 1."""
-    place = F.row_number().over(Window.orderBy(*PERIOD))
-    return sort_by_period(table).limit(count).select(place.alias("place"), "*")
+    ordered = F.sort_array(F.collect_list(F.struct(*PERIOD, F.struct("*").alias("row"))))
+    return (
+        sort_by_period(table)
+        .limit(count)
+        .select(F.posexplode(ordered).alias("position", "earliest"))
+        .select((F.col("position") + 1).alias("place"), "earliest.row.*")
+    )

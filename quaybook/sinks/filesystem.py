@@ -21,12 +21,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below a folder; 0 if it does not exist."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
-
-
 def put_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it. Fails if the file is already there."""
     system, location = _locate(spark, path)

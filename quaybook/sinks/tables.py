@@ -16,14 +16,17 @@ from pyspark.sql.types import StructType
 
 from quaybook.operators.columns import no_rows
 from quaybook.operators.groups import last_per_key, replacements
-from quaybook.operators.joins import look_up
-from quaybook.sinks.filesystem import names_in, put_marker, size_in_bytes
+from quaybook.operators.joins import near_keys
+from quaybook.sinks.filesystem import names_in, put_marker
 
 DELETED = "is_deleted"
-LARGE_TABLE_BYTES = 10 << 20
+
+# So that reading stays quick, this many steps are folded into one, as are this many of those, and
+# so on. A row is thus written again only a few times, however long a stream runs.
+STEPS_PER_FOLD = 30
 
 _STEP_NO = "step_no"
-_SNAPSHOT = "(snapshot)"
+_FOLD_PREFIX = "(fold) "
 
 
 class _Step(NamedTuple):
@@ -45,43 +48,55 @@ class _Step(NamedTuple):
         return f"{self.folder}-{quote(self.label, safe='')}"
 
 
-class _SteppedTable:
+class LogTable:
+    """A table that only grows."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         self.columns = [field.name for field in fields]
         self._schema = StructType(fields).add(DELETED, "boolean").add(_STEP_NO, "integer")
-        self._steps = [_Step.from_marker(name) for name in names_in(spark, f"{path}/_steps")]
+        self._labelled: dict[str, _Step] = {}
+        self._unfolded: list[_Step] = []
+        for marker in names_in(spark, f"{path}/_steps"):
+            self._note(_Step.from_marker(marker))
 
     @property
     def labels(self) -> list[str]:
         """The labels of the finished steps, in order."""
-        return [step.label for step in self._steps if step.label != _SNAPSHOT]
+        return list(self._labelled)
 
     def has(self, label: str) -> bool:
         """Whether the step with this label is finished."""
-        return label in self.labels
+        return label in self._labelled
 
-    def behind(self, leader: "_SteppedTable") -> list[str]:
+    def behind(self, leader: "LogTable") -> list[str]:
         """The labels that ``leader`` has finished and this table has not, in order."""
-        finished = set(self.labels)
-        return [label for label in leader.labels if label not in finished]
+        return [label for label in leader.labels if not self.has(label)]
+
+    def add(self, label: str, rows: DataFrame) -> None:
+        """Write ``rows`` as one step, unless the step with this label is finished."""
+        if self.has(label):
+            return
+        self._write(label, rows)
+        count = len(self._labelled)
+        while count % STEPS_PER_FOLD == 0:
+            folded = self._combine(self._unfolded[-STEPS_PER_FOLD:]).hint("rebalance")
+            self._write(f"{_FOLD_PREFIX}{STEPS_PER_FOLD}", folded)
+            count //= STEPS_PER_FOLD
+
+    def read(self) -> DataFrame:
+        """The table after its finished steps."""
+        return self._combine(self._unfolded).filter(~F.col(DELETED)).select(*self.columns)
 
     def history(self, label: str | None = None) -> DataFrame:
         """The rows as the steps wrote them: all steps, or the one with this label."""
-        steps = [step for step in self._steps if step.label != _SNAPSHOT]
-        chosen = [step for step in steps if label in (None, step.label)]
-        return self._read(chosen).select(*self.columns)
+        steps = list(self._labelled.values()) if label is None else [self._labelled[label]]
+        return self._read(steps).select(*self.columns)
 
-    def _write(self, label: str, rows: DataFrame) -> None:
-        number = self._steps[-1].number + 1 if self._steps else 1
-        step = _Step(number, uuid.uuid4().hex, label)
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        stamped = rows.select(*self.columns, deleted.alias(DELETED), F.lit(number).alias(_STEP_NO))
-        stamped.to(self._schema.toNullable()).write.parquet(f"{self.path}/{step.folder}")
-        put_marker(self.spark, f"{self.path}/_steps/{step.marker}")
-        self._steps.append(step)
+    def _combine(self, steps: Sequence[_Step]) -> DataFrame:
+        return self._read(steps)
 
     def _read(self, steps: Sequence[_Step]) -> DataFrame:
         if not steps:
@@ -89,79 +104,50 @@ class _SteppedTable:
         folders = [f"{self.path}/{step.folder}" for step in steps]
         return self.spark.read.schema(self._schema).parquet(*folders)
 
+    def _write(self, label: str, rows: DataFrame) -> None:
+        number = self._unfolded[-1].number + 1 if self._unfolded else 1
+        step = _Step(number, uuid.uuid4().hex, label)
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        stamped = rows.select(*self.columns, deleted.alias(DELETED), F.lit(number).alias(_STEP_NO))
+        stamped.to(self._schema.toNullable()).write.parquet(f"{self.path}/{step.folder}")
+        put_marker(self.spark, f"{self.path}/_steps/{step.marker}")
+        self._note(step)
 
-class LogTable(_SteppedTable):
-    """A table that only grows."""
-
-    def append(self, label: str, rows: DataFrame) -> None:
-        """Add ``rows`` as one step, unless the step with this label is finished."""
-        if not self.has(label):
-            self._write(label, rows)
-
-    def read(self) -> DataFrame:
-        """All rows of the finished steps."""
-        return self.history()
+    def _note(self, step: _Step) -> None:
+        if step.label.startswith(_FOLD_PREFIX):
+            del self._unfolded[-int(step.label.removeprefix(_FOLD_PREFIX)) :]
+        else:
+            self._labelled[step.label] = step
+        self._unfolded.append(step)
 
 
-class KeyedTable(_SteppedTable):
-    """A table with one row per key, in which a step inserts, updates and deletes rows.
+class KeyedTable(LogTable):
+    """A log of changes that reads as one row per key.
 
-    A step costs as much as its changes, not as the table. So that reading does not slow down as
-    steps pile up, the table is written out whole after every ``snapshot_every`` of them.
+    An added row takes the place of its key's row, or deletes the key if its ``is_deleted`` is true.
+    A step therefore costs as much as its changes, not as the table.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        snapshot_every: int = 30,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
 
-    def merge(self, label: str, rows: DataFrame) -> None:
-        """Put each row in place of its key's, or delete the key if it has a true ``is_deleted``."""
-        if self.has(label):
-            return
-        self._write(label, rows)
-        if len(self._live_steps()) > self.snapshot_every:
-            self._write(_SNAPSHOT, self.read())
-
-    def merge_newest(self, label: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Merge the last row of each key by ``order``, where it comes after the stored one."""
-        if self.has(label):
-            return
-        stored = self.versions_of(rows).select(*self.keys, *order)
-        self.merge(label, replacements(rows.select(*self.columns), stored, self.keys, order))
+    def add_newest(self, label: str, rows: DataFrame, order: Sequence[str]) -> None:
+        """Add the last row of each key by ``order``, where it comes after the stored one."""
+        if not self.has(label):
+            stored = self.versions_of(rows).select(*self.keys, *order)
+            self.add(label, replacements(rows.select(*self.columns), stored, self.keys, order))
 
     def versions_of(self, rows: DataFrame) -> DataFrame:
-        """What a merge must compare ``rows`` with: at least their keys' current rows.
+        """What arriving ``rows`` must be compared with, found without grouping the table.
 
-        Replaced rows and other keys may be among them, so it suits tables without deletions. A
-        large table is narrowed down in ways that pay where the first key grows with time, as
-        document numbers do. Files below the lowest arriving key are skipped, and arriving keys
-        above all stored ones are not looked for, which mostly leaves few enough to broadcast.
+        These are at least their keys' current rows. Replaced rows and other keys may be among
+        them, so it suits tables without deletions.
         """
-        stored = self._read(self._live_steps()).select(*self.columns)
-        if size_in_bytes(self.spark, self.path) <= LARGE_TABLE_BYTES:
-            return stored
-        keys = [key for key in self.keys if key in rows.columns]
-        first = F.col(keys[0])
-        recent = stored.filter(first >= rows.agg(F.min(first)).first()[0])
-        wanted = rows.filter(first <= recent.agg(F.max(first)).first()[0])
-        return look_up(recent, wanted.select(*keys).distinct(), keys, "left_semi")
+        return near_keys(self._read(self._unfolded).select(*self.columns), rows, self.keys)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        steps = self._live_steps()
+    def _combine(self, steps: Sequence[_Step]) -> DataFrame:
         rows = self._read(steps)
-        if len(steps) > 1:
-            rows = last_per_key(rows, self.keys, [_STEP_NO])
-        return rows.filter(~F.col(DELETED)).select(*self.columns)
-
-    def _live_steps(self) -> list[_Step]:
-        snapshots = [at for at, step in enumerate(self._steps) if step.label == _SNAPSHOT]
-        return self._steps[max(snapshots, default=0) :]
+        return last_per_key(rows, self.keys, [_STEP_NO]) if len(steps) > 1 else rows

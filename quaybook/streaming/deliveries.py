@@ -38,8 +38,8 @@ class ArchiveIngestStream(StreamJob):
     def _apply(self, label: str, archives: DataFrame) -> None:
         months, rejected = archive_months(archives)
         together(
-            lambda: self.months.append(label, project_monthly(months, *ARCHIVE_COLUMNS)),
-            lambda: self.rejected.append(label, rejected),
+            lambda: self.months.add(label, project_monthly(months, *ARCHIVE_COLUMNS)),
+            lambda: self.rejected.add(label, rejected),
         )
 
 
@@ -73,7 +73,7 @@ class CrosstabPublishStream(StreamJob):
         return project_monthly(add_monthly_defaults(published), "origin", "file_path", "file_id")
 
     def _apply(self, label: str, files: DataFrame) -> None:
-        self.cells.append(label, crosstab_file_cells(files))
+        self.cells.add(label, crosstab_file_cells(files))
         verdicts = (
             self.cells.history(label)
             .groupBy(*EXPORT_COLUMNS, "delivered_at")
@@ -81,8 +81,8 @@ class CrosstabPublishStream(StreamJob):
         )
         is_sound, order = F.col("fault").isNull(), ["delivered_at", "file_id"]
         together(
-            lambda: self.in_force.merge_newest(label, verdicts.filter(is_sound), order),
-            lambda: self.rejected.append(label, verdicts.filter(~is_sound)),
+            lambda: self.in_force.add_newest(label, verdicts.filter(is_sound), order),
+            lambda: self.rejected.add(label, verdicts.filter(~is_sound)),
         )
 
 

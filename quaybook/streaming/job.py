@@ -1,8 +1,7 @@
 """What all streaming jobs share: their sources, checkpoints and triggers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,7 +21,6 @@ class StreamJob(ABC):
     """
 
     table: str
-    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -44,11 +42,10 @@ class StreamJob(ABC):
         stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._watched(source))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = f"{self.output}/_checkpoints"
-        with _defaults(self.spark, self.settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-                for name, writer in self.writers(stream).items()
-            ]
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+            for name, writer in self.writers(stream).items()
+        ]
 
     def run(
         self, source: str, every: str | None = None, files_per_batch: int = 10_000
@@ -94,7 +91,7 @@ def merge_updates(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
             # Spark saves the aggregate's state only if the replayed batch is computed.
             changed.write.format("noop").mode("append").save()
         else:
-            table.merge(label, changed)
+            table.add(label, changed)
 
     return for_each_batch(totals, merge).outputMode("update")
 
@@ -102,16 +99,3 @@ def merge_updates(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
 def append_parquet(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet table through Spark's own exactly-once file sink."""
     return rows.writeStream.format("parquet").option("path", path)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset; a query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

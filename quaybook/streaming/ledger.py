@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from quaybook.functions.numbers import is_bad_strict_number
 from quaybook.maintenance.corrections import CorrectedTotals
-from quaybook.operators.ledger import bad_number_rows, bind_ledger, derive_period, sales_lines
+from quaybook.operators.joins import near_keys
+from quaybook.operators.ledger import (
+    LINE_KEY,
+    bad_number_rows,
+    bind_ledger,
+    derive_period,
+    sales_lines,
+)
 from quaybook.operators.monthly import PERIOD, TOTALS_SCHEMA, monthly_totals, project_monthly
-from quaybook.sinks.tables import KeyedTable
+from quaybook.sinks.tables import KeyedTable, LogTable
 from quaybook.streaming.job import StreamJob, append_parquet, for_each_batch, merge_updates
 
 
@@ -57,7 +63,7 @@ class CorrectedMonthlyStream(StreamJob):
         self.corrected = CorrectedTotals(spark, output, groups)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": for_each_batch(stream, self.corrected.apply)}
+        return {"totals": for_each_batch(self.corrected.needed(stream), self.corrected.apply)}
 
     def result(self) -> DataFrame:
         return project_monthly(self.corrected.totals.read(), "species_code")
@@ -71,28 +77,31 @@ def stream_corrected_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 class FirstCopiesStream(StreamJob):
     """Appends each different version of a line to ``first_copies`` once.
 
-    A copy must be recognized however late it comes, so the state grows with the ledger. It is kept
-    in RocksDB, on the executors' disks, unless the session names another store.
+    A copy must be recognized however late it comes, so ``dropDuplicates`` would hold the whole
+    ledger as state, and it would send all copies of a row to one task. A batch is instead reduced
+    before the shuffle and compared with the part of the output that holds its lines.
     """
 
     table = "landing_lines"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
     schema = (
         "document_id bigint, line_no int, version_no int, dokumenttype string, "
         "landingsdato string, rundvekt string, forstehandsverdi string"
     )
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.first_copies = LogTable(spark, f"{output}/first_copies", self.schema)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        firsts = stream.select(*StructType.fromDDL(self.schema).names).dropDuplicates()
-        return {"first_copies": append_parquet(firsts, f"{self.output}/first_copies")}
+        compared = stream.select(*self.first_copies.columns)
+        return {"first_copies": for_each_batch(compared, self._apply)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.output}/first_copies")
+        return self.first_copies.read()
+
+    def _apply(self, label: str, rows: DataFrame) -> None:
+        passed_on = near_keys(self.first_copies.read(), rows, LINE_KEY)
+        self.first_copies.add(label, rows.distinct().subtract(passed_on))
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ class UnsettledNotesStream(StreamJob):
             F.min("received_at").alias("first_received"),
             F.greatest(F.max("received_at"), before).alias("last_received"),
         )
-        self.sightings.append(label, sightings)
-        self.overdue.merge(label, self._verdicts(label, before, self._time_after(label)))
+        self.sightings.add(label, sightings)
+        self.overdue.add(label, self._verdicts(label, before, self._time_after(label)))
 
     def _time_after(self, label: str) -> Column:
         """The latest arrival up to this batch; each batch carries that of the one before on."""

@@ -47,3 +47,23 @@ def data_dir(request, samples, tmp_path_factory) -> str:
 def output(tmp_path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting for one test."""
+    changed = []
+
+    def change(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_if_large(setting):
+    """Makes the jobs take the ways meant for tables that are too large to broadcast."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)

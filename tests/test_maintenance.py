@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quaybook.maintenance import corrections, editions, extracts
 from quaybook.operators.monthly import project_monthly, published_totals
-from quaybook.sinks import tables
 from quaybook.sources.tables import bind_sheets, read_table
 from tests.support import awkward, plain
 from tests.support.build import data_folder, delivery, extract, frame, line, read_rows
@@ -18,12 +17,6 @@ def awkward_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    """Merge as into large tables, which are narrowed down before they are compared."""
-    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
-
-
 def expected_series(rows):
     for key, stated in plain.figures(rows).items():
         (*_, first), (_, sheet_id, _, last) = stated[0], stated[-1]
@@ -82,12 +75,12 @@ def test_merged_editions_equal_a_plain_reading(spark, data_dir):
 def test_sheets_may_come_in_parts_out_of_order_and_twice(spark, output):
     rows = awkward.tables()["crosstab_rows"]
     sheets = bind_sheets(frame(spark, "crosstab_rows", rows))
-    editions.EditionSeries(spark, output).merge("late rows", sheets.filter(F.col("row_no") > 2))
-    with stop_at_marker("series/_steps"):
-        editions.EditionSeries(spark, output).merge("all", sheets)
+    with stop_at_marker("series/_steps/0000000002"):
+        editions.merge_editions(sheets.filter(F.col("row_no") > 2), output)
     series = editions.EditionSeries(spark, output)
-    series.merge("all", sheets)
-    series.merge("all again", sheets)
+    for label in ("all", "all", "all again"):
+        series.record(label, sheets)
+        series.settle()
     assert_same_rows(series.read().rows, expected_series(rows))
     assert_same_rows(series.read().rejected, [(41, 1, 2021, "5 t")])
 

@@ -25,19 +25,6 @@ def shuffles(table) -> list[str]:
     return re.findall(r"Exchange (\w+partitioning|SinglePartition)", plan_of(table))
 
 
-@pytest.fixture
-def setting(spark):
-    changed = []
-
-    def change(key, value):
-        changed.append(key)
-        spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
-
-
 def test_the_rollup_reads_four_columns_parses_once_and_shuffles_only_sums(spark, data_dir):
     months = monthly_table(read_table(spark, data_dir, "landing_lines")).rows
     plan = plan_of(months)
@@ -100,7 +87,7 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, set
         "unit_price_outliers",
     ],
 )
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, data_dir, setting, name):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+@pytest.mark.usefixtures("as_if_large")
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, data_dir, name):
     job = table_jobs()[name]
     assert_same_rows(job(spark, data_dir), stated_result(job, data_dir))

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quaybook.concurrency import together
+from quaybook.sinks import tables
 from quaybook.sinks.files import replace_extract_years, write_csv, write_parquet_and_csv
 from quaybook.sinks.filesystem import is_folder
 from quaybook.sinks.scratch import scratch_folder, scratch_scope, shared_folder, staged
@@ -48,30 +49,42 @@ def test_replacing_years_leaves_the_others_and_empties_those_without_rows(spark,
     assert_same_rows(stored, [(2022, 1), (2023, 9)])
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 30])
-def test_a_keyed_table_inserts_updates_and_deletes(spark, output, snapshot_every):
+@pytest.mark.parametrize("steps_per_fold", [2, 30])
+def test_a_keyed_table_inserts_updates_and_deletes(spark, output, monkeypatch, steps_per_fold):
+    monkeypatch.setattr(tables, "STEPS_PER_FOLD", steps_per_fold)
     steps = [
         [("a", 1, False), ("b", 1, False), (None, 1, False)],
         [("a", None, False), ("b", 0, True)],
         [("c", 3, False), (None, 3, False)],
-        [("b", 4, False), ("c", 0, True)],
+        [("b", 4, False), ("c", 0, True), ("d", 4, False)],
+        [("d", 0, True)],
+        [],
     ]
     for number, rows in enumerate(steps):
-        table = KeyedTable(spark, output, PAIRS, ["key"], snapshot_every)
-        table.merge(f"step/{number}", spark.createDataFrame(rows, f"{PAIRS}, is_deleted boolean"))
+        table = KeyedTable(spark, output, PAIRS, ["key"])
+        table.add(f"step/{number}", spark.createDataFrame(rows, f"{PAIRS}, is_deleted boolean"))
     assert_same_rows(table.read(), [("a", None), ("b", 4), (None, 3)])
     assert_same_rows(table.history(), [row[:2] for rows in steps for row in rows])
 
 
+def test_a_folded_log_has_every_row_once_in_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "STEPS_PER_FOLD", 2)
+    for number in range(7):
+        LogTable(spark, output, "id bigint").add(str(number), spark.range(number, number + 1))
+    log = LogTable(spark, output, "id bigint").read()
+    assert_same_rows(log, spark.range(7))
+    assert len({Path(each).parent for each in log.inputFiles()}) == 3
+
+
 def test_a_step_is_invisible_until_finished_and_then_never_repeated(spark, output):
     rows = spark.range(4, numPartitions=4).selectExpr("'a' AS key", "id AS value")
     failing = rows.filter(F.when(F.col("value") < 3, True).otherwise(F.raise_error("key")))
     with pytest.raises(PySparkException):
-        LogTable(spark, output, PAIRS).append("load", failing)
+        LogTable(spark, output, PAIRS).add("load", failing)
     assert LogTable(spark, output, PAIRS).read().isEmpty()
 
     for _ in range(2):
-        LogTable(spark, output, PAIRS).append("load", rows)
+        LogTable(spark, output, PAIRS).add("load", rows)
     assert_same_rows(LogTable(spark, output, PAIRS).read(), rows)
 
 
