@@ -12,6 +12,7 @@ from quaybook.functions.cells import (
     is_unreported,
     is_withheld,
 )
+from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import SUM, tolerant_number, zero
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.crosstab import (
@@ -128,7 +129,8 @@ def _year_checks(sheets: DataFrame) -> DataFrame:
         return F.when(F.count(addend) == F.count("*"), F.sum(addend))
 
     years = list(map(int, year_headers(sheets)))
-    by_year = F.map_from_arrays(F.lit(years), F.array(*map(year_sum, range(len(years)))))
+    year_sums = F.array(*map(year_sum, range(len(years))))
+    by_year = F.map_from_arrays(literal_array(years, "int"), year_sums)
     sums = (
         distinct_rows(month_rows(sheets))
         .select("sheet_id", per_year(sheets, _addend).alias("addends"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import tolerant_number
 from quaybook.functions.text import clean_text, is_missing, mentions, strip
 from quaybook.vocabulary import (
@@ -19,8 +20,8 @@ from quaybook.vocabulary import (
 
 def month_number(label: Column, names: Sequence[str] = MONTH_NAMES) -> Column:
     """1 to 12 for a month name in any case and padding; null for any other label."""
-    position = F.array_position(F.lit(list(names)), clean_text(label))
-    return F.get(F.lit([None, *range(1, len(names) + 1)]), position.cast("int"))
+    position = F.array_position(literal_array(names), clean_text(label))
+    return F.get(literal_array([None, *range(1, len(names) + 1)], "int"), position.cast("int"))
 
 
 def year_number(header: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quaybook.functions.literals import literal_array
 from quaybook.vocabulary import FAULTS
 
 
@@ -14,4 +15,4 @@ def fault_rank(**conditions: Column) -> Column:
 
 def fault_name(rank: Column) -> Column:
     """The fault that a rank stands for; null for a null rank."""
-    return F.get(F.lit(list(FAULTS)), rank)
+    return F.get(literal_array(FAULTS), rank)

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quaybook.functions.literals import literal_array
 from quaybook.vocabulary import HEADER_SEPARATORS, SNIFFED_SEPARATORS
 
 # A field, quoted or not, and the separator after it. SEP stands for the escaped separator.
@@ -26,8 +27,8 @@ def header_separator(
 
 def separator_name(separator: Column) -> Column:
     """``semicolon`` for ``;``, and so on."""
-    signs, names = list(SNIFFED_SEPARATORS.values()), list(SNIFFED_SEPARATORS)
-    return F.try_element_at(F.map_from_arrays(F.lit(signs), F.lit(names)), separator)
+    signs, names = literal_array(SNIFFED_SEPARATORS.values()), literal_array(SNIFFED_SEPARATORS)
+    return F.try_element_at(F.map_from_arrays(signs, names), separator)
 
 
 def split_fields(record: Column, separator: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.cells import year_number
 from quaybook.functions.fields import split_fields, unquote
+from quaybook.functions.literals import literal_array
 from quaybook.functions.text import clean_text
 
 
@@ -18,7 +19,7 @@ def header_names(header_record: Column, separator: Column) -> Column:
 
 def aliases_in(header: Column, aliases: Sequence[str]) -> Column:
     """The aliases that the header holds, in the order of ``aliases``."""
-    return F.array_intersect(F.lit(list(aliases)).cast("array<string>"), header)
+    return F.array_intersect(literal_array(aliases), header)
 
 
 def alias_column_no(header: Column, aliases: Sequence[str]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.dates import parse_timestamp_utc
 from quaybook.functions.faults import fault_name
+from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import strict_number
 from quaybook.operators.columns import with_pinned_column
 from quaybook.sinks.scratch import staged
@@ -57,7 +58,7 @@ def predict_roles(archives: Deliveries, test_from: int = 2025) -> DataFrame:
 
     rivals = Window.partitionBy("archive_id", "guess").orderBy(F.desc("certainty"), "features")
     predicted = F.when(F.row_number().over(rivals) == 1, F.col("guess")).otherwise(0)
-    names = F.lit(list(ROLES))
+    names = literal_array(ROLES)
     return scored.select(
         "archive_id",
         "column_no",

@@ -1,10 +1,9 @@
 """Vessels grouped by how their landed weight spreads over the calendar months."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import ratio
 from quaybook.operators.ledger import sales_lines
 from quaybook.sinks.scratch import staged
@@ -74,9 +73,9 @@ def _regroup(profiles: DataFrame, before: Column, after: Column) -> tuple[Column
         )
         .collect()
     )
-    means = F.from_json(
-        F.lit(json.dumps([{"segment": row.segment, "mean": row.mean} for row in found])),
-        "array<struct<segment: int, mean: array<double>>>",
+    means = literal_array(
+        ({"segment": row.segment, "mean": row.mean} for row in found),
+        "struct<segment: int, mean: array<double>>",
     )
     vessels = sum(row.vessels for row in found)
     return F.map_from_entries(means), sum(row.moved for row in found) / max(vessels, 1)

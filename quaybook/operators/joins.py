@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from quaybook.functions.literals import literal_array
 from quaybook.sinks.scratch import staged
 
 # Salting the hundred commonest keys of a sample covers every key with over 1 % of the rows.
 _SALTED_KEYS = 100
+_FEWEST_SALTED_ROWS = 2_000
 _SAMPLED_SHARE = 0.01
 _SALTS_PER_PARTITION = 64
 
@@ -39,6 +41,9 @@ def join_stored(
         return rows.join(F.broadcast(table), list(keys), how)
 
     salts = _salt_count(rows, keys)
+    if salts is None:
+        return rows.join(table, list(keys), how)
+
     # Unlike a random salt, this one sends a row to the same place when its task is run again.
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
@@ -149,12 +154,15 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts a row's key is split: in proportion to its rows, or 1 if it is rare."""
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key is split, in proportion to its rows; None if none is hot."""
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    sample = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0)
-    common = dict(sample.groupBy("key").count().orderBy(F.desc("count")).take(_SALTED_KEYS))
+    tally = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+    large = tally.filter(F.col("count") >= _FEWEST_SALTED_ROWS * _SAMPLED_SHARE)
+    hot = dict(large.orderBy(F.desc("count")).take(_SALTED_KEYS))
+    if not hot:
+        return None
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = [math.ceil(salts * count / sum(common.values())) for count in common.values()]
-    position = F.array_position(F.lit(list(common)).cast("array<bigint>"), key)
-    return F.get(F.lit([1, *parts]), position.cast("int"))
+    parts = [math.ceil(salts * count / sum(hot.values())) for count in hot.values()]
+    position = F.array_position(literal_array(hot, "bigint"), key)
+    return F.get(literal_array([1, *parts], "int"), position.cast("int"))

@@ -13,6 +13,7 @@ from quaybook.functions.cells import month_number
 from quaybook.functions.dates import parse_timestamp_utc
 from quaybook.functions.fields import has_surplus, header_separator, split_fields, unquote
 from quaybook.functions.headers import header_names, year_columns
+from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import tolerant_number
 from quaybook.functions.text import is_missing
 from quaybook.operators.columns import with_pinned_column
@@ -35,7 +36,7 @@ def below_real_header(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """
     written, header = F.col("written"), F.col("header")
     years = F.filter(header, lambda name: name.rlike(_YEAR_IN_NAME))
-    known = F.size(F.array_union(F.array_intersect(header, F.lit(_ALIASES)), years))
+    known = F.size(F.array_union(F.array_intersect(header, literal_array(_ALIASES)), years))
     candidates = (
         with_pinned_column(records, "separator", header_separator(F.col("record")))
         .filter(F.col("separator").isNotNull())
@@ -90,7 +91,7 @@ def _is_month_or_date(text: Column) -> Column:
 
 def _respelt(header: Column) -> Column:
     by_letters = F.map_from_arrays(
-        F.lit(list(_ALIAS_BY_LETTERS)), F.lit(list(_ALIAS_BY_LETTERS.values()))
+        literal_array(_ALIAS_BY_LETTERS), literal_array(_ALIAS_BY_LETTERS.values())
     )
     lacks_years = F.size(year_columns(header)) == 0
 

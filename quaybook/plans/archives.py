@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.fields import split_fields, unquote
+from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import sum_where
 from quaybook.functions.text import null_if_missing
 from quaybook.operators.columns import no_rows
@@ -198,7 +199,7 @@ def _years_of(extracts: DataFrame) -> set[int]:
 
 
 def _absent_years(spark: SparkSession, years: Collection[int]) -> DataFrame:
-    listed = spark.tvf.explode(F.lit(sorted(years)).cast("array<int>")).toDF("extract_year")
+    listed = spark.tvf.explode(literal_array(sorted(years), "int")).toDF("extract_year")
     return listed.withColumn("fault", F.lit("no_archive"))
 
 

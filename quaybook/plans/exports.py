@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.faults import fault_name
 from quaybook.functions.fields import field_at
+from quaybook.functions.literals import literal_array
 from quaybook.functions.text import null_if_missing
 from quaybook.operators.monthly import PERIOD, project_monthly, summed_totals
 from quaybook.operators.screening import Screened, file_months, screen_months
@@ -42,7 +43,7 @@ def export_table(files: Deliveries) -> DataFrame:
     blocks = export_blocks(as_table(files, "file_id"), sniff=True)
     names = _column_names(blocks)
     numbers = F.transform(
-        F.lit(names).cast("array<string>"),
+        literal_array(names),
         lambda name: F.array_position("header", name).cast("int"),
     )
     fault = fault_name(record_fault_rank())

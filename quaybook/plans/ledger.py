@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaybook.concurrency import together
 from quaybook.functions.dates import as_instant
+from quaybook.functions.literals import literal_array
 from quaybook.functions.text import is_missing
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.ledger import (
@@ -117,7 +118,7 @@ def species_crosstabs(lines: DataFrame, years: Sequence[int] = CROSSTAB_YEARS) -
         .groupBy("species_code")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "cells"))).alias("by_month"))
     )
-    months = F.posexplode(F.lit(list(MONTH_NAMES))).alias("position", "month_name")
+    months = F.posexplode(literal_array(MONTH_NAMES)).alias("position", "month_name")
     return (
         grids.select("*", months)
         .withColumn("month", F.col("position") + 1)

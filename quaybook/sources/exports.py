@@ -10,6 +10,7 @@ from quaybook.functions.dates import parse_timestamp_utc
 from quaybook.functions.faults import fault_rank
 from quaybook.functions.fields import field_at, header_separator, outside_quotes
 from quaybook.functions.headers import alias_column_no, label_column_no, year_columns
+from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import tolerant_number
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.joins import look_up
@@ -86,7 +87,7 @@ def sniff_separators(blocks: DataFrame) -> DataFrame:
     )
     return chosen.select(
         "file_id",
-        F.get(F.lit(signs), -F.col("best.preference")).alias("separator"),
+        F.get(literal_array(signs), -F.col("best.preference")).alias("separator"),
         F.coalesce(F.col("best.count") + 1, F.lit(1)).alias("field_count"),
         F.coalesce(F.col("best.support") / F.col("records"), F.lit(1.0)).alias("consistency"),
     )

@@ -11,13 +11,13 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 BLOCK_SIZE = 1 << 20
 
-# A field that is still open after this many characters began with a stray quote.
-_RUNAWAY_QUOTE_SIZE = 1 << 28
+# A field that is still open after this many lines began with a stray quote.
+_RUNAWAY_QUOTE_LINES = 1_000_000
 
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -49,7 +49,7 @@ Unpacker = Callable[[BinaryIO], Iterator[Block]]
 def export_blocks(file: BinaryIO) -> Iterator[Block]:
     """The blocks of a text file in UTF-8, UTF-16 or Latin-1."""
     encoding = detect_encoding(file)
-    return line_blocks(text_lines(file, encoding), Block(encoding=encoding))
+    return text_blocks(text_chunks(file, encoding), Block(encoding=encoding))
 
 
 def archive_blocks(file: BinaryIO, max_records: int | None = None) -> Iterator[Block]:
@@ -64,15 +64,15 @@ def archive_blocks(file: BinaryIO, max_records: int | None = None) -> Iterator[B
     if member is None:
         return iter([Block(read_fault="no_csv")])
 
-    records = _records(text_lines(archive.open(member), "utf-8"))
+    record_lists = _record_lists(text_chunks(archive.open(member), "utf-8"))
     if max_records is None:
         is_utf8 = _decodes(archive.open(member), "utf-8")
     else:
-        records = list(islice(records, max_records + 1))
-        is_utf8 = not any(map(_UNDECODED_BYTE.search, records))
+        record_lists = [list(islice(chain.from_iterable(record_lists), max_records + 1))]
+        is_utf8 = not any(map(_UNDECODED_BYTE.search, record_lists[0]))
     if not is_utf8:
         return iter([Block(member.filename, read_fault="bad_encoding")])
-    return _blocks(iter(records), Block(member.filename, "utf-8"))
+    return _blocks(record_lists, Block(member.filename, "utf-8"))
 
 
 def header_only(unpack: Unpacker) -> Unpacker:
@@ -104,15 +104,17 @@ def intact_archive(file: BinaryIO) -> zipfile.ZipFile | None:
         raise
 
 
-def text_lines(file: BinaryIO, encoding: str) -> Iterable[str]:
-    """The lines of a file with their ends, and without a byte order mark."""
+def text_chunks(file: BinaryIO, encoding: str) -> Iterator[str]:
+    """A file's text, without a byte order mark, in pieces of whole lines that each fill a block."""
     codec = "utf-8-sig" if encoding == "utf-8" else encoding
-    return io.TextIOWrapper(file, codec, errors="surrogateescape", newline="\n")
+    text = io.TextIOWrapper(file, codec, errors="surrogateescape", newline="\n")
+    while chunk := text.read(BLOCK_SIZE):
+        yield chunk + text.readline()
 
 
-def line_blocks(lines: Iterable[str], file: Block) -> Iterator[Block]:
-    """The records in these lines as blocks that are otherwise like ``file``."""
-    return _blocks(_records(lines), file)
+def text_blocks(chunks: Iterable[str], file: Block) -> Iterator[Block]:
+    """The records in pieces of whole lines, as blocks that are otherwise like ``file``."""
+    return _blocks(_record_lists(chunks), file)
 
 
 def _decodes(file: BinaryIO, encoding: str) -> bool:
@@ -126,40 +128,40 @@ def _decodes(file: BinaryIO, encoding: str) -> bool:
     return True
 
 
-def _records(lines: Iterable[str]) -> Iterator[str]:
-    """The non-empty records, without their line ends."""
-    for text in _joined_lines(lines):
-        if record := text[:-2] if text.endswith("\r\n") else text.removesuffix("\n"):
-            yield record
+def _record_lists(chunks: Iterable[str]) -> Iterator[list[str]]:
+    """The records that end in each chunk. A quote that does not close joins no lines."""
+    held: list[str] = []
+    for chunk in chunks:
+        *lines, _ = (chunk if chunk.endswith("\n") else chunk + "\r\n").split("\n")
+        yield _records(_join_quoted(lines, held) if held or '"' in chunk else lines)
+        if len(held) > _RUNAWAY_QUOTE_LINES:
+            yield _records(held)
+            held.clear()
+    yield _records(held)
 
 
-def _joined_lines(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines that a quoted field spans. A quote that does not close joins nothing."""
-    held: list[str] = []
-    held_size = 0
+def _join_quoted(lines: Iterable[str], held: list[str]) -> Iterator[str]:
+    """Join the lines that a quoted field spans; ``held`` keeps those of an unfinished one."""
     for line in lines:
         odd_quotes = '"' in line and line.count('"') % 2
-        if held:
+        if held and odd_quotes:
+            yield "\n".join([*held, line])
+            held.clear()
+        elif held or (odd_quotes and _OPEN_FIELD.search(line)):
             held.append(line)
-            held_size += len(line)
-            if odd_quotes or held_size > _RUNAWAY_QUOTE_SIZE:
-                yield from ["".join(held)] if odd_quotes else held
-                held, held_size = [], 0
-        elif odd_quotes and _OPEN_FIELD.search(line):
-            held = [line]
         else:
             yield line
-    yield from held
 
 
-def _blocks(records: Iterator[str], file: Block) -> Iterator[Block]:
-    header = next(records, None)
+def _records(lines: Iterable[str]) -> list[str]:
+    return [record for line in lines if (record := line.removesuffix("\r"))]
+
+
+def _blocks(record_lists: Iterable[list[str]], file: Block) -> Iterator[Block]:
+    filled = filter(None, record_lists)
+    header, *first = next(filled, [None])
     file = file._replace(header_record=header, read_fault="empty" if header is None else None)
-    first_record_no, batch, size = 1, [], 0
-    for record in records:
-        if size >= BLOCK_SIZE:
-            yield file._replace(first_record_no=first_record_no, records=batch)
-            first_record_no, batch, size = first_record_no + len(batch), [], 0
-        batch.append(record)
-        size += len(record)
-    yield file._replace(first_record_no=first_record_no, records=batch)
+    first_record_no = 1
+    for records in chain([first or next(filled, [])], filled):
+        yield file._replace(first_record_no=first_record_no, records=records)
+        first_record_no += len(records)

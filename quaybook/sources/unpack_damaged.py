@@ -5,39 +5,46 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import islice
 from typing import BinaryIO
 
-from quaybook.sources.unpack import Block, detect_encoding, intact_archive, line_blocks, text_lines
+from quaybook.sources.unpack import Block, detect_encoding, intact_archive, text_blocks, text_chunks
 
 # The start of a ZIP member: signature, method, stored size, and the lengths of name and extra data.
 _MEMBER_HEADER = "<4s4xH8xL4xHH"
 _MEMBER_HEADER_SIZE = struct.calcsize(_MEMBER_HEADER)
 _MEMBER_SIGNATURE = b"PK\x03\x04"
 _CHUNK_SIZE = 4096
+_LINES_PER_BLOCK = 10_000
 
 
 def damaged_archive_blocks(file: BinaryIO) -> Iterator[Block]:
     """The blocks of the whole lines in the first member with ``.csv`` anywhere in its name."""
     archive = intact_archive(file)
-    return line_blocks(_intact_lines(archive) if archive else _decoded(_cut_lines(file)), Block())
+    return text_blocks(_intact_text(archive) if archive else _decoded(_cut_lines(file)), Block())
 
 
-def _intact_lines(archive: zipfile.ZipFile) -> Iterable[str]:
+def _intact_text(archive: zipfile.ZipFile) -> Iterable[str]:
     member = next((m for m in archive.infolist() if ".csv" in m.filename.lower()), None)
     if member is None:
         return ()
     content = archive.open(member)
     encoding = detect_encoding(content)
-    return _decoded(content) if encoding == "latin-1" else text_lines(content, encoding)
+    return _decoded(content) if encoding == "latin-1" else text_chunks(content, encoding)
 
 
 def _decoded(lines: Iterable[bytes]) -> Iterator[str]:
     """Decode line by line, since a file that was appended to may mix two encodings."""
-    for line in lines:
-        try:
-            yield line.decode("utf-8-sig")
-        except UnicodeDecodeError:
-            yield line.decode("latin-1")
+    decoded = map(_decoded_line, lines)
+    while chunk := "".join(islice(decoded, _LINES_PER_BLOCK)):
+        yield chunk
+
+
+def _decoded_line(line: bytes) -> str:
+    try:
+        return line.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return line.decode("latin-1")
 
 
 def _cut_lines(file: BinaryIO) -> Iterator[bytes]:

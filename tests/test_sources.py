@@ -16,8 +16,10 @@ from quaybook.sources.archives import all_archives, archive_records, yearly_extr
 from quaybook.sources.delimited import cast_inferred_types, read_delimited
 from quaybook.sources.deliveries import current_deliveries, read_folder
 from quaybook.sources.unpack_damaged import damaged_archive_blocks
+from tests.support import awkward
 from tests.support.build import delivery, extract, frame, text_frame, zipped
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.plain import Export
 
 TABLE = [["Måned", "2023", "Note"], ["januar", "1\n234,5", 'a;b,"c"'], ["NA", "", "\t|"]]
 RECORDS = [("januar", "1\n234,5", 'a;b,"c"'), (None, None, "\t|")]
@@ -141,8 +143,19 @@ def test_no_damage_to_an_archive_raises_or_changes_its_records(method):
 
 def test_stray_quotes_do_not_swallow_records():
     records = ['1;5" nail', "2;x", '3;6" nail', '4;"never closed', "5;y"]
-    (block,) = unpack.export_blocks(io.BytesIO("\n".join(["a;b", *records]).encode()))
-    assert block.records == records
+    blocks = unpack.export_blocks(io.BytesIO("\n".join(["a;b", *records]).encode()))
+    assert [record for block in blocks for record in block.records] == records
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 50])
+def test_records_do_not_depend_on_where_blocks_are_cut(monkeypatch, block_size):
+    monkeypatch.setattr(unpack, "BLOCK_SIZE", block_size)
+    for file in map(Export, awkward.tables()["export_files"]):
+        blocks = list(unpack.export_blocks(io.BytesIO(file.content)))
+        numbered = [each for b in blocks for each in enumerate(b.records, b.first_record_no)]
+        assert numbered == list(enumerate(file.table.lines))[1:]
+        assert {block.header_record for block in blocks} == set(file.table.lines[:1] or [None])
+        assert [block.first_record_no for block in blocks].count(1) == 1
 
 
 @pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16", "ISO-8859-1"])
