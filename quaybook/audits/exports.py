@@ -17,24 +17,23 @@ from quaybook.sources.exports import (
     sniff_separators,
 )
 from quaybook.sources.records import (
+    checked_records,
     explode_cells,
     explode_records,
     is_surplus_record,
-    record_fault_rank,
 )
 from quaybook.sources.tables import read_table
 
 
 def dialect_profiles(files: Deliveries) -> DataFrame:
     """Each file's encoding and separator, and how many of its records are short or too long."""
+    is_short = F.col("record_no").isNotNull() & (F.size("fields") < F.col("width"))
     return (
         explode_records(export_blocks(as_table(files, "file_id")))
         .groupBy("file_id", "encoding", "separator", F.col("width").alias("header_fields"))
         .agg(
             F.count("record_no").alias("records"),
-            F.count(F.when(F.size("fields") < F.col("width"), F.col("record_no"))).alias(
-                "short_records"
-            ),
+            F.count_if(is_short).alias("short_records"),
             F.count_if(is_surplus_record()).alias("surplus_records"),
         )
         .withColumn("separator", separator_name(F.col("separator")))
@@ -56,10 +55,9 @@ def separator_sniffing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_types(files: Deliveries) -> DataFrame:
     """The type that all cells of each column fit, for the files that can be read as tables."""
-    records = explode_records(export_blocks(as_table(files, "file_id")))
+    records = checked_records(export_blocks(as_table(files, "file_id")))
     return (
-        records.withColumn("fault_rank", record_fault_rank())
-        .transform(explode_cells, "file_id", "fault_rank")
+        explode_cells(records, "file_id", "fault_rank")
         .groupBy("file_id", "column_no", "header")
         .agg(
             (F.count("record_no") - F.count("cell")).alias("missing_cells"),

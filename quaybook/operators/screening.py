@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quaybook.concurrency import together
 from quaybook.functions.faults import fault_name
-from quaybook.operators.joins import join_stored
+from quaybook.operators.joins import look_up
 from quaybook.operators.monthly import PERIOD, line_totals
 from quaybook.sinks.files import write_parquet
 from quaybook.sinks.scratch import staged
@@ -54,8 +54,8 @@ def screen_files(rows: DataFrame, file_columns: Sequence[str]) -> Screened:
     last record can still condemn its first.
     """
     rows = staged(rows)
-    rejected = staged(faulty_files(rows, file_columns))
-    sound = join_stored(rows.drop("fault_rank"), rejected, file_columns[:1], "left_anti")
+    rejected = faulty_files(rows, file_columns)
+    sound = look_up(rows.drop("fault_rank"), rejected, file_columns[:1], "left_anti")
     return Screened(sound, rejected)
 
 

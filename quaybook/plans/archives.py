@@ -37,7 +37,7 @@ from quaybook.sources.archives import (
     yearly_extracts,
 )
 from quaybook.sources.deliveries import Deliveries
-from quaybook.sources.records import screen_cells
+from quaybook.sources.records import checked_records, explode_cells
 from quaybook.sources.tables import read_table
 
 PREVIEW_RECORDS = 10
@@ -165,7 +165,10 @@ def archive_cells(archives: Deliveries, max_records: int | None = None) -> Scree
     """The cells of every delivered archive, or of its first records, with headers as written."""
     as_written = F.transform(split_fields(F.col("header_record"), F.col("separator")), unquote)
     blocks = archive_blocks(all_archives(archives), max_records).withColumn("header", as_written)
-    return screen_cells(blocks, "archive_id")
+    file_columns = ["archive_id", "file_path"]
+    cells = explode_cells(checked_records(blocks), *file_columns, "fault_rank")
+    kept, rejected = screen_files(cells, file_columns)
+    return Screened(kept.filter(F.col("record_no").isNotNull()).drop("file_path"), rejected)
 
 
 def archive_preview(spark: SparkSession, data_dir: str) -> DataFrame:

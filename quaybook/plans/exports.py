@@ -7,8 +7,9 @@ from quaybook.functions.faults import fault_name
 from quaybook.functions.fields import field_at
 from quaybook.functions.literals import literal_array
 from quaybook.functions.text import null_if_missing
+from quaybook.operators.joins import join_stored
 from quaybook.operators.monthly import PERIOD, project_monthly, summed_totals
-from quaybook.operators.screening import Screened, file_months, screen_months
+from quaybook.operators.screening import Screened, faulty_files, file_months, screen_months
 from quaybook.sinks.scratch import scratch_folder, staged
 from quaybook.sources.deliveries import Deliveries, as_table, current_deliveries
 from quaybook.sources.exports import (
@@ -17,15 +18,24 @@ from quaybook.sources.exports import (
     ledger_file_records,
     ledger_files,
 )
-from quaybook.sources.records import explode_records, record_fault_rank, screen_cells
+from quaybook.sources.records import checked_records, explode_cells, explode_records
 from quaybook.sources.tables import read_table
 
 MOST_COLUMNS = 10_000
 
 
 def export_cells(files: Deliveries, sniff: bool = False) -> Screened:
-    """Every cell of every file, each file read in its own dialect. Missing cells are null."""
-    return screen_cells(export_blocks(as_table(files, "file_id"), sniff), "file_id")
+    """Every cell of every file, each file read in its own dialect. Missing cells are null.
+
+    The files are checked in a pass of their own, which costs far less than storing all cells until
+    each file's last record has been seen.
+    """
+    table = as_table(files, "file_id")
+    checked = checked_records(export_blocks(table, sniff))
+    rejected = staged(faulty_files(checked, ["file_id", "file_path"]))
+    sound = join_stored(table, rejected, ["file_id"], "left_anti")
+    records = explode_records(export_blocks(sound, sniff)).filter(F.col("record_no").isNotNull())
+    return Screened(explode_cells(records, "file_id"), rejected)
 
 
 def scan_auto_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +56,11 @@ def export_table(files: Deliveries) -> DataFrame:
         literal_array(names),
         lambda name: F.array_position("header", name).cast("int"),
     )
-    fault = fault_name(record_fault_rank())
+    fault = fault_name(F.col("fault_rank"))
     stop = F.raise_error(F.format_string("Cannot read %s: %s", "file_path", fault))
     cells = [field_at(F.col("fields"), F.col("numbers")[at]) for at in range(len(names))]
     return (
-        explode_records(blocks.withColumn("numbers", numbers))
+        checked_records(blocks.withColumn("numbers", numbers))
         .filter(F.when(fault.isNull(), F.col("record_no").isNotNull()).otherwise(stop))
         .select(*(null_if_missing(cell).alias(name) for cell, name in zip(cells, names)))
     )

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key is split even where that costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are dear to parse for their size on disk, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Merges and streams run the same few dozen stages again and again; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A small cached table is written as few files rather than one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM lower-cases these labels just as well, without three seconds of set-up per executor.

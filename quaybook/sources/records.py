@@ -23,7 +23,6 @@ from quaybook.functions.headers import header_names
 from quaybook.functions.text import null_if_missing
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.ledger import derive_period, has_amounts, parse_amounts
-from quaybook.operators.screening import Screened, screen_files
 from quaybook.sources.unpack import BLOCK_SIZE, Block, Unpacker
 
 _READ_FAULTS = ("not_zip", "no_csv", "bad_encoding", "empty")
@@ -121,6 +120,11 @@ def record_fault_rank(**conditions: Column) -> Column:
     return fault_rank(**unreadable, surplus_field=is_surplus_record(), **conditions)
 
 
+def checked_records(blocks: DataFrame) -> DataFrame:
+    """The records, with a ``fault_rank`` where their file cannot be read as a table."""
+    return explode_records(blocks).withColumn("fault_rank", record_fault_rank())
+
+
 def explode_cells(records: DataFrame, *keep: str) -> DataFrame:
     """One row per record and header column: ``record_no``, ``column_no``, ``header``, ``cell``.
 
@@ -134,14 +138,6 @@ def explode_cells(records: DataFrame, *keep: str) -> DataFrame:
     return columns.select(*keep, "record_no", column_no, "header", cell.alias("cell"))
 
 
-def screen_cells(blocks: DataFrame, file_id: str) -> Screened:
-    """The cells of the files that can be read and have no surplus field, and the other files."""
-    records = explode_records(blocks).withColumn("fault_rank", record_fault_rank())
-    cells = explode_cells(records, file_id, "file_path", "fault_rank")
-    kept, rejected = screen_files(cells, [file_id, "file_path"])
-    return Screened(kept.filter(F.col("record_no").isNotNull()).drop("file_path"), rejected)
-
-
 def _unpack_batch(files: pa.RecordBatch, unpack: Unpacker) -> Iterator[pa.RecordBatch]:
     described = files.drop_columns("file_bytes")
     owners, blocks, size = [], [], 0
