@@ -3,65 +3,109 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.functions.numbers import ratio, sum_where, zero
+from quaybook.functions.numbers import NUMBER, ratio, sum_where, zero
 from quaybook.operators.ledger import sales_lines
 from quaybook.operators.monthly import PERIOD
+from quaybook.sinks.scratch import staged
 from quaybook.sources.tables import read_ledger
 
+# How far a species' yearly growth tends to lie from that of all species, and a month's weight from
+# the mean of its neighbours, once chance is set aside.
+_GROWTH_SPREAD = 0.03
+_SEASON_ROUGHNESS = 0.15
+
 
 def forecast_species(lines: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Forecast the twelve months after ``last_year``, beside their actual and previous weights.
 
-    A forecast is a yearly level times the month's share of the season. The level is a mean of the
-    yearly weights in which later years count more. The shares pool all years and borrow from the
-    neighbouring months, which evens out the single large catches that make last year a poor guide.
+    A forecast is the month's mean over the years, carried along the species' trend. The more a sum
+    owes to a few large catches, the more its trend is drawn towards that of all species and its
+    month towards the neighbouring ones, and the further a typical month lies below a mean one. So
+    the model smooths a thin ledger, and follows a rich one closely.
+    """
+    years = last_year - first_year + 1
+    offsets = [at - (years - 1) / 2 for at in range(years)]
+    offset_variance = sum(offset**2 for offset in offsets) / years
+    species = staged(_histories(lines, first_year, last_year))
+
+    def growth_of(tilt: Column, weight: Column) -> Column:
+        return F.coalesce(ratio(tilt, weight * 2 * offset_variance), F.lit(0.0))
+
+    (common,) = species.agg(growth_of(F.sum("tilt"), F.sum("pooled"))).first()
+    own = growth_of(F.col("tilt"), F.col("pooled"))
+    growth = _drawn_towards(own, common, _chance(F.col("pooled") * offset_variance), _GROWTH_SPREAD)
+    next_year = F.exp(growth * (years + 1) / 2) / sum(F.exp(growth * each) for each in offsets)
+
+    pooled, earlier, later = (_month_sum("pooled", months_on) for months_on in (0, -1, 1))
+    quarter = (earlier + pooled + later) / 3
+    mean = _drawn_towards(pooled, quarter, _chance(quarter), _SEASON_ROUGHNESS) * F.col("next_year")
+    typical = F.col("mean") / F.sqrt(1 + _chance(F.col("mean")))
+    return (
+        species.withColumn("next_year", next_year)
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumn("mean", mean)
+        .select(
+            "species_code",
+            F.lit(last_year + 1).alias("year"),
+            "month",
+            _month_sum("actual").alias("actual_weight"),
+            _month_sum("last_year").alias("last_year_weight"),
+            F.coalesce(typical, F.lit(0.0)).alias("forecast_weight"),
+        )
+    )
+
+
+def species_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast for 2025 from the ledger's years 2018 to 2024."""
+    return forecast_species(sales_lines(read_ledger(spark, data_dir)), 2018, 2024)
+
+
+def _histories(lines: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """One row per species with lines to learn from. All sums are exact, and so repeatable.
+
+    ``pooled`` is its weight in those years, ``tilt`` the same weighted by twice each year's
+    distance from the middle one, and ``catch`` the size of the line that an average tonne came in.
     """
     year, weight = F.col("year"), F.col("weight")
-    is_history = year.between(first_year, last_year)
+    is_history = year <= last_year
     history = F.greatest(weight, zero())
-    recency = year - first_year + 1
-    months = (
+    square = F.pow(weight, 2).try_cast(NUMBER)
+    return (
         lines.filter(F.col("species_code").isNotNull() & year.between(first_year, last_year + 1))
         .groupBy("species_code", *PERIOD)
-        .agg(F.sum(weight).alias("weight"))
+        .agg(F.sum(weight).alias("weight"), F.sum(square).alias("squares"))
         .groupBy("species_code", "month")
         .agg(
             F.bool_or(is_history).alias("has_history"),
-            sum_where(is_history, history * recency).alias("recent"),
+            sum_where(is_history, history * (2 * year - first_year - last_year)).alias("tilt"),
+            sum_where(is_history, F.col("squares")).alias("squares"),
             F.struct(
                 sum_where(is_history, history).alias("pooled"),
                 sum_where(year == last_year, weight).alias("last_year"),
-                sum_where(year > last_year, weight).alias("actual"),
+                sum_where(~is_history, weight).alias("actual"),
             ).alias("sums"),
         )
-    )
-    species = (
-        months.groupBy("species_code")
+        .groupBy("species_code")
         .agg(
             F.bool_or("has_history").alias("has_history"),
-            ratio(F.sum("recent"), F.lit(sum(range(last_year - first_year + 2)))).alias("level"),
+            F.sum("tilt").alias("tilt"),
             F.sum("sums.pooled").alias("pooled"),
+            ratio(F.sum("squares"), F.sum("sums.pooled")).alias("catch"),
             F.map_from_entries(F.collect_list(F.struct("month", "sums"))).alias("by_month"),
         )
         .filter("has_history")
     )
-    smoothed = _month_sum("pooled", -1) + 4 * _month_sum("pooled") + _month_sum("pooled", 1)
-    forecast = F.col("level") * ratio(smoothed, 6 * F.col("pooled"))
-    return species.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).select(
-        "species_code",
-        F.lit(last_year + 1).alias("year"),
-        "month",
-        _month_sum("actual").cast("double").alias("actual_weight"),
-        _month_sum("last_year").cast("double").alias("last_year_weight"),
-        F.coalesce(forecast, F.lit(0.0)).alias("forecast_weight"),
-    )
 
 
-def species_monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast for 2025 from the ledger's years 2018 to 2024."""
-    return forecast_species(sales_lines(read_ledger(spark, data_dir)), 2018, 2024)
+def _chance(weight: Column) -> Column:
+    """The relative variance of a sum of this weight, if catches come at random."""
+    return ratio(F.col("catch"), weight)
+
+
+def _drawn_towards(own: Column, other: Column | float, chance: Column, spread: float) -> Column:
+    return own + (other - own) * F.coalesce(chance / (chance + spread**2), F.lit(1.0))
 
 
 def _month_sum(name: str, months_on: int = 0) -> Column:
     month = F.pmod(F.col("month") - 1 + months_on, F.lit(12)) + 1
-    return F.coalesce(F.try_element_at("by_month", month)[name], zero())
+    return F.coalesce(F.try_element_at("by_month", month)[name].cast("double"), F.lit(0.0))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quaybook.functions.numbers import NUMBER
 from quaybook.models import breaks, column_roles, crosstab_fits, forecast, prices, segments
 from quaybook.operators.ledger import bind_ledger, sales_lines
 from quaybook.sources.tables import bind_sheets, read_ledger, read_sheets, read_table
@@ -147,7 +148,24 @@ def test_the_forecast_ignores_its_own_year_and_is_never_negative(spark):
         return sorted(tuples(found.select("species_code", "month", "forecast_weight")))
 
     assert forecasts() == forecasts(line(3, rundvekt="999", landingsdato="2025-01-01"))
-    assert [row for row in forecasts() if row[2]] == [("cod", 1, 8), ("cod", 2, 2), ("cod", 12, 2)]
+    expected = {row[:2]: row[2] for row in forecasts() if row[2]}
+    assert expected.keys() == {("cod", 12), ("cod", 1), ("cod", 2)}
+    assert 0 < expected["cod", 12] == expected["cod", 2] < expected["cod", 1] < 12
+
+
+def test_the_forecast_follows_trends_and_sharp_seasons_where_lines_are_many(spark):
+    season = [1, 1, 2, 12, 2, 1, 1, 1, 1, 4, 4, 1]
+    counts = [
+        (code, year, month, int(1000 * share * growth ** (year - 2018)))
+        for code, growth in (("rising", 1.08), ("falling", 0.95))
+        for year in YEARS
+        for month, share in enumerate(season, 1)
+    ]
+    months = spark.createDataFrame(counts, "species_code string, year int, month int, lines int")
+    lines = months.withColumn("weight", F.explode(F.array_repeat(F.lit(1).cast(NUMBER), "lines")))
+    found = tuples(forecast.forecast_species(lines, 2018, 2024))
+    actual, last_year, predicted = np.array([row[3:] for row in found]).T
+    assert abs(predicted - actual).sum() < 0.2 * abs(last_year - actual).sum()
 
 
 def test_segments_are_tight_and_settled(spark, large_dir, large_sales):
