@@ -7,8 +7,9 @@ from quaybook.functions.dates import year_and_month
 from quaybook.functions.faults import fault_name
 from quaybook.functions.headers import alias_column_no, aliases_in
 from quaybook.functions.paths import folder_name
-from quaybook.operators.joins import look_up, with_earlier_extreme
+from quaybook.operators.joins import look_up
 from quaybook.operators.monthly import PERIOD
+from quaybook.operators.ordered import aggregate_earlier
 from quaybook.sinks.scratch import staged
 from quaybook.sources.archives import (
     all_archives,
@@ -149,7 +150,7 @@ def archive_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _comparison_sides(deliveries: DataFrame) -> DataFrame:
     """Two rows for each delivery that has a forerunner: itself with sign 1, and that with -1."""
     order = ["delivered_at", "archive_id"]
-    linked = with_earlier_extreme(
+    linked = aggregate_earlier(
         deliveries.select("file_path", *order),
         "previous",
         F.max,

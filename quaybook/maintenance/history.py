@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quaybook.functions.dates import month_index
 from quaybook.functions.numbers import sum_where
 from quaybook.operators.groups import first_per_key, last_per_key
-from quaybook.operators.joins import with_earlier_extreme
 from quaybook.operators.ledger import (
     LINE_KEY,
     ROLE_COLUMNS,
@@ -16,6 +15,7 @@ from quaybook.operators.ledger import (
     sales_lines,
 )
 from quaybook.operators.monthly import PERIOD
+from quaybook.operators.ordered import aggregate_earlier
 from quaybook.sinks.files import write_parquet
 from quaybook.sinks.scratch import scratch_folder
 from quaybook.sources.tables import read_ledger
@@ -32,7 +32,7 @@ def line_history(ledger: DataFrame, versions_per_task: int = VERSIONS_PER_TASK)
     arrivals = first_per_key(rows, [*LINE_KEY, "version_no"], ["received_at"])
     # Parquet statistics answer this without a scan, and it saves a pass on any ordinary ledger.
     are_lines_short = ledger.filter(~version.between(0, versions_per_task)).isEmpty()
-    spans = with_earlier_extreme(
+    spans = aggregate_earlier(
         arrivals,
         "valid_to",
         F.min,

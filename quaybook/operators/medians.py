@@ -2,41 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import look_up
+from quaybook.operators.ordered import aggregate_earlier
+
+_BANDS = 1024
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000
+    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 1_000
 ) -> DataFrame:
     """Per key, the exact ``median`` of the non-null ``value`` and the ``count`` of rows.
 
     The built-in median keeps all values of a group in one task's memory. Here a quantile sketch,
     whose rank error is guaranteed, first brackets the middle. A second pass clamps the values to
-    that bracket and counts them, which leaves at most six in ``accuracy`` of them to be ordered.
-    ``rows`` are read twice and their keys must not be null.
+    that bracket and counts them, which leaves at most six in ``accuracy`` of them to be ordered,
+    in bands. ``rows`` are read twice and their keys must not be null.
     """
     margin = 2 / accuracy
     brackets = rows.groupBy(*keys).agg(
         F.count("*").alias("count"),
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"),
     )
+    low, high, count = F.col("bracket")[0], F.col("bracket")[1], F.col("count")
     # In a small group the bracket may be narrower than its two middle rows, and is not needed.
-    clamped = F.when(F.col("count") <= 2 * accuracy, F.col(value)).otherwise(
-        F.least(F.greatest(F.col(value), F.col("bracket")[0]), F.col("bracket")[1])
-    )
+    is_small = count <= 2 * accuracy
+    clamped = F.when(is_small, F.col(value)).otherwise(F.least(F.greatest(value, low), high))
+    band = F.when(is_small | (low == high), 0).otherwise(F.width_bucket(clamped, low, high, _BANDS))
     tally = (
         look_up(rows, brackets, keys)
-        .groupBy(*keys, "count", clamped.alias(value))
+        .groupBy(*keys, "count", clamped.alias(value), band.alias("slice"))
         .agg(F.count("*").alias("times"))
     )
-    reached = F.sum("times").over(Window.partitionBy(*keys).orderBy(value))
-    lower = F.min(F.when(F.col("reached") * 2 >= F.col("count"), F.col(value)))
-    upper = F.min(F.when(F.col("reached") * 2 > F.col("count"), F.col(value)))
-    return (
-        tally.withColumn("reached", reached)
-        .groupBy(*keys, "count")
-        .agg(((lower + upper) / 2).alias("median"))
-    )
+    ranked = aggregate_earlier(tally, "below", F.sum, F.col("times"), keys, [value], F.col("slice"))
+    reached = F.coalesce("below", F.lit(0)) + F.col("times")
+    lower = F.min(F.when(reached * 2 >= count, F.col(value)))
+    upper = F.min(F.when(reached * 2 > count, F.col(value)))
+    return ranked.groupBy(*keys, "count").agg(((lower + upper) / 2).alias("median"))

@@ -7,9 +7,9 @@ from quaybook.functions.dates import year_and_month
 from quaybook.functions.numbers import ratio, zero
 from quaybook.functions.text import clean_text
 from quaybook.operators.groups import last_per_key, top_per_key
-from quaybook.operators.joins import as_of_day
 from quaybook.operators.ledger import sales_lines
 from quaybook.operators.monthly import PERIOD, line_totals, published_totals, summed_totals
+from quaybook.operators.ordered import as_of_day
 from quaybook.operators.screening import file_months, screen_months
 from quaybook.sinks.files import write_parquet
 from quaybook.sinks.scratch import scratch_folder, staged

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the jobs; any other session gives equal results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Merges and streams run the same few dozen stages again and again; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # A small cached table is written as few files rather than one per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM lower-cases these labels just as well, without three seconds of set-up per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the call site of every column expression slows down building a plan.
@@ -32,3 +31,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Give a session setting this value until the block is left."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)

@@ -8,8 +8,11 @@ from pyspark.sql.types import FractionalType
 
 from quaybook.concurrency import together
 from quaybook.operators.columns import column_named
+from quaybook.session import setting
 from quaybook.sinks.filesystem import names_in
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path``."""
@@ -42,7 +45,9 @@ def write_parquet_and_csv(rows: DataFrame, folder: str, stem: str) -> DataFrame:
 
     Returns the rows of both outputs, after a column ``file_format``.
     """
-    rows = rows.persist()
+    # Without this a small table would be cached, and written, as one part per shuffle partition.
+    with setting(rows.sparkSession, _COALESCE_CACHED, True):
+        rows = rows.persist()
     try:
         parquet, csv = together(
             lambda: write_parquet(rows, f"{folder}/{stem}.parquet"),

@@ -6,11 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quaybook.session import setting
 from quaybook.sinks.filesystem import is_folder
 from quaybook.sinks.scratch import scratch_folder, scratch_scope
 from quaybook.sinks.tables import KeyedTable
 from quaybook.sources.tables import SCHEMAS, table_path
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job from a stream of Parquet files to stored tables in the folder ``output``.
@@ -22,6 +25,9 @@ class StreamJob(ABC):
 
     table: str
 
+    # Spark keeps and commits one state store per shuffle partition, however few rows they hold.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -42,10 +48,12 @@ class StreamJob(ABC):
         stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._watched(source))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = f"{self.output}/_checkpoints"
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-            for name, writer in self.writers(stream).items()
-        ]
+        partitions = self.state_partitions or self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        with setting(self.spark, _SHUFFLE_PARTITIONS, partitions):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in self.writers(stream).items()
+            ]
 
     def run(
         self, source: str, every: str | None = None, files_per_batch: int = 10_000

@@ -26,6 +26,7 @@ class MonthlyStream(StreamJob):
     """
 
     table = "landing_lines"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -116,6 +117,7 @@ class IntakeQualityStream(StreamJob):
     """
 
     table = "landing_lines"
+    state_partitions = 4
     schema = (
         "window_start date, rows bigint, bad_dates bigint, bad_numbers bigint, late_rows bigint"
     )

@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from quaybook.session import build_session
+from quaybook import session
 from tests.support import awkward, build
 
 
@@ -20,9 +21,9 @@ def spark():
         # Far from UTC and with summer time, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    spark = session.build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
 
 
 @pytest.fixture(scope="session")
@@ -52,15 +53,8 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def setting(spark):
     """Changes a session setting for one test."""
-    changed = []
-
-    def change(key, value):
-        changed.append(key)
-        spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session.setting(spark, key, value))
 
 
 @pytest.fixture

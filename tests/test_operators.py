@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from quaybook.operators import columns
 from quaybook.operators.chains import ancestry, find_roots
 from quaybook.operators.groups import replacements, top_per_key
-from quaybook.operators.joins import with_earlier_extreme
 from quaybook.operators.medians import exact_medians
+from quaybook.operators.ordered import aggregate_earlier
 from tests.support.build import text_frame
 from tests.support.compare import assert_same_rows, tuples
 
@@ -91,7 +91,7 @@ def test_earlier_extremes_carry_across_bands(spark, band_size):
     ]
     table = spark.createDataFrame(rows, "key int, at int, value int")
     band = band_size and F.floor(table.at / band_size)
-    found = with_earlier_extreme(table, "most", F.max, F.col("value"), ["key"], ["at"], band)
+    found = aggregate_earlier(table, "most", F.max, F.col("value"), ["key"], ["at"], band)
     assert_same_rows(found, expected)
 
 
