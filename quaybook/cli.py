@@ -76,7 +76,7 @@ def _year(spark: SparkSession, args: Args) -> Screened:
 
 def _backfill(spark: SparkSession, args: Args) -> Screened:
     """Roll up many extract years, going on where an earlier start stopped."""
-    return archives.backfill_years(args.source, args.output, args.years, args.run)
+    return archives.backfill_years(args.source, args.output, args.years, args.redo)
 
 
 def _combine(spark: SparkSession, args: Args) -> Screened:
@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     add("year", _year, _FILES).add_argument("year", type=int, help="the extract year")
     backfill = add("backfill", _backfill, _FILES)
     backfill.add_argument("--years", **years)
-    backfill.add_argument("--run", default="first", help="a new name redoes finished years")
+    backfill.add_argument("--redo", action="store_true", help="also redo finished years")
     add("combine", _combine, _FILES)
     add("load", _load, _FILES).add_argument("--years", **years)
     add("preview", _preview, _FILES).add_argument(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.fields import split_fields, unquote
+from quaybook.functions.fingerprints import multiset_fingerprint
 from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import sum_where
 from quaybook.functions.text import null_if_missing
@@ -70,33 +71,37 @@ def backfill_years(
     archives: Deliveries,
     output: str,
     years: Collection[int] | None = None,
-    run: str = "first",
+    redo: bool = False,
     years_per_pass: int = 4,
 ) -> Screened:
     """Write a monthly table for each of ``years``, by default all that have an archive.
 
-    Finished years are noted under the name ``run``: starting the same run again goes on where it
-    stopped, and a new name computes the years afresh. Other years' outputs are left alone. A year
-    without an archive is reported with the fault ``no_archive``. Each pass reads the archives once
-    for ``years_per_pass`` years, which is the most work that a stop can lose.
+    A year that was finished from the same deliveries is skipped unless ``redo`` is set, so a
+    restart goes on where the run stopped. Other years' outputs are left alone. A year without an
+    archive is reported with the fault ``no_archive``. Each pass reads the archives once for
+    ``years_per_pass`` years, which is the most work that a stop can lose.
     """
     extracts = yearly_extracts(archives, years)
     spark = extracts.sparkSession
-    present = _years_of(extracts)
-    progress = f"{output}/_finished/{run}"
-    finished = set(map(int, names_in(spark, progress)))
-    pending = sorted(set(present if years is None else years) - finished)
-
+    present = _deliveries_by_year(extracts)
+    markers = {}
+    for year in sorted(present if years is None else years):
+        deliveries, folder = present.get(year, "none"), f"{output}/_finished/{year}"
+        earlier = names_in(spark, folder)
+        if redo or not earlier or not earlier[-1].endswith(deliveries):
+            markers[year] = f"{folder}/{len(earlier) + 1:06d}-{deliveries}"
+
+    pending = list(markers)
     for start in range(0, len(pending), years_per_pass):
         group = pending[start : start + years_per_pass]
         months, faulty = archive_months(current_extracts(extracts, group))
-        absent = _absent_years(spark, set(group) - present)
+        absent = _absent_years(spark, set(group) - present.keys())
         Screened(
             _monthly_table(months, "extract_year"),
             faulty.unionByName(absent, allowMissingColumns=True),
         ).write(output, "monthly", partial(replace_extract_years, years=group))
         for year in group:
-            put_marker(spark, f"{progress}/{year}")
+            put_marker(spark, markers[year])
     return Screened(
         _read_years(spark, f"{output}/monthly", MONTHLY_SCHEMA),
         _read_years(spark, f"{output}/monthly_rejected", _REJECTED_SCHEMA),
@@ -150,7 +155,7 @@ def load_ledger(
 ) -> Screened:
     """Replace ``years``, by default all that have an archive, in the stored raw ledger."""
     extracts = yearly_extracts(archives, years)
-    replaced = _years_of(extracts) if years is None else years
+    replaced = _deliveries_by_year(extracts) if years is None else years
     ledger = raw_ledger(current_extracts(extracts))
     return ledger.write(output, "ledger", partial(replace_extract_years, years=replaced))
 
@@ -196,9 +201,10 @@ def _combined_series(months: DataFrame) -> DataFrame:
     return sort_by_period(series.select(*PERIOD, *published_totals(), *origins))
 
 
-def _years_of(extracts: DataFrame) -> set[int]:
-    """The extract years present; four digits allow ten thousand at most."""
-    return {year for (year,) in extracts.select("extract_year").distinct().collect()}
+def _deliveries_by_year(extracts: DataFrame) -> dict[int, str]:
+    """A fingerprint of each year's deliveries; four digits allow ten thousand years at most."""
+    delivered = multiset_fingerprint(*map(F.col, ("archive_id", "file_path", "delivered_at")))
+    return dict(extracts.groupBy("extract_year").agg(F.hex(delivered)).collect())
 
 
 def _absent_years(spark: SparkSession, years: Collection[int]) -> DataFrame:

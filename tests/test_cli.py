@@ -12,7 +12,7 @@ COMMANDS = [
     ("clean", "landing_lines", [], "lines/extract_year=2024"),
     ("to-crosstab", "landing_lines", ["--years", "2024"], "species_crosstabs.csv"),
     ("year", "extract_archives", ["2024"], "monthly_2024"),
-    ("backfill", "extract_archives", ["--years", "2024", "--run", "x"], "_finished/x/2024"),
+    ("backfill", "extract_archives", ["--years", "2024", "--redo"], "monthly/extract_year=2024"),
     ("combine", "extract_archives", [], "monthly_combined"),
     ("load", "extract_archives", [], "ledger/extract_year=2024"),
     ("preview", "extract_archives", ["--records", "1"], "preview"),
