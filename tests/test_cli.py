@@ -55,3 +55,9 @@ def test_rejected_input_is_shown(folder, output, capsys):
     cli.main(["monthly", f"{folder}/landing_lines.parquet", output])
     shown = capsys.readouterr().out
     assert "Rejected: 1" in shown and "2 t" in shown
+
+
+def test_salvage_takes_both_kinds_of_delivery(folder, output):
+    archives, exports = f"{folder}/extract_archives.parquet", f"{folder}/export_files.parquet"
+    cli.main(["salvage", archives, output, exports])
+    assert Path(output, "salvaged").exists() and Path(output, "salvaged_rejected").exists()
