@@ -1,14 +1,15 @@
 """Following links of any length, where every ``node`` has at most one ``parent``.
 
 Both walks double their reach with each join, so a chain of a million links takes twenty passes.
-Each pass is stored, which keeps plans short and lets a lost executor cost one pass at most.
+Each pass is stored until the next is done, which keeps plans short and lets a lost executor cost
+one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import join_stored
-from quaybook.sinks.scratch import staged
+from quaybook.sinks.scratch import Passes
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -16,35 +17,38 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     Both are null for a node that lies on a loop or leads into one.
     """
-    walks = staged(
-        links.select(
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("bigint").alias("depth"),
-            F.lit(False).alias("has_ended"),
-        )
+    passes = Passes()
+    walks = links.select(
+        "node",
+        F.col("parent").alias("root"),
+        F.lit(1).cast("bigint").alias("depth"),
+        F.lit(False).alias("has_ended"),
     )
     # A chain that is still open has a node just beyond the last reach, which the next pass ends.
     # So once a pass ends no walk, only loops are left.
-    open_before, still_open = None, walks.count()
-    while still_open not in (0, open_before):
-        walks = staged(_extend(walks))
-        open_before, still_open = still_open, walks.filter(~F.col("has_ended")).count()
+    open_before = None
+    while True:
+        seen = Observation()
+        walks = passes.staged(walks.observe(seen, F.count_if(~F.col("has_ended")).alias("open")))
+        if seen.get["open"] in (0, open_before):
+            break
+        walks, open_before = _extend(walks), seen.get["open"]
     ends = [F.when(F.col("has_ended"), F.col(name)).alias(name) for name in ("root", "depth")]
     return walks.select("node", *ends)
 
 
 def ancestry(links: DataFrame) -> DataFrame:
     """Each ``node`` with every ``ancestor`` that its parents lead to, once even on a loop."""
-    pairs = staged(links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("steps")))
-    reach = 1
+    passes, reach = Passes(), 1
+    pairs = links.select("node", F.col("parent").alias("ancestor"), F.lit(reach).alias("steps"))
+    pairs = passes.staged(pairs)
     while not (farthest := pairs.filter(F.col("steps") == reach)).isEmpty():
         onward = pairs.toDF("ancestor", "beyond", "more_steps")
         further = join_stored(farthest, onward, ["ancestor"]).select(
             "node", "beyond", F.col("steps") + F.col("more_steps")
         )
         shortest = F.min("steps").alias("steps")
-        pairs = staged(pairs.union(further).groupBy("node", "ancestor").agg(shortest))
+        pairs = passes.staged(pairs.union(further).groupBy("node", "ancestor").agg(shortest))
         reach *= 2
     return pairs.drop("steps")
 

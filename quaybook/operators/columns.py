@@ -29,6 +29,12 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return list(taken.values())
 
 
+def spare_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    return next(name for repeat in count() if (name := stem + "_" * repeat) not in taken)
+
+
 def normalize_headers(table: DataFrame) -> DataFrame:
     """Strip and lower-case the column names; inner spaces, brackets and ``ø`` stay."""
     return table.toDF(*distinct_names(name.strip(WHITE_SPACE).lower() for name in table.columns))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quaybook.functions.literals import literal_array
+from quaybook.operators import bloom
+from quaybook.operators.columns import column_named, spare_name
+from quaybook.session import shuffle_partitions
 from quaybook.sinks.scratch import staged
 
-# Salting the hundred commonest keys of a sample covers every key with over 1 % of the rows.
-_SALTED_KEYS = 100
-_FEWEST_SALTED_ROWS = 2_000
-_SAMPLED_SHARE = 0.01
-_SALTS_PER_PARTITION = 64
+# A key is cut into pieces of a quarter of an average task's rows, but not into tiny ones.
+_PIECES_PER_TASK = 4
+_SMALLEST_PIECE = 500
+_SAMPLED_SHARE = 0.02
 
 
 def look_up(
@@ -40,15 +42,42 @@ def join_stored(
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    salts = _salt_count(rows, keys)
-    if salts is None:
+    key = _key_hash(rows, keys)
+    hot = _hot_keys(rows, key)
+    if not hot:
         return rows.join(table, list(keys), how)
 
+    salt, hot_key = spare_name("salt", rows, table), spare_name("hot_key", rows, table)
+    listed = F.arrays_zip(literal_array(hot, "bigint"), literal_array(hot.values(), "int"))
+    pieces = F.broadcast(rows.sparkSession.range(1).select(F.inline(listed)).toDF(hot_key, salt))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        counted = side.join(pieces, key == F.col(hot_key), "left").drop(hot_key)
+        return counted.withColumn(salt, value)
+
     # Unlike a random salt, this one sends a row to the same place when its task is run again.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    numbers = [column_named(f.name) for f in rows.schema if isinstance(f.dataType, NumericType)]
+    count = F.coalesce(salt, F.lit(1))
+    salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *numbers), count))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
+
+
+def join_few(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_stored`` for heavy ``rows``, such as files or texts, of which few have a match.
+
+    Where the table is too large to broadcast, a Bloom filter of its keys picks the rows that may
+    match. Only those are shuffled and joined exactly; the others stay where they are.
+    """
+    if _fits_broadcast(table) or (key_count := table.count()) > bloom.MOST_KEYS:
+        return join_stored(rows, table, keys, how)
+    possible, unmatched = bloom.divide(rows, table, _key_hash(rows, keys), key_count)
+    joined = join_stored(possible, table, keys, how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
 
 
 def near_keys(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,15 +120,17 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts a row's key is split, in proportion to its rows; None if none is hot."""
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    tally = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-    large = tally.filter(F.col("count") >= _FEWEST_SALTED_ROWS * _SAMPLED_SHARE)
-    hot = dict(large.orderBy(F.desc("count")).take(_SALTED_KEYS))
-    if not hot:
-        return None
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = [math.ceil(salts * count / sum(hot.values())) for count in hot.values()]
-    position = F.array_position(literal_array(hot, "bigint"), key)
-    return F.get(literal_array([1, *parts], "int"), position.cast("int"))
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is equal on both sides of a join, even if their types differ."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """Every key that fills several pieces, with their number, as estimated from a sample."""
+    most = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    smallest = _SMALLEST_PIECE * _SAMPLED_SHARE
+    tally = sample.rollup("key").count().filter(F.col("count") > smallest)
+    counts = dict(tally.orderBy(F.desc("count")).take(most + 1))
+    piece = max(smallest, counts.pop(None, 0) / most)
+    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}

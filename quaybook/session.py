@@ -33,6 +33,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Give a session setting this value until the block is left."""

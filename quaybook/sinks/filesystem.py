@@ -1,8 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,28 +25,19 @@ def put_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def new_folder_until_exit(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name in ``parent``; it goes away when the application ends."""
-    path, system, location = _new_folder(spark, parent)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a new name in ``parent``, which goes away when the application ends."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/quaybook-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
 
-@contextmanager
-def new_folder_within_block(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a new name in ``parent``; it goes away when the block is left."""
-    path, system, location = _new_folder(spark, parent)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)
-
-
-def _new_folder(spark: SparkSession, parent: str):
-    path = f"{parent.rstrip('/')}/quaybook-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    return path, system, location
+    def remove(self) -> None:
+        """End the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

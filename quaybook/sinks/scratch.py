@@ -1,13 +1,13 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.sinks.filesystem import new_folder_until_exit, new_folder_within_block
+from quaybook.sinks.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,15 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quaybook-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared one, kept until the ``scratch_scope`` or the application ends."""
-    if scope := _scope.get(None):
-        return scope.enter_context(new_folder_within_block(spark, shared_folder(spark)))
-    return new_folder_until_exit(spark, shared_folder(spark))
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -46,7 +43,38 @@ def staged(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and gives the planner the
     table's true size, on which it decides whether a join may broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Passes().staged(rows)
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``staged`` for the result of several steps, whose own scratch tables are then freed."""
+    return Passes().staged_result(spark, compute)
+
+
+class Passes:
+    """Staging for a loop in which each table replaces the one before it, which is freed."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass."""
+        return self.staged_result(rows.sparkSession, lambda: rows)
+
+    def staged_result(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Compute and store the next pass, and free the scratch tables that this took."""
+        earlier, self._folder = self._folder, _new_folder(spark)
+        path = f"{self._folder.path}/rows"
+        with scratch_scope():
+            rows = compute()
+            rows.write.parquet(path)
+        if earlier:
+            earlier.remove()
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get(None):
+        scope.callback(folder.remove)
+    return folder
