@@ -115,8 +115,9 @@ def _canonical_units(rows: DataFrame, *keys: str) -> DataFrame:
     # On a line of its own "all rights reserved" is a notice; within a text it ends a copyright line.
     body = F.replace(F.replace(text, F.lit(_RESERVED)), F.lit("\n\n"), F.lit(" "))
     rows = with_pinned_column(rows, "paragraphs", F.replace(body, F.lit("\n")))
+    whole = F.when(F.trim("paragraphs") == "", F.replace(text, F.lit("\n")))
     scopes = {
-        "text": F.array(F.replace("paragraphs", F.lit(" "))),
+        "text": F.array(whole.otherwise(F.replace("paragraphs", F.lit(" ")))),
         "paragraph": F.split("paragraphs", " "),
         "line": F.split(text, "\n"),
     }
