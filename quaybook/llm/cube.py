@@ -6,6 +6,10 @@ from quaybook.llm.words import mix
 
 # The flight stops at this many undecided units, whose outcomes the landing can all compare.
 LANDING_UNITS = 14
+# Down to this many units the flight makes many small moves at once, and then one wide move at a time.
+_WIDE_UNITS = 300
+# No unit is too large to balance unless it exceeds the mean of the others this many times over.
+_GIANT_MEANS = 2
 # In the landing, missing the count by one more unit costs as much as this share of a mean size.
 _COUNT_COST = 0.05
 _TOLERANCE = 1e-9
@@ -14,23 +18,27 @@ _TOLERANCE = 1e-9
 def fly(chances: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Move the inclusion probabilities to 0 or 1, all but ``LANDING_UNITS`` of them.
 
-    Three units at a time move along the direction that changes neither their expected size nor
-    their expected count, until one is decided. Going either way at the right odds keeps each unit's
-    own probability. The random numbers come from the units' 64-bit ``seeds``.
+    Each move follows a direction that changes neither the expected size nor the expected count,
+    until a unit is decided. Going either way at the right odds keeps each unit's own probability.
+    The last moves settle the largest units, so that the landing is left with small ones. Random
+    numbers come from the units' 64-bit ``seeds``.
     """
-    chances, draws = chances.astype(float), seeds.view(np.uint64)
-    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > LANDING_UNITS:
-        count = min(len(undecided) // 3, len(undecided) - LANDING_UNITS)
-        triples = undecided[: 3 * count].reshape(count, 3)
-        own = chances[triples]
-        direction = np.cross(np.ones(3), sizes[triples].astype(float))
-        direction[~direction.any(axis=1)] = (1.0, -1.0, 0.0)
+    chances, sizes, draws = chances.astype(float), sizes.astype(float), seeds.astype(np.uint64)
+    undecided = np.argsort(-sizes, kind="stable")
+    while len(undecided := undecided[chances[undecided] % 1 > 0]) > LANDING_UNITS:
+        if len(undecided) > _WIDE_UNITS:
+            moving = undecided[len(undecided) % 3 :].reshape(-1, 3)
+            direction = np.cross(np.ones(3), sizes[moving])
+            direction[~direction.any(axis=1)] = (1.0, -1.0, 0.0)
+        else:
+            moving = undecided[None]
+            direction = _settling_first(chances[undecided], sizes[undecided])[None]
+        own, leaders = chances[moving], moving[:, 0]
         ahead, back = _room(own, direction), _room(own, -direction)
-
-        draws = mix(draws + np.uint64(1))
-        goes_ahead = draws[triples[:, 0]] / 2.0**64 < back / (ahead + back)
+        draws[leaders] = mix(draws[leaders] + np.uint64(1))
+        goes_ahead = draws[leaders] / 2.0**64 < back / (ahead + back)
         moved = own + np.where(goes_ahead, ahead, -back)[:, None] * direction
-        chances[triples] = np.where(abs(moved - np.rint(moved)) < _TOLERANCE, np.rint(moved), moved)
+        chances[moving] = np.where(abs(moved - np.rint(moved)) < _TOLERANCE, np.rint(moved), moved)
     return chances
 
 
@@ -49,6 +57,21 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _settling_first(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A direction that moves the first unit, while all others make up for it by their freedom.
+
+    If it is too large for them to do so at an unchanged count, the size alone is kept.
+    """
+    freedom, others = (chances * (1 - chances))[1:], sizes[1:]
+    mean = freedom @ others / freedom.sum()
+    excess, spread = sizes[0] - mean, freedom * (others - mean)
+    if mean > 0 and excess > max(_GIANT_MEANS * mean, abs(spread).sum()):
+        return np.append(1.0, -freedom * others * sizes[0] / (freedom @ others**2))
+    if others.min() == others.max():
+        return np.concatenate([[0.0, 1.0, -1.0], np.zeros(len(others) - 2)])
+    return np.append(1.0, -freedom / freedom.sum() - spread * excess / (spread @ (others - mean)))
+
+
 def _room(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
     """How far each row can move in its direction before a probability reaches 0 or 1."""
     distance = np.where(direction > 0, 1 - chances, chances)

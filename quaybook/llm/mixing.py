@@ -129,7 +129,7 @@ def _balanced_sample(units: DataFrame, seed: int, block_documents: int) -> DataF
     """The ``stratum`` and ``doc_id`` of the units whose ``chance`` ends at 1."""
 
     def fly(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("size", "descending"), ("seed", "ascending")])
+        block = block.sort_by("seed")
         sizes = block["size"].to_numpy()
         chances = cube.fly(block["chance"].to_numpy(), sizes, block["seed"].to_numpy())
         if block["blocks"][0].as_py() == 1:

@@ -65,7 +65,7 @@ def score_quality(
 
     A text without words has quality 0 and says nothing about its site. A null host or path is one
     more site. Null labels are ignored, and of contradictory ones 0 wins. Unless both labels occur
-    there is no evidence, so texts get the smoothed share of good labels: one half without any.
+    there is no evidence, so the prior alone decides. Without any label it is one half.
     """
     rows = identified(documents).select(
         "doc_id",

@@ -61,7 +61,7 @@ def test_odd_rows(spark):
     assert handed_on(kept, documents) == [row[:2] for row in (good[0], *good, long)]
 
 
-@pytest.mark.parametrize("labels, quality", [([], 0.5), ([(1, 1)], 1.0)])
+@pytest.mark.parametrize("labels, quality", [([], 0.5), ([(1, 1)], (1 + 2 / 3) / 2)])
 def test_without_both_labels_nothing_with_words_is_rejected(spark, labels, quality):
     documents = corpus(spark, [(1, "one"), (2, "two"), (3, "")])
     scores = score_quality(documents, labelled(spark, labels), F.lit("a"), F.lit("b"))
