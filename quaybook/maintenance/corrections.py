@@ -127,8 +127,8 @@ def merge_monthly_loads(raw: DataFrame, output: str) -> KeyedTable:
     change log and cannot disagree with what ``read`` gives.
     """
     months = CorrectedTotals(raw.sparkSession, output, {"year": "int", "month": "int"})
-    for load in yearly_loads(raw, F.col("extract_year"), "received_at"):
-        together(months.settle, partial(months.record, load.label, months.needed(load.rows)))
+    for load in yearly_loads(months.needed(raw), F.col("extract_year"), "received_at"):
+        together(months.settle, partial(months.record, load.label, load.rows))
     months.settle()
     return months.totals
 

@@ -33,7 +33,7 @@ class EditionSeries:
         edition = f"sheet_id bigint, {_MONTH}, is_new boolean"
         series = f"{_MONTH}, editions bigint"
         rejected = "sheet_id bigint, row_no int, year int, bad_text string"
-        self.editions = LogTable(spark, f"{output}/editions", edition)
+        self.editions = LogTable(spark, f"{output}/editions", edition, ["sheet_id"])
         self.series = KeyedTable(spark, f"{output}/series", series, SERIES_KEY)
         self.rejected = LogTable(spark, f"{output}/series_rejected", rejected)
 
@@ -64,8 +64,7 @@ class EditionSeries:
     def _editions_in(self, sheets: DataFrame) -> DataFrame:
         sheet = ["sheet_id", "receiver_id", "origin"]
         stated = pick_figures(sheets, sheet, earliest=F.min, latest=F.max)
-        counted = self.editions.read().filter("is_new").select(*_EDITION_KEY)
-        known = look_up(counted, sheets.select("sheet_id").distinct(), ["sheet_id"], "left_semi")
+        known = self.editions.versions_of(sheets).filter("is_new").select(*_EDITION_KEY)
         compared = look_up(stated, known.withColumn("is_known", F.lit(True)), _EDITION_KEY, "left")
         return compared.withColumn("is_new", F.col("is_known").isNull())
 

@@ -5,6 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.sinks.files import write_parquet
+from quaybook.sinks.scratch import scratch_folder
+
+_LOAD = "load_year"
+
 
 class Load(NamedTuple):
     """One year's rows, and the label under which their merge is noted as finished."""
@@ -15,13 +20,15 @@ class Load(NamedTuple):
 
 
 def yearly_loads(rows: DataFrame, year: Column, arrival: str) -> list[Load]:
-    """The loads in ascending order.
+    """The loads in ascending order. ``rows`` are read once, into a scratch folder per year.
 
     A label includes the load's size and its last ``arrival`` time, so a restart skips the years
     that are as they were, but not one that has grown since.
     """
-    years = rows.groupBy(year).agg(F.count("*"), F.max(arrival).cast("string")).collect()
+    path, load = f"{scratch_folder(rows.sparkSession)}/loads", F.col(_LOAD)
+    stored = write_parquet(rows.withColumn(_LOAD, year), path, _LOAD)
+    years = stored.groupBy(load).agg(F.count("*"), F.max(arrival).cast("string")).collect()
     return [
-        Load(each, f"{each}, {size} rows until {last}", rows.filter(year == each))
+        Load(each, f"{each}, {size} rows until {last}", stored.filter(load == each).drop(_LOAD))
         for each, size, last in sorted(years)
     ]

@@ -9,10 +9,11 @@ from quaybook.operators.columns import spare_name
 
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
-# The filter is broadcast as a table of at most this many 64-bit words, however many keys there are.
-_MOST_WORDS = 1 << 21
+_WORDS_PER_ROW = 16
+# However many keys there are, the filter is broadcast as at most this many rows: about 50 MB.
+_MOST_ROWS = 1 << 18
 # With more keys than this, most rows would pass the filter.
-MOST_KEYS = 24 * _MOST_WORDS
+MOST_KEYS = 24 * _WORDS_PER_ROW * _MOST_ROWS
 
 
 def divide(
@@ -20,17 +21,25 @@ def divide(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key_hash`` may occur in ``table``, and those whose hash surely does not.
 
-    Each of the table's ``key_count`` keys sets a few bits in one word of a blocked Bloom filter.
+    Each of the table's ``key_count`` keys sets a few bits in one 64-bit word of a
+    blocked Bloom filter.
     """
-    word = F.pmod(key_hash, F.lit(min(key_count // _KEYS_PER_WORD + 1, _MOST_WORDS)))
+    row_count = min(key_count // (_KEYS_PER_WORD * _WORDS_PER_ROW) + 1, _MOST_ROWS)
+    row = F.pmod(F.xxhash64(key_hash), F.lit(row_count))
+    word = F.pmod(key_hash, F.lit(_WORDS_PER_ROW)).cast("int")
     places = [F.shiftright(key_hash, 58 - 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY)]
     one = F.lit(1).cast("bigint")
     bits = reduce(
         Column.bitwiseOR, (F.call_function("shiftleft", one, at.cast("int")) for at in places)
     )
 
-    word_no, set_bits = spare_name("word_no", rows), spare_name("set_bits", rows)
-    words = table.groupBy(word).agg(F.bit_or(bits)).toDF(word_no, set_bits)
-    probed = rows.join(F.broadcast(words), word == F.col(word_no), "left").drop(word_no)
-    may_match = F.col(set_bits).bitwiseAND(bits).eqNullSafe(bits)
-    return probed.filter(may_match).drop(set_bits), probed.filter(~may_match).drop(set_bits)
+    set_bits = [f"bit_or(if(word = {at}, bits, 0))" for at in range(_WORDS_PER_ROW)]
+    row_no, words = spare_name("row_no", rows), spare_name("words", rows)
+    bitmap = (
+        table.select(row.alias(row_no), word.alias("word"), bits.alias("bits"))
+        .groupBy(row_no)
+        .agg(F.expr(f"array({', '.join(set_bits)})").alias(words))
+    )
+    probed = rows.join(F.broadcast(bitmap), row == F.col(row_no), "left").drop(row_no)
+    may_match = F.get(words, word).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.filter(may_match).drop(words), probed.filter(~may_match).drop(words)

@@ -10,12 +10,14 @@ from pyspark.sql.types import NumericType
 from quaybook.functions.literals import literal_array
 from quaybook.operators import bloom
 from quaybook.operators.columns import column_named, spare_name
+from quaybook.operators.ranges import in_ranges_of
 from quaybook.session import shuffle_partitions
 from quaybook.sinks.scratch import staged
 
-# A key is cut into pieces of a quarter of an average task's rows, but not into tiny ones.
-_PIECES_PER_TASK = 4
-_SMALLEST_PIECE = 500
+# A key is hot from a quarter of an average task's rows, and is cut into pieces of a quarter of that.
+_HOT_KEYS_PER_TASK = 4
+_FEWEST_PIECES = 4
+_FEWEST_HOT_ROWS = 1_000
 _SAMPLED_SHARE = 0.02
 
 
@@ -27,7 +29,7 @@ def look_up(
     An aggregate is estimated to be as large as its input. Where that rules out a broadcast, the
     table is stored first to learn its true size, which often saves shuffling ``rows`` at all.
     """
-    return join_stored(rows, table if _fits_broadcast(table) else staged(table), keys, how)
+    return join_stored(rows, _of_known_size(table), keys, how)
 
 
 def join_stored(
@@ -47,19 +49,11 @@ def join_stored(
     if not hot:
         return rows.join(table, list(keys), how)
 
-    salt, hot_key = spare_name("salt", rows, table), spare_name("hot_key", rows, table)
-    listed = F.arrays_zip(literal_array(hot, "bigint"), literal_array(hot.values(), "int"))
-    pieces = F.broadcast(rows.sparkSession.range(1).select(F.inline(listed)).toDF(hot_key, salt))
-
-    def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        counted = side.join(pieces, key == F.col(hot_key), "left").drop(hot_key)
-        return counted.withColumn(salt, value)
-
     # Unlike a random salt, this one sends a row to the same place when its task is run again.
+    salt, salts = spare_name("salt", rows, table), _piece_count(hot, key)
     numbers = [column_named(f.name) for f in rows.schema if isinstance(f.dataType, NumericType)]
-    count = F.coalesce(salt, F.lit(1))
-    salted = with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *numbers), count))
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
@@ -80,19 +74,34 @@ def join_few(
     return joined
 
 
+def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The heavy ``rows`` whose keys, the columns of ``wanted``, are among these; few or most.
+
+    Where the keys are too many to broadcast, one Bloom filter drops the rows that are surely not
+    wanted and another keeps those that surely are. Only the few that pass both are shuffled.
+    """
+    keys, wanted = wanted.columns, _of_known_size(wanted)
+    if _fits_broadcast(wanted):
+        return join_stored(rows, wanted, keys, "left_semi")
+    rows = rows.dropna(subset=keys)
+    unwanted = staged(rows.select(*keys).join(wanted, keys, "left_anti"))
+    if (key_count := wanted.count()) <= bloom.MOST_KEYS:
+        rows, _ = bloom.divide(rows, wanted, _key_hash(rows, keys), key_count)
+    return join_few(rows, unwanted, keys, "left_anti")
+
+
 def near_keys(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that has all its rows with the non-null ``keys`` of ``arriving`` rows.
 
-    A small table is returned whole. A large one is narrowed in ways that pay where the first key
-    grows with time, as document numbers do: files below the lowest arriving key are skipped, and
-    keys above all stored ones are not looked for, which mostly leaves few enough to broadcast.
+    Only the ranges of the first key that the arriving rows touch are read, which pays where the
+    table is stored in that key's order. Of a large table only the matching rows are passed on.
     """
-    if _fits_broadcast(stored):
+    if not _size(stored):
         return stored
-    first = F.col(keys[0])
-    recent = stored.filter(first >= arriving.agg(F.min(first)).first()[0])
-    wanted = arriving.filter(first <= recent.agg(F.max(first)).first()[0])
-    return look_up(recent, wanted.select(*keys).distinct(), keys, "left_semi")
+    touched = stored.filter(in_ranges_of(arriving, keys[0]))
+    if _fits_broadcast(stored):
+        return touched
+    return join_few(touched, staged(arriving.select(*keys).distinct()), keys, "left_semi")
 
 
 def later_copies(
@@ -114,10 +123,17 @@ def later_copies(
     return look_up(rows, originals, keys).filter(identity != F.col("original"))
 
 
+def _of_known_size(table: DataFrame) -> DataFrame:
+    return table if _fits_broadcast(table) else staged(table)
+
+
+def _size(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return _size(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -126,11 +142,22 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """Every key that fills several pieces, with their number, as estimated from a sample."""
-    most = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    """Every hot key with its number of pieces, as estimated from a sample."""
+    most = _HOT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0)
-    smallest = _SMALLEST_PIECE * _SAMPLED_SHARE
-    tally = sample.rollup("key").count().filter(F.col("count") > smallest)
+    fewest = _FEWEST_HOT_ROWS * _SAMPLED_SHARE
+    tally = sample.rollup("key").count().filter(F.col("count") >= fewest)
     counts = dict(tally.orderBy(F.desc("count")).take(most + 1))
-    piece = max(smallest, counts.pop(None, 0) / most)
-    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
+    least = max(fewest, counts.pop(None, 0) / most)
+    return {key: math.ceil(_FEWEST_PIECES * n / least) for key, n in counts.items() if n >= least}
+
+
+def _piece_count(hot: dict[int, int], key: Column) -> Column:
+    """The number of pieces of a key, from a constant hash table; 1 if the key is not hot."""
+    buckets: list[list[int]] = [[] for _ in range(len(hot) // 8 + 1)]
+    for each in hot:
+        buckets[each % len(buckets)].append(each)
+    counts = literal_array(([1, *map(hot.get, keys)] for keys in buckets), "array<int>")
+    bucket = F.pmod(key, F.lit(len(buckets))).cast("int")
+    position = F.array_position(F.get(literal_array(buckets, "array<bigint>"), bucket), key)
+    return F.get(F.get(counts, bucket), position.cast("int"))

@@ -15,8 +15,9 @@ _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet table at ``path``."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Replace the whole Parquet table at ``path``, whatever the session's overwrite mode."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_as_written(rows, path)
 
 

@@ -25,6 +25,9 @@ DELETED = "is_deleted"
 # so on. A row is thus written again only a few times, however long a stream runs.
 STEPS_PER_FOLD = 30
 
+# A look-up reads whole Parquet pages, so a table that is stored in key order has small ones.
+_ROWS_PER_PAGE = 1_000
+
 _STEP_NO = "step_no"
 _FOLD_PREFIX = "(fold) "
 
@@ -49,11 +52,14 @@ class _Step(NamedTuple):
 
 
 class LogTable:
-    """A table that only grows."""
+    """A table that only grows. Its files are in the order of ``keys``, to look rows up by."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
+        self.keys = list(keys)
         fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         self.columns = [field.name for field in fields]
         self._schema = StructType(fields).add(DELETED, "boolean").add(_STEP_NO, "integer")
@@ -82,7 +88,8 @@ class LogTable:
         self._write(label, rows)
         count = len(self._labelled)
         while count % STEPS_PER_FOLD == 0:
-            folded = self._combine(self._unfolded[-STEPS_PER_FOLD:]).hint("rebalance")
+            folded = self._combine(self._unfolded[-STEPS_PER_FOLD:])
+            folded = folded.repartitionByRange(*self.keys) if self.keys else folded.hint("rebalance")
             self._write(f"{_FOLD_PREFIX}{STEPS_PER_FOLD}", folded)
             count //= STEPS_PER_FOLD
 
@@ -95,6 +102,24 @@ class LogTable:
         steps = list(self._labelled.values()) if label is None else [self._labelled[label]]
         return self._read(steps).select(*self.columns)
 
+    def versions_of(self, rows: DataFrame) -> DataFrame:
+        """What arriving ``rows`` must be compared with, read only where their keys are stored.
+
+        These are at least their keys' current rows. Replaced rows and other keys may be among
+        them, so it suits tables without deletions.
+        """
+        return near_keys(self._read(self._unfolded).select(*self.columns), rows, self.keys)
+
+    def folded_folders(self) -> list[str]:
+        """The folders that only ``history`` still needs, and that their owner may thus delete.
+
+        The latest steps are never among them, since a table that follows this one may lag behind.
+        """
+        needed = {*self._unfolded, *list(self._labelled.values())[-STEPS_PER_FOLD:]}
+        steps = map(_Step.from_marker, names_in(self.spark, f"{self.path}/_steps"))
+        newest = max((step.number for step in needed), default=0)
+        return [f"{self.path}/{s.folder}" for s in steps if s not in needed and s.number < newest]
+
     def _combine(self, steps: Sequence[_Step]) -> DataFrame:
         return self._read(steps)
 
@@ -109,7 +134,12 @@ class LogTable:
         step = _Step(number, uuid.uuid4().hex, label)
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         stamped = rows.select(*self.columns, deleted.alias(DELETED), F.lit(number).alias(_STEP_NO))
-        stamped.to(self._schema.toNullable()).write.parquet(f"{self.path}/{step.folder}")
+        stamped = stamped.to(self._schema.toNullable())
+        writer = stamped.write
+        if self.keys:
+            writer = stamped.sortWithinPartitions(self.keys[0]).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(f"{self.path}/{step.folder}")
         put_marker(self.spark, f"{self.path}/_steps/{step.marker}")
         self._note(step)
 
@@ -128,26 +158,12 @@ class KeyedTable(LogTable):
     A step therefore costs as much as its changes, not as the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
-    ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
     def add_newest(self, label: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Add the last row of each key by ``order``, where it comes after the stored one."""
         if not self.has(label):
             stored = self.versions_of(rows).select(*self.keys, *order)
             self.add(label, replacements(rows.select(*self.columns), stored, self.keys, order))
 
-    def versions_of(self, rows: DataFrame) -> DataFrame:
-        """What arriving ``rows`` must be compared with, found without grouping the table.
-
-        These are at least their keys' current rows. Replaced rows and other keys may be among
-        them, so it suits tables without deletions.
-        """
-        return near_keys(self._read(self._unfolded).select(*self.columns), rows, self.keys)
-
     def _combine(self, steps: Sequence[_Step]) -> DataFrame:
         rows = self._read(steps)
         return last_per_key(rows, self.keys, [_STEP_NO]) if len(steps) > 1 else rows

@@ -11,7 +11,7 @@ from importlib.resources.abc import Traversable
 
 def has_statement(job: Callable) -> bool:
     """Whether SQL states what this job returns."""
-    return _file_of(job).is_file()
+    return "." in job.__module__ and _file_of(job).is_file()
 
 
 def statement(job: Callable) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quaybook.functions.numbers import is_bad_strict_number
 from quaybook.maintenance.corrections import CorrectedTotals
-from quaybook.operators.joins import near_keys
 from quaybook.operators.ledger import (
     LINE_KEY,
     bad_number_rows,
@@ -91,7 +90,7 @@ class FirstCopiesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.first_copies = LogTable(spark, f"{output}/first_copies", self.schema)
+        self.first_copies = LogTable(spark, f"{output}/first_copies", self.schema, LINE_KEY)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         compared = stream.select(*self.first_copies.columns)
@@ -101,7 +100,7 @@ class FirstCopiesStream(StreamJob):
         return self.first_copies.read()
 
     def _apply(self, label: str, rows: DataFrame) -> None:
-        passed_on = near_keys(self.first_copies.read(), rows, LINE_KEY)
+        passed_on = self.first_copies.versions_of(rows)
         self.first_copies.add(label, rows.distinct().subtract(passed_on))
 
 

@@ -25,6 +25,7 @@ class UnsettledNotesStream(StreamJob):
     Time is the latest ``received_at`` seen so far. A join with watermarks would drop late rows and
     could not withdraw an alert, so ``sightings`` stores when each note and each landing's sale was
     first received. A batch judges anew the landings it mentions and those that have just come due.
+    It reads only their landing days, and finds the latter by ``due_day``, which grows with time.
     """
 
     table = "landing_lines"
@@ -32,8 +33,10 @@ class UnsettledNotesStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, days_to_settle: int = 14):
         super().__init__(spark, output)
         self.grace = F.make_dt_interval(F.lit(days_to_settle))
-        times = "first_received timestamp_ntz, last_received timestamp_ntz"
-        self.sightings = LogTable(spark, f"{output}/sightings", f"{_NOTE_SCHEMA}, {times}")
+        times = "first_received timestamp_ntz, last_received timestamp_ntz, due_day date"
+        self.sightings = LogTable(
+            spark, f"{output}/sightings", f"{_NOTE_SCHEMA}, {times}", _LANDING[::-1]
+        )
         self.overdue = KeyedTable(
             spark, f"{output}/overdue", f"{_NOTE_SCHEMA}, noted_at timestamp_ntz", _NOTE
         )
@@ -49,9 +52,11 @@ class UnsettledNotesStream(StreamJob):
             return
         judged = self.overdue.labels
         before = self._time_after(judged[-1]) if judged else F.lit(None).cast("timestamp_ntz")
+        deadline = F.when(F.col("document_id").isNotNull(), F.min("received_at") + self.grace)
         sightings = mentions.groupBy(*_NOTE).agg(
             F.min("received_at").alias("first_received"),
             F.greatest(F.max("received_at"), before).alias("last_received"),
+            F.to_date(deadline).alias("due_day"),
         )
         self.sightings.add(label, sightings)
         self.overdue.add(label, self._verdicts(label, before, self._time_after(label)))
@@ -63,19 +68,18 @@ class UnsettledNotesStream(StreamJob):
 
     def _verdicts(self, label: str, before: Column, now: Column) -> DataFrame:
         """The due notes that this batch may have changed, marked as deleted if they are settled."""
-        seen = self.sightings.read()
         is_note, received = F.col("document_id").isNotNull(), F.col("first_received")
-        come_due = seen.filter(is_note & received.between(before - self.grace, now - self.grace))
-        landings = self.sightings.history(label).union(come_due).select(*_LANDING).distinct()
-        due = seen.filter(is_note & (received < now - self.grace))
-        notes = staged(
-            look_up(due, landings, _LANDING, "left_semi")
-            .groupBy(*_NOTE)
-            .agg(F.min(received).alias("noted_at"))
+        # Parquet skips by days, but not by zoneless times.
+        come_due = self.sightings.read().filter(
+            F.col("due_day").between(before.cast("date"), now.cast("date"))
+            & received.between(before - self.grace, now - self.grace)
         )
-        noted_landings = notes.select(*_LANDING).distinct()
-        sales = look_up(seen.filter(~is_note), noted_landings, _LANDING, "left_semi")
-        first_sales = sales.groupBy(*_LANDING).agg(F.min(received).alias("sold_at"))
+        landings = self.sightings.history(label).union(come_due).select(*_LANDING)
+        landings = staged(landings.dropna().distinct())
+        seen = staged(look_up(self.sightings.versions_of(landings), landings, _LANDING, "left_semi"))
+        due = seen.filter(is_note & (received < now - self.grace))
+        notes = due.groupBy(*_NOTE).agg(F.min(received).alias("noted_at"))
+        first_sales = seen.filter(~is_note).groupBy(*_LANDING).agg(F.min(received).alias("sold_at"))
         is_settled = F.coalesce(F.col("sold_at") <= F.col("noted_at") + self.grace, F.lit(False))
         return look_up(notes, first_sales, _LANDING, "left").withColumn(DELETED, is_settled)
 

@@ -36,6 +36,15 @@ def tables() -> dict[str, list[dict]]:
         "extract_archives": _archives(draw),
         "export_files": _exports(draw),
         "vessel_register": _register(draw),
+        "inbox_files": [
+            {**file, "file_id": number} for number, file in enumerate(_archives(draw) + _exports(draw))
+        ],
+        "weigh_tickets": [
+            {"ticket_id": number, "receiver_id": receiver, "weighed_on": day, "rundvekt": weight}
+            for number, (receiver, day, weight) in enumerate(
+                [(None, date(2024, 1, 1), "1"), (1, None, "1"), (2, date(2004, 1, 1), "junk")]
+            )
+        ],
         "receivers": [
             {"receiver_id": number, "region_name": region}
             for number, region in enumerate([" Øst", "øst\xa0", " ", None], 1)

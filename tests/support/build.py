@@ -4,6 +4,7 @@ import io
 import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,6 +39,12 @@ SCHEMAS = {
     },
     "extract_archives": {"archive_id": _ID, **_DELIVERY},
     "export_files": {"file_id": _ID, **_DELIVERY},
+    "inbox_files": {"file_id": _ID, **_DELIVERY},
+    "weigh_tickets": {
+        **dict.fromkeys(["ticket_id", "receiver_id"], _ID),
+        "weighed_on": pa.date32(),
+        "rundvekt": _TEXT,
+    },
     "vessel_register": {
         "entry_id": _ID,
         "vessel_id": _ID,
@@ -105,6 +112,16 @@ def zipped(members: dict[str, bytes | str], method: int = zipfile.ZIP_DEFLATED)
     return buffer.getvalue()
 
 
+def zipped_as_stream(members: dict[str, bytes | str], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A ZIP written without seeking, so that its members do not begin with their sizes."""
+    buffer = io.BytesIO()
+    stream = SimpleNamespace(write=buffer.write, flush=buffer.flush)
+    with zipfile.ZipFile(stream, "w", method) as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
 def extract(number: int, year: int, *records: str, office: str = "a", **changes) -> dict:
     """A delivered yearly extract with these records under the usual header."""
     content = zipped({"ledger.csv": "\n".join([LEDGER_HEADER, *records])})

@@ -155,14 +155,20 @@ class Archive(Delivery):
     def _read(self) -> str | None:
         try:
             archive = zipfile.ZipFile(io.BytesIO(self.content))
+            is_damaged = archive.testzip() is not None
+            for member in archive.infolist():
+                del member.CRC
             members = {name: archive.read(name) for name in archive.namelist()}
         except (zipfile.BadZipFile, zlib.error):
             return "not_zip"
         for self.member in filter(re.compile(r"(?i).*\.csv").fullmatch, members):
             text = members[self.member].decode("utf-8-sig", "replace")
             self.table = Table.of(text, ";")
-            return "bad_encoding" if "\ufffd" in text else None
-        return "no_csv"
+            if not is_damaged:
+                return "bad_encoding" if "\ufffd" in text else None
+            self.member = None
+            break
+        return "not_zip" if is_damaged else "no_csv"
 
 
 class Export(Delivery):

@@ -11,7 +11,7 @@ from quaybook.concurrency import together
 from quaybook.sinks import tables
 from quaybook.sinks.files import replace_extract_years, write_csv, write_parquet_and_csv
 from quaybook.sinks.filesystem import is_folder
-from quaybook.sinks.scratch import scratch_folder, scratch_scope, shared_folder, staged
+from quaybook.sinks.scratch import Passes, scratch_folder, scratch_scope, shared_folder, staged
 from quaybook.sinks.tables import KeyedTable, LogTable
 from tests.support.build import csv_lines
 from tests.support.compare import assert_same_rows
@@ -111,13 +111,36 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it(tmp_path, monkeypatch):
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = []
-    context = SimpleNamespace(
-        master="local[2]",
-        getCheckpointDir=lambda: next(iter(chosen), None),
-        setCheckpointDir=chosen.append,
-    )
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert {shared_folder(session), shared_folder(session)} == set(map(str, tmp_path.iterdir()))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == f"file:{tmp_path}"
+    assert not any(tmp_path.iterdir())
+
+
+def test_finished_passes_and_the_steps_to_a_result_are_freed(spark):
+    def is_stored(files):
+        return Path(files[0].removeprefix("file:")).exists()
+
+    passes, steps = Passes(), []
+
+    def next_pass():
+        steps.append(staged(first))
+        return steps[0].union(steps[0])
+
+    first = passes.staged(spark.range(3))
+    second = passes.staged_result(spark, next_pass)
+    assert second.count() == 6
+    assert not is_stored(first.inputFiles()) and not is_stored(steps[0].inputFiles())
+
+
+def test_no_reader_or_follower_needs_the_folded_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "STEPS_PER_FOLD", 2)
+    table = KeyedTable(spark, output, PAIRS, ["key"])
+    for number in range(5):
+        table.add(str(number), spark.sql(f"SELECT '{number % 3}' AS key, {number} AS value"))
+    reopened, folded = KeyedTable(spark, output, PAIRS, ["key"]), table.folded_folders()
+    needed = reopened.read().inputFiles() + reopened.history("3").inputFiles()
+    assert len(folded) == 5 and not any(folder in file for folder in folded for file in needed)
+    assert_same_rows(reopened.read(), [("0", 3), ("1", 4), ("2", 2)])
+    assert_same_rows(reopened.history("3"), [("0", 3)])
