@@ -7,7 +7,7 @@ from quaybook.functions.dates import year_and_month
 from quaybook.functions.faults import fault_name
 from quaybook.functions.headers import alias_column_no, aliases_in
 from quaybook.functions.paths import folder_name
-from quaybook.operators.joins import look_up
+from quaybook.operators.joins import look_up, only_keys
 from quaybook.operators.monthly import PERIOD
 from quaybook.operators.ordered import aggregate_earlier
 from quaybook.sinks.scratch import staged
@@ -29,15 +29,22 @@ def validate_archives(archives: Deliveries) -> DataFrame:
         archive_records(table)
         .groupBy("archive_id", "extract_year", "member_name", "read_fault")
         .agg(F.count("record_no").alias("records"), F.min("fault_rank").alias("fault_rank"))
+        # A fault that shows late is a group of its own, beside that of the records before it.
+        .groupBy("archive_id", "extract_year")
+        .agg(
+            F.max("member_name").alias("member_name"),
+            F.when(F.count("read_fault") == 0, F.sum("records")).alias("records"),
+            fault_name(F.min("fault_rank")).alias("fault"),
+        )
     )
     current = current_ids(table, "archive_id").withColumn("is_current", F.lit(True))
     return verdicts.join(current, "archive_id", "left").select(
         "archive_id",
         "extract_year",
         F.col("is_current").isNotNull().alias("is_current"),
-        "member_name",
-        F.when(F.col("read_fault").isNull(), F.col("records")).alias("records"),
-        fault_name(F.col("fault_rank")).alias("fault"),
+        F.when(~F.col("fault").eqNullSafe("not_zip"), F.col("member_name")).alias("member_name"),
+        "records",
+        "fault",
     )
 
 
@@ -115,10 +122,10 @@ def redelivery_changes(archives: Deliveries) -> DataFrame:
     """
     table = all_archives(archives)
     repeated = table.groupBy("file_path").count().filter(F.col("count") > 1)
-    deliveries = look_up(table, repeated, ["file_path"], "left_semi")
+    deliveries = look_up(table.drop("file_bytes"), repeated, ["file_path"], "left_semi")
     content = ["landed_at", "weight", "value"]
     records = staged(
-        archive_records(deliveries)
+        archive_records(only_keys(table, deliveries.select("archive_id")))
         .filter(F.col("is_sale") | F.col("fault_rank").isNotNull())
         .select("archive_id", *content, "fault_rank")
     )

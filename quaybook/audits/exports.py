@@ -9,6 +9,7 @@ from quaybook.functions.fingerprints import multiset_fingerprint
 from quaybook.functions.inference import inferred_type
 from quaybook.functions.text import null_if_missing
 from quaybook.operators.joins import later_copies
+from quaybook.sources import unpack
 from quaybook.sources.deliveries import Deliveries, as_table
 from quaybook.sources.exports import (
     crosstab_file_cells,
@@ -98,8 +99,9 @@ def crosstab_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equal_files(files: Deliveries) -> DataFrame:
     """The files that hold the same table as an earlier one, in whatever dialect."""
-    table = as_table(files, "file_id").withColumn("digest", F.unhex(F.sha2("file_bytes", 256)))
-    blocks = export_blocks(table).withColumn("layout", F.unhex(F.md5(F.to_json("header"))))
+    digested = unpack.with_digest(unpack.export_blocks)
+    blocks = export_blocks(as_table(files, "file_id"), unpacker=digested)
+    blocks = blocks.withColumn("layout", F.unhex(F.md5(F.to_json("header"))))
     cells = F.transform(
         F.sequence(F.lit(1), F.col("width")),
         lambda number: F.coalesce(null_if_missing(field_at(F.col("fields"), number)), F.lit("")),

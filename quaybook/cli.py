@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.catalog import table_jobs
+from quaybook.functions.dates import STANDARD_DATES
 from quaybook.maintenance import corrections, editions, extracts
 from quaybook.operators.monthly import project_monthly
 from quaybook.operators.screening import Screened
-from quaybook.plans import archives, crosstabs, exports, ledger, salvage
+from quaybook.plans import archives, crosstabs, exports, inbox, ledger, salvage
 from quaybook.session import build_session
 from quaybook.sinks.files import write_parquet
 from quaybook.sources.tables import bind_sheets
@@ -21,7 +22,7 @@ from quaybook.streaming.ledger import (
     MonthlyStream,
 )
 from quaybook.streaming.notes import UnsettledNotesStream
-from quaybook.vocabulary import ORIGINS
+from quaybook.vocabulary import FURTHER_DATE_FORMATS, ORIGINS
 
 SHOWN_ROWS = 10
 
@@ -37,6 +38,7 @@ STREAMS = {
 
 _LEDGER = "a ledger as a Parquet table"
 _FILES = "a folder of delivered files, or a .parquet table of them"
+_SNIFF = "ask the records where a header shows no separator"
 
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], DataFrame | Screened]
@@ -71,17 +73,19 @@ def _to_crosstab(spark: SparkSession, args: Args) -> DataFrame:
 
 def _year(spark: SparkSession, args: Args) -> Screened:
     """Roll one year's zipped extracts up by month."""
-    return archives.roll_up_year(args.source, args.year, args.output)
+    return archives.roll_up_year(args.source, args.year, args.output, args.date_format)
 
 
 def _backfill(spark: SparkSession, args: Args) -> Screened:
     """Roll up many extract years, going on where an earlier start stopped."""
-    return archives.backfill_years(args.source, args.output, args.years, args.redo)
+    return archives.backfill_years(
+        args.source, args.output, args.years, args.redo, date_formats=args.date_format
+    )
 
 
 def _combine(spark: SparkSession, args: Args) -> Screened:
     """Roll all extract years up into one series."""
-    return archives.combine_years(args.source, args.output)
+    return archives.combine_years(args.source, args.output, args.date_format)
 
 
 def _load(spark: SparkSession, args: Args) -> Screened:
@@ -97,17 +101,24 @@ def _preview(spark: SparkSession, args: Args) -> Screened:
 def _crosstabs(spark: SparkSession, args: Args) -> Screened:
     """Reshape one origin's crosstab files into monthly rows per file."""
     origin = next(origin for origin in ORIGINS if origin.name == args.origin)
-    return crosstabs.crosstab_file_months(args.source, origin).write(args.output, origin.name)
+    months = crosstabs.crosstab_file_months(args.source, origin, args.date_format, args.sniff)
+    return months.write(args.output, origin.name)
 
 
 def _publish(spark: SparkSession, args: Args) -> Screened:
     """Publish the domestic and foreign crosstabs as Parquet and CSV."""
-    return crosstabs.publish_crosstabs(args.source, args.output)
+    return crosstabs.publish_crosstabs(args.source, args.output, args.date_format, args.sniff)
 
 
 def _loose(spark: SparkSession, args: Args) -> Screened:
     """Roll unzipped ledger files up by origin and month."""
-    return exports.roll_up_loose_ledgers(args.source).write(args.output, "loose_monthly")
+    months = exports.roll_up_loose_ledgers(args.source, args.date_format, args.sniff)
+    return months.write(args.output, "loose_monthly")
+
+
+def _inbox(spark: SparkSession, args: Args) -> Screened:
+    """Roll up each archive, ledger and crosstab of a mixed inbox, told apart by content."""
+    return inbox.roll_up_inbox(args.source, args.output, args.further_date_formats, args.sniff)
 
 
 def _cells(spark: SparkSession, args: Args) -> Screened:
@@ -138,7 +149,7 @@ def _editions(spark: SparkSession, args: Args) -> Screened:
 
 def _refresh(spark: SparkSession, args: Args) -> Screened:
     """Apply new deliveries of zipped extracts to the stored months."""
-    return extracts.refresh_extracts(args.source, args.output)
+    return extracts.refresh_extracts(args.source, args.output, args.date_format)
 
 
 def _stream(spark: SparkSession, args: Args) -> DataFrame:
@@ -156,45 +167,55 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quaybook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, source: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    dates, sniff = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    dates.add_argument(
+        "--date-format",
+        action="append",
+        help=f"a Spark datetime pattern, or '{STANDARD_DATES}' for the default; may be repeated",
+    )
+    sniff.add_argument("--sniff", action="store_true", help=_SNIFF)
+
+    def add(name: str, command: Command, source: str, *shared) -> argparse.ArgumentParser:
+        summary = command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary, parents=shared)
         options.add_argument("source", help=source)
         options.add_argument("output", help="the folder to write the outputs in")
         options.set_defaults(command=command)
         return options
 
     years = {"type": int, "nargs": "+", "metavar": "YEAR"}
-    add("monthly", _monthly, f"{_LEDGER} or a .csv with semicolons").add_argument(
-        "--date-format", action="append", help="a Spark datetime pattern; may be repeated"
-    )
+    add("monthly", _monthly, f"{_LEDGER} or a .csv", dates)
     add("clean", _clean, _LEDGER)
     add("to-crosstab", _to_crosstab, _LEDGER).add_argument(
         "--years", default=ledger.CROSSTAB_YEARS, **years
     )
-    add("year", _year, _FILES).add_argument("year", type=int, help="the extract year")
-    backfill = add("backfill", _backfill, _FILES)
+    add("year", _year, _FILES, dates).add_argument("year", type=int, help="the extract year")
+    backfill = add("backfill", _backfill, _FILES, dates)
     backfill.add_argument("--years", **years)
     backfill.add_argument("--redo", action="store_true", help="also redo finished years")
-    add("combine", _combine, _FILES)
+    add("combine", _combine, _FILES, dates)
     add("load", _load, _FILES).add_argument("--years", **years)
     add("preview", _preview, _FILES).add_argument(
         "--records", type=int, default=archives.PREVIEW_RECORDS
     )
-    add("crosstabs", _crosstabs, _FILES).add_argument(
+    add("crosstabs", _crosstabs, _FILES, dates, sniff).add_argument(
         "origin", choices=[origin.name for origin in ORIGINS]
     )
-    add("publish", _publish, _FILES)
-    add("loose", _loose, _FILES)
-    add("cells", _cells, _FILES).add_argument(
-        "--sniff", action="store_true", help="ask the records where a header shows no separator"
+    add("publish", _publish, _FILES, dates, sniff)
+    add("loose", _loose, _FILES, dates, sniff)
+    mixed = add("inbox", _inbox, _FILES)
+    mixed.add_argument(
+        "--further-date-formats", nargs="*", default=FURTHER_DATE_FORMATS, metavar="PATTERN"
     )
+    mixed.add_argument("--sniff", action=argparse.BooleanOptionalAction, default=True, help=_SNIFF)
+    add("cells", _cells, _FILES, sniff)
     add("salvage", _salvage, "the archives, as a folder or table").add_argument(
         "exports", help="the loose files, as a folder or table"
     )
     add("upsert", _upsert, _LEDGER)
     add("merge", _merge, _LEDGER)
     add("editions", _editions, "sheet rows as a Parquet table")
-    add("refresh", _refresh, _FILES)
+    add("refresh", _refresh, _FILES, dates)
     stream = add("stream", _stream, "the folder in which Parquet files arrive")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")

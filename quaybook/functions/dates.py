@@ -4,6 +4,7 @@ Parsed dates are ``timestamp_ntz`` values that mean UTC, so their day, month and
 whatever time zone the session has.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.text import strip
 
+# In a list of date formats, this stands for the notations that are read by default.
+STANDARD_DATES = "standard"
+
 _PADDING = r"\p{IsWhite_Space}*+"
 _YEAR = r"(?!0000)(\d{4})"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
@@ -29,16 +33,20 @@ _AS_ISO = "$1$7-$2$6-$3$5$4$8"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
+# What the parts of a Spark pattern for a day in figures match.
+_DIGITS = {"yyyy": _YEAR, "MM": r"\d\d", "dd": r"\d\d", "M": r"\d\d?", "d": r"\d\d?"}
+
 
 def parse_timestamp_utc(text: Column, formats: Sequence[str] | None = None) -> Column:
     """The UTC time that a text names, or null if it names none.
 
     By default a text is ``yyyy-M-d`` with optional time and offset, or day-first ``d.M.yyyy`` with
-    optional time. ``formats`` replaces these with Spark datetime patterns, tried in order. Offsets
-    are converted and text without one is UTC. A text's reading never depends on other rows.
+    optional time. ``formats`` replaces these with Spark datetime patterns, tried in order, among
+    which ``STANDARD_DATES`` keeps them. Offsets are converted and text without one is UTC. A text's
+    reading never depends on other rows.
     """
     if formats:
-        return _parse_with_formats(strip(text), formats)
+        return F.coalesce(*(_parse_as(text, pattern) for pattern in formats))
     # Most dates are bare days of ten characters, which are read much faster without rewriting.
     reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
     return (
@@ -80,14 +88,14 @@ def _parse_any_notation(text: Column) -> Column:
     return local - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
 
 
-def _parse_with_formats(text: Column, formats: Sequence[str]) -> Column:
+def _parse_as(text: Column, pattern: str) -> Column:
+    if pattern == STANDARD_DATES:
+        return parse_timestamp_utc(text)
     # The added " Z" pins text without an offset to UTC; text with one only fits the plain pattern.
-    pinned = F.concat(text, F.lit(" Z"))
-    instant = F.coalesce(
-        *(
-            F.try_to_timestamp(candidate, F.lit(pattern))
-            for plain in formats
-            for candidate, pattern in ((pinned, f"{plain} X"), (text, plain))
-        )
-    )
-    return as_utc_time(instant)
+    text = strip(text)
+    pinned = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    parts = [match[0] for match in re.finditer(r"(.)\1*", pattern)]
+    if all(part in _DIGITS or part in "-./" for part in parts):
+        shape = "".join(_DIGITS.get(part) or re.escape(part) for part in parts)
+        return as_utc_time(F.when(text.rlike(rf"^{shape}\z"), pinned))
+    return as_utc_time(F.coalesce(pinned, F.try_to_timestamp(text, F.lit(pattern))))

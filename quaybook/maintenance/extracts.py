@@ -1,11 +1,13 @@
 """A monthly table per extract that follows new deliveries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.fingerprints import multiset_fingerprint
 from quaybook.operators.groups import first_per_key
-from quaybook.operators.joins import join_stored, look_up
+from quaybook.operators.joins import only_keys
 from quaybook.operators.monthly import MONTHLY_SCHEMA, PERIOD, published_totals
 from quaybook.operators.screening import Screened, file_months
 from quaybook.sinks.scratch import scratch_folder, staged
@@ -35,19 +37,20 @@ class ExtractMonths:
         self.extracts = KeyedTable(spark, f"{output}/extracts", extract, ["file_path"])
         self.deliveries = LogTable(spark, f"{output}/deliveries", delivery)
 
-    def refresh(self, archives: Deliveries) -> None:
+    def refresh(self, archives: Deliveries, date_formats: Sequence[str] | None = None) -> None:
         """Apply the deliveries that are new; the others are not unpacked again.
 
         A faulty delivery, or one older than the stored one, changes nothing.
         """
+        extracts = yearly_extracts(archives)
         applied = self.deliveries.read().select("archive_id")
-        new = join_stored(yearly_extracts(archives), applied, ["archive_id"], "left_anti")
+        new = staged(extracts.select("archive_id").join(applied, "archive_id", "left_anti"))
         count, label = new.agg(F.count("*"), F.hex(multiset_fingerprint(new.archive_id))).first()
         if not count:
             return
         month = F.when(F.col("month").isNotNull(), F.struct(*PERIOD, *published_totals()))
         rolled_up = staged(
-            file_months(archive_records(new), _DELIVERY)
+            file_months(archive_records(only_keys(extracts, new), date_formats), _DELIVERY)
             .groupBy(*_DELIVERY, "fault")
             .agg(F.sort_array(F.collect_list(month)).alias("months"))
         )
@@ -63,14 +66,16 @@ class ExtractMonths:
         return Screened(months, self.deliveries.read().filter(F.col("fault").isNotNull()))
 
 
-def refresh_extracts(archives: Deliveries, output: str) -> Screened:
+def refresh_extracts(
+    archives: Deliveries, output: str, date_formats: Sequence[str] | None = None
+) -> Screened:
     """Bring the table in ``output`` up to date: first deliveries first, then the later ones."""
     extracts = yearly_extracts(archives)
     listed = extracts.select("file_path", *_DELIVERY_ORDER)
     firsts = first_per_key(listed, ["file_path"], _DELIVERY_ORDER).select("archive_id")
     table = ExtractMonths(extracts.sparkSession, output)
-    table.refresh(look_up(extracts, firsts, ["archive_id"], "left_semi"))
-    table.refresh(extracts)
+    table.refresh(only_keys(extracts, firsts), date_formats)
+    table.refresh(extracts, date_formats)
     return table.read()
 
 

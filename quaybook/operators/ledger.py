@@ -6,6 +6,7 @@ and ``value``. Apart from choosing current rows they work row by row, in batches
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,15 +107,21 @@ def failed_test(date_formats: Sequence[str] | None = None) -> Column:
     )
 
 
-def bad_number_rows(ledger: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
-    """The dated sales rows that an amount spoils, whole, with ``failed_test`` and ``bad_text``."""
+def bad_number_rows(
+    ledger: DataFrame, date_formats: Sequence[str] | None = None, aliases: Aliases = LEDGER_ALIASES
+) -> DataFrame:
+    """The dated sales rows that an amount spoils, with ``failed_test`` and ``bad_text``.
+
+    They keep the columns that name a row or may play a role, so that no others need to be read.
+    """
+    quoted = {*LINE_KEY, *VERSION_ORDER, *chain(*aliases)}
     weight, value = F.col("weight_text"), F.col("value_text")
+    bad_text = F.when(F.col("failed_test") == "weight", weight).otherwise(value).alias("bad_text")
     suspects = ledger.filter(is_bad_strict_number(weight) | is_bad_strict_number(value))
     return (
         with_pinned_column(suspects, "failed_test", failed_test(date_formats))
         .filter(F.col("failed_test").isin("weight", "value"))
-        .withColumn("bad_text", F.when(F.col("failed_test") == "weight", weight).otherwise(value))
-        .drop(*ROLE_COLUMNS)
+        .select(*(name for name in ledger.columns if name in quoted), "failed_test", bad_text)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.cells import month_number
-from quaybook.functions.dates import parse_timestamp_utc
+from quaybook.functions.dates import STANDARD_DATES, parse_timestamp_utc
 from quaybook.functions.fields import has_surplus, header_separator, split_fields, unquote
 from quaybook.functions.headers import header_names, year_columns
 from quaybook.functions.literals import literal_array
@@ -19,12 +19,15 @@ from quaybook.functions.text import is_missing
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.groups import first_per_key
 from quaybook.operators.joins import look_up
-from quaybook.vocabulary import ORIGINS
+from quaybook.vocabulary import FURTHER_DATE_FORMATS, ORIGINS, SNIFFED_SEPARATORS
+
+ANY_DATE_FORMAT = (STANDARD_DATES, *FURTHER_DATE_FORMATS)
 
 _PUNCTUATION = "[ _()-]"
 _YEAR_IN_NAME = r"^\D{0,5}((?:19|20)\d\d)\D{0,2}\z"
-_DATE_START = r"^\d+([-.])\d+\1\d"
+_DATE_START = r"^\d+([-./])\d+\1\d"
 _ALIASES = sorted({alias for origin in ORIGINS for role in origin.aliases for alias in role})
+_DATE_ALIASES = sorted({alias for origin in ORIGINS for alias in origin.aliases.date})
 _ALIAS_BY_LETTERS = {re.sub(_PUNCTUATION, "", alias): alias for alias in _ALIASES}
 
 
@@ -37,8 +40,9 @@ def below_real_header(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     written, header = F.col("written"), F.col("header")
     years = F.filter(header, lambda name: name.rlike(_YEAR_IN_NAME))
     known = F.size(F.array_union(F.array_intersect(header, literal_array(_ALIASES)), years))
+    separator = header_separator(F.col("record"), SNIFFED_SEPARATORS.values())
     candidates = (
-        with_pinned_column(records, "separator", header_separator(F.col("record")))
+        with_pinned_column(records, "separator", separator)
         .filter(F.col("separator").isNotNull())
         .transform(with_pinned_column, "written", header_names(F.col("record"), F.col("separator")))
         .filter(~F.exists(written, _is_month_or_date))
@@ -64,11 +68,12 @@ def below_real_header(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 def realign_fields(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Bring records with surplus fields back to their header's width, or drop them if in doubt.
+    """Bring records with surplus fields back to their header's width; if in doubt, to null.
 
     The surplus is either trailing junk or comes from a stray separator inside one field. The
-    reading wins whose cells are most like those of the file's regular records. Adds
-    ``is_realigned``, and the columns that hold months and dates as ``month_no`` and ``dated_no``.
+    reading wins whose cells best fit their headers, and then the file's regular records, if it has
+    any. Adds ``is_realigned``, and the columns that hold months and dates as ``month_no`` and
+    ``dated_no``.
     """
     marked = records.withColumn("is_realigned", has_surplus(F.col("fields"), F.col("width")))
     shapes = _column_shapes(marked.filter(~F.col("is_realigned")), file_key)
@@ -77,10 +82,9 @@ def realign_fields(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     best = F.array_distinct(F.filter("readings", lambda reading: reading["score"] == top_score))
     fields = F.when(~F.col("is_realigned"), F.col("fields")).when(F.size(best) == 1, best[0].cells)
     return (
-        look_up(marked, shapes, file_key)
+        look_up(marked, shapes, file_key, "left")
         .transform(with_pinned_column, "readings", readings)
         .transform(with_pinned_column, "fields", fields)
-        .filter(F.col("fields").isNotNull())
         .drop("readings", "shape")
     )
 
@@ -132,7 +136,8 @@ def _column_shapes(regular: DataFrame, file_key: Sequence[str]) -> DataFrame:
 def _readings() -> Column:
     """The record cut to its width, and with its surplus joined into each field in turn."""
     fields, width = F.col("fields"), F.col("width")
-    surplus = F.size(fields) - width
+    filled = F.transform(fields, lambda field, at: F.when(~field.isin("", '""'), at + 1))
+    surplus = F.array_max(filled) - width
 
     def joined_at(column_no: Column) -> Column:
         parts = F.slice(fields, column_no, surplus + 1)
@@ -147,21 +152,36 @@ def _readings() -> Column:
 
 
 def _scored(reading: Column) -> Column:
-    """A reading's likeness to the regular records, and its cells with free text made alike."""
+    """How well a reading fits, and its cells with those that cannot matter made alike."""
     kinds = F.transform(reading, lambda field: _kind(unquote(field)))
-    counts = F.transform(
-        kinds, lambda kind, position: F.try_element_at("shape", F.concat_ws(":", position, kind))
-    )
-    score = F.aggregate(F.array_compact(counts), F.lit(0).cast("bigint"), lambda a, b: a + b)
-    cells = F.zip_with(reading, kinds, lambda c, kind: F.when(kind == "text", "?").otherwise(c))
-    return F.struct(score.alias("score"), cells.alias("cells"))
+
+    def judged(cell: Column, position: Column) -> Column:
+        name, kind = F.get("header", position), cell["kind"]
+        is_amount = name.isin(_ALIASES) | name.rlike(r"^\d+\z")
+        expected = F.when(name.isin(_DATE_ALIASES), "date").when(is_amount, "number")
+        matters = F.when(expected.isNull(), kind.isin("date", "month")).otherwise(kind != "text")
+        likeness = F.try_element_at("shape", F.concat_ws(":", position, kind))
+        return F.struct(
+            F.when((kind != expected) & (kind != "missing"), -1).otherwise(0).alias("fit"),
+            F.coalesce(likeness, kind.isin("date", "month").cast("bigint")).alias("likeness"),
+            F.when(matters, cell["text"]).otherwise("?").alias("text"),
+        )
+
+    def summed(cells: Column) -> Column:
+        zero = F.lit(0).cast("bigint")
+        totals = [F.aggregate(cells[name], zero, F.try_add) for name in ("fit", "likeness")]
+        return F.struct(F.array(*totals).alias("score"), cells["text"].alias("cells"))
+
+    cells = F.zip_with(reading, kinds, lambda a, b: F.struct(a.alias("text"), b.alias("kind")))
+    # Passing the cells through a one-element array computes them once for all three uses.
+    return F.transform(F.array(F.transform(cells, judged)), summed)[0]
 
 
 def _kind(cell: Column) -> Column:
     return (
         F.when(is_missing(cell), "missing")
         .when(tolerant_number(cell).isNotNull(), "number")
-        .when(parse_timestamp_utc(cell).isNotNull(), "date")
+        .when(parse_timestamp_utc(cell, ANY_DATE_FORMAT).isNotNull(), "date")
         .when(month_number(cell).isNotNull(), "month")
         .otherwise("text")
     )

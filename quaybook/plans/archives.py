@@ -1,10 +1,10 @@
 """Jobs on zipped yearly extracts.
 
 Each takes the archives as a table or a folder. A faulty archive contributes nothing and is reported
-with its fault; it never stops the others.
+with its fault; it never stops the others. ``date_formats`` are those of ``parse_timestamp_utc``.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ from quaybook.sources.archives import (
     yearly_extracts,
 )
 from quaybook.sources.deliveries import Deliveries
-from quaybook.sources.records import checked_records, explode_cells
+from quaybook.sources.records import block_fault_rank, explode_cells, explode_records
 from quaybook.sources.tables import read_table
 
 PREVIEW_RECORDS = 10
@@ -46,18 +46,20 @@ PREVIEW_RECORDS = 10
 _REJECTED_SCHEMA = "archive_id bigint, file_path string, fault string"
 
 
-def archive_months(archives: DataFrame) -> Screened:
+def archive_months(archives: DataFrame, date_formats: Sequence[str] | None = None) -> Screened:
     """The exact totals of each sound archive's sales records per landing month."""
-    months = staged(file_months(archive_records(archives), ARCHIVE_COLUMNS))
+    months = staged(file_months(archive_records(archives, date_formats), ARCHIVE_COLUMNS))
     return screen_months(months, ARCHIVE_COLUMNS)
 
 
-def roll_up_year(archives: Deliveries, year: int, output: str) -> Screened:
+def roll_up_year(
+    archives: Deliveries, year: int, output: str, date_formats: Sequence[str] | None = None
+) -> Screened:
     """Write the monthly table of one extract year's current archives to ``monthly_<year>``.
 
     Only that year's archives are unpacked. Their records count whatever year they were landed in.
     """
-    months = archive_months(current_extracts(archives, [year]))
+    months = archive_months(current_extracts(archives, [year]), date_formats)
     return months.map(_monthly_table).write(output, f"monthly_{year}")
 
 
@@ -73,17 +75,18 @@ def backfill_years(
     years: Collection[int] | None = None,
     redo: bool = False,
     years_per_pass: int = 4,
+    date_formats: Sequence[str] | None = None,
 ) -> Screened:
     """Write a monthly table for each of ``years``, by default all that have an archive.
 
-    A year that was finished from the same deliveries is skipped unless ``redo`` is set, so a
-    restart goes on where the run stopped. Other years' outputs are left alone. A year without an
-    archive is reported with the fault ``no_archive``. Each pass reads the archives once for
-    ``years_per_pass`` years, which is the most work that a stop can lose.
+    A year that was finished from the same deliveries and date formats is skipped unless ``redo`` is
+    set, so a restart goes on where the run stopped. Other years' outputs are left alone. A year
+    without an archive is reported with the fault ``no_archive``. Each pass reads the archives once
+    for ``years_per_pass`` years, which is the most work that a stop can lose.
     """
     extracts = yearly_extracts(archives, years)
     spark = extracts.sparkSession
-    present = _deliveries_by_year(extracts)
+    present = _deliveries_by_year(extracts, *(date_formats or ()))
     markers = {}
     for year in sorted(present if years is None else years):
         deliveries, folder = present.get(year, "none"), f"{output}/_finished/{year}"
@@ -94,7 +97,7 @@ def backfill_years(
     pending = list(markers)
     for start in range(0, len(pending), years_per_pass):
         group = pending[start : start + years_per_pass]
-        months, faulty = archive_months(current_extracts(extracts, group))
+        months, faulty = archive_months(current_extracts(extracts, group), date_formats)
         absent = _absent_years(spark, set(group) - present.keys())
         Screened(
             _monthly_table(months, "extract_year"),
@@ -114,9 +117,11 @@ def archive_backfill_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_years(archives, scratch_folder(spark)).rows
 
 
-def combine_years(archives: Deliveries, output: str) -> Screened:
+def combine_years(
+    archives: Deliveries, output: str, date_formats: Sequence[str] | None = None
+) -> Screened:
     """Write one monthly series over all extract years, showing what other years' extracts add."""
-    months = archive_months(current_extracts(archives))
+    months = archive_months(current_extracts(archives), date_formats)
     return months.map(_combined_series).write(output, "monthly_combined")
 
 
@@ -167,13 +172,24 @@ def archive_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_cells(archives: Deliveries, max_records: int | None = None) -> Screened:
-    """The cells of every delivered archive, or of its first records, with headers as written."""
-    as_written = F.transform(split_fields(F.col("header_record"), F.col("separator")), unquote)
-    blocks = archive_blocks(all_archives(archives), max_records).withColumn("header", as_written)
+    """The cells of every delivered archive, or of its first records, with headers as written.
+
+    Whole blocks wait for their archive's verdict, and only those of sound ones become cells.
+    """
+    separator = F.col("separator")
+    as_written = F.transform(split_fields(F.col("header_record"), separator), unquote)
     file_columns = ["archive_id", "file_path"]
-    cells = explode_cells(checked_records(blocks), *file_columns, "fault_rank")
-    kept, rejected = screen_files(cells, file_columns)
-    return Screened(kept.filter(F.col("record_no").isNotNull()).drop("file_path"), rejected)
+    blocks = archive_blocks(all_archives(archives), max_records).select(
+        *file_columns,
+        separator,
+        as_written.alias("header"),
+        "first_record_no",
+        "records",
+        block_fault_rank().alias("fault_rank"),
+    )
+    sound, rejected = screen_files(blocks, file_columns)
+    records = explode_records(sound).filter(F.col("record_no").isNotNull())
+    return Screened(explode_cells(records, "archive_id"), rejected)
 
 
 def archive_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +217,10 @@ def _combined_series(months: DataFrame) -> DataFrame:
     return sort_by_period(series.select(*PERIOD, *published_totals(), *origins))
 
 
-def _deliveries_by_year(extracts: DataFrame) -> dict[int, str]:
+def _deliveries_by_year(extracts: DataFrame, *options: str) -> dict[int, str]:
     """A fingerprint of each year's deliveries; four digits allow ten thousand years at most."""
-    delivered = multiset_fingerprint(*map(F.col, ("archive_id", "file_path", "delivered_at")))
+    facts = map(F.col, ("archive_id", "file_path", "delivered_at"))
+    delivered = multiset_fingerprint(*facts, *map(F.lit, options))
     return dict(extracts.groupBy("extract_year").agg(F.hex(delivered)).collect())
 
 

@@ -1,8 +1,11 @@
 """Jobs that reshape month-by-year crosstabs into rows of the monthly table.
 
 Nothing is summed or de-duplicated: every cell becomes one row, and a gap or placeholder becomes 0.
+The jobs on files take the ``date_formats`` of ``parse_timestamp_utc``, and with ``sniff`` they ask
+a file's records for the separator where its header holds none.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,17 +71,28 @@ def crosstab_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_months(read_sheets(spark, data_dir)).report(scratch_folder(spark), "sheets").rows
 
 
-def current_file_cells(files: Deliveries, *origins: Origin) -> Screened:
-    """The kept cells of the current, sound crosstab files of these origins, as rows of totals."""
-    cells = crosstab_file_cells(current_deliveries(crosstab_files(files, origins), "file_id"))
+def current_file_cells(
+    files: Deliveries,
+    origin: Origin,
+    date_formats: Sequence[str] | None = None,
+    sniff: bool = False,
+) -> Screened:
+    """The kept cells of the current, sound crosstab files of an origin, as rows of totals."""
+    current = current_deliveries(crosstab_files(files, [origin]), "file_id")
+    cells = crosstab_file_cells(current, date_formats, sniff)
     relevant = cells.filter(F.col("is_kept") | F.col("fault_rank").isNotNull())
     columns = (*EXPORT_COLUMNS, "record_no", *PERIOD, "weight", "fault_rank")
     return screen_files(relevant.select(*columns), EXPORT_COLUMNS)
 
 
-def crosstab_file_months(files: Deliveries, origin: Origin) -> Screened:
+def crosstab_file_months(
+    files: Deliveries,
+    origin: Origin,
+    date_formats: Sequence[str] | None = None,
+    sniff: bool = False,
+) -> Screened:
     """The monthly rows of each current crosstab file of an origin, whatever its dialect."""
-    cells, rejected = current_file_cells(files, origin)
+    cells, rejected = current_file_cells(files, origin, date_formats, sniff)
     ordered = cells.orderBy("file_path", *PERIOD, "record_no")
     return Screened(_monthly_rows(ordered, "file_path"), rejected)
 
@@ -95,12 +109,14 @@ def foreign_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.report(scratch_folder(spark), FOREIGN.dataset).rows
 
 
-def publish_crosstabs(files: Deliveries, output: str) -> Screened:
+def publish_crosstabs(
+    files: Deliveries, output: str, date_formats: Sequence[str] | None = None, sniff: bool = False
+) -> Screened:
     """Write each origin's monthly rows as Parquet and CSV, and return all four outputs as stored.
 
     The domestic outputs are finished first, so they stand even if the foreign half fails.
     """
-    readers = [partial(current_file_cells, files, origin) for origin in ORIGINS]
+    readers = [partial(current_file_cells, files, each, date_formats, sniff) for each in ORIGINS]
     with started(*readers) as reads:
         halves = [_publish(read.result(), origin, output) for origin, read in zip(ORIGINS, reads)]
     return Screened(*(reduce(DataFrame.union, tables) for tables in zip(*halves)))

@@ -1,13 +1,17 @@
 """Jobs on loose delimited files of unknown encoding and separator."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.faults import fault_name
 from quaybook.functions.fields import field_at
+from quaybook.functions.headers import alias_column_no
 from quaybook.functions.literals import literal_array
 from quaybook.functions.text import null_if_missing
-from quaybook.operators.joins import join_stored
+from quaybook.operators.columns import MissingColumnError
+from quaybook.operators.joins import join_few
 from quaybook.operators.monthly import PERIOD, project_monthly, summed_totals
 from quaybook.operators.screening import Screened, faulty_files, file_months, screen_months
 from quaybook.sinks.scratch import scratch_folder, staged
@@ -18,8 +22,14 @@ from quaybook.sources.exports import (
     ledger_file_records,
     ledger_files,
 )
-from quaybook.sources.records import checked_records, explode_cells, explode_records
+from quaybook.sources.records import (
+    checked_records,
+    explode_cells,
+    explode_records,
+    with_role_texts,
+)
 from quaybook.sources.tables import read_table
+from quaybook.vocabulary import LEDGER_ALIASES
 
 MOST_COLUMNS = 10_000
 
@@ -33,7 +43,7 @@ def export_cells(files: Deliveries, sniff: bool = False) -> Screened:
     table = as_table(files, "file_id")
     checked = checked_records(export_blocks(table, sniff))
     rejected = staged(faulty_files(checked, ["file_id", "file_path"]))
-    sound = join_stored(table, rejected, ["file_id"], "left_anti")
+    sound = join_few(table, rejected, ["file_id"], "left_anti")
     records = explode_records(export_blocks(sound, sniff)).filter(F.col("record_no").isNotNull())
     return Screened(explode_cells(records, "file_id"), rejected)
 
@@ -48,7 +58,8 @@ def export_table(files: Deliveries) -> DataFrame:
     """One or many files of any dialect as one table, with a text column per cleaned header.
 
     Columns are matched by name, in whatever order each file has them. A header without separators
-    is split as the file's records suggest. An empty file or a surplus field stops the job.
+    is split as the file's records suggest. An empty file or a surplus field stops the job, and so do
+    more than ``MOST_COLUMNS`` different headers, which no Spark table could hold as columns.
     """
     blocks = export_blocks(as_table(files, "file_id"), sniff=True)
     names = _column_names(blocks)
@@ -56,19 +67,40 @@ def export_table(files: Deliveries) -> DataFrame:
         literal_array(names),
         lambda name: F.array_position("header", name).cast("int"),
     )
-    fault = fault_name(F.col("fault_rank"))
-    stop = F.raise_error(F.format_string("Cannot read %s: %s", "file_path", fault))
     cells = [field_at(F.col("fields"), F.col("numbers")[at]) for at in range(len(names))]
-    return (
-        checked_records(blocks.withColumn("numbers", numbers))
-        .filter(F.when(fault.isNull(), F.col("record_no").isNotNull()).otherwise(stop))
-        .select(*(null_if_missing(cell).alias(name) for cell, name in zip(cells, names)))
+    return _all_records(blocks.withColumn("numbers", numbers)).select(
+        *(null_if_missing(cell).alias(name) for cell, name in zip(cells, names))
     )
 
 
-def roll_up_loose_ledgers(files: Deliveries) -> Screened:
+def export_ledger(files: Deliveries) -> DataFrame:
+    """Ledger files of any dialect as one stored table of their four role columns.
+
+    Each file is bound by its own header, whatever other columns it has. One without a code, date or
+    weight column stops the job, as do an empty file and a surplus field.
+    """
+    roles = {role: getattr(LEDGER_ALIASES, role) for role in ("code", "date", "weight", "value")}
+    numbers = {f"{role}_no": alias_column_no(F.col("header"), own) for role, own in roles.items()}
+    blocks = export_blocks(as_table(files, "file_id"), sniff=True).withColumns(numbers)
+    complaints = [
+        F.when(F.col(f"{role}_no").isNull(), F.concat(F.lit(f"No {role} column in "), "file_path"))
+        for role in ("code", "date", "weight")
+    ]
+    seen = Observation()
+    records = _all_records(blocks.observe(seen, F.min(F.coalesce(*complaints)).alias("complaint")))
+    texts = [null_if_missing(F.col(f"{role}_text")).alias(own[0]) for role, own in roles.items()]
+    ledger = staged(with_role_texts(records, roles).select(*texts))
+    if seen.get["complaint"]:
+        raise MissingColumnError(seen.get["complaint"])
+    return ledger
+
+
+def roll_up_loose_ledgers(
+    files: Deliveries, date_formats: Sequence[str] | None = None, sniff: bool = False
+) -> Screened:
     """The monthly table per origin of the current unzipped ledger files."""
-    records = ledger_file_records(current_deliveries(ledger_files(files), "file_id"))
+    current = current_deliveries(ledger_files(files), "file_id")
+    records = ledger_file_records(current, date_formats, sniff)
     months, rejected = screen_months(staged(file_months(records, EXPORT_COLUMNS)), EXPORT_COLUMNS)
     totals = months.groupBy("origin", *PERIOD).agg(*summed_totals())
     return Screened(project_monthly(totals, "origin"), rejected)
@@ -80,6 +112,14 @@ def loose_ledger_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.report(scratch_folder(spark), "loose_monthly").rows
 
 
+def _all_records(blocks: DataFrame) -> DataFrame:
+    """The data records. A file that cannot be read as a table stops the job."""
+    fault = fault_name(F.col("fault_rank"))
+    stop = F.raise_error(F.format_string("Cannot read %s: %s", "file_path", fault))
+    is_record = F.when(fault.isNull(), F.col("record_no").isNotNull()).otherwise(stop)
+    return checked_records(blocks).filter(is_record)
+
+
 def _column_names(blocks: DataFrame) -> list[str]:
     """The different headers of the files, by their leftmost position."""
     found = (

@@ -25,7 +25,7 @@ from quaybook.operators.monthly import (
     sort_by_period,
 )
 from quaybook.operators.screening import Screened
-from quaybook.plans.exports import export_table
+from quaybook.plans.exports import export_ledger
 from quaybook.sinks.files import write_csv, write_parquet
 from quaybook.sinks.scratch import scratch_folder, staged
 from quaybook.sources.tables import read_ledger, read_table, table_path
@@ -44,7 +44,7 @@ def monthly_table(
     """
     ledger = bind_ledger(raw, aliases)
     months = project_monthly(monthly_totals(sales_lines(ledger, date_formats)))
-    return Screened(sort_by_period(months), bad_number_rows(ledger, date_formats))
+    return Screened(sort_by_period(months), bad_number_rows(ledger, date_formats, aliases))
 
 
 def roll_up_ledger(
@@ -52,7 +52,7 @@ def roll_up_ledger(
 ) -> Screened:
     """Write the ``monthly_table`` of a Parquet or ``.csv`` ledger to ``<output>/monthly``."""
     is_text = source.lower().rstrip("/").endswith(".csv")
-    raw = export_table(source) if is_text else spark.read.parquet(source)
+    raw = export_ledger(source) if is_text else spark.read.parquet(source)
     return monthly_table(raw, date_formats=date_formats).write(output, "monthly")
 
 

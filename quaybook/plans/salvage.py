@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from quaybook.audits.archives import validate_archives
 from quaybook.audits.exports import validate_crosstab_files
 from quaybook.concurrency import together
+from quaybook.functions.cells import month_number
+from quaybook.functions.dates import parse_timestamp_utc
 from quaybook.functions.headers import label_column_no, year_columns
 from quaybook.functions.numbers import tolerant_number
+from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.crosstab import add_monthly_defaults
-from quaybook.operators.joins import look_up
+from quaybook.operators.joins import join_few
 from quaybook.operators.ledger import has_amounts
-from quaybook.operators.mending import below_real_header, realign_fields
+from quaybook.operators.mending import ANY_DATE_FORMAT, below_real_header, realign_fields
 from quaybook.operators.monthly import PERIOD, published_totals
 from quaybook.operators.screening import Screened, faulty_files
 from quaybook.sinks.files import write_parquet
@@ -38,7 +41,7 @@ from quaybook.sources.records import (
     with_role_texts,
 )
 from quaybook.sources.tables import read_table
-from quaybook.sources.unpack_damaged import damaged_archive_blocks
+from quaybook.sources.unpack_damaged import CUT_SHORT, damaged_archive_blocks
 from quaybook.vocabulary import DOMESTIC, Aliases
 
 _FILE_KEY = ("file_kind", "file_id")
@@ -50,13 +53,21 @@ def salvage(archives: Deliveries, exports: Deliveries, output: str) -> Screened:
 
     ``file_kind`` is ``archive``, ``ledger`` or ``crosstab``, ``fault`` is why the delivery was
     rejected, and ``repairs`` lists what was done beyond reading past that fault. A crosstab that is
-    sound but yields nothing has the fault ``no_months``. Amounts are never guessed: a record or
-    cell with an unreadable one is left out. Deliveries that yield nothing even so are reported.
+    sound but yields nothing has the fault ``no_months``.
+
+    Amounts are never guessed. Every record that is left out, whole or in a cell, although it may
+    have counted is listed in ``salvaged_dropped`` with its ``reason``. Deliveries that yield nothing
+    are reported.
     """
     damaged = staged(_damaged_records(archives, exports))
     headed = staged(below_real_header(damaged, _FILE_KEY))
     records = staged(_bound(realign_fields(headed, _FILE_KEY)))
-    stored = write_parquet(_usable_rows(records), f"{output}/salvaged")
+    outcomes, is_usable = staged(_outcomes(records)), F.col("reason").isNull()
+    dropped = outcomes.filter(~is_usable).select(*_FILE_COLUMNS, "record_no", "reason").distinct()
+    stored, _ = together(
+        lambda: write_parquet(outcomes.filter(is_usable).drop("reason"), f"{output}/salvaged"),
+        lambda: write_parquet(dropped, f"{output}/salvaged_dropped"),
+    )
 
     tried = damaged.select(*_FILE_COLUMNS).distinct()
     beyond_help = tried.join(stored.select(*_FILE_KEY).distinct(), list(_FILE_KEY), "left_anti")
@@ -78,7 +89,7 @@ def _damaged_records(archives: Deliveries, exports: Deliveries) -> DataFrame:
 
     def rejected(files: DataFrame, verdicts: DataFrame, file_id: str = "file_id") -> DataFrame:
         faults = verdicts.select(file_id, "fault").dropna()
-        return look_up(files, faults, [file_id]).withColumnRenamed(file_id, "file_id")
+        return join_few(files, staged(faults), [file_id]).withColumnRenamed(file_id, "file_id")
 
     bad_archives, bad_crosstabs, bad_ledgers = together(
         lambda: rejected(zipped, validate_archives(zipped), "archive_id"),
@@ -97,7 +108,8 @@ def _damaged_records(archives: Deliveries, exports: Deliveries) -> DataFrame:
     blocks = unpack_files(extracts, damaged_archive_blocks).unionByName(
         unpack_files(texts, unpack.export_blocks)
     )
-    return raw_records(spread_blocks(blocks, "file_id"), *_FILE_COLUMNS, "origin")
+    read_as = ("origin", "member_name", "encoding", "read_fault")
+    return raw_records(spread_blocks(blocks, "file_id"), *_FILE_COLUMNS, *read_as)
 
 
 def _bound(records: DataFrame) -> DataFrame:
@@ -106,11 +118,18 @@ def _bound(records: DataFrame) -> DataFrame:
     columns = role_columns(*Aliases._fields)
     is_date_guessed = ~is_crosstab & columns["date"].isNull()
     columns["date"] = F.when(is_date_guessed, F.col("dated_no")).otherwise(columns["date"])
-    columns["label"] = F.col("month_no")
+    columns["label"] = F.coalesce("month_no", label_column_no(header))
+    is_cut, date = F.col("read_fault").eqNullSafe(CUT_SHORT), F.col("date_text")
     repairs = {
+        "cut_end_dropped": is_cut,
+        "zip_checks_ignored": (F.col("fault") == "not_zip") & ~is_cut,
+        "member_guessed": ~F.lower("member_name").endswith(".csv"),
+        "encoding_guessed": (F.col("file_kind") == "archive") & (F.col("encoding") != "utf-8"),
+        "separator_guessed": F.col("separator") == ":",
         "title_lines_skipped": F.col("header_no") > 0,
         "header_respelt": F.col("is_respelt"),
         "date_column_guessed": is_date_guessed,
+        "date_notation_guessed": date.isNotNull() & parse_timestamp_utc(date).isNull(),
         "label_column_moved": is_crosstab & (F.col("month_no") != label_column_no(header)),
         "fields_realigned": F.col("is_realigned"),
     }
@@ -124,16 +143,28 @@ def _bound(records: DataFrame) -> DataFrame:
     )
 
 
-def _usable_rows(records: DataFrame) -> DataFrame:
-    is_crosstab = F.col("file_kind") == "crosstab"
-    cells = crosstab_cells(records.filter(is_crosstab)).filter("is_kept")
+def _outcomes(records: DataFrame) -> DataFrame:
+    """The sales and cells, and with a ``reason`` whatever may have been one but cannot be read."""
+    is_crosstab, is_in_doubt = F.col("file_kind") == "crosstab", F.col("fields").isNull()
     # An extract holds all document types, so its sales cannot be told without a code column.
-    can_tell_sales = (F.col("file_kind") == "ledger") | F.col("code_no").isNotNull()
-    ledgers = records.filter(~is_crosstab & can_tell_sales)
-    sales = parse_records(ledgers, passes_code_test(), tolerant_number).filter("is_sale")
-    return (
-        sales.withColumn("rows", F.lit(1))
-        .unionByName(add_monthly_defaults(cells), allowMissingColumns=True)
-        .filter(has_amounts())
-        .select(*_FILE_COLUMNS, "repairs", "record_no", *PERIOD, *published_totals())
+    lacks_code = (F.col("file_kind") == "archive") & F.col("code_no").isNull()
+    lacks_role = lacks_code | F.col("date_no").isNull() | F.col("weight_no").isNull()
+    is_undated = parse_timestamp_utc(F.col("date_text"), ANY_DATE_FORMAT).isNull()
+    reason = (
+        F.when(is_in_doubt, "surplus_field")
+        .when(F.when(is_crosstab, F.size("years") == 0).otherwise(lacks_role), "missing_column")
+        .when(F.col("date_no").isNotNull() & is_undated, "bad_date")
+    )
+    has_label = ~is_crosstab | month_number(F.col("label_text")).isNotNull()
+    records = records.filter(is_in_doubt | passes_code_test() & has_label)
+    records = with_pinned_column(records, "reason", reason)
+
+    is_unreadable = F.col("reason").isNotNull()
+    cells = crosstab_cells(records.filter(is_crosstab), ANY_DATE_FORMAT)
+    cells = add_monthly_defaults(cells.filter(F.col("is_kept") | is_unreadable))
+    ledgers = records.filter(~is_crosstab).withColumn("rows", F.lit(1))
+    sales = parse_records(ledgers, passes_code_test(), tolerant_number, ANY_DATE_FORMAT)
+    reason = F.coalesce("reason", F.when(~has_amounts(), "bad_number")).alias("reason")
+    return sales.unionByName(cells, allowMissingColumns=True).select(
+        *_FILE_COLUMNS, "repairs", "record_no", *PERIOD, *published_totals(), reason
     )

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -19,6 +19,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def input_files(table: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a table, as a column ``value``. They stay in the JVM."""
+    spark = table.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+
+
 def put_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it. Fails if the file is already there."""
     system, location = _locate(spark, path)

@@ -1,6 +1,6 @@
 """Zipped yearly ledger extracts."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -53,7 +53,7 @@ def archive_blocks(archives: DataFrame, max_records: int | None = None) -> DataF
 
 def archive_headers(archives: DataFrame) -> DataFrame:
     """One row per readable archive, with its ``header``. No record leaves the unpacking task."""
-    blocks = unpack_files(archives, unpack.header_only(unpack.archive_blocks))
+    blocks = unpack_files(archives, unpack.verdict_only(unpack.archive_blocks))
     return with_header(blocks.filter(F.col("read_fault").isNull()), F.lit(";"))
 
 
@@ -70,6 +70,6 @@ def archive_texts(archives: DataFrame, max_records: int | None = None) -> DataFr
     return texts.withColumn("fault_rank", record_fault_rank(missing_column=is_unbound))
 
 
-def archive_records(archives: DataFrame) -> DataFrame:
+def archive_records(archives: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
     """The parsed ``archive_texts``; ``is_sale`` marks those with a sales code and a valid date."""
-    return parse_records(archive_texts(archives), is_document_type(), strict_number)
+    return parse_records(archive_texts(archives), is_document_type(), strict_number, date_formats)

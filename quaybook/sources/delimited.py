@@ -21,9 +21,9 @@ def read_delimited(
 ) -> DataFrame:
     """Read files that share one header as text columns, with missing cells as nulls.
 
-    Short records are padded, and a surplus field stops the job. ``multi_line`` allows quoted line
-    breaks at the price of one task per file; UTF-16 implies it. For files whose headers or dialects
-    differ, see ``quaybook.plans.exports.export_table``.
+    Short records are padded. A surplus field or a different header stops the job. ``multi_line``
+    allows quoted line breaks at the price of one task per file; UTF-16 implies it. For files whose
+    headers or dialects differ, see ``quaybook.plans.exports.export_table``.
     """
     dialect = {
         "sep": separator,
@@ -37,11 +37,14 @@ def read_delimited(
 
     # Left to itself, Spark would rename a repeated "2023" to "20231", which looks like a year.
     names = distinct_names(name or "" for name in header)
+    is_renamed = names != list(header)
+    if is_renamed and len(found := _headers(spark, paths, len(names), dialect).take(2)) > 1:
+        raise ValueError(f"Files with different headers in {paths}: {[row[0] for row in found]}")
     table = spark.read.option("columnPruning", False).csv(
         paths,
         StructType([StructField(name, StringType()) for name in (*names, _RAGGED)]),
         header=True,
-        enforceSchema=names != list(header),
+        enforceSchema=is_renamed,
         columnNameOfCorruptRecord=_RAGGED,
         **dialect,
     )
@@ -64,3 +67,19 @@ def cast_inferred_types(table: DataFrame) -> DataFrame:
         cell = null_if_missing(text)
         typed[name] = cell if kind in ("string", "empty") else strip_ascii(cell).cast(kind)
     return table.withColumns(typed)
+
+
+def _headers(spark: SparkSession, paths: str | list[str], width: int, dialect: dict) -> DataFrame:
+    """The different first records of the files, up to one field beyond ``width``.
+
+    Spark compares headers itself only if they can serve as column names.
+    """
+    schema = ", ".join(f"field{number} string" for number in range(width + 1))
+    starts = spark.read.csv(paths, schema, **dialect).filter("_metadata.file_block_start = 0")
+    numbered = starts.select(
+        "_metadata.file_path",
+        F.array(*starts.columns).alias("fields"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    firsts = numbered.groupBy("file_path").agg(F.min_by("fields", "place").alias("header"))
+    return firsts.select("header").distinct()

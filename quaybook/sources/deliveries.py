@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quaybook.functions.dates import as_utc_time
 from quaybook.functions.paths import file_name
 from quaybook.operators.groups import last_per_key
-from quaybook.operators.joins import look_up
+from quaybook.operators.joins import only_keys
+from quaybook.sinks.filesystem import input_files
 
 Deliveries = DataFrame | str
 
@@ -40,9 +41,9 @@ def read_folder(
     large = found.filter(~fits).select(path, delivered_at)
 
     # Spark lists empty files but gives them no rows, and they must be reported like any other.
-    listed = spark.createDataFrame(zip(found.inputFiles()), "listed string")
     empty = (
-        listed.select(F.regexp_replace("listed", "^file:///", "file:/").alias("file_path"))
+        input_files(found)
+        .select(F.regexp_replace("value", "^file:///", "file:/").alias("file_path"))
         .join(found.select(path), "file_path", "left_anti")
         .withColumn("delivered_at", F.lit("1970-01-01").cast("timestamp_ntz"))
         .withColumn("file_bytes", F.lit(b""))
@@ -54,9 +55,9 @@ def read_folder(
 def current_deliveries(files: DataFrame, file_id: str) -> DataFrame:
     """The latest delivery of each path, faulty or not; the highest id wins a tie.
 
-    The choice is made on ids and times alone, so file contents do not pass through it.
+    The choice is made on ids and times alone, and the file contents stay where they lie.
     """
-    return look_up(files, current_ids(files, file_id), [file_id], "left_semi")
+    return only_keys(files, current_ids(files, file_id))
 
 
 def current_ids(files: DataFrame, file_id: str) -> DataFrame:

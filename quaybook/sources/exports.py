@@ -1,5 +1,6 @@
 """Loose delimited exports, each in an encoding and with a separator of its own."""
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,9 @@ from quaybook.functions.headers import alias_column_no, label_column_no, year_co
 from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import tolerant_number
 from quaybook.operators.columns import with_pinned_column
-from quaybook.operators.joins import look_up
+from quaybook.operators.joins import join_few
 from quaybook.operators.ledger import is_document_type
+from quaybook.sinks.scratch import staged
 from quaybook.sources import unpack
 from quaybook.sources.deliveries import Deliveries, as_table, with_origin
 from quaybook.sources.records import (
@@ -43,19 +45,36 @@ def ledger_files(files: Deliveries, origins: Sequence[Origin] = ORIGINS) -> Data
     return with_origin(as_table(files, "file_id"), names)
 
 
-def export_blocks(files: DataFrame, sniff: bool = False) -> DataFrame:
+def export_blocks(
+    files: DataFrame, sniff: bool = False, unpacker: unpack.Unpacker = unpack.export_blocks
+) -> DataFrame:
     """The blocks of each file, with its ``encoding``, ``separator`` and ``header``.
 
     The header decides the separator. Where it holds none, each record is one field, or, with
-    ``sniff``, all the file's records are asked in a pass of their own.
+    ``sniff``, all the file's records are asked in a pass of their own. Their answer is joined to
+    the file before it is cut, so that no join gathers its blocks again.
     """
-    blocks = spread_blocks(unpack_files(files, unpack.export_blocks), "file_id")
     separator = header_separator(F.col("header_record"))
     if sniff:
-        sniffed = sniff_separators(blocks.filter(separator.isNull()))
-        blocks = look_up(blocks, sniffed.select("file_id", "separator"), ["file_id"], "left")
+        unclear = unpack_files(files, unpack.export_blocks).filter(separator.isNull())
+        sniffed = sniff_separators(spread_blocks(unclear, "file_id")).select("file_id", "separator")
+        files = join_few(files, staged(sniffed.dropna()), ["file_id"], "left")
         separator = F.coalesce(separator, F.col("separator"))
-    return with_header(blocks, separator)
+    return with_header(spread_blocks(unpack_files(files, unpacker), "file_id"), separator)
+
+
+def export_encodings(files: DataFrame) -> DataFrame:
+    """Each ``file_id`` with its ``encoding``.
+
+    Spark decides between UTF-8 and Latin-1. Only a file with a UTF-16 mark, or one too large to be
+    held in a row, is decoded in Python.
+    """
+    content = F.col("file_bytes")
+    is_unmarked = ~content.substr(1, 2).isin(codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
+    encoding = F.when(F.is_valid_utf8(content.cast("string")), "utf-8").otherwise("latin-1")
+    others = export_headers(files.filter(content.isNull() | ~is_unmarked))
+    plain = files.filter(is_unmarked).select("file_id", encoding.alias("encoding"))
+    return plain.union(others.select("file_id", "encoding"))
 
 
 def export_headers(files: DataFrame) -> DataFrame:
@@ -93,34 +112,39 @@ def sniff_separators(blocks: DataFrame) -> DataFrame:
     )
 
 
-def ledger_file_records(files: DataFrame) -> DataFrame:
+def ledger_file_records(
+    files: DataFrame, date_formats: Sequence[str] | None = None, sniff: bool = False
+) -> DataFrame:
     """The parsed records of ``ledger_files``, with ``is_sale`` for those that count.
 
     The code is optional here, and amounts are read by the tolerant rule.
     """
     is_unbound = F.col("date_no").isNull() | F.col("weight_no").isNull()
-    texts = role_texts(export_blocks(files), role_columns(*Aliases._fields))
+    texts = role_texts(export_blocks(files, sniff), role_columns(*Aliases._fields))
     faulted = texts.withColumn("fault_rank", record_fault_rank(missing_column=is_unbound))
-    return parse_records(faulted, passes_code_test(), tolerant_number)
+    return parse_records(faulted, passes_code_test(), tolerant_number, date_formats)
 
 
-def crosstab_file_cells(files: DataFrame) -> DataFrame:
+def crosstab_file_cells(
+    files: DataFrame, date_formats: Sequence[str] | None = None, sniff: bool = False
+) -> DataFrame:
     """The ``crosstab_cells`` of ``crosstab_files``, labelled by their first non-year column."""
     header = F.col("header")
-    blocks = export_blocks(files).withColumn("years", year_columns(header))
+    blocks = export_blocks(files, sniff).withColumn("years", year_columns(header))
     columns = {**role_columns("date", "code"), "label": label_column_no(header)}
     rank = record_fault_rank(no_label=F.col("label_no").isNull(), no_year=F.size("years") == 0)
-    return crosstab_cells(role_texts(blocks, columns).withColumn("fault_rank", rank))
+    return crosstab_cells(role_texts(blocks, columns).withColumn("fault_rank", rank), date_formats)
 
 
-def crosstab_cells(records: DataFrame) -> DataFrame:
+def crosstab_cells(records: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
     """The cells under ``years`` in the month rows that pass the date and code tests.
 
     ``is_kept`` is false for unit cells, and for the one row that stands in for any other record or
     for a file without records, so that each file and each fault stays represented.
     """
-    is_dated = F.col("date_no").isNull() | parse_timestamp_utc(F.col("date_text")).isNotNull()
-    month = F.when(passes_code_test() & is_dated, month_number(F.col("label_text")))
+    label, date = F.col("label_text"), parse_timestamp_utc(F.col("date_text"), date_formats)
+    is_dated = F.col("date_no").isNull() | date.isNotNull()
+    month = F.when(label.isNotNull() & passes_code_test() & is_dated, month_number(label))
     is_bad = F.col("weight").isNull()
     is_kept = F.col("column_no").isNotNull() & ~(is_bad & is_unit_cell(F.col("cell")))
     rank = F.least("fault_rank", fault_rank(bad_number=F.col("is_kept") & is_bad))

@@ -6,7 +6,7 @@ so the records of one huge file are split, parsed and summed by as many tasks as
 
 import io
 import string
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -34,10 +34,15 @@ _BLOCK_SCHEMA = pa.schema(
         "header_record": pa.string(),
         "first_record_no": pa.int64(),
         "records": pa.list_(pa.string()),
+        "digest": pa.binary(),
     }
 )
 
 
+class StorageError(Exception):
+    """A stored file could not be read. That says nothing about its content, so the task fails."""
+
+
 def unpack_files(files: DataFrame, unpack: Unpacker) -> DataFrame:
     """One row per block of each file: the file's columns but its bytes, and those of ``Block``."""
     described = files.drop("file_bytes").schema
@@ -98,12 +103,15 @@ def with_role_texts(records: DataFrame, roles: Iterable[str]) -> DataFrame:
 
 
 def parse_records(
-    texts: DataFrame, has_wanted_code: Column, number: Callable[[Column], Column]
+    texts: DataFrame,
+    has_wanted_code: Column,
+    number: Callable[[Column], Column],
+    date_formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parse ledger records, mark those that count as ``is_sale``, and fault their bad numbers."""
     is_spoilt = F.col("is_sale") & ~has_amounts()
     return (
-        parse_amounts(derive_period(texts), number)
+        parse_amounts(derive_period(texts, date_formats), number)
         .withColumn("is_sale", has_wanted_code & F.col("landed_at").isNotNull())
         .withColumn("fault_rank", F.least("fault_rank", fault_rank(bad_number=is_spoilt)))
     )
@@ -117,7 +125,16 @@ def is_surplus_record() -> Column:
 def record_fault_rank(**conditions: Column) -> Column:
     """The rank of a record's fault: an unreadable file, a surplus field or a named condition."""
     unreadable = {fault: F.col("read_fault") == fault for fault in _READ_FAULTS}
-    return fault_rank(**unreadable, surplus_field=is_surplus_record(), **conditions)
+    return fault_rank(**{**unreadable, "surplus_field": is_surplus_record(), **conditions})
+
+
+def block_fault_rank() -> Column:
+    """The foremost ``record_fault_rank`` among the records of a block."""
+
+    def is_too_long(record: Column) -> Column:
+        return has_surplus(split_fields(record, F.col("separator")), F.col("width"))
+
+    return record_fault_rank(surplus_field=F.exists("records", is_too_long))
 
 
 def checked_records(blocks: DataFrame) -> DataFrame:
@@ -159,7 +176,37 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
     system, location = FileSystem.from_uri(quote(path, safe=string.punctuation))
-    return system.open_input_file(location)
+    return _StoredFile(system.open_input_file(location))
+
+
+class _StoredFile(io.RawIOBase):
+    """A stored file that seeks like bytes in memory, and keeps failed reads apart from damage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError(f"Negative position {offset}")
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        size = left if size < 0 else min(size, left)
+        try:
+            content = self._file.read_at(size, self._position) if size else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        self._position += len(content)
+        return content
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
 
 
 def _block_batch(described: pa.RecordBatch, blocks: list[Block]) -> pa.RecordBatch:

@@ -1,39 +1,46 @@
 """The part of reading a file that Spark has no function for: unzip, decode and cut it in blocks.
 
-These helpers run inside tasks and stream, so memory holds one block however far a file expands.
-Everything after that, from splitting fields on, is done by Spark on the shuffled blocks.
+These helpers run inside tasks and stream, so memory holds a few blocks or one record however far a
+file expands. Everything after that, from splitting fields on, is done by Spark on the blocks.
 """
 
 import codecs
-import io
+import copy
+import hashlib
 import lzma
 import re
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 BLOCK_SIZE = 1 << 20
+_SMALL_PIECE = 1 << 14
 
-# A field that is still open after this many lines began with a stray quote.
-_RUNAWAY_QUOTE_LINES = 1_000_000
-
-_ZIP_ERRORS = (
+# What unzipping raises for damaged data. A stored file never raises these for a failed read.
+ZIP_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
+_ZIP_METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+_ENCRYPTED_FLAG = 1
 _OPEN_FIELD = re.compile(r'(?:^|[;,\t|:])"(?:[^"]++|"")*+\Z')
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class Block(NamedTuple):
-    """Consecutive data records of one file. Every file has at least one block, maybe empty."""
+    """Consecutive data records of one file. Every file has at least one block, maybe empty.
+
+    A ``read_fault`` that shows only late is carried by the last block and condemns those before.
+    """
 
     member_name: str | None = None
     encoding: str | None = None
@@ -41,109 +48,209 @@ class Block(NamedTuple):
     header_record: str | None = None
     first_record_no: int = 1
     records: Sequence[str] = ()
+    digest: bytes | None = None
 
 
 Unpacker = Callable[[BinaryIO], Iterator[Block]]
+# Gives a text in pieces of whole lines, from its start each time it is called.
+Text = Callable[[], Iterable[str]]
 
 
 def export_blocks(file: BinaryIO) -> Iterator[Block]:
     """The blocks of a text file in UTF-8, UTF-16 or Latin-1."""
     encoding = detect_encoding(file)
-    return text_blocks(text_chunks(file, encoding), Block(encoding=encoding))
+    records = record_lists(lambda: text_chunks(pieces(file), encoding))
+    return as_blocks(records, Block(encoding=encoding))
 
 
 def archive_blocks(file: BinaryIO, max_records: int | None = None) -> Iterator[Block]:
     """The blocks of a ZIP's first ``.csv`` member, which must be UTF-8.
 
-    With ``max_records`` reading stops there, and what follows need not be UTF-8.
+    Each member is inflated once and checked on the way. With ``max_records`` reading stops there,
+    and neither checksums nor anything further on or in other members is looked at.
     """
-    archive = intact_archive(file)
-    if archive is None:
+    try:
+        archive = zipfile.ZipFile(file)
+    except ZIP_ERRORS:
+        return iter([Block(read_fault="not_zip")])
+    ledger = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
+    attachments = (m for m in archive.infolist() if m is not ledger and _can_be_checked(m))
+    if max_records is None and not all(_is_intact(archive, each) for each in attachments):
         return iter([Block(read_fault="not_zip")])
-    member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
-    if member is None:
+    if ledger is None:
         return iter([Block(read_fault="no_csv")])
-
-    record_lists = _record_lists(text_chunks(archive.open(member), "utf-8"))
     if max_records is None:
-        is_utf8 = _decodes(archive.open(member), "utf-8")
-    else:
-        record_lists = [list(islice(chain.from_iterable(record_lists), max_records + 1))]
-        is_utf8 = not any(map(_UNDECODED_BYTE.search, record_lists[0]))
-    if not is_utf8:
-        return iter([Block(member.filename, read_fault="bad_encoding")])
-    return _blocks(record_lists, Block(member.filename, "utf-8"))
+        return _whole_member(archive, ledger)
+    return _member_start(archive, ledger, max_records)
 
 
 def header_only(unpack: Unpacker) -> Unpacker:
-    """``unpack`` for jobs that want no records: it gives one empty block per file."""
+    """``unpack`` for jobs that want no records: it gives the first block of a file, emptied."""
     return lambda file: iter([next(unpack(file))._replace(records=())])
 
 
-def detect_encoding(file: BinaryIO) -> str:
-    """UTF-8 if every byte fits it, else UTF-16 if marked and valid as such, else Latin-1."""
-    has_utf16_mark = file.read(2) in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
-    candidate = "utf-16" if has_utf16_mark else "utf-8"
-    file.seek(0)
-    encoding = candidate if _decodes(file, candidate) else "latin-1"
-    file.seek(0)
-    return encoding
+def verdict_only(unpack: Unpacker) -> Unpacker:
+    """Like ``header_only``, but it gives the last block, which knows of any fault."""
+    return lambda file: iter([deque(unpack(file), maxlen=1)[0]._replace(records=())])
 
 
-def intact_archive(file: BinaryIO) -> zipfile.ZipFile | None:
-    """The opened ZIP if all its members can be read and match their checksums, else None."""
-    try:
-        archive = zipfile.ZipFile(file)
-        return archive if archive.testzip() is None else None
-    except _ZIP_ERRORS:
-        return None
-    except OSError:
-        # Damaged bzip2 data raises this too, but for a stored file it may be a read to try again.
-        if isinstance(file, io.BytesIO):
-            return None
-        raise
+def with_digest(unpack: Unpacker) -> Unpacker:
+    """``unpack`` with the SHA-256 of the file's bytes in every block."""
 
+    def digested(file: BinaryIO) -> Iterator[Block]:
+        checksum = hashlib.sha256()
+        for piece in pieces(file):
+            checksum.update(piece)
+        return (block._replace(digest=checksum.digest()) for block in unpack(file))
 
-def text_chunks(file: BinaryIO, encoding: str) -> Iterator[str]:
-    """A file's text, without a byte order mark, in pieces of whole lines that each fill a block."""
-    codec = "utf-8-sig" if encoding == "utf-8" else encoding
-    text = io.TextIOWrapper(file, codec, errors="surrogateescape", newline="\n")
-    while chunk := text.read(BLOCK_SIZE):
-        yield chunk + text.readline()
+    return digested
 
 
-def text_blocks(chunks: Iterable[str], file: Block) -> Iterator[Block]:
-    """The records in pieces of whole lines, as blocks that are otherwise like ``file``."""
-    return _blocks(_record_lists(chunks), file)
+def detect_encoding(file: BinaryIO) -> str:
+    """The ``encoding_of`` a whole file."""
+    return encoding_of(pieces(file))
 
 
-def _decodes(file: BinaryIO, encoding: str) -> bool:
-    decoder = codecs.getincrementaldecoder(encoding)()
+def encoding_of(content: Iterator[bytes], is_whole: bool = True) -> str:
+    """UTF-8 if every byte fits it, else UTF-16 if marked and valid as such, else Latin-1."""
+    start = b"".join(islice(content, 2))
+    candidate = "utf-16" if start[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE) else "utf-8"
+    decoder = codecs.getincrementaldecoder(candidate)()
     try:
-        while chunk := file.read(BLOCK_SIZE):
-            decoder.decode(chunk)
-        decoder.decode(b"", final=True)
+        for piece in chain([start], content):
+            decoder.decode(piece)
+        decoder.decode(b"", final=is_whole)
     except UnicodeError:
-        return False
-    return True
+        return "latin-1"
+    return candidate
+
+
+def pieces(file: BinaryIO, position: int = 0) -> Iterator[bytes]:
+    """A file's bytes from a position on. Several of these can read one file in turns."""
+    while file.seek(position) == position and (piece := file.read(BLOCK_SIZE)):
+        position += len(piece)
+        yield piece
+
+
+def text_chunks(content: Iterable[bytes], encoding: str, errors: str = "strict") -> Iterator[str]:
+    """The text of these bytes, without a byte order mark, in pieces of whole lines."""
+    texts, unfinished = codecs.iterdecode(content, encoding, errors), []
+    first = next(texts, "").removeprefix("\ufeff" if encoding == "utf-8" else "")
+    for text in chain([first], texts):
+        lines, line_end, rest = text.rpartition("\n")
+        if line_end:
+            yield "".join([*unfinished, lines, line_end])
+            unfinished.clear()
+        unfinished.append(rest)
+    if any(unfinished):
+        yield "".join(unfinished)
+
 
+def record_lists(text: Text) -> Iterator[list[str]]:
+    """The records that end in each chunk. A quote that does not close joins no lines.
 
-def _record_lists(chunks: Iterable[str]) -> Iterator[list[str]]:
-    """The records that end in each chunk. A quote that does not close joins no lines."""
+    Only the end of the text proves a quote stray. So as not to hold all lines until then, a second
+    reader looks ahead for the closing quote once a field has been open for a whole chunk.
+    """
     held: list[str] = []
-    for chunk in chunks:
-        *lines, _ = (chunk if chunk.endswith("\n") else chunk + "\r\n").split("\n")
+    closings = (no for no, chunk in enumerate(text()) if any(map(_has_odd_quotes, _lines(chunk))))
+    next_closing = -1
+    for number, chunk in enumerate(text()):
+        lines = _lines(chunk)
         yield _records(_join_quoted(lines, held) if held or '"' in chunk else lines)
-        if len(held) > _RUNAWAY_QUOTE_LINES:
-            yield _records(held)
-            held.clear()
+        if len(held) > len(lines) and next_closing <= number:
+            next_closing = next((no for no in closings if no > number), -1)
+            if next_closing < 0:
+                yield _records(held)
+                held.clear()
     yield _records(held)
 
 
+def as_blocks(lists: Iterable[list[str]], file: Block) -> Iterator[Block]:
+    """Lists of records, the header first, as blocks that are otherwise like ``file``."""
+    filled = filter(None, lists)
+    header, *first = next(filled, [None])
+    fault = "empty" if header is None else file.read_fault
+    file = file._replace(header_record=header, read_fault=fault)
+    first_record_no = 1
+    for records in chain([first or next(filled, [])], filled):
+        yield file._replace(first_record_no=first_record_no, records=records)
+        first_record_no += len(records)
+
+
+def unchecked_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+    """A member's bytes whatever its checksum says. Damage raises only after all bytes before it."""
+    unchecked, done = copy.copy(member), 0
+    del unchecked.CRC
+    try:
+        content = archive.open(unchecked)
+        while piece := content.read1(_SMALL_PIECE):
+            done += len(piece)
+            yield piece
+    except zlib.error:
+        # The piece that holds the damage is lost whole, so it is read again byte by byte.
+        content = archive.open(unchecked)
+        content.MIN_READ_SIZE = 1
+        while done:
+            done -= len(content.read1(min(done, _SMALL_PIECE)))
+        while piece := content.read1(1):
+            yield piece
+
+
+def _whole_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[Block]:
+    """Each block waits for the next, so that a fault can take the place of the last."""
+    records = record_lists(lambda: text_chunks(pieces(archive.open(member)), "utf-8"))
+    blocks, waiting = as_blocks(records, Block(member.filename, "utf-8")), Block()
+    try:
+        waiting = next(blocks)
+        for block in blocks:
+            yield waiting
+            waiting = block
+    except ZIP_ERRORS as error:
+        fault = Block(read_fault="not_zip")
+        if isinstance(error, UnicodeError) and _is_intact(archive, member):
+            fault = Block(member.filename, read_fault="bad_encoding")
+        waiting = fault._replace(first_record_no=waiting.first_record_no)
+    yield waiting
+
+
+def _member_start(archive: zipfile.ZipFile, member: zipfile.ZipInfo, count: int) -> Iterator[Block]:
+    def text() -> Iterator[str]:
+        return text_chunks(unchecked_member(archive, member), "utf-8", "surrogateescape")
+
+    try:
+        records = list(islice(chain.from_iterable(record_lists(text)), count + 1))
+    except ZIP_ERRORS:
+        return iter([Block(read_fault="not_zip")])
+    if any(map(_UNDECODED_BYTE.search, records)):
+        return iter([Block(member.filename, read_fault="bad_encoding")])
+    return as_blocks([records], Block(member.filename, "utf-8"))
+
+
+def _can_be_checked(member: zipfile.ZipInfo) -> bool:
+    return not member.flag_bits & _ENCRYPTED_FLAG and member.compress_type in _ZIP_METHODS
+
+
+def _is_intact(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
+    try:
+        deque(pieces(archive.open(member)), maxlen=0)
+    except ZIP_ERRORS:
+        return False
+    return True
+
+
+def _lines(chunk: str) -> list[str]:
+    return (chunk if chunk.endswith("\n") else chunk + "\r\n").split("\n")[:-1]
+
+
+def _has_odd_quotes(line: str) -> bool:
+    return line.count('"') % 2 == 1
+
+
 def _join_quoted(lines: Iterable[str], held: list[str]) -> Iterator[str]:
     """Join the lines that a quoted field spans; ``held`` keeps those of an unfinished one."""
     for line in lines:
-        odd_quotes = '"' in line and line.count('"') % 2
+        odd_quotes = '"' in line and _has_odd_quotes(line)
         if held and odd_quotes:
             yield "\n".join([*held, line])
             held.clear()
@@ -155,13 +262,3 @@ def _join_quoted(lines: Iterable[str], held: list[str]) -> Iterator[str]:
 
 def _records(lines: Iterable[str]) -> list[str]:
     return [record for line in lines if (record := line.removesuffix("\r"))]
-
-
-def _blocks(record_lists: Iterable[list[str]], file: Block) -> Iterator[Block]:
-    filled = filter(None, record_lists)
-    header, *first = next(filled, [None])
-    file = file._replace(header_record=header, read_fault="empty" if header is None else None)
-    first_record_no = 1
-    for records in chain([first or next(filled, [])], filled):
-        yield file._replace(first_record_no=first_record_no, records=records)
-        first_record_no += len(records)

@@ -1,82 +1,146 @@
 """Unpacking what is left of an archive that was cut short, misnamed or wrongly encoded."""
 
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from itertools import islice
-from typing import BinaryIO
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
-from quaybook.sources.unpack import Block, detect_encoding, intact_archive, text_blocks, text_chunks
+from quaybook.sources import unpack
+from quaybook.sources.unpack import ZIP_ERRORS, Block
 
-# The start of a ZIP member: signature, method, stored size, and the lengths of name and extra data.
-_MEMBER_HEADER = "<4s4xH8xL4xHH"
+CUT_SHORT = "cut_short"
+
+# The start of a ZIP member: signature, flags, method, stored size, lengths of name and extra data.
+_MEMBER_HEADER = "<6xHH8xL4xHH"
 _MEMBER_HEADER_SIZE = struct.calcsize(_MEMBER_HEADER)
 _MEMBER_SIGNATURE = b"PK\x03\x04"
-_CHUNK_SIZE = 4096
-_LINES_PER_BLOCK = 10_000
+# A member that was written as a stream has this flag and no size, and this signature follows it.
+_STREAMED_FLAG = 8
+_TRAILER_SIGNATURE = b"PK\x07\x08"
+_PIECE_SIZE = 4096
+_UNDECODED_LINE = re.compile("(?m)^.*?[\udc80-\udcff].*")
 
 
-def damaged_archive_blocks(file: BinaryIO) -> Iterator[Block]:
-    """The blocks of the whole lines in the first member with ``.csv`` anywhere in its name."""
-    archive = intact_archive(file)
-    return text_blocks(_intact_text(archive) if archive else _decoded(_cut_lines(file)), Block())
+class _Member(NamedTuple):
+    """A member's name, and a reader of its bytes that raises where they break off."""
 
+    name: str
+    read: Callable[[], Iterator[bytes]]
 
-def _intact_text(archive: zipfile.ZipFile) -> Iterable[str]:
-    member = next((m for m in archive.infolist() if ".csv" in m.filename.lower()), None)
-    if member is None:
-        return ()
-    content = archive.open(member)
-    encoding = detect_encoding(content)
-    return _decoded(content) if encoding == "latin-1" else text_chunks(content, encoding)
 
+def damaged_archive_blocks(file: BinaryIO) -> Iterator[Block]:
+    """The whole records that are left of the first member that ends in ``.csv``, or else holds it.
 
-def _decoded(lines: Iterable[bytes]) -> Iterator[str]:
-    """Decode line by line, since a file that was appended to may mix two encodings."""
-    decoded = map(_decoded_line, lines)
-    while chunk := "".join(islice(decoded, _LINES_PER_BLOCK)):
-        yield chunk
+    Checksums are ignored and the encoding is detected. If the member breaks off, every block has
+    the ``read_fault`` ``CUT_SHORT``, and the record in which that happens is left out.
+    """
+    members = [each for each in _members(file) if ".csv" in each.name.lower()]
+    member = min(members, key=lambda each: not each.name.lower().endswith(".csv"), default=None)
+    if member is None:
+        return iter([Block(read_fault="no_csv")])
 
+    fault = CUT_SHORT
+    with suppress(*ZIP_ERRORS):
+        deque(member.read(), maxlen=0)
+        fault = None
+    encoding = unpack.encoding_of(_until_damage(member.read()), is_whole=fault is None)
+    records = unpack.record_lists(lambda: _decoded(_in_blocks(member.read()), encoding))
+    return unpack.as_blocks(_until_damage(records), Block(member.name, encoding, fault))
 
-def _decoded_line(line: bytes) -> str:
-    try:
-        return line.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return line.decode("latin-1")
+
+def _until_damage(items: Iterator) -> Iterator:
+    with suppress(*ZIP_ERRORS):
+        yield from filter(None, items)
 
 
-def _cut_lines(file: BinaryIO) -> Iterator[bytes]:
-    """The lines that have their end; the last one may have lost digits."""
-    unfinished = b""
-    for chunk in _cut_member(file):
-        *lines, unfinished = (unfinished + chunk).split(b"\n")
-        yield from (line + b"\n" for line in lines)
+def _in_blocks(content: Iterable[bytes]) -> Iterator[bytes]:
+    """Small pieces joined to the size of a block. Those before an error still come out."""
+    block = bytearray()
+    try:
+        for piece in content:
+            block += piece
+            if len(block) >= unpack.BLOCK_SIZE:
+                yield bytes(block)
+                block.clear()
+    except ZIP_ERRORS:
+        yield bytes(block)
+        raise
+    yield bytes(block)
 
 
-def _cut_member(file: BinaryIO) -> Iterable[bytes]:
-    """Walk the members from the front, because the directory at a ZIP's end is lost first."""
-    file.seek(0)
-    while len(header := file.read(_MEMBER_HEADER_SIZE)) == _MEMBER_HEADER_SIZE:
-        signature, method, size, name_length, extra_length = struct.unpack(_MEMBER_HEADER, header)
-        if signature != _MEMBER_SIGNATURE:
-            break
-        name = file.read(name_length + extra_length)[:name_length]
-        if b".csv" in name.lower():
-            return _stored(file, size) if method == zipfile.ZIP_STORED else _inflated(file)
-        file.seek(file.tell() + size)
-    return ()
+def _decoded(content: Iterable[bytes], encoding: str) -> Iterator[str]:
+    """Latin-1 is chosen line by line, since a file that was appended to may mix it with UTF-8."""
+    if encoding != "latin-1":
+        return unpack.text_chunks(content, encoding)
 
+    def as_latin(line: re.Match) -> str:
+        return line[0].encode("utf-8", "surrogateescape").decode("latin-1")
 
-def _stored(file: BinaryIO, size: int) -> Iterator[bytes]:
-    while chunk := file.read(min(size, _CHUNK_SIZE)):
-        size -= len(chunk)
-        yield chunk
+    chunks = unpack.text_chunks(content, "utf-8", "surrogateescape")
+    return (_UNDECODED_LINE.sub(as_latin, chunk) for chunk in chunks)
 
 
-def _inflated(file: BinaryIO) -> Iterator[bytes]:
+def _members(file: BinaryIO) -> Iterable[_Member]:
+    try:
+        archive = zipfile.ZipFile(file)
+    except ZIP_ERRORS:
+        return _members_by_signature(file)
+    read = partial(unpack.unchecked_member, archive)
+    return [_Member(each.filename, partial(read, each)) for each in archive.infolist()]
+
+
+def _members_by_signature(file: BinaryIO) -> Iterator[_Member]:
+    """Search for the members from the front, because the directory at a ZIP's end is lost first."""
+    position = 0
+    while (position := _find(file, _MEMBER_SIGNATURE, position)) is not None:
+        file.seek(position)
+        if len(header := file.read(_MEMBER_HEADER_SIZE)) < _MEMBER_HEADER_SIZE:
+            return
+        flags, method, size, name_length, extra_length = struct.unpack(_MEMBER_HEADER, header)
+        name = file.read(name_length).decode(errors="replace")
+        start = position + _MEMBER_HEADER_SIZE + name_length + extra_length
+        position = start + size
+        if method == zipfile.ZIP_STORED:
+            end = _find(file, _TRAILER_SIGNATURE, start) if flags & _STREAMED_FLAG else position
+            yield _Member(name, partial(_stored, file, start, end))
+        else:
+            yield _Member(name, partial(_inflated, file, start))
+
+
+def _find(file: BinaryIO, signature: bytes, position: int) -> int | None:
+    tail = b""
+    for piece in unpack.pieces(file, position):
+        if (at := (tail + piece).find(signature)) >= 0:
+            return position - len(tail) + at
+        position, tail = position + len(piece), (tail + piece)[1 - len(signature) :]
+    return None
+
+
+def _stored(file: BinaryIO, position: int, end: int | None) -> Iterator[bytes]:
+    for piece in unpack.pieces(file, position):
+        if end is not None and position + len(piece) >= end:
+            yield piece[: end - position]
+            return
+        position += len(piece)
+        yield piece
+    raise EOFError
+
+
+def _inflated(file: BinaryIO, position: int) -> Iterator[bytes]:
     inflater = zlib.decompressobj(-zlib.MAX_WBITS)
-    with suppress(zlib.error):
-        while not inflater.eof and (chunk := file.read(_CHUNK_SIZE)):
-            yield inflater.decompress(chunk)
+    for block in unpack.pieces(file, position):
+        for start in range(0, len(block), _PIECE_SIZE):
+            piece, before = block[start : start + _PIECE_SIZE], inflater.copy()
+            try:
+                yield inflater.decompress(piece)
+            except zlib.error:
+                yield from (before.decompress(bytes([byte])) for byte in piece)
+                raise
+            if inflater.eof:
+                return
+    raise EOFError

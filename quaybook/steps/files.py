@@ -8,13 +8,13 @@ from quaybook.functions.headers import label_column_no, year_columns
 from quaybook.plans.archives import PREVIEW_RECORDS, archive_cells, raw_ledger
 from quaybook.sources.archives import all_archives, current_extracts
 from quaybook.sources.deliveries import as_table
-from quaybook.sources.exports import crosstab_files, export_blocks, export_headers
+from quaybook.sources.exports import crosstab_files, export_blocks, export_encodings, export_headers
 from quaybook.sources.tables import read_table
 
 
 def file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding of each export."""
-    return export_headers(_exports(spark, data_dir)).select("file_id", "encoding")
+    return export_encodings(_exports(spark, data_dir))
 
 
 def header_separators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,12 @@ FOREIGN = Origin(
 )
 ORIGINS = (DOMESTIC, FOREIGN)
 
+# What the name of any file about foreign vessels holds.
+FOREIGN_WORD = "utenland"
+
+# Date notations beyond the standard ones that turn up in unchecked files, as Spark patterns.
+FURTHER_DATE_FORMATS = ("yyyy/M/d", "d/M/yyyy", "yyyyMMdd")
+
 # File name of a yearly ledger extract.
 EXTRACT_NAME = "fangstdata_{year}.csv.zip"
 

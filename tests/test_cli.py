@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 from quaybook import cli
-from tests.support.build import data_folder, delivery, extract, line, sheet_row
+from tests.support.build import data_folder, delivery, extract, line, sheet_row, write_table
+
+SLASH_DATED = extract(1, 2024, "0;2024/05/15;7;1")
+COLON_SEPARATED = delivery(1, "landings_og_art.csv", "m:2024\nmai:7")
 
 COMMANDS = [
     ("monthly", "landing_lines", ["--date-format", "yyyy-M-d"], "monthly"),
@@ -19,6 +22,7 @@ COMMANDS = [
     ("crosstabs", "export_files", ["domestic"], "domestic"),
     ("publish", "export_files", [], "landings_foreign_monthly.csv"),
     ("loose", "export_files", [], "loose_monthly"),
+    ("inbox", "export_files", ["--no-sniff", "--further-date-formats", "d/M/yyyy"], "inbox_monthly"),
     ("cells", "export_files", ["--sniff"], "cells"),
     ("upsert", "landing_lines", [], "current_lines"),
     ("merge", "landing_lines", [], "totals"),
@@ -61,3 +65,23 @@ def test_salvage_takes_both_kinds_of_delivery(folder, output):
     archives, exports = f"{folder}/extract_archives.parquet", f"{folder}/export_files.parquet"
     cli.main(["salvage", archives, output, exports])
     assert Path(output, "salvaged").exists() and Path(output, "salvaged_rejected").exists()
+
+
+@pytest.mark.parametrize(
+    "command, file, option, written",
+    [
+        (["year", "2024"], SLASH_DATED, ["--date-format", "yyyy/M/d"], "monthly_2024"),
+        (["backfill"], SLASH_DATED, ["--date-format", "yyyy/M/d"], "monthly"),
+        (["publish"], COLON_SEPARATED, ["--sniff"], "landings_no_monthly.parquet"),
+    ],
+    ids=["year", "backfill", "publish"],
+)
+def test_other_notations_are_read_on_request_only(
+    spark, tmp_path, output, command, file, option, written
+):
+    table = "export_files" if file is COLON_SEPARATED else "extract_archives"
+    source = str(write_table(tmp_path, table, [file]))
+    for options, expected in (([], []), (option, [(2024, 5, 7.0)])):
+        cli.main([command[0], source, output, *command[1:], *options])
+        stored = spark.read.schema("year int, month int, rundvekt_tonn double")
+        assert [row[:3] for row in stored.parquet(f"{output}/{written}").collect()] == expected

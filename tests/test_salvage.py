@@ -5,8 +5,8 @@ import zipfile
 import pytest
 
 from quaybook.plans.salvage import salvage
-from tests.support.build import delivery, frame, zipped
-from tests.support.compare import tuples
+from tests.support.build import delivery, frame, zipped, zipped_as_stream
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain import groups
 
 HEADER = "Dokumenttype;Merknad;Landingsdato;Rundvekt;Førstehandsverdi\n"
@@ -19,6 +19,14 @@ ARCHIVES = {
     "sound": zipped({"a.csv": LEDGER}),
     "cut": zipped({"notes.txt": "read me", "a.csv": LEDGER})[:1500],
     "cut stored": zipped({"a.csv": LEDGER}, zipfile.ZIP_STORED)[:1500],
+    "cut stream": zipped_as_stream({"notes.txt": "read me", "a.csv": LEDGER})[:1500],
+    "cut stored stream": zipped_as_stream({"b": "c", "a.csv": LEDGER}, zipfile.ZIP_STORED)[:1500],
+    "cut utf-16": zipped({"a.csv": LEDGER.encode("utf-16")}, zipfile.ZIP_STORED)[:3000],
+    "no directory": zipped_as_stream({"a.csv.md5": "0f", "a.csv": LEDGER.encode("utf-16")})[:-60],
+    "checksum first": zipped({"a.csv.md5": "0f", "a.csv": "Uttrekk\n" + LEDGER}),
+    "all too long": zipped({"a.csv": HEADER + BODY.replace("\n", ";extra\n")}),
+    "all shifted": zipped({"a.csv": HEADER + BODY.replace("på ", "på;")}),
+    "colons": zipped({"a.csv": LEDGER.replace(";", ":").replace("-", "/")}),
     "misnamed": zipped({"a.csv.txt": LEDGER}),
     "latin": zipped({"a.csv": LEDGER.encode("latin-1")}),
     "utf-16": zipped({"a.csv": LEDGER.encode("utf-16")}),
@@ -26,7 +34,7 @@ ARCHIVES = {
     "titled": zipped({"a.csv": "Uttrekk 2024, foreløpig\n\n" + LEDGER}),
     "respelt": zipped({"a.csv": LEDGER.replace("Rundvekt", "Rund vekt")}),
     "renamed date": zipped({"a.csv": LEDGER.replace("Landingsdato", "Dag")}),
-    "junk": zipped({"a.csv": LEDGER + "0;;2024-03-15;ca 5;1\n1;;2024-03-15;5;1\n"}),
+    "junk": zipped({"a.csv": LEDGER + "0;;2024-03-15;ca 5;1\n1;;2024-03-15;5;1\n0;;?;5;1"}),
     "shifted": zipped({"a.csv": LEDGER + "0;på;kai;1.4.2024;7;8\n0;kai;1.5.2024;7;8;extra\n"}),
     "no code": zipped({"a.csv": LEDGER.replace("Dokumenttype", "Slag")}),
     "web page": b"<html>busy</html>",
@@ -49,14 +57,14 @@ def salvaged(spark, tmp_path_factory):
         for n, (name, text) in enumerate(CROSSTABS.items())
     ]
     exports.append(delivery(99, "sedler_utenland.csv", "Title\ndate,qty_kg\n1.1.2024,3"))
+    output = str(tmp_path_factory.mktemp("salvage"))
     rows, rejected = salvage(
-        frame(spark, "extract_archives", archives),
-        frame(spark, "export_files", exports),
-        str(tmp_path_factory.mktemp("salvage")),
+        frame(spark, "extract_archives", archives), frame(spark, "export_files", exports), output
     )
+    dropped = spark.read.parquet(f"{output}/salvaged_dropped")
     columns = ["file_path", "repairs", "year", "month", "rundvekt_tonn", "forstehandsverdi_nok"]
     found = groups(tuples(rows.orderBy("record_no", "year").select(columns)), lambda row: row[0])
-    return found, dict(tuples(rejected.select("file_path", "fault")))
+    return found, dict(tuples(rejected.select("file_path", "fault"))), dropped
 
 
 def recovered(salvaged, path):
@@ -66,7 +74,13 @@ def recovered(salvaged, path):
 @pytest.mark.parametrize(
     "name, repairs",
     [
-        *((name, "") for name in ("misnamed", "latin", "utf-16", "mixed", "junk")),
+        *((name, "encoding_guessed") for name in ("latin", "utf-16", "mixed")),
+        *((name, "fields_realigned") for name in ("all too long", "all shifted")),
+        ("junk", ""),
+        ("misnamed", "member_guessed"),
+        ("no directory", "zip_checks_ignored,encoding_guessed"),
+        ("checksum first", "title_lines_skipped"),
+        ("colons", "separator_guessed,date_notation_guessed"),
         ("titled", "title_lines_skipped"),
         ("respelt", "header_respelt"),
         ("renamed date", "date_column_guessed"),
@@ -76,11 +90,12 @@ def test_all_sales_of_a_damaged_archive_come_back(salvaged, name, repairs):
     assert recovered(salvaged, name) == [(repairs, *sale) for sale in SALES]
 
 
-@pytest.mark.parametrize("name", ["cut", "cut stored"])
+@pytest.mark.parametrize("name", [name for name in ARCHIVES if name.startswith("cut")])
 def test_a_cut_archive_gives_its_whole_records_only(salvaged, name):
     found = recovered(salvaged, name)
     assert 30 < len(found) < COUNT
-    assert found == [("", *sale) for sale in SALES[: len(found)]]
+    repairs = "cut_end_dropped" + ",encoding_guessed" * name.endswith("utf-16")
+    assert found == [(repairs, *sale) for sale in SALES[: len(found)]]
 
 
 def test_shifted_and_trailing_fields_are_realigned(salvaged):
@@ -111,3 +126,16 @@ def test_a_loose_ledger_is_bound_by_the_aliases_of_its_origin(salvaged):
 def test_sound_files_are_left_alone_and_hopeless_ones_reported(salvaged):
     assert not recovered(salvaged, "sound") + recovered(salvaged, "sound/landings_og_art.csv")
     assert salvaged[1] == {"no code": "missing_column", "web page": "not_zip"}
+
+
+def test_every_dropped_record_is_reported_with_its_reason(salvaged):
+    assert_same_rows(
+        salvaged[2].select("file_path", "record_no", "reason"),
+        [
+            ("junk", COUNT + 1, "bad_number"),
+            ("junk", COUNT + 3, "bad_date"),
+            ("junk/landings_og_art.csv", 2, "bad_number"),
+            ("in doubt/landings_og_art.csv", 2, "surplus_field"),
+            *(("no code", number + 1, "missing_column") for number in range(COUNT)),
+        ],
+    )

@@ -1,20 +1,31 @@
 """The plans have the shapes that hold at scale, and hot keys do not end up in one task."""
 
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from quaybook.audits import archives as archive_audits
 from quaybook.audits.lines import audit_sample_by_month
 from quaybook.catalog import table_jobs
-from quaybook.operators.joins import look_up
+from quaybook.maintenance import corrections, editions
+from quaybook.operators import joins
+from quaybook.operators.joins import join_few, look_up
 from quaybook.operators.ledger import current_rows
 from quaybook.plans.crosstabs import sheet_months
 from quaybook.plans.ledger import monthly_table
 from quaybook.reports.vessels import fleet_monthly, top_vessels_by_species
 from quaybook.sources.archives import archive_records, current_extracts
-from quaybook.sources.tables import read_ledger, read_sheets, read_table
-from tests.support.compare import assert_same_rows, stated_result
+from quaybook.sources.deliveries import current_deliveries
+from quaybook.sources.exports import export_blocks
+from quaybook.sources.tables import bind_sheets, read_ledger, read_sheets, read_table
+from quaybook.streaming.ledger import CorrectedMonthlyStream, FirstCopiesStream
+from quaybook.streaming.notes import UnsettledNotesStream
+from tests.support.build import delivery, extract, frame, line, sheet_row, write_table
+from tests.support.compare import assert_same_rows, stated_result, tuples
+from tests.support.meters import rows_read, shuffled_columns
 
 
 def plan_of(table) -> str:
@@ -39,11 +50,10 @@ def test_reshaping_sheets_shuffles_only_to_sort(spark, data_dir):
     assert shuffles(sheet_months(read_sheets(spark, data_dir)).rows) == ["rangepartitioning"]
 
 
-def test_archives_are_unpacked_once_and_where_they_lie(spark, data_dir, capsys):
+def test_archives_are_unpacked_once_and_where_they_lie(spark, data_dir):
     records = archive_records(current_extracts(read_table(spark, data_dir, "extract_archives")))
     assert plan_of(records).count("MapInArrow") == 1
-    records.explain("formatted")
-    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    shuffled = shuffled_columns(records)
     assert any("records#" in columns for columns in shuffled)
     assert not any("file_bytes" in columns for columns in shuffled)
 
@@ -91,3 +101,98 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, set
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, data_dir, name):
     job = table_jobs()[name]
     assert_same_rows(job(spark, data_dir), stated_result(job, data_dir))
+
+
+def test_the_quarantine_reads_no_remarks(spark, data_dir):
+    rejected = monthly_table(read_table(spark, data_dir, "landing_lines")).rejected
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(rejected))
+    assert "document_id" in scanned and "remark" not in scanned and scanned.count(",") == 7
+
+
+def test_salts_grow_with_the_size_of_a_key(spark, setting):
+    setting("spark.sql.shuffle.partitions", 200)
+    number = F.col("id")
+    key = F.when(number < 3_000, -1).when(number < 33_000, -2).otherwise(number)
+    salts = joins._hot_keys(spark.range(300_000), key)
+    assert salts.keys() == {-1, -2}
+    assert salts == pytest.approx({-1: 3_000 / 250, -2: 30_000 / 250}, rel=0.4)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.usefixtures("as_if_large")
+def test_a_join_through_a_bloom_filter_equals_a_plain_one(spark, how):
+    key = F.nullif(F.col("id") % 2_500, F.lit(7))
+    rows = spark.range(5_000).select(key.alias("key"), F.col("id").alias("words"))
+    table = spark.range(0, 3_000, 7).select(F.col("id").cast("int").alias("key"), "id")
+    assert_same_rows(join_few(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def stored_deliveries(spark, folder, rows):
+    for part in range(4):
+        path = write_table(folder, "extract_archives", rows[part::4], f"part{part}")
+    return spark.read.parquet(str(path))
+
+
+def stays_in_its_task(files, step):
+    """For each row that ``step`` keeps, its path and whether it is still where it was read."""
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    kept = step(files.withColumn("read_by", task("file_bytes")))
+    return tuples(kept.select("file_path", F.col("read_by") == task("file_path")))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_choosing_current_deliveries_shuffles_next_to_no_contents(spark, tmp_path):
+    rows = [delivery(n, f"once {n}" if n < 300 else f"again {n % 20}", b"x") for n in range(400)]
+    files = stored_deliveries(spark, tmp_path, rows)
+    current = stays_in_its_task(files, lambda files: current_deliveries(files, "archive_id"))
+    assert len(current) == len(dict(current)) == 320
+    assert sum(not stays for _, stays in current) <= 6
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_deliveries_of_one_path_are_unpacked_by_several_tasks(spark, tmp_path, monkeypatch):
+    unpacked, unpack = [], archive_audits.archive_records
+    monkeypatch.setattr(archive_audits, "archive_records", lambda a: unpacked.append(a) or unpack(a))
+    rows = [extract(number, 2024, f"0;2024-01-15;{number};1") for number in range(40)]
+    assert archive_audits.redelivery_changes(stored_deliveries(spark, tmp_path, rows)).count() == 39
+    assert unpacked[0].select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_join_gathers_the_blocks_of_a_file_with_a_sniffed_separator(spark):
+    blocks = export_blocks(frame(spark, "export_files", [delivery(1, "a", "a:b\n1:2")]), sniff=True)
+    assert sum("records#" in columns for columns in shuffled_columns(blocks)) == 1
+    assert tuples(blocks.select("separator")) == [(":",)]
+
+
+@pytest.mark.parametrize(
+    "merge", [corrections.upsert_extracts, corrections.merge_monthly_loads, editions.merge_editions]
+)
+def test_a_merge_reads_its_input_once(spark, output, merge):
+    years, passed = (2023, 2024), spark.sparkContext.accumulator(0)
+    if merge is editions.merge_editions:
+        sheets = [sheet_row(year, 1, "mai", published_at=datetime(year, 1, 1)) for year in years]
+        rows = bind_sheets(frame(spark, "crosstab_rows", sheets))
+    else:
+        rows = frame(spark, "landing_lines", [line(year, extract_year=year) for year in years])
+    merge(rows.filter(F.udf(lambda _: passed.add(1) is None, "boolean")("receiver_id")), output)
+    assert passed.value == len(years)
+
+
+@pytest.mark.parametrize("job", [FirstCopiesStream, CorrectedMonthlyStream, UnsettledNotesStream])
+def test_a_batch_with_one_very_old_row_does_not_read_the_history(spark, tmp_path, output, job):
+    size, counts = 20_000, []
+
+    def row(number: int, **changes) -> dict:
+        day = date(2020, 1, 1) + timedelta(number * 30 // size)
+        received = {"received_at": datetime(day.year, day.month, day.day), **changes}
+        landing = {"landingsdato": day.isoformat(), "vessel_id": number // 2}
+        return line(number, dokumenttype=str(number % 2), **landing, **received)
+
+    for batch in range(10):
+        rows = [row(number) for number in range(batch * size, (batch + 1) * size)]
+        rows.append(row(batch, version_no=1, received_at=rows[-1]["received_at"]))
+        source = str(write_table(tmp_path, "landing_lines", rows, f"part{batch}"))
+        counts.append(rows_read(spark, lambda: job(spark, output).run(source)))
+    assert counts[2] >= size
+    assert counts[-1] - counts[2] < size / 2

@@ -67,7 +67,10 @@ def test_unreadable_files_are_reported_and_the_others_read(spark):
 
 
 @pytest.mark.parametrize("largest_inline", [10, 10_000])
-def test_a_folder_gives_nested_empty_and_oversized_files(spark, tmp_path, largest_inline):
+def test_a_folder_gives_nested_empty_and_oversized_files(
+    spark, tmp_path, monkeypatch, largest_inline
+):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("paths in Python"))
     folder = tmp_path / "kontor på 100% ø"
     folder.mkdir()
     (folder / "a.zip").write_bytes(zipped({"a.csv": "x\n1"}))
@@ -178,6 +181,16 @@ def test_native_reading_pads_short_records_and_stops_at_long_ones(spark, tmp_pat
         read_delimited(spark, str(tmp_path / "b.csv"), multi_line=multi_line).select("a").collect()
 
 
+@pytest.mark.parametrize("other", [";2024;2023", ";2023;2024;2025"])
+def test_files_with_a_blank_header_name_must_still_share_their_header(spark, tmp_path, other):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(";2023;2024\nmai;1;2\n")
+    assert_same_rows(read_delimited(spark, str(tmp_path)), [("mai", "1", "2")] * 2)
+    (tmp_path / "b.csv").write_text(f"{other}\nmai;2;1\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_delimited(spark, str(tmp_path))
+
+
 def test_types_are_inferred_from_all_cells(spark):
     table = cast_inferred_types(text_frame(spark, "i;d;b;s;e\n 1;1;TRUE;1;NA\nNA;2.5e1;false;1,5;"))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]

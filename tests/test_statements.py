@@ -4,7 +4,7 @@ import pytest
 
 from quaybook.catalog import table_jobs
 from quaybook.statements import has_statement
-from tests.support.compare import assert_same_rows, stated_result
+from tests.support.compare import assert_same_rows, stated_result, tuples
 
 STATED = {name: job for name, job in table_jobs().items() if has_statement(job)}
 
@@ -12,3 +12,8 @@ STATED = {name: job for name, job in table_jobs().items() if has_statement(job)}
 @pytest.mark.parametrize("job", STATED.values(), ids=STATED)
 def test_job_equals_its_statement(spark, data_dir, job):
     assert_same_rows(job(spark, data_dir), stated_result(job, data_dir))
+
+
+def test_the_ordered_months_come_in_calendar_order(spark, data_dir):
+    months = [row[:2] for row in tuples(STATED["ordered_months"](spark, data_dir))]
+    assert len(months) > 12 and months == sorted(months)
