@@ -1,6 +1,9 @@
 """Single sales lines that deserve a look: odd prices and a random sample."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import ratio
@@ -14,19 +17,25 @@ from quaybook.sources.tables import read_ledger
 
 
 def price_outliers(ledger: DataFrame, factor: float = 4, smallest_group: int = 5) -> DataFrame:
-    """Current sales lines priced over ``factor`` times off their species' median of the year."""
-    group = ["species_code", "year"]
+    """Current sales lines priced over ``factor`` times off their species' median of the year.
+
+    A price exactly on a limit is not flagged, however its quotient happens to be rounded.
+    """
+    group, amounts = ["species_code", "year"], F.struct("weight", "value")
+    price = ratio(F.col("value"), F.col("weight")).alias("unit_price")
     prices = staged(
         current_sales_lines(ledger, "species_code")
         .filter(is_priced() & F.col("species_code").isNotNull())
-        .select(*LINE_KEY, *group, ratio(F.col("value"), F.col("weight")).alias("unit_price"))
+        .select(*LINE_KEY, *group, price, "weight", "value")
     )
-    medians = exact_medians(prices, group, "unit_price").filter(F.col("count") >= smallest_group)
-    price, median = F.col("unit_price"), F.col("median")
-    direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
+    medians = exact_medians(prices, group, "unit_price", details=amounts)
+    medians = medians.filter(F.col("count") >= smallest_group)
+    times = Fraction(str(factor))
+    direction = F.when(_excess(amounts, times) > 0, "high")
+    direction = direction.when(_excess(amounts, 1 / times) < 0, "low").alias("direction")
     return (
         look_up(prices, medians, group)
-        .select(*prices.columns, median.alias("median_price"), direction.alias("direction"))
+        .select(*LINE_KEY, *group, "unit_price", F.col("median").alias("median_price"), direction)
         .filter(F.col("direction").isNotNull())
     )
 
@@ -55,3 +64,24 @@ def sample_months(ledger: DataFrame, size: int = 25, seed: int = 0) -> DataFrame
 def audit_sample_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-five lines from each month of the ledger, to check against the original notes."""
     return sample_months(read_ledger(spark, data_dir))
+
+
+def _excess(line: Column, times: Fraction) -> Column:
+    """A number with the sign of the line's price less ``times`` its group's median.
+
+    Doubles decide unless the two nearly agree. Then the amounts of the line and of the middle lines
+    are cross-multiplied as whole millionths, and only if that needs over 38 digits is it a tie.
+    """
+
+    def product(constant: int, *amounts: Column) -> Column:
+        whole = [(amount * 1_000_000).cast("decimal(38,0)") for amount in amounts]
+        return reduce(F.try_multiply, whole, F.lit(constant))
+
+    one, other = F.col("lower"), F.col("upper")
+    price = product(2 * times.denominator, line["value"], one["weight"], other["weight"])
+    limit = F.try_add(
+        product(times.numerator, line["weight"], one["value"], other["weight"]),
+        product(times.numerator, line["weight"], other["value"], one["weight"]),
+    )
+    rough = F.col("unit_price") / F.col("median") / float(times) - 1
+    return F.when(F.abs(rough) > 1e-14, rough).otherwise(F.coalesce(price - limit, F.lit(0)))

@@ -4,8 +4,8 @@ WITH prices AS (
     WHERE weight > 0 AND value > 0 AND species_code IS NOT NULL
 )
 SELECT *, median(unit_price) OVER season AS median_price,
-    CASE WHEN unit_price > 4 * median_price THEN 'high'
-        WHEN unit_price < median_price / 4 THEN 'low' END AS direction
+    CASE WHEN unit_price / median_price > 4 + 1e-14 THEN 'high'
+        WHEN median_price / unit_price > 4 + 1e-14 THEN 'low' END AS direction
 FROM prices
 WINDOW season AS (PARTITION BY species_code, year)
 QUALIFY direction IS NOT NULL AND count(*) OVER season >= 5

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import look_up
@@ -12,7 +12,11 @@ _BANDS = 1024
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 1_000
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    accuracy: int = 1_000,
+    details: Column | None = None,
 ) -> DataFrame:
     """Per key, the exact ``median`` of the non-null ``value`` and the ``count`` of rows.
 
@@ -20,6 +24,8 @@ def exact_medians(
     whose rank error is guaranteed, first brackets the middle. A second pass clamps the values to
     that bracket and counts them, which leaves at most six in ``accuracy`` of them to be ordered,
     in bands. ``rows`` are read twice and their keys must not be null.
+
+    With ``details``, the columns ``lower`` and ``upper`` hold those of the two middle rows.
     """
     margin = 2 / accuracy
     brackets = rows.groupBy(*keys).agg(
@@ -31,13 +37,19 @@ def exact_medians(
     is_small = count <= 2 * accuracy
     clamped = F.when(is_small, F.col(value)).otherwise(F.least(F.greatest(value, low), high))
     band = F.when(is_small | (low == high), 0).otherwise(F.width_bucket(clamped, low, high, _BANDS))
+    own_details = F.min(F.when(clamped == F.col(value), details)).alias("details")
     tally = (
         look_up(rows, brackets, keys)
         .groupBy(*keys, "count", clamped.alias(value), band.alias("slice"))
-        .agg(F.count("*").alias("times"))
+        .agg(F.count("*").alias("times"), own_details)
     )
     ranked = aggregate_earlier(tally, "below", F.sum, F.col("times"), keys, [value], F.col("slice"))
     reached = F.coalesce("below", F.lit(0)) + F.col("times")
-    lower = F.min(F.when(reached * 2 >= count, F.col(value)))
-    upper = F.min(F.when(reached * 2 > count, F.col(value)))
-    return ranked.groupBy(*keys, "count").agg(((lower + upper) / 2).alias("median"))
+    lower = F.min(F.when(reached * 2 >= count, F.struct(value, "details")))
+    upper = F.min(F.when(reached * 2 > count, F.struct(value, "details")))
+    medians = ranked.groupBy(*keys, "count").agg(
+        ((lower[value] + upper[value]) / 2).alias("median"),
+        lower["details"].alias("lower"),
+        upper["details"].alias("upper"),
+    )
+    return medians.drop("lower", "upper") if details is None else medians

@@ -2,9 +2,11 @@
 
 import pytest
 
+from quaybook.audits.lines import price_outliers
 from quaybook.operators.columns import MissingColumnError
+from quaybook.operators.ledger import bind_ledger
 from quaybook.plans.crosstabs import table_months
-from quaybook.plans.exports import export_table
+from quaybook.plans.exports import MOST_COLUMNS, export_table
 from quaybook.plans.ledger import (
     monthly_table,
     publish_species_crosstabs,
@@ -102,3 +104,37 @@ def test_published_crosstabs_read_back_as_crosstabs(spark, output):
     months = table_months(export_table(path)).select("year", "month", "rundvekt_tonn")
     assert months.count() == 2 * 12 * 2
     assert tuples(months.filter("rundvekt_tonn <> 0")) == [(2023, 5, 0.25), (2024, 1, 12345678.9)]
+
+
+def test_a_text_ledger_may_have_any_number_of_columns_but_needs_its_roles(spark, tmp_path, output):
+    source = tmp_path / "ledger.csv"
+    others = ";".join(f"c{number}" for number in range(MOST_COLUMNS + 1))
+    source.write_text(f"{LEDGER_HEADER};{others}\n0;2024-01-15;1;2")
+    assert tuples(roll_up_ledger(spark, str(source), output).rows) == [(2024, 1, 1.0, 2.0, 1)]
+    source.write_text(LEDGER_HEADER.replace("Rundvekt", "Vekt"))
+    with pytest.raises(MissingColumnError, match="No weight column in .*ledger.csv"):
+        roll_up_ledger(spark, str(source), output)
+
+
+def test_a_rerun_leaves_no_old_year_in_a_session_that_overwrites_partitions(spark, setting, output):
+    setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for year in (2023, 2024):
+        raw = frame(spark, "landing_lines", [line(1, extract_year=year)])
+        assert tuples(store_clean_lines(raw, output).rows.select("extract_year")) == [(year,)]
+
+
+def test_a_price_exactly_on_a_limit_is_no_outlier(spark):
+    usual = {
+        "quotient too low": [("0,3", "0,1")] * 5,
+        "quotient too high": [("2,1", "0,7")] * 5,
+        "two middles": [("0,2", "0,1"), ("2,8", "0,7")] * 3,
+    }
+    on_limits = [("12", "1"), ("0,075", "0,1")]
+    beyond = [("12000000000,000001", "1000000000"), ("749999999,999999", "1000000000")]
+    rows = [
+        line(number, line_no=at, species_code=species, forstehandsverdi=value, rundvekt=weight)
+        for number, (species, amounts) in enumerate(usual.items())
+        for at, (value, weight) in enumerate(beyond + on_limits + amounts)
+    ]
+    flagged = price_outliers(bind_ledger(frame(spark, "landing_lines", rows)))
+    assert_same_rows(flagged.select("line_no", "direction"), [(0, "high"), (1, "low")] * len(usual))
