@@ -1,4 +1,4 @@
-"""Lasting level shifts in the receivers' monthly series.
+"""Lasting level shifts and gaps in the receivers' monthly series.
 
 All windows here run over one receiver's monthly sums, which the calendar bounds.
 """
@@ -8,12 +8,14 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaybook.functions.dates import month_index
-from quaybook.functions.numbers import ratio
+from quaybook.functions.dates import month_index, year_and_month
+from quaybook.functions.numbers import ratio, strict_number
+from quaybook.models.gaps import SERIES, coverage_changes
 from quaybook.operators.crosstab import latest_figures
 from quaybook.operators.ledger import current_sales_lines
 from quaybook.operators.monthly import PERIOD
-from quaybook.sources.tables import read_ledger, read_sheets
+from quaybook.sinks.scratch import staged
+from quaybook.sources.tables import read_ledger, read_sheets, read_table
 
 KILOGRAMS_PER_TONNE = 1000
 
@@ -28,7 +30,8 @@ def receiver_series(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each receiver's monthly ``weight`` by ``source``, and the number of ``parts`` that it sums.
 
     Beside ``ledger`` and ``crosstab`` the sources include their quotient. Seasons and luck cancel
-    in it, so it shows a change of reporting even where landings are too uneven to show one.
+    in it, so it shows a change of reporting even where landings are too uneven to show one. Every
+    receiver that a source names also has a row without a month, so that none goes unmentioned.
     """
     keys = ["receiver_id", *PERIOD]
     lines = current_sales_lines(ledger, "receiver_id").filter(F.col("receiver_id").isNotNull())
@@ -43,26 +46,45 @@ def receiver_series(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
         )
         for source, (weight, parts) in sources.items()
     ]
+    named = ledger.select("receiver_id", F.lit("ledger").alias("source"))
+    named = named.union(sheets.select("receiver_id", F.lit("crosstab"))).dropna().distinct()
     return (
         lines.unionByName(figures, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.array(*series).alias("series"))
         .select(*keys, F.inline("series"))
+        .unionByName(named, allowMissingColumns=True)
+    )
+
+
+def scale_series(tickets: DataFrame) -> DataFrame:
+    """A ``receiver_series`` of the tickets of each receiver's own scales, with source ``scales``."""
+    day = F.col("weighed_on")
+    weight = F.when(day.isNotNull(), strict_number(F.col("rundvekt")))
+    return (
+        tickets.filter(F.col("receiver_id").isNotNull())
+        .withColumns({**year_and_month(day), "source": F.lit("scales"), "weight": weight})
+        .groupBy(*SERIES, *PERIOD)
+        .agg(F.sum("weight").cast("double").alias("weight"), F.count("weight").alias("parts"))
     )
 
 
 def find_breaks(
     series: DataFrame, least_factor: float = 2, least_score: float = 5, least_months: int = 8
 ) -> DataFrame:
-    """The months at which a ``receiver_series`` moves to another level and stays there.
+    """The months at which a ``receiver_series`` moves to another level, or falls silent.
 
     The year from each month on is compared with the year before it; each needs ``least_months``
     with a weight. A break changes both mean and median by ``least_factor``, so that a few wild
     months do not make one, by ``least_score`` standard errors, and by more than any month within a
-    year of it. A series without a break shows its nearest miss, with a false ``is_break``.
+    year of it.
 
     ``likely_cause`` is ``unit`` for a factor near a thousand, ``activity`` if the receiver's other
     source moves along, ``coverage`` if the number of lines or figures does, and else ``practice``.
+    The ``coverage_changes`` are breaks too, with the cause ``stopped``, ``resumed`` or ``started``.
+
+    Every series has a ``status``: ``break`` in a row for each; else ``none`` in one row that shows
+    its nearest miss; else, if it has too few months for any comparison, ``too_short``.
     """
     shift, is_break = F.col("shift"), F.col("is_break")
     strength = F.struct(F.abs(shift), "index")
@@ -72,16 +94,26 @@ def find_breaks(
         & (lasting_shift >= math.log(least_factor))
         & (F.col("score") >= least_score)
     )
-    ranking = _own_series().orderBy(is_break.desc(), F.desc("score"), "index")
-    findings = ["level_before", "level_after", "factor", "score", "is_break", "likely_cause"]
-    return (
+    series = staged(series)
+    shifts = (
         _year_on_year_shifts(series)
         .filter(F.least("months_before", "months_after") >= least_months)
         .withColumn("is_break", breaks)
         .withColumn("likely_cause", F.when(is_break, _likely_cause()))
+    )
+    gaps = coverage_changes(series.filter(F.col("source") != _QUOTIENT))
+    exists = (F.col("source") != _QUOTIENT) & F.col("month").isNull() | F.col("weight").isNotNull()
+    every = series.filter(exists).select(*SERIES).distinct().withColumn("is_break", F.lit(False))
+
+    ranking = _own_series().orderBy(is_break.desc(), F.desc("score"), *PERIOD)
+    status = F.when(is_break, "break").when(F.col("score").isNull(), "too_short").otherwise("none")
+    findings = ["level_before", "level_after", "factor", "score", "is_break", "likely_cause"]
+    return (
+        shifts.unionByName(gaps.withColumn("is_break", F.lit(True)), allowMissingColumns=True)
+        .unionByName(every, allowMissingColumns=True)
         .withColumn("place", F.row_number().over(ranking))
         .filter(is_break | (F.col("place") == 1))
-        .select("receiver_id", "source", *PERIOD, *findings)
+        .select(*SERIES, status.alias("status"), *PERIOD, *findings)
     )
 
 
@@ -90,6 +122,11 @@ def monthly_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_breaks(receiver_series(read_ledger(spark, data_dir), read_sheets(spark, data_dir)))
 
 
+def weighing_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaks in every receiver's series by its own scales."""
+    return find_breaks(scale_series(read_table(spark, data_dir, "weigh_tickets")))
+
+
 def _year_on_year_shifts(series: DataFrame) -> DataFrame:
     """Compare the years around each month, as logarithms less the series' seasonal pattern."""
     before, after = _months_around(-12, -1), _months_around(0, 11)
@@ -140,7 +177,7 @@ def _likely_cause() -> Column:
 
 
 def _own_series() -> WindowSpec:
-    return Window.partitionBy("receiver_id", "source")
+    return Window.partitionBy(*SERIES)
 
 
 def _months_around(first: int, last: int) -> WindowSpec:

@@ -15,7 +15,16 @@ from quaybook.operators.ledger import bind_ledger, sales_lines
 from quaybook.sources.tables import bind_sheets, read_ledger, read_sheets, read_table
 from quaybook.vocabulary import LEDGER_ALIASES, MONTH_NAMES
 from tests.support import plain
-from tests.support.build import YEARS, delivery, frame, line, read_rows, sheet_row, zipped
+from tests.support.build import (
+    YEARS,
+    data_folder,
+    delivery,
+    frame,
+    line,
+    read_rows,
+    sheet_row,
+    zipped,
+)
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -282,7 +291,10 @@ def test_a_change_to_kilograms_stands_out_in_the_sample_ledger(spark, large_dir,
     is_changed = series.receiver_id.isin(changed) & (series.source == "ledger")
     unit = F.when(is_changed & (series.year > 2021), 1000).otherwise(1)
     shifts = breaks.find_breaks(series.withColumn("weight", series.weight * unit))
-    found = tuples(shifts.filter("is_break").select("receiver_id", "source", "year", "month"))
+    rows = shifts.filter("is_break").collect()
+    found = [(row.receiver_id, row.source, row.year, row.month) for row in rows if row.factor]
+    # Sheets do begin and end in the sample, but no receiver's ledger falls silent.
+    assert sum(row.factor is None and row.source == "ledger" for row in rows) <= 2
     hits = set(found) & {(each, "ledger", 2022, 1) for each in changed}
     assert len(hits) >= 40
     assert len(found) <= 55
@@ -306,3 +318,47 @@ def test_the_quotient_shows_a_change_that_uneven_landings_hide(spark):
         found.filter("is_break").select("source", "year", "month", "factor", "likely_cause"),
         [("crosstab_per_ledger", 2022, 7, 3.0, "practice")],
     )
+
+
+def test_every_series_has_a_status_and_silence_is_a_break(spark, tmp_path):
+    reported = {
+        1: range(96),
+        2: range(60),
+        3: [*range(30), *range(42, 96)],
+        4: range(36, 96),
+        5: [at for at in range(96) if at % 12 < 8],
+        6: [3, 50],
+    }
+    lines = [
+        line(100 * receiver + at, receiver_id=receiver, landingsdato=f"1.{at % 12 + 1}.{year}")
+        for receiver, months in reported.items()
+        for at, year in ((at, 2018 + at // 12) for at in months)
+    ]
+    folder = data_folder(tmp_path, landing_lines=[*lines, line(1, receiver_id=7, dokumenttype="1")])
+    found = breaks.monthly_series_breaks(spark, folder)
+    month = F.when(F.col("is_break"), F.concat_ws("-", "year", "month"))
+    assert_same_rows(
+        found.select("receiver_id", "status", "likely_cause", month),
+        [
+            (2, "break", "stopped", "2023-1"),
+            (3, "break", "stopped", "2020-7"),
+            (3, "break", "resumed", "2021-7"),
+            (4, "break", "started", "2021-1"),
+            *((receiver, "none", None, None) for receiver in (1, 5)),
+            *((receiver, "too_short", None, None) for receiver in (6, 7)),
+        ],
+    )
+
+
+def test_every_receiver_with_tickets_is_judged_and_its_stops_are_real(spark, large_dir):
+    by_receiver = plain.groups(read_rows(large_dir, "weigh_tickets"), lambda row: row["receiver_id"])
+    found = breaks.weighing_series_breaks(spark, large_dir).collect()
+    assert {row.receiver_id for row in found} == by_receiver.keys() - {None}
+    assert {"unit", "stopped", "resumed", "started"} <= {row.likely_cause for row in found}
+    for stop in (row for row in found if row.likely_cause == "stopped"):
+        weights = [
+            plain.strict(row["rundvekt"]) or 0
+            for row in by_receiver[stop.receiver_id]
+            if (day := row["weighed_on"]) and (day.year, day.month) == (stop.year, stop.month)
+        ]
+        assert sum(weights) <= 0
