@@ -6,9 +6,9 @@ from quaybook.llm.words import mix
 
 # The flight stops at this many undecided units, whose outcomes the landing can all compare.
 LANDING_UNITS = 14
-# Down to this many units the flight makes many small moves at once, and then one wide move at a time.
+# Down to this many units a flight moves many triples at once, and from there all units together.
 _WIDE_UNITS = 300
-# No unit is too large to balance unless it exceeds the mean of the others this many times over.
+# The count is given up only for a unit that exceeds the mean size this many times over.
 _GIANT_MEANS = 2
 # In the landing, missing the count by one more unit costs as much as this share of a mean size.
 _COUNT_COST = 0.05
@@ -24,7 +24,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray
     numbers come from the units' 64-bit ``seeds``.
     """
     chances, sizes, draws = chances.astype(float), sizes.astype(float), seeds.astype(np.uint64)
-    undecided = np.argsort(-sizes, kind="stable")
+    undecided, giant = np.argsort(-sizes, kind="stable"), _GIANT_MEANS * sizes.mean()
     while len(undecided := undecided[chances[undecided] % 1 > 0]) > LANDING_UNITS:
         if len(undecided) > _WIDE_UNITS:
             moving = undecided[len(undecided) % 3 :].reshape(-1, 3)
@@ -32,7 +32,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray
             direction[~direction.any(axis=1)] = (1.0, -1.0, 0.0)
         else:
             moving = undecided[None]
-            direction = _settling_first(chances[undecided], sizes[undecided])[None]
+            direction = _settling_first(chances[undecided], sizes[undecided], giant)[None]
         own, leaders = chances[moving], moving[:, 0]
         ahead, back = _room(own, direction), _room(own, -direction)
         draws[leaders] = mix(draws[leaders] + np.uint64(1))
@@ -48,8 +48,8 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     if not len(undecided):
         return chances
     outcomes = (np.arange(1 << len(undecided))[:, None] >> np.arange(len(undecided))) & 1
-    changes, own = outcomes - chances[undecided], sizes[undecided]
-    cost = abs(changes @ own) / max(own.mean(), 1)
+    changes = outcomes - chances[undecided]
+    cost = abs(changes @ sizes[undecided]) / max(sizes.mean(), 1)
     cost += _COUNT_COST * np.floor(abs(changes.sum(axis=1)) + _TOLERANCE)
     best = np.flatnonzero(cost <= cost.min() + _TOLERANCE)
     landed = chances.copy()
@@ -57,15 +57,15 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
-def _settling_first(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _settling_first(chances: np.ndarray, sizes: np.ndarray, giant: float) -> np.ndarray:
     """A direction that moves the first unit, while all others make up for it by their freedom.
 
-    If it is too large for them to do so at an unchanged count, the size alone is kept.
+    If it is a ``giant`` for which they cannot do so at an unchanged count, the size alone is kept.
     """
     freedom, others = (chances * (1 - chances))[1:], sizes[1:]
     mean = freedom @ others / freedom.sum()
     excess, spread = sizes[0] - mean, freedom * (others - mean)
-    if mean > 0 and excess > max(_GIANT_MEANS * mean, abs(spread).sum()):
+    if sizes[0] > giant and excess > abs(spread).sum() and mean > 0:
         return np.append(1.0, -freedom * others * sizes[0] / (freedom @ others**2))
     if others.min() == others.max():
         return np.concatenate([[0.0, 1.0, -1.0], np.zeros(len(others) - 2)])
