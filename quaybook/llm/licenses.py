@@ -39,7 +39,7 @@ _RESERVED = "allrightsreserved"
 
 
 def common_licenses(spark: SparkSession) -> DataFrame:
-    """A catalogue for ``scan_licenses``: the ``license``, ``terms`` and ``text`` of each wording."""
+    """A catalogue for ``scan_licenses``: ``license``, ``terms`` and ``text`` of each wording."""
     rows = [
         {"license": name, "terms": known.terms, "text": text}
         for name, known in LICENSES.items()
@@ -94,7 +94,8 @@ def _known_digests(catalogue: DataFrame) -> DataFrame:
     return (
         units.filter(is_whole | is_telling)
         .groupBy(_digest())
-        .agg(F.collect_set(owner).alias("any"), F.collect_set(F.when(is_whole, owner)).alias("whole"))
+        .agg(F.collect_set(owner), F.collect_set(F.when(is_whole, owner)))
+        .toDF("digest", "any", "whole")
         .select("digest", F.inline(owners))
         .coalesce(1)
     )
@@ -112,7 +113,7 @@ def _canonical_units(rows: DataFrame, *keys: str) -> DataFrame:
     lines = F.regexp_replace(F.regexp_replace(lines, _LINE_LEAD, "\n"), _NOT_WORDING, "")
     rows = with_pinned_column(rows, "text", lines)
 
-    # On a line of its own "all rights reserved" is a notice; within a text it ends a copyright line.
+    # Standing alone, "all rights reserved" is a notice; within a text it ends a copyright line.
     body = F.replace(F.replace(text, F.lit(_RESERVED)), F.lit("\n\n"), F.lit(" "))
     rows = with_pinned_column(rows, "paragraphs", F.replace(body, F.lit("\n")))
     whole = F.when(F.trim("paragraphs") == "", F.replace(text, F.lit("\n")))

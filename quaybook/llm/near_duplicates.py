@@ -105,10 +105,9 @@ def _find_links(
     unsettled = _unsettled(_with_component(dealt.drop("text"), near_anchors))
     if unsettled.isEmpty():
         return links
-    visits = _visits(unsettled, block_bytes)
-    visits = join_few(suspects.select("doc_id", "text"), staged(visits), ["doc_id"])
-    tiles = visits.select("component", "text", F.inline("tiles"))
-    return links.union(_link_tiles(tiles, similarity))
+    visitors = join_few(suspects.select("doc_id", "text"), unsettled.select("doc_id"), ["doc_id"])
+    visits = join_stored(staged(_visits(unsettled, block_bytes)), visitors, ["doc_id"])
+    return links.union(_link_tiles(visits, similarity))
 
 
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
@@ -155,14 +154,15 @@ def _unsettled(suspects: DataFrame) -> DataFrame:
 
 
 def _visits(unsettled: DataFrame, block_bytes: int) -> DataFrame:
-    """For each document, the ``tiles`` where it meets its bucket mates of other components.
+    """Each ``tile`` where a document meets bucket mates of other components, and its ``side``.
 
     A tile is a pair of blocks. A heavy component is a camp, with blocks of its own that need not
     visit each other; it is passed over before its blocks are looked up.
     """
     heavy = unsettled.groupBy("component").agg(F.sum("weight").alias("weight"))
     heavy = heavy.filter(F.col("weight") > block_bytes / 4).select("component", F.lit(True))
-    rows = join_stored(unsettled, staged(heavy.toDF("component", "is_heavy")), ["component"], "left")
+    heavy = staged(heavy.toDF("component", "is_heavy"))
+    rows = join_stored(unsettled, heavy, ["component"], "left")
     rows = rows.withColumn("camp", F.array(F.when(F.col("is_heavy"), F.col("component"))))
     crowd = F.when(F.col("is_heavy"), F.xxhash64("camp")).otherwise(F.col("anchor"))
     members = staged(
@@ -181,11 +181,8 @@ def _visits(unsettled: DataFrame, block_bytes: int) -> DataFrame:
 
     tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
     side = F.when(F.col("block") == F.col("host"), F.col("doc_id")).otherwise(F.col("block"))
-    return (
-        visits.filter(~F.col("only_component").eqNullSafe(F.col("component")))
-        .groupBy("doc_id", "component")
-        .agg(F.collect_set(F.struct(tile.alias("tile"), side.alias("side"))).alias("tiles"))
-    )
+    needed = visits.filter(~F.col("only_component").eqNullSafe(F.col("component")))
+    return needed.select("doc_id", "component", tile.alias("tile"), side.alias("side")).distinct()
 
 
 def _link_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:

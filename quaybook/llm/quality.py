@@ -187,7 +187,7 @@ class _Spread(NamedTuple):
 
 
 def _with_site_priors(rows: DataFrame) -> DataFrame:
-    """Add ``host_prior`` and ``path_prior`` to rows that count ``n`` times, ``good`` of them good."""
+    """Add ``host_prior`` and ``path_prior`` from how much each row adds to ``n`` and ``good``."""
     path_n, path_good, host_n, host_good = map(
         F.col, ("path_n", "path_good", "host_n", "host_good")
     )
@@ -245,4 +245,5 @@ def _sigmoid(log_odds: Column) -> Column:
 
 
 def _logit(share: Column) -> Column:
-    return F.log(F.greatest(share, F.lit(_LEAST_DOUBT)) / F.greatest(1 - share, F.lit(_LEAST_DOUBT)))
+    doubt = F.lit(_LEAST_DOUBT)
+    return F.log(F.greatest(share, doubt) / F.greatest(1 - share, doubt))

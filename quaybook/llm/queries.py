@@ -92,7 +92,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix by ``SOURCE_WEIGHTS``, as large as the corpus, takes of each document."""
+    """The words taken of each document by a mix of the corpus's size with ``SOURCE_WEIGHTS``."""
     documents = read_table(spark, data_dir, "documents")
     plan = plan_mix(documents, cyclic_weights(documents, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -32,10 +32,11 @@ def top_k_by_inner_product(
     shard_vectors: int = SHARD_VECTORS,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """Each query's ``k`` best vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's up to ``k`` best vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have an integer ``vec_id`` and an ``embedding``. A query does not find the vector
-    with its own id, and ties go to the smaller id. If both hold integers, scores are exact integers.
+    with its own id, and ties go to the smaller id. If both hold integers, scores are exact
+    integers.
 
     A row takes no part if its id, vector or a component is null or not finite, or if it is so long
     that a score could overflow. A shorter vector counts as padded with zeros. Of rows with one id,

@@ -23,9 +23,9 @@ def registers(elements: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarra
     if not len(filled):
         return sketches
     values = elements.astype(np.uint32) | np.uint32(1)
-    multipliers = mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    factors = mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     hashed, starts = np.empty_like(values), bounds[filled]
-    minima = [np.minimum.reduceat(np.multiply(values, by, out=hashed), starts) for by in multipliers]
+    minima = [np.minimum.reduceat(np.multiply(values, by, out=hashed), starts) for by in factors]
     # The steps from a hash to its level keep the order, so only each minimum needs to take them.
     exponential = -np.log1p(-np.transpose(minima).astype(float) / 2**32) / _RATE
     sketches[filled] = np.floor(1 - np.log(exponential) / np.log(_BASE)).clip(0, 2**16 - 1)

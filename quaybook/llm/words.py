@@ -31,8 +31,8 @@ class Words:
     """The words of a slice of texts, numbered through all of them.
 
     ``data`` holds the texts side by side, translated by the rule, and text ``i`` begins there at
-    ``offsets[i]``. Word ``w`` is ``data[starts[w]:ends[w]]``. Text ``i`` has the ``counts[i]`` words
-    from ``bounds[i]`` up to ``bounds[i + 1]``.
+    ``offsets[i]``. Word ``w`` is ``data[starts[w]:ends[w]]``. Text ``i`` has the ``counts[i]``
+    words from ``bounds[i]`` up to ``bounds[i + 1]``.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, rule: bytes):

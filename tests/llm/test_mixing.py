@@ -23,7 +23,8 @@ def test_a_flight_keeps_both_totals_and_every_probability():
     draw = np.random.default_rng(0)
     sizes, chances = draw.integers(0, 500, 90), draw.uniform(size=90)
     sizes[:30] = 7
-    flights = np.array([cube.fly(chances, sizes, draw.integers(2**62, size=90)) for _ in range(600)])
+    seeds = draw.integers(2**62, size=(600, 90))
+    flights = np.array([cube.fly(chances, sizes, own) for own in seeds])
     assert flights @ sizes == pytest.approx(chances @ sizes)
     assert flights.sum(axis=1) == pytest.approx(chances.sum())
     assert ((flights > 0) & (flights < 1)).sum(axis=1).max() <= cube.LANDING_UNITS

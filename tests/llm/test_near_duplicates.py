@@ -95,7 +95,9 @@ def test_the_sketch_of_a_union_is_the_maximum_of_its_parts():
     assert (np.maximum.reduce([empty, one, other]) == union).all()
 
 
-@pytest.mark.parametrize("start, stop", [(0, 1000), (0, 800), (110, 1110), (500, 1500), (990, 3000)])
+@pytest.mark.parametrize(
+    "start, stop", [(0, 1000), (0, 800), (110, 1110), (500, 1500), (990, 3000)]
+)
 def test_the_joint_estimate_is_close(start, stop):
     truth = (min(stop, 1000) - start) / max(stop, 1000)
     one, other = sketches(range(1000), range(start, stop))
