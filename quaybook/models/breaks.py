@@ -58,7 +58,7 @@ def receiver_series(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def scale_series(tickets: DataFrame) -> DataFrame:
-    """A ``receiver_series`` of the tickets of each receiver's own scales, with source ``scales``."""
+    """A ``receiver_series`` of the tickets of receivers' own scales, with source ``scales``."""
     day = F.col("weighed_on")
     weight = F.when(day.isNotNull(), strict_number(F.col("rundvekt")))
     return (

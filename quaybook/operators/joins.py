@@ -14,7 +14,7 @@ from quaybook.operators.ranges import in_ranges_of
 from quaybook.session import shuffle_partitions
 from quaybook.sinks.scratch import staged
 
-# A key is hot from a quarter of an average task's rows, and is cut into pieces of a quarter of that.
+# A key is hot from a quarter of an average task's rows, and its pieces are a quarter of that.
 _HOT_KEYS_PER_TASK = 4
 _FEWEST_PIECES = 4
 _FEWEST_HOT_ROWS = 1_000

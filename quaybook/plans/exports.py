@@ -58,8 +58,8 @@ def export_table(files: Deliveries) -> DataFrame:
     """One or many files of any dialect as one table, with a text column per cleaned header.
 
     Columns are matched by name, in whatever order each file has them. A header without separators
-    is split as the file's records suggest. An empty file or a surplus field stops the job, and so do
-    more than ``MOST_COLUMNS`` different headers, which no Spark table could hold as columns.
+    is split as the file's records suggest. An empty file or a surplus field stops the job, and so
+    do more than ``MOST_COLUMNS`` different headers, which no Spark table could hold as columns.
     """
     blocks = export_blocks(as_table(files, "file_id"), sniff=True)
     names = _column_names(blocks)

@@ -56,8 +56,8 @@ def salvage(archives: Deliveries, exports: Deliveries, output: str) -> Screened:
     sound but yields nothing has the fault ``no_months``.
 
     Amounts are never guessed. Every record that is left out, whole or in a cell, although it may
-    have counted is listed in ``salvaged_dropped`` with its ``reason``. Deliveries that yield nothing
-    are reported.
+    have counted is listed in ``salvaged_dropped`` with its ``reason``. Deliveries that yield
+    nothing are reported.
     """
     damaged = staged(_damaged_records(archives, exports))
     headed = staged(below_real_header(damaged, _FILE_KEY))

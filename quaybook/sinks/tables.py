@@ -88,8 +88,8 @@ class LogTable:
         self._write(label, rows)
         count = len(self._labelled)
         while count % STEPS_PER_FOLD == 0:
-            folded = self._combine(self._unfolded[-STEPS_PER_FOLD:])
-            folded = folded.repartitionByRange(*self.keys) if self.keys else folded.hint("rebalance")
+            rows = self._combine(self._unfolded[-STEPS_PER_FOLD:])
+            folded = rows.repartitionByRange(*self.keys) if self.keys else rows.hint("rebalance")
             self._write(f"{_FOLD_PREFIX}{STEPS_PER_FOLD}", folded)
             count //= STEPS_PER_FOLD
 

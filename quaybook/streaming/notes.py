@@ -76,7 +76,8 @@ class UnsettledNotesStream(StreamJob):
         )
         landings = self.sightings.history(label).union(come_due).select(*_LANDING)
         landings = staged(landings.dropna().distinct())
-        seen = staged(look_up(self.sightings.versions_of(landings), landings, _LANDING, "left_semi"))
+        nearby = self.sightings.versions_of(landings)
+        seen = staged(look_up(nearby, landings, _LANDING, "left_semi"))
         due = seen.filter(is_note & (received < now - self.grace))
         notes = due.groupBy(*_NOTE).agg(F.min(received).alias("noted_at"))
         first_sales = seen.filter(~is_note).groupBy(*_LANDING).agg(F.min(received).alias("sold_at"))

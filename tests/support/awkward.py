@@ -37,7 +37,8 @@ def tables() -> dict[str, list[dict]]:
         "export_files": _exports(draw),
         "vessel_register": _register(draw),
         "inbox_files": [
-            {**file, "file_id": number} for number, file in enumerate(_archives(draw) + _exports(draw))
+            {**file, "file_id": number}
+            for number, file in enumerate(_archives(draw) + _exports(draw))
         ],
         "weigh_tickets": [
             {"ticket_id": number, "receiver_id": receiver, "weighed_on": day, "rundvekt": weight}

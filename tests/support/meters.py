@@ -20,7 +20,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker = spark.sparkContext.statusTracker()
     before = last_stage()
     action()
-    stages = [number for number in range(before + 1, last_stage() + 1) if tracker.getStageInfo(number)]
+    stages = filter(tracker.getStageInfo, range(before + 1, last_stage() + 1))
     return sum(context.statusStore().lastStageAttempt(number).inputRecords() for number in stages)
 
 

@@ -22,7 +22,7 @@ COMMANDS = [
     ("crosstabs", "export_files", ["domestic"], "domestic"),
     ("publish", "export_files", [], "landings_foreign_monthly.csv"),
     ("loose", "export_files", [], "loose_monthly"),
-    ("inbox", "export_files", ["--no-sniff", "--further-date-formats", "d/M/yyyy"], "inbox_monthly"),
+    ("inbox", "export_files", ["--no-sniff", "--further-date-formats"], "inbox_monthly"),
     ("cells", "export_files", ["--sniff"], "cells"),
     ("upsert", "landing_lines", [], "current_lines"),
     ("merge", "landing_lines", [], "totals"),

@@ -49,7 +49,8 @@ def read(row: dict):
         file.table = plain.Table(lines, file.table.separator or sniffed(lines))
         file.crosstab_origin = FOREIGN if "utenland" in file.name else DOMESTIC
         aliases, header = file.crosstab_origin.aliases, set(file.table.header)
-        file.kind = "ledger" if header & {*aliases.date} and header & {*aliases.weight} else "crosstab"
+        is_ledger = header & {*aliases.date} and header & {*aliases.weight}
+        file.kind = "ledger" if is_ledger else "crosstab"
         file.sales, file.fault = file.table.sales(aliases, plain.tolerant, [])
     if file.kind != "crosstab":
         file.months = [] if file.fault else plain.months([file])

@@ -351,7 +351,8 @@ def test_every_series_has_a_status_and_silence_is_a_break(spark, tmp_path):
 
 
 def test_every_receiver_with_tickets_is_judged_and_its_stops_are_real(spark, large_dir):
-    by_receiver = plain.groups(read_rows(large_dir, "weigh_tickets"), lambda row: row["receiver_id"])
+    tickets = read_rows(large_dir, "weigh_tickets")
+    by_receiver = plain.groups(tickets, lambda row: row["receiver_id"])
     found = breaks.weighing_series_breaks(spark, large_dir).collect()
     assert {row.receiver_id for row in found} == by_receiver.keys() - {None}
     assert {"unit", "stopped", "resumed", "started"} <= {row.likely_cause for row in found}

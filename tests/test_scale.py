@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -151,11 +152,11 @@ def test_choosing_current_deliveries_shuffles_next_to_no_contents(spark, tmp_pat
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_deliveries_of_one_path_are_unpacked_by_several_tasks(spark, tmp_path, monkeypatch):
-    unpacked, unpack = [], archive_audits.archive_records
-    monkeypatch.setattr(archive_audits, "archive_records", lambda a: unpacked.append(a) or unpack(a))
+    unpack = Mock(wraps=archive_audits.archive_records)
+    monkeypatch.setattr(archive_audits, "archive_records", unpack)
     rows = [extract(number, 2024, f"0;2024-01-15;{number};1") for number in range(40)]
     assert archive_audits.redelivery_changes(stored_deliveries(spark, tmp_path, rows)).count() == 39
-    assert unpacked[0].select(F.spark_partition_id()).distinct().count() > 1
+    assert unpack.call_args.args[0].select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.usefixtures("as_if_large")

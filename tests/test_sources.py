@@ -70,7 +70,7 @@ def test_unreadable_files_are_reported_and_the_others_read(spark):
 def test_a_folder_gives_nested_empty_and_oversized_files(
     spark, tmp_path, monkeypatch, largest_inline
 ):
-    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("paths in Python"))
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("paths fetched"))
     folder = tmp_path / "kontor på 100% ø"
     folder.mkdir()
     (folder / "a.zip").write_bytes(zipped({"a.csv": "x\n1"}))

@@ -92,7 +92,8 @@ def test_late_faults_reject_an_archive_but_not_its_preview(spark):
         flipped(stored, len(LEDGER) // 2),
         with_encrypted_attachment(),
     ]
-    archives = frame(spark, "extract_archives", [delivery(n, "a", c) for n, c in enumerate(contents)])
+    rows = [delivery(number, "a", content) for number, content in enumerate(contents)]
+    archives = frame(spark, "extract_archives", rows)
     verdicts = validate_archives(archives).select("archive_id", "member_name", "records", "fault")
     assert_same_rows(
         verdicts,
@@ -143,8 +144,9 @@ def test_streamed_files_give_the_blocks_of_inline_ones(folder, unpacker):
     ],
 )
 def test_jobs_give_equal_results_for_streamed_and_inline_files(spark, folder, job, file_id, ending):
+    is_wanted = F.col("file_path").endswith(ending)
     streamed, inline = (
-        job(read_folder(spark, str(folder), file_id, size).filter(F.col("file_path").endswith(ending)))
+        job(read_folder(spark, str(folder), file_id, size).filter(is_wanted))
         for size in (0, 1 << 20)
     )
     assert_same_rows(streamed, inline)
