@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.columns import column_named
 from quaybook.operators.joins import join_few, look_up
+from quaybook.operators.ordered import aggregate_earlier
 from quaybook.sinks.scratch import staged
 
+_BAND_ROWS = 100
+
 
 def identified(documents: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``."""
@@ -30,14 +33,11 @@ def bounded_sample(rows: DataFrame, most: int, draw: Column, per: Sequence[str])
     """A repeatable sample of at most ``most`` rows for each non-null value of ``per``.
 
     It takes the rows with the lowest ``draw``, a 64-bit hash. A threshold from each group's count
-    first lets about twice as many through, so a large group is never sorted or held by one task.
+    first lets about twice as many through, and these are ranked in bands, so that no task gets a
+    whole group.
     """
     sized = look_up(rows, rows.groupBy(*per).agg(F.count("*").alias("group_rows")), per)
-    quantile = draw.cast("double") / 2.0**64 + 0.5
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(draw))
-    return (
-        sized.filter(quantile * F.col("group_rows") <= 2 * most + 20)
-        .withColumn("place", place)
-        .filter(F.col("place") <= most)
-        .select(*rows.columns)
-    )
+    expected_place = (draw.cast("double") / 2.0**64 + 0.5) * F.col("group_rows")
+    likely, band = sized.filter(expected_place <= 2 * most + 20), expected_place / _BAND_ROWS
+    ranked = aggregate_earlier(likely, "ahead", F.sum, F.lit(1), per, [draw], F.floor(band))
+    return ranked.filter(F.coalesce("ahead", F.lit(0)) < most).select(*rows.columns)
