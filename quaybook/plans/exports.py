@@ -90,8 +90,8 @@ def export_ledger(files: Deliveries) -> DataFrame:
     records = _all_records(blocks.observe(seen, F.min(F.coalesce(*complaints)).alias("complaint")))
     texts = [null_if_missing(F.col(f"{role}_text")).alias(own[0]) for role, own in roles.items()]
     ledger = staged(with_role_texts(records, roles).select(*texts))
-    if seen.get["complaint"]:
-        raise MissingColumnError(seen.get["complaint"])
+    if complaint := seen.get.get("complaint"):
+        raise MissingColumnError(complaint)
     return ledger
 
 

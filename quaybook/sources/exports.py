@@ -1,7 +1,9 @@
 """Loose delimited exports, each in an encoding and with a separator of its own."""
 
 import codecs
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from quaybook.sources.records import (
     unpack_files,
     with_header,
 )
-from quaybook.vocabulary import ORIGINS, SNIFFED_SEPARATORS, Aliases, Origin
+from quaybook.vocabulary import HEADER_SEPARATORS, ORIGINS, SNIFFED_SEPARATORS, Aliases, Origin
 
 EXPORT_COLUMNS = ("file_id", "file_path", "origin")
 
@@ -56,7 +58,7 @@ def export_blocks(
     """
     separator = header_separator(F.col("header_record"))
     if sniff:
-        unclear = unpack_files(files, unpack.export_blocks).filter(separator.isNull())
+        unclear = unpack_files(files, _blocks_to_sniff).filter(separator.isNull())
         sniffed = sniff_separators(spread_blocks(unclear, "file_id")).select("file_id", "separator")
         files = join_few(files, staged(sniffed.dropna()), ["file_id"], "left")
         separator = F.coalesce(separator, F.col("separator"))
@@ -171,3 +173,13 @@ def role_columns(*roles: str) -> dict[str, Column]:
 def passes_code_test() -> Column:
     """Whether a record has a sales code, or belongs to a file in which codes do not filter."""
     return F.col("code_no").isNull() | is_document_type()
+
+
+def _blocks_to_sniff(file: BinaryIO) -> Iterator[unpack.Block]:
+    """No blocks, and so no further work, if the header has a separator before its first quote."""
+
+    def may_lack_separator(block: unpack.Block) -> bool:
+        start = (block.header_record or "").partition('"')[0]
+        return not any(sign in start for sign in HEADER_SEPARATORS.values())
+
+    return takewhile(may_lack_separator, unpack.export_blocks(file))

@@ -1,27 +1,35 @@
 """Measuring what Spark reads and shuffles."""
 
 import io
+import json
 import re
 from collections.abc import Callable
 from contextlib import redirect_stdout
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The number of rows that all scans of an action take from files."""
-    context = spark._jsc.sc()
-
-    def last_stage() -> int:
+def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    """The rows that all scans of an action take from files, by an event log in a new ``folder``."""
+    folder.mkdir()
+    context, jvm = spark._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
         context.listenerBus().waitUntilEmpty()
-        jobs = context.statusStore().jobsList(None)
-        return -1 if jobs.isEmpty() else max(tracker.getJobInfo(jobs.head().jobId()).stageIds)
-
-    tracker = spark.sparkContext.statusTracker()
-    before = last_stage()
-    action()
-    stages = filter(tracker.getStageInfo, range(before + 1, last_stage() + 1))
-    return sum(context.statusStore().lastStageAttempt(number).inputRecords() for number in stages)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    lines = (line for file in folder.glob("*/events*") for line in file.read_text().splitlines())
+    tasks = (json.loads(line) for line in lines if '"Task Metrics"' in line)
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
 
 
 def shuffled_columns(table: DataFrame) -> list[str]:

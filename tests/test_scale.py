@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -194,6 +195,7 @@ def test_a_batch_with_one_very_old_row_does_not_read_the_history(spark, tmp_path
         rows = [row(number) for number in range(batch * size, (batch + 1) * size)]
         rows.append(row(batch, version_no=1, received_at=rows[-1]["received_at"]))
         source = str(write_table(tmp_path, "landing_lines", rows, f"part{batch}"))
-        counts.append(rows_read(spark, lambda: job(spark, output).run(source)))
+        run = partial(job(spark, output).run, source)
+        counts.append(rows_read(spark, run, tmp_path / f"events{batch}"))
     assert counts[2] >= size
     assert counts[-1] - counts[2] < size / 2
