@@ -18,11 +18,12 @@ from quaybook.operators.ledger import (
     parse_rows,
 )
 from quaybook.operators.monthly import PERIOD, TOTALS_SCHEMA, published_totals, summed_totals
-from quaybook.sinks.scratch import scratch_folder
+from quaybook.sinks.scratch import scratch_folder, scratch_scope
 from quaybook.sinks.tables import DELETED, KeyedTable
 from quaybook.sources.tables import read_table
 
 
+@scratch_scope()
 def upsert_extracts(raw: DataFrame, output: str) -> DataFrame:
     """Merge each extract into ``<output>/current_lines``, which keeps every line's newest row.
 
@@ -120,6 +121,7 @@ class CorrectedTotals:
         )
 
 
+@scratch_scope()
 def merge_monthly_loads(raw: DataFrame, output: str) -> KeyedTable:
     """Apply the extracts in ascending order to the stored, corrected monthly totals.
 

@@ -11,7 +11,7 @@ from quaybook.maintenance.loads import yearly_loads
 from quaybook.operators.crosstab import SERIES_KEY, bad_cells, pick_figures
 from quaybook.operators.joins import look_up
 from quaybook.operators.screening import Screened
-from quaybook.sinks.scratch import scratch_folder
+from quaybook.sinks.scratch import scratch_folder, scratch_scope
 from quaybook.sinks.tables import KeyedTable, LogTable
 from quaybook.sources.tables import read_sheets
 
@@ -84,6 +84,7 @@ class EditionSeries:
         )
 
 
+@scratch_scope()
 def merge_editions(sheets: DataFrame, output: str) -> Screened:
     """Merge bound sheets into the stored series, one year of publication at a time."""
     series = EditionSeries(sheets.sparkSession, output)

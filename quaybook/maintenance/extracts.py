@@ -10,7 +10,7 @@ from quaybook.operators.groups import first_per_key
 from quaybook.operators.joins import only_keys
 from quaybook.operators.monthly import MONTHLY_SCHEMA, PERIOD, published_totals
 from quaybook.operators.screening import Screened, file_months
-from quaybook.sinks.scratch import scratch_folder, staged
+from quaybook.sinks.scratch import scratch_folder, scratch_scope, staged
 from quaybook.sinks.tables import KeyedTable, LogTable
 from quaybook.sources.archives import archive_records, yearly_extracts
 from quaybook.sources.deliveries import Deliveries
@@ -66,6 +66,7 @@ class ExtractMonths:
         return Screened(months, self.deliveries.read().filter(F.col("fault").isNotNull()))
 
 
+@scratch_scope()
 def refresh_extracts(
     archives: Deliveries, output: str, date_formats: Sequence[str] | None = None
 ) -> Screened:

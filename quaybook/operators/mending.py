@@ -71,9 +71,9 @@ def realign_fields(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Bring records with surplus fields back to their header's width; if in doubt, to null.
 
     The surplus is either trailing junk or comes from a stray separator inside one field. The
-    reading wins whose cells best fit their headers, and then the file's regular records, if it has
-    any. Adds ``is_realigned``, and the columns that hold months and dates as ``month_no`` and
-    ``dated_no``.
+    reading wins whose cells best fit their headers, and then the file's regular records. If it has
+    none, a last column without a header is the likeliest cause. Adds ``is_realigned``, and the
+    columns that hold months and dates as ``month_no`` and ``dated_no``.
     """
     marked = records.withColumn("is_realigned", has_surplus(F.col("fields"), F.col("width")))
     shapes = _column_shapes(marked.filter(~F.col("is_realigned")), file_key)
@@ -151,7 +151,7 @@ def _readings() -> Column:
     return F.concat(F.array(F.slice(fields, 1, width)), rejoined)
 
 
-def _scored(reading: Column) -> Column:
+def _scored(reading: Column, number: Column) -> Column:
     """How well a reading fits, and its cells with those that cannot matter made alike."""
     kinds = F.transform(reading, lambda field: _kind(unquote(field)))
 
@@ -170,6 +170,7 @@ def _scored(reading: Column) -> Column:
     def summed(cells: Column) -> Column:
         zero = F.lit(0).cast("bigint")
         totals = [F.aggregate(cells[name], zero, F.try_add) for name in ("fit", "likeness")]
+        totals.append(((number == 0) & F.col("shape").isNull()).cast("bigint"))
         return F.struct(F.array(*totals).alias("score"), cells["text"].alias("cells"))
 
     cells = F.zip_with(reading, kinds, lambda a, b: F.struct(a.alias("text"), b.alias("kind")))

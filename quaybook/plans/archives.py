@@ -27,7 +27,7 @@ from quaybook.operators.monthly import (
 from quaybook.operators.screening import Screened, file_months, screen_files, screen_months
 from quaybook.sinks.files import read_as_written, replace_extract_years
 from quaybook.sinks.filesystem import names_in, put_marker
-from quaybook.sinks.scratch import scratch_folder, staged
+from quaybook.sinks.scratch import scratch_folder, scratch_scope, staged
 from quaybook.sources.archives import (
     ARCHIVE_COLUMNS,
     all_archives,
@@ -52,6 +52,7 @@ def archive_months(archives: DataFrame, date_formats: Sequence[str] | None = Non
     return screen_months(months, ARCHIVE_COLUMNS)
 
 
+@scratch_scope()
 def roll_up_year(
     archives: Deliveries, year: int, output: str, date_formats: Sequence[str] | None = None
 ) -> Screened:
@@ -69,6 +70,7 @@ def archive_year_monthly(spark: SparkSession, data_dir: str, year: int = 2024) -
     return roll_up_year(archives, year, scratch_folder(spark)).rows
 
 
+@scratch_scope()
 def backfill_years(
     archives: Deliveries,
     output: str,
@@ -117,6 +119,7 @@ def archive_backfill_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_years(archives, scratch_folder(spark)).rows
 
 
+@scratch_scope()
 def combine_years(
     archives: Deliveries, output: str, date_formats: Sequence[str] | None = None
 ) -> Screened:
@@ -155,6 +158,7 @@ def raw_ledger(archives: DataFrame, max_records: int | None = None) -> Screened:
     )
 
 
+@scratch_scope()
 def load_ledger(
     archives: Deliveries, output: str, years: Collection[int] | None = None
 ) -> Screened:

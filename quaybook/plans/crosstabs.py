@@ -30,7 +30,7 @@ from quaybook.operators.joins import join_stored
 from quaybook.operators.monthly import PERIOD, project_monthly
 from quaybook.operators.screening import Screened, screen_files
 from quaybook.sinks.files import write_parquet_and_csv
-from quaybook.sinks.scratch import scratch_folder, staged
+from quaybook.sinks.scratch import scratch_folder, scratch_scope, staged
 from quaybook.sources.deliveries import Deliveries, current_deliveries
 from quaybook.sources.exports import EXPORT_COLUMNS, crosstab_file_cells, crosstab_files
 from quaybook.sources.tables import read_sheets, read_table
@@ -109,6 +109,7 @@ def foreign_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.report(scratch_folder(spark), FOREIGN.dataset).rows
 
 
+@scratch_scope()
 def publish_crosstabs(
     files: Deliveries, output: str, date_formats: Sequence[str] | None = None, sniff: bool = False
 ) -> Screened:

@@ -11,7 +11,7 @@ from quaybook.functions.numbers import tolerant_number, zero
 from quaybook.functions.paths import file_name
 from quaybook.operators.monthly import PERIOD, project_monthly
 from quaybook.operators.screening import Screened, file_months, screen_months
-from quaybook.sinks.scratch import scratch_folder, staged
+from quaybook.sinks.scratch import scratch_folder, scratch_scope, staged
 from quaybook.sources.archives import archive_records
 from quaybook.sources.deliveries import Deliveries, as_table, current_deliveries
 from quaybook.sources.exports import crosstab_cells, export_blocks, passes_code_test, role_columns
@@ -23,6 +23,7 @@ _FILE_COLUMNS = ("file_id", "file_path", "kind")
 _AMOUNT = (*PERIOD, "weight", "value")
 
 
+@scratch_scope()
 def roll_up_inbox(
     files: Deliveries,
     output: str,

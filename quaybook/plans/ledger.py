@@ -27,7 +27,7 @@ from quaybook.operators.monthly import (
 from quaybook.operators.screening import Screened
 from quaybook.plans.exports import export_ledger
 from quaybook.sinks.files import write_csv, write_parquet
-from quaybook.sinks.scratch import scratch_folder, staged
+from quaybook.sinks.scratch import scratch_folder, scratch_scope, staged
 from quaybook.sources.tables import read_ledger, read_table, table_path
 from quaybook.vocabulary import LEDGER_ALIASES, MONTH_NAMES, Aliases
 
@@ -47,6 +47,7 @@ def monthly_table(
     return Screened(sort_by_period(months), bad_number_rows(ledger, date_formats, aliases))
 
 
+@scratch_scope()
 def roll_up_ledger(
     spark: SparkSession, source: str, output: str, date_formats: Sequence[str] | None = None
 ) -> Screened:

@@ -22,7 +22,7 @@ from quaybook.operators.mending import ANY_DATE_FORMAT, below_real_header, reali
 from quaybook.operators.monthly import PERIOD, published_totals
 from quaybook.operators.screening import Screened, faulty_files
 from quaybook.sinks.files import write_parquet
-from quaybook.sinks.scratch import scratch_folder, staged
+from quaybook.sinks.scratch import scratch_folder, scratch_scope, staged
 from quaybook.sources import unpack
 from quaybook.sources.deliveries import Deliveries, as_table
 from quaybook.sources.exports import (
@@ -48,6 +48,7 @@ _FILE_KEY = ("file_kind", "file_id")
 _FILE_COLUMNS = (*_FILE_KEY, "file_path", "fault")
 
 
+@scratch_scope()
 def salvage(archives: Deliveries, exports: Deliveries, output: str) -> Screened:
     """Write the sales records and crosstab cells that can be had from rejected deliveries.
 

@@ -31,7 +31,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """End the scratch folders that are made in this block with it, as a long-lived stream must."""
+    """End the scratch folders that are made in this block, or decorated job, together with it."""
     with ExitStack() as folders:
         folders.callback(_scope.reset, _scope.set(folders))
         yield

@@ -14,6 +14,7 @@ COUNT = 400
 BODY = "".join(f"0;på kai;2024-03-15;{n},5;{2000 + n * n}\n" for n in range(COUNT))
 SALES = [(2024, 3, n + 0.5, 2000.0 + n * n) for n in range(COUNT)]
 LEDGER = HEADER + BODY
+UNNAMED_LAST = BODY.replace("på kai;2024-03-15", "2024-03-15;7").replace("\n", ";1\n")
 
 ARCHIVES = {
     "sound": zipped({"a.csv": LEDGER}),
@@ -25,6 +26,9 @@ ARCHIVES = {
     "no directory": zipped_as_stream({"a.csv.md5": "0f", "a.csv": LEDGER.encode("utf-16")})[:-60],
     "checksum first": zipped({"a.csv.md5": "0f", "a.csv": "Uttrekk\n" + LEDGER}),
     "all too long": zipped({"a.csv": HEADER + BODY.replace("\n", ";extra\n")}),
+    "unnamed last": zipped(
+        {"a.csv": HEADER.replace("Merknad;Landingsdato", "Landingsdato;Nr") + UNNAMED_LAST}
+    ),
     "all shifted": zipped({"a.csv": HEADER + BODY.replace("på ", "på;")}),
     "colons": zipped({"a.csv": LEDGER.replace(";", ":").replace("-", "/")}),
     "misnamed": zipped({"a.csv.txt": LEDGER}),
@@ -75,7 +79,7 @@ def recovered(salvaged, path):
     "name, repairs",
     [
         *((name, "encoding_guessed") for name in ("latin", "utf-16", "mixed")),
-        *((name, "fields_realigned") for name in ("all too long", "all shifted")),
+        *((name, "fields_realigned") for name in ("all too long", "unnamed last", "all shifted")),
         ("junk", ""),
         ("misnamed", "member_guessed"),
         ("no directory", "zip_checks_ignored,encoding_guessed"),

@@ -8,12 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quaybook.concurrency import together
-from quaybook.sinks import tables
+from quaybook.plans.archives import roll_up_year
+from quaybook.sinks import scratch, tables
 from quaybook.sinks.files import replace_extract_years, write_csv, write_parquet_and_csv
 from quaybook.sinks.filesystem import is_folder
 from quaybook.sinks.scratch import Passes, scratch_folder, scratch_scope, shared_folder, staged
 from quaybook.sinks.tables import KeyedTable, LogTable
-from tests.support.build import csv_lines
+from tests.support.build import csv_lines, extract, frame
 from tests.support.compare import assert_same_rows
 
 PAIRS = "key string, value int"
@@ -103,6 +104,13 @@ def test_a_scope_ends_only_the_scratch_folders_made_in_it(spark):
     assert is_folder(spark, lasting) and is_folder(spark, scratch_folder(spark))
 
 
+def test_a_job_that_stores_its_result_leaves_no_scratch(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    archives = frame(spark, "extract_archives", [extract(1, 2024, "0;2024-05-01;1;2")])
+    assert_same_rows(roll_up_year(archives, 2024, output).rows, [(2024, 5, 1.0, 2.0, 1)])
+    assert not any((tmp_path / "shared").iterdir())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
