@@ -7,7 +7,7 @@ from quaybook.functions.dates import year_and_month
 from quaybook.functions.faults import fault_name
 from quaybook.functions.headers import alias_column_no, aliases_in
 from quaybook.functions.paths import folder_name
-from quaybook.operators.joins import look_up, only_keys
+from quaybook.operators.joins import look_up, only_ids
 from quaybook.operators.monthly import PERIOD
 from quaybook.operators.ordered import aggregate_earlier
 from quaybook.sinks.scratch import staged
@@ -125,7 +125,7 @@ def redelivery_changes(archives: Deliveries) -> DataFrame:
     deliveries = look_up(table.drop("file_bytes"), repeated, ["file_path"], "left_semi")
     content = ["landed_at", "weight", "value"]
     records = staged(
-        archive_records(only_keys(table, deliveries.select("archive_id")))
+        archive_records(only_ids(table, deliveries.select("archive_id")))
         .filter(F.col("is_sale") | F.col("fault_rank").isNotNull())
         .select("archive_id", *content, "fault_rank")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.fingerprints import multiset_fingerprint
 from quaybook.operators.groups import first_per_key
-from quaybook.operators.joins import only_keys
+from quaybook.operators.joins import only_ids
 from quaybook.operators.monthly import MONTHLY_SCHEMA, PERIOD, published_totals
 from quaybook.operators.screening import Screened, file_months
 from quaybook.sinks.scratch import scratch_folder, scratch_scope, staged
@@ -50,7 +50,7 @@ class ExtractMonths:
             return
         month = F.when(F.col("month").isNotNull(), F.struct(*PERIOD, *published_totals()))
         rolled_up = staged(
-            file_months(archive_records(only_keys(extracts, new), date_formats), _DELIVERY)
+            file_months(archive_records(only_ids(extracts, new), date_formats), _DELIVERY)
             .groupBy(*_DELIVERY, "fault")
             .agg(F.sort_array(F.collect_list(month)).alias("months"))
         )
@@ -75,7 +75,7 @@ def refresh_extracts(
     listed = extracts.select("file_path", *_DELIVERY_ORDER)
     firsts = first_per_key(listed, ["file_path"], _DELIVERY_ORDER).select("archive_id")
     table = ExtractMonths(extracts.sparkSession, output)
-    table.refresh(only_keys(extracts, firsts), date_formats)
+    table.refresh(only_ids(extracts, firsts), date_formats)
     table.refresh(extracts, date_formats)
     return table.read()
 

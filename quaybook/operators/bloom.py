@@ -19,10 +19,18 @@ MOST_KEYS = 24 * _WORDS_PER_ROW * _MOST_ROWS
 def divide(
     rows: DataFrame, table: DataFrame, key_hash: Column, key_count: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key_hash`` may occur in ``table``, and those whose hash surely does not.
+    """The rows whose ``key_hash`` may occur in ``table``, and those whose hash surely does not."""
+    name = spare_name("may_match", rows)
+    probed = probe(rows, table, key_hash, key_count, name)
+    return probed.filter(name).drop(name), probed.filter(~F.col(name)).drop(name)
 
-    Each of the table's ``key_count`` keys sets a few bits in one 64-bit word of a
-    blocked Bloom filter.
+
+def probe(
+    rows: DataFrame, table: DataFrame, key_hash: Column, key_count: int, name: str
+) -> DataFrame:
+    """Add the column ``name``, which is false only if the row's ``key_hash`` is not in ``table``.
+
+    Each of the table's ``key_count`` keys sets a few bits in one word of a blocked Bloom filter.
     """
     row_count = min(key_count // (_KEYS_PER_WORD * _WORDS_PER_ROW) + 1, _MOST_ROWS)
     row = F.pmod(F.xxhash64(key_hash), F.lit(row_count))
@@ -41,5 +49,4 @@ def divide(
         .agg(F.expr(f"array({', '.join(set_bits)})").alias(words))
     )
     probed = rows.join(F.broadcast(bitmap), row == F.col(row_no), "left").drop(row_no)
-    may_match = F.get(words, word).bitwiseAND(bits).eqNullSafe(bits)
-    return probed.filter(may_match).drop(words), probed.filter(~may_match).drop(words)
+    return probed.withColumn(name, F.get(words, word).bitwiseAND(bits).eqNullSafe(bits)).drop(words)

@@ -1,7 +1,7 @@
 """Joins for a large table in which one key may hold a great share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,29 +65,48 @@ def join_few(
     Where the table is too large to broadcast, a Bloom filter of its keys picks the rows that may
     match. Only those are shuffled and joined exactly; the others stay where they are.
     """
-    if _fits_broadcast(table) or (key_count := table.count()) > bloom.MOST_KEYS:
-        return join_stored(rows, table, keys, how)
-    possible, unmatched = bloom.divide(rows, table, _key_hash(rows, keys), key_count)
-    joined = join_stored(possible, table, keys, how)
-    if how in ("left", "left_anti"):
-        return joined.unionByName(unmatched, allowMissingColumns=True)
-    return joined
+    return _join_possible(join_stored, rows, table, list(keys), how)
 
 
-def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The heavy ``rows`` whose keys, the columns of ``wanted``, are among these; few or most.
+def join_by_id(rows: DataFrame, table: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """``join_few`` on a column that identifies the ``rows``, so that no key can be hot."""
+    return _join_possible(type(rows).join, rows, table, [name], how)
 
-    Where the keys are too many to broadcast, one Bloom filter drops the rows that are surely not
-    wanted and another keeps those that surely are. Only the few that pass both are shuffled.
-    """
-    keys, wanted = wanted.columns, _of_known_size(wanted)
+
+def only_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The heavy ``rows`` whose ids, the columns of ``wanted``, are among these; few or most."""
+    wanted = _of_known_size(wanted)
     if _fits_broadcast(wanted):
-        return join_stored(rows, wanted, keys, "left_semi")
-    rows = rows.dropna(subset=keys)
-    unwanted = staged(rows.select(*keys).join(wanted, keys, "left_anti"))
-    if (key_count := wanted.count()) <= bloom.MOST_KEYS:
-        rows, _ = bloom.divide(rows, wanted, _key_hash(rows, keys), key_count)
-    return join_few(rows, unwanted, keys, "left_anti")
+        return join_stored(rows, wanted, wanted.columns, "left_semi")
+    name = spare_name("is_wanted", rows)
+    return mark_ids(rows, wanted, name).filter(name).drop(name)
+
+
+def mark_ids(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Add ``name`` to heavy ``rows``: whether their ids are among the stored ``members``.
+
+    Where these are too many to broadcast, one Bloom filter tells the rows that are surely no
+    members and another those that surely are. Only the few that pass both are shuffled.
+    """
+    keys = members.columns
+    flagged = members.distinct().withColumn(name, F.lit(True))
+
+    def exactly(part: DataFrame, table: DataFrame) -> DataFrame:
+        return part.join(table, keys, "left").withColumn(name, F.col(name).isNotNull())
+
+    if _fits_broadcast(members):
+        return exactly(rows, F.broadcast(flagged))
+    others = staged(rows.select(*keys).join(members, keys, "left_anti"))
+    member_count, other_count = members.count(), others.count()
+    if min(member_count, other_count) > bloom.MOST_KEYS:
+        return exactly(rows, flagged)
+
+    key, may_be_other = _key_hash(rows, keys), spare_name("may_be_other", rows)
+    probed = bloom.probe(rows, members, key, member_count, name)
+    probed = bloom.probe(probed, others, key, other_count, may_be_other)
+    in_doubt = F.col(name) & F.col(may_be_other)
+    settled = exactly(probed.filter(in_doubt).drop(name), flagged)
+    return settled.unionByName(probed.filter(~in_doubt)).drop(may_be_other)
 
 
 def near_keys(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -123,6 +142,20 @@ def later_copies(
     return look_up(rows, originals, keys).filter(identity != F.col("original"))
 
 
+def _join_possible(
+    join: Callable[..., DataFrame], rows: DataFrame, table: DataFrame, keys: list[str], how: str
+) -> DataFrame:
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if (key_count := table.count()) > bloom.MOST_KEYS:
+        return join(rows, table, keys, how)
+    possible, unmatched = bloom.divide(rows, table, _key_hash(rows, keys), key_count)
+    joined = join(possible, table, keys, how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
+
+
 def _of_known_size(table: DataFrame) -> DataFrame:
     return table if _fits_broadcast(table) else staged(table)
 

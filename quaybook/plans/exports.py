@@ -11,7 +11,7 @@ from quaybook.functions.headers import alias_column_no
 from quaybook.functions.literals import literal_array
 from quaybook.functions.text import null_if_missing
 from quaybook.operators.columns import MissingColumnError
-from quaybook.operators.joins import join_few
+from quaybook.operators.joins import join_by_id
 from quaybook.operators.monthly import PERIOD, project_monthly, summed_totals
 from quaybook.operators.screening import Screened, faulty_files, file_months, screen_months
 from quaybook.sinks.scratch import scratch_folder, staged
@@ -43,7 +43,7 @@ def export_cells(files: Deliveries, sniff: bool = False) -> Screened:
     table = as_table(files, "file_id")
     checked = checked_records(export_blocks(table, sniff))
     rejected = staged(faulty_files(checked, ["file_id", "file_path"]))
-    sound = join_few(table, rejected, ["file_id"], "left_anti")
+    sound = join_by_id(table, rejected, "file_id", "left_anti")
     records = explode_records(export_blocks(sound, sniff)).filter(F.col("record_no").isNotNull())
     return Screened(explode_cells(records, "file_id"), rejected)
 

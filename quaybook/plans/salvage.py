@@ -16,7 +16,7 @@ from quaybook.functions.headers import label_column_no, year_columns
 from quaybook.functions.numbers import tolerant_number
 from quaybook.operators.columns import with_pinned_column
 from quaybook.operators.crosstab import add_monthly_defaults
-from quaybook.operators.joins import join_few
+from quaybook.operators.joins import join_by_id
 from quaybook.operators.ledger import has_amounts
 from quaybook.operators.mending import ANY_DATE_FORMAT, below_real_header, realign_fields
 from quaybook.operators.monthly import PERIOD, published_totals
@@ -90,7 +90,7 @@ def _damaged_records(archives: Deliveries, exports: Deliveries) -> DataFrame:
 
     def rejected(files: DataFrame, verdicts: DataFrame, file_id: str = "file_id") -> DataFrame:
         faults = verdicts.select(file_id, "fault").dropna()
-        return join_few(files, staged(faults), [file_id]).withColumnRenamed(file_id, "file_id")
+        return join_by_id(files, staged(faults), file_id).withColumnRenamed(file_id, "file_id")
 
     bad_archives, bad_crosstabs, bad_ledgers = together(
         lambda: rejected(zipped, validate_archives(zipped), "archive_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.dates import as_utc_time
 from quaybook.functions.paths import file_name
 from quaybook.operators.groups import last_per_key
-from quaybook.operators.joins import only_keys
+from quaybook.operators.joins import only_ids
 from quaybook.sinks.filesystem import input_files
 
 Deliveries = DataFrame | str
@@ -57,7 +57,7 @@ def current_deliveries(files: DataFrame, file_id: str) -> DataFrame:
 
     The choice is made on ids and times alone, and the file contents stay where they lie.
     """
-    return only_keys(files, current_ids(files, file_id))
+    return only_ids(files, current_ids(files, file_id))
 
 
 def current_ids(files: DataFrame, file_id: str) -> DataFrame:

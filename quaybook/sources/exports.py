@@ -16,7 +16,7 @@ from quaybook.functions.headers import alias_column_no, label_column_no, year_co
 from quaybook.functions.literals import literal_array
 from quaybook.functions.numbers import tolerant_number
 from quaybook.operators.columns import with_pinned_column
-from quaybook.operators.joins import join_few
+from quaybook.operators.joins import join_by_id
 from quaybook.operators.ledger import is_document_type
 from quaybook.sinks.scratch import staged
 from quaybook.sources import unpack
@@ -60,7 +60,7 @@ def export_blocks(
     if sniff:
         unclear = unpack_files(files, _blocks_to_sniff).filter(separator.isNull())
         sniffed = sniff_separators(spread_blocks(unclear, "file_id")).select("file_id", "separator")
-        files = join_few(files, staged(sniffed.dropna()), ["file_id"], "left")
+        files = join_by_id(files, staged(sniffed.dropna()), "file_id", "left")
         separator = F.coalesce(separator, F.col("separator"))
     return with_header(spread_blocks(unpack_files(files, unpacker), "file_id"), separator)
 
