@@ -17,7 +17,7 @@ from quaybook.llm import cube
 from quaybook.llm.corpus import identified
 from quaybook.llm.words import word_count
 from quaybook.operators.columns import column_named, spare_name
-from quaybook.operators.joins import join_stored, look_up
+from quaybook.operators.joins import join_stored, look_up, mark_ids
 from quaybook.sinks.scratch import staged
 
 MOST_COPIES = 3
@@ -57,20 +57,11 @@ def plan_mix(
     or size counts as 0. Repeated rows each count and are taken equally often. The result depends
     on ``seed``, but not on the order or partitioning of the rows.
     """
-    if block_documents < 4 * cube.LANDING_UNITS:
-        raise ValueError(f"Blocks must hold at least {4 * cube.LANDING_UNITS} documents")
-    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    rows = staged(identified(documents).select("doc_id", "source", size.alias("size")))
-    rows = rows.withColumn("stratum", _stratum())
+    rows = _sized(documents, size)
     sources = _targets(rows, weights, budget, most_copies)
-
-    units = rows.groupBy("stratum", "doc_id").agg(F.sum("size").alias("size"))
-    units = join_stored(units, sources.select("stratum", "rate"), ["stratum"])
-    drawn = _balanced_sample(
-        units.withColumn("chance", F.col("rate") % 1).drop("rate"), seed, block_documents
-    )
+    drawn = _balanced_sample(rows, sources, seed, block_documents).withColumn("extra", F.lit(1))
+    copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
     rows = rows.join(drawn, ["stratum", "doc_id"], "left")
-    copies = F.floor("rate") + F.coalesce("chance", F.lit(0))
     return join_stored(rows, sources, ["stratum"]).select(
         "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")
     )
@@ -86,16 +77,30 @@ def mix_sources(
 ) -> DataFrame:
     """Each row as often as ``plan_mix`` takes it, numbered from 1 in a last column ``copy_no``.
 
-    If the documents have such a column already, the new one's name ends in an underscore.
+    If the documents have such a column already, the new one's name ends in an underscore. The
+    sample is drawn on ids and sizes, and the texts stay where they lie.
     """
-    stratum, copy_no = spare_name("stratum", documents), spare_name("copy_no", documents)
-    plan = plan_mix(documents, weights, budget, most_copies, size, seed).filter(F.col("copies") > 0)
-    taken = plan.select("doc_id", _stratum(), "copies").toDF("doc_id", stratum, copy_no).distinct()
-    rows = look_up(documents.withColumn(stratum, _stratum()), taken, ["doc_id", stratum])
-    numbers = F.explode(F.sequence(F.lit(1), F.col(copy_no))).alias(copy_no)
+    sized = _sized(documents, size)
+    sources = _targets(sized, weights, budget, most_copies)
+    drawn = staged(_balanced_sample(sized, sources, seed, BLOCK_DOCUMENTS))
+
+    stratum, rate, extra, copy_no = (
+        spare_name(name, documents) for name in ("stratum", "rate", "extra", "copy_no")
+    )
+    rows = identified(documents).withColumn(stratum, _stratum())
+    rows = mark_ids(rows, drawn.toDF(stratum, "doc_id"), extra)
+    rows = join_stored(rows, sources.select("stratum", "rate").toDF(stratum, rate), [stratum])
+    copies = F.floor(rate).cast("int") + F.col(extra).cast("int")
+    numbers = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias(copy_no)
     return rows.select(*map(column_named, documents.columns), numbers)
 
 
+def _sized(documents: DataFrame, size: Column | None) -> DataFrame:
+    size = word_count(F.col("text")) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+    rows = staged(identified(documents).select("doc_id", "source", size.alias("size")))
+    return rows.withColumn("stratum", _stratum())
+
+
 def _stratum() -> Column:
     """A join key for ``source`` that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
@@ -125,8 +130,12 @@ def _targets(rows: DataFrame, weights: DataFrame, budget: float, most_copies: in
     return sources.select("stratum", size, target.alias("target"), rate.alias("rate"))
 
 
-def _balanced_sample(units: DataFrame, seed: int, block_documents: int) -> DataFrame:
-    """The ``stratum`` and ``doc_id`` of the units whose ``chance`` ends at 1."""
+def _balanced_sample(
+    rows: DataFrame, sources: DataFrame, seed: int, block_documents: int
+) -> DataFrame:
+    """The ``stratum`` and ``doc_id`` of the documents that get an extra copy."""
+    if block_documents < 4 * cube.LANDING_UNITS:
+        raise ValueError(f"Blocks must hold at least {4 * cube.LANDING_UNITS} documents")
 
     def fly(block: pa.Table) -> pa.Table:
         block = block.sort_by("seed")
@@ -137,7 +146,9 @@ def _balanced_sample(units: DataFrame, seed: int, block_documents: int) -> DataF
         return block.select(["stratum", "doc_id", "size"]).append_column("chance", [chances])
 
     chance, flights = F.col("chance"), []
-    units = units.select("stratum", "doc_id", "size", "chance")
+    units = rows.groupBy("stratum", "doc_id").agg(F.sum("size").alias("size"))
+    units = join_stored(units, sources.select("stratum", "rate"), ["stratum"])
+    units = units.select("stratum", "doc_id", "size", (F.col("rate") % 1).alias("chance"))
     undecided = staged(units.filter(chance > 0))
     while not undecided.isEmpty():
         blocks = F.ceil(F.count("*") / block_documents).alias("blocks")
@@ -149,4 +160,4 @@ def _balanced_sample(units: DataFrame, seed: int, block_documents: int) -> DataF
         flown = staged(dealt.groupBy("stratum", "block").applyInArrow(fly, undecided.schema))
         flights.append(flown.filter(chance == 1))
         undecided = flown.filter((chance > 0) & (chance < 1))
-    return reduce(DataFrame.union, flights, undecided).drop("size")
+    return reduce(DataFrame.union, flights, undecided).select("stratum", "doc_id")

@@ -13,8 +13,8 @@ SYLLABLES = ("ka", "lo", "mi", "nu", "pe", "ra", "so", "ti", "vä", "en", "st",
 
 # Names that the operators use for results or for work, and one that needs quoting.
 CLASHING_NAMES = (
-    "block chance component contaminated copies copy_no count cuts found hits kept label "
-    "quality revealing row_no salt size spans stratum value weight words a.b"
+    "block chance component contaminated copies copy_no count cuts extra found hits kept label "
+    "may_match quality rate revealing row_no salt size spans stratum value weight words a.b"
 ).split()
 
 

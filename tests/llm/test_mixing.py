@@ -72,6 +72,15 @@ def test_odd_rows(spark):
     assert copies == {**expected, (4, 1, "copy_no"): 1}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_mix_follows_the_plan_when_nothing_may_be_broadcast(spark):
+    rows = [(n, "word " * (n % 37), ("a", "b", None)[n % 3]) for n in range(3_000)]
+    documents = corpus(spark, rows, "source string")
+    weights = weighted(spark, {"a": 1.0, "b": 2.5, None: 4.0})
+    planned = plan_mix(documents, weights).filter("copies > 0").select("doc_id", "copies")
+    assert_same_rows(mix_sources(documents, weights).groupBy("doc_id").count(), tuples(planned))
+
+
 def test_an_empty_table(spark):
     documents = corpus(spark, [], "source string")
     assert mix_sources(documents, cyclic_weights(documents, (1, 2))).collect() == []
