@@ -8,4 +8,6 @@ columns. They share these rules, and each states its own in its docstring:
 - A null text counts as an empty one. Texts are read whole, however long they are.
 - Further columns may have any name. Reports leave them out; filters hand them on unchanged.
 - An empty table gives an empty result with the usual columns.
+
+Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, it is set to 8 MB.
 """

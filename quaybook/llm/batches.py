@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 # Working arrays are several times the size of their text. At this size they stay in the CPU cache.
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * SLICE_BYTES
+
 
 def text_function(
     function: Callable[..., Sequence], fields: str, slice_bytes: int = SLICE_BYTES
@@ -22,6 +25,7 @@ def text_function(
 
     ``function`` gets one Arrow array per argument, texts first, and returns one array per field.
     """
+    _keep_batches_small(SparkSession.active())
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -42,6 +46,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of ``rows``, which have a ``text``, into any number of rows of ``fields``."""
+    _keep_batches_small(rows.sparkSession)
     schema = arrow_schema(fields)
 
     def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +77,12 @@ def as_lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Both sides of a task hold several batches off the heap, and Spark's default is 64 MB each."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Runs of whole texts that exceed ``slice_bytes`` by less than their last text."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
