@@ -26,7 +26,7 @@ from quaybook.llm.corpus import identified, shaped_like
 from quaybook.llm.count_min import CELLS_PER_KEY, REPEATED, CountMin
 from quaybook.llm.words import SPACED, PhraseHashes, Words, cut_words, mix, ranges, running_total
 from quaybook.operators.columns import spare_name
-from quaybook.operators.joins import join_few, later_copies
+from quaybook.operators.joins import join_few, join_stored, later_copies
 from quaybook.session import shuffle_partitions
 from quaybook.sinks.scratch import staged, staged_result
 
@@ -78,11 +78,13 @@ def _find_cuts(texts: DataFrame, window: int, cells_per_key: float) -> DataFrame
     size = digests.agg(F.sum("size")).first()[0] or 0
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(size / SHARD_BYTES))
 
-    originals = join_few(texts, copies, ["doc_id"], "left_anti")
-    runs = _suspect_runs(originals, window, shards, cells_per_key)
-    runs = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+    def runs_by_document() -> DataFrame:
+        originals = join_few(texts, copies, ["doc_id"], "left_anti")
+        runs = _suspect_runs(originals, window, shards, cells_per_key)
+        return runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+
     windows = map_texts(
-        join_few(texts, staged(runs), ["doc_id"]),
+        join_few(texts, staged_result(texts.sparkSession, runs_by_document), ["doc_id"]),
         lambda batch: _digest_windows(batch, window),
         "high bigint, low bigint, doc_id bigint, first int",
     )
@@ -99,7 +101,7 @@ def _later_windows(windows: DataFrame) -> DataFrame:
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     )
     shared = staged(holders.filter(F.col("earliest") < F.col("latest")).drop("latest"))
-    found = join_few(windows, shared, ["high", "low"])
+    found = join_stored(windows, shared, ["high", "low"])
     return found.filter(F.col("doc_id") > F.col("earliest")).select("doc_id", "first")
 
 
@@ -118,9 +120,11 @@ def _suspect_runs(texts: DataFrame, window: int, shards: int, cells_per_key: flo
         lambda batch: _sketch_slice(batch, window, shards),
         "shard int, key array<bigint>, weight array<tinyint>,"
         " doc_id array<bigint>, first array<int>, count array<int>",
-        8 * SLICE_BYTES,
+        4 * SLICE_BYTES,
     )
-    return parts.groupBy("shard").applyInArrow(merge_and_ask, "doc_id bigint, first int, count int")
+    # Where a run goes depends on its slice. Stored, that stays the same if a task is run again.
+    merged = staged(parts).groupBy("shard")
+    return merged.applyInArrow(merge_and_ask, "doc_id bigint, first int, count int")
 
 
 def _sketch_slice(batch: pa.RecordBatch, window: int, shards: int) -> list:
