@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.columns import column_named
-from quaybook.operators.joins import join_few, look_up
+from quaybook.operators.joins import join_by_id, look_up
 from quaybook.operators.ordered import aggregate_earlier
 from quaybook.sinks.scratch import staged
 
@@ -26,7 +26,7 @@ def shaped_like(rows: DataFrame, documents: DataFrame) -> DataFrame:
 def drop_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``. Most texts pass no shuffle."""
     ids = staged(unwanted.select("doc_id"))
-    return shaped_like(join_few(identified(documents), ids, ["doc_id"], "left_anti"), documents)
+    return shaped_like(join_by_id(identified(documents), ids, "doc_id", "left_anti"), documents)
 
 
 def bounded_sample(rows: DataFrame, most: int, draw: Column, per: Sequence[str]) -> DataFrame:

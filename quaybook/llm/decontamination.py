@@ -22,7 +22,7 @@ from quaybook.llm.batches import as_lists, text_function
 from quaybook.llm.corpus import identified, shaped_like
 from quaybook.llm.words import ALPHANUMERIC, PhraseHashes, Words, cut_words, ranges, word_count
 from quaybook.operators.columns import spare_name
-from quaybook.operators.joins import join_few
+from quaybook.operators.joins import join_by_id
 from quaybook.sinks.scratch import staged
 
 WINDOW_WORDS = 13
@@ -174,7 +174,7 @@ def _with_overlap(
         word_count(F.col("text"), ALPHANUMERIC).alias("n_words"),
         *(F.coalesce(F.col(name)[each], F.array()).alias(each) for each in lists),
     )
-    return join_few(documents, staged(merged), ["doc_id"], "left"), overlap
+    return join_by_id(documents, staged(merged), "doc_id", "left"), overlap
 
 
 def _broadcast_windows(items: DataFrame, window: int) -> Broadcast:

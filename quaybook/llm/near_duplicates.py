@@ -15,14 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quaybook.llm.batches import text_function
 from quaybook.llm.components import connected_components
 from quaybook.llm.corpus import drop_documents, identified, shaped_like
 from quaybook.llm.shingles import ShingleSets, Similarity
-from quaybook.operators.joins import join_few, join_stored
+from quaybook.operators.joins import join_by_id, join_few, join_stored
 from quaybook.sinks.scratch import staged, staged_result
 
 BLOCK_BYTES = 2 << 20
@@ -61,7 +61,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     single, repeated = drop_documents(documents, special), special.filter("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    once = join_few(documents, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    once = join_by_id(documents, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.union(shaped_like(once, documents))
 
 
@@ -88,12 +88,12 @@ def _find_links(
         F.sequence(F.lit(0), F.lit(similarity.bands - 1)),
         lambda band: F.xxhash64(band, F.substring("registers", band * width + 1, F.lit(width))),
     )
-    distinct = join_few(sketches.select("doc_id", "registers"), twins, ["doc_id"], "left_anti")
+    distinct = join_by_id(sketches.select("doc_id", "registers"), twins, "doc_id", "left_anti")
     members = _sharing(distinct.select(F.explode(bands).alias("bucket"), "doc_id"), "bucket")
     suspects = members.groupBy("doc_id").agg(
         F.min("anchor").alias("anchor"), F.collect_set("bucket").alias("buckets")
     )
-    suspects = join_few(texts.filter(F.col("text").isNotNull()), staged(suspects), ["doc_id"])
+    suspects = join_by_id(texts.filter(F.col("text").isNotNull()), staged(suspects), "doc_id")
     suspects = staged(suspects.withColumn("weight", F.octet_length("text") + _ROW_BYTES))
 
     dealt = _deal(suspects, F.col("anchor"), block_bytes // 2)
@@ -105,7 +105,7 @@ def _find_links(
     unsettled = _unsettled(_with_component(dealt.drop("text"), near_anchors))
     if unsettled.isEmpty():
         return links
-    visitors = join_few(suspects.select("doc_id", "text"), unsettled.select("doc_id"), ["doc_id"])
+    visitors = join_by_id(suspects.select("doc_id", "text"), unsettled.select("doc_id"), "doc_id")
     visits = join_stored(staged(_visits(unsettled, block_bytes)), visitors, ["doc_id"])
     return links.union(_link_tiles(visits, similarity))
 
@@ -118,7 +118,7 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = join_stored(rows, components.toDF("doc_id", "component"), ["doc_id"], "left")
+    labelled = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
@@ -128,18 +128,22 @@ def _deal(rows: DataFrame, crowd: Column, block_bytes: int) -> DataFrame:
     Small crowds stay whole and share blocks. A large one has blocks of its own, and is dealt over
     them twice, independently; for all others the second block is the first.
     """
-    rows = rows.withColumn("crowd", crowd)
-    weights = rows.groupBy("crowd").agg(F.sum("weight").alias("weight"))
-    weights = staged(weights.withColumn("is_large", F.col("weight") > block_bytes / 4))
-    small = weights.filter(~F.col("is_large")).agg(F.sum("weight")).first()[0] or 0
-    large = weights.filter("is_large").select("crowd", F.ceil(F.col("weight") / block_bytes))
-    shared = F.pmod(F.xxhash64("crowd"), F.lit(small // block_bytes + 1))
+    rows, weight, seen = rows.withColumn("crowd", crowd), F.col("weight"), Observation()
+    is_large = weight > block_bytes / 4
+    large = staged(
+        rows.groupBy("crowd")
+        .agg(F.sum(weight).alias("weight"))
+        .observe(seen, F.sum(F.when(~is_large, weight)).alias("small"))
+        .filter(is_large)
+        .select("crowd", F.ceil(weight / block_bytes).alias("parts"))
+    )
+    shared = F.pmod(F.xxhash64("crowd"), F.lit((seen.get["small"] or 0) // block_bytes + 1))
 
     def block(deal: int) -> Column:
         own = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col("parts")))
         return F.when(F.col("parts").isNull(), shared).otherwise(own)
 
-    sized = join_stored(rows, staged(large.toDF("crowd", "parts")), ["crowd"], "left")
+    sized = join_stored(rows, large, ["crowd"], "left")
     return sized.withColumns({"block": block(1), "second_block": block(2)}).drop("crowd", "parts")
 
 
