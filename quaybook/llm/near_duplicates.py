@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.batches import text_function
@@ -128,16 +128,13 @@ def _deal(rows: DataFrame, crowd: Column, block_bytes: int) -> DataFrame:
     Small crowds stay whole and share blocks. A large one has blocks of its own, and is dealt over
     them twice, independently; for all others the second block is the first.
     """
-    rows, weight, seen = rows.withColumn("crowd", crowd), F.col("weight"), Observation()
+    rows, weight = rows.withColumn("crowd", crowd), F.col("weight")
     is_large = weight > block_bytes / 4
-    large = staged(
-        rows.groupBy("crowd")
-        .agg(F.sum(weight).alias("weight"))
-        .observe(seen, F.sum(F.when(~is_large, weight)).alias("small"))
-        .filter(is_large)
-        .select("crowd", F.ceil(weight / block_bytes).alias("parts"))
-    )
-    shared = F.pmod(F.xxhash64("crowd"), F.lit((seen.get["small"] or 0) // block_bytes + 1))
+    weights = staged(rows.groupBy("crowd").agg(F.sum(weight).alias("weight")))
+    small = weights.filter(~is_large).agg(F.sum(weight)).first()[0] or 0
+    parts = F.ceil(weight / block_bytes).alias("parts")
+    large = staged(weights.filter(is_large).select("crowd", parts))
+    shared = F.pmod(F.xxhash64("crowd"), F.lit(small // block_bytes + 1))
 
     def block(deal: int) -> Column:
         own = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col("parts")))
