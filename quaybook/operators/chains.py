@@ -5,7 +5,7 @@ Each pass is stored until the next is done, which keeps plans short and lets a l
 one pass at most.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.operators.joins import join_stored
@@ -28,11 +28,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     # So once a pass ends no walk, only loops are left.
     open_before = None
     while True:
-        seen = Observation()
-        walks = passes.staged(walks.observe(seen, F.count_if(~F.col("has_ended")).alias("open")))
-        if seen.get["open"] in (0, open_before):
+        walks = passes.staged(walks)
+        still_open = walks.filter(~F.col("has_ended")).count()
+        if still_open in (0, open_before):
             break
-        walks, open_before = _extend(walks), seen.get["open"]
+        walks, open_before = _extend(walks), still_open
     ends = [F.when(F.col("has_ended"), F.col(name)).alias(name) for name in ("root", "depth")]
     return walks.select("node", *ends)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.functions.faults import fault_name
@@ -68,9 +68,8 @@ def export_table(files: Deliveries) -> DataFrame:
         lambda name: F.array_position("header", name).cast("int"),
     )
     cells = [field_at(F.col("fields"), F.col("numbers")[at]) for at in range(len(names))]
-    return _all_records(blocks.withColumn("numbers", numbers)).select(
-        *(null_if_missing(cell).alias(name) for cell, name in zip(cells, names))
-    )
+    records = _readable(blocks.withColumn("numbers", numbers)).dropna(subset="record_no")
+    return records.select(*(null_if_missing(cell).alias(name) for cell, name in zip(cells, names)))
 
 
 def export_ledger(files: Deliveries) -> DataFrame:
@@ -86,13 +85,12 @@ def export_ledger(files: Deliveries) -> DataFrame:
         F.when(F.col(f"{role}_no").isNull(), F.concat(F.lit(f"No {role} column in "), "file_path"))
         for role in ("code", "date", "weight")
     ]
-    seen = Observation()
-    records = _all_records(blocks.observe(seen, F.min(F.coalesce(*complaints)).alias("complaint")))
     texts = [null_if_missing(F.col(f"{role}_text")).alias(own[0]) for role, own in roles.items()]
-    ledger = staged(with_role_texts(records, roles).select(*texts))
-    if complaint := seen.get.get("complaint"):
+    records = with_role_texts(_readable(blocks), roles)
+    ledger = staged(records.select(*texts, "record_no", F.coalesce(*complaints).alias("complaint")))
+    if complaint := ledger.agg(F.min("complaint")).first()[0]:
         raise MissingColumnError(complaint)
-    return ledger
+    return ledger.dropna(subset="record_no").drop("record_no", "complaint")
 
 
 def roll_up_loose_ledgers(
@@ -112,12 +110,12 @@ def loose_ledger_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.report(scratch_folder(spark), "loose_monthly").rows
 
 
-def _all_records(blocks: DataFrame) -> DataFrame:
-    """The data records. A file that cannot be read as a table stops the job."""
+def _readable(blocks: DataFrame) -> DataFrame:
+    """The rows of ``explode_records``. A file that cannot be read as a table stops the job."""
     fault = fault_name(F.col("fault_rank"))
     stop = F.raise_error(F.format_string("Cannot read %s: %s", "file_path", fault))
-    is_record = F.when(fault.isNull(), F.col("record_no").isNotNull()).otherwise(stop)
-    return checked_records(blocks).filter(is_record)
+    record_no = F.when(fault.isNull(), F.col("record_no")).otherwise(stop)
+    return checked_records(blocks).withColumn("record_no", record_no)
 
 
 def _column_names(blocks: DataFrame) -> list[str]:
