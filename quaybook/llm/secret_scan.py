@@ -124,7 +124,8 @@ def scan_secrets(
         # The forest's own sampling follows the order of its input, so that order is fixed.
         training = _with_features(sample, dictionary).repartition(1).sortWithinPartitions(draw)
         forest = RandomForestClassifier(numTrees=40, maxDepth=10, seed=0).fit(staged(training))
-        scored = forest.transform(_with_features(candidates, dictionary))
+        # A copy lacks the training summary, which holds the session and may not be serializable.
+        scored = forest.copy().transform(_with_features(candidates, dictionary))
         probability = vector_to_array("probability")[1].alias("probability")
         judged = scored.select(*candidates.columns, probability)
     is_secret = F.coalesce(F.col("probability") >= least_probability, F.lit(True))

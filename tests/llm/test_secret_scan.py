@@ -4,6 +4,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quaybook.llm.secret_scan import corpus_dictionary, find_candidates, scan_secrets
@@ -50,6 +51,16 @@ def test_false_positives_are_removed_from_held_out_findings(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_forest_reaches_its_tasks_in_a_session_that_has_observed_metrics(spark):
+    observing, metrics = spark.newSession(), Observation()
+    observing.range(3).observe(metrics, F.count("*").alias("rows")).collect()
+    assert metrics.get == {"rows": 3}
+    documents = corpus(observing, [(1, f"token = {TOKEN * 2}"), (2, f"commit {TOKEN * 2}")])
+    findings = table(observing, invented(140, seed=2), FINDING)
+    found = scan_secrets(documents, findings, F.lit("app/run.py"))
+    assert_same_rows(found.select("doc_id", "is_secret"), [(1, True), (2, False)])
+
+
 def test_candidates_have_their_places_and_neighbours(spark):
     texts = [
         f'😀 API_KEY = "hunter22", {TOKEN}; Note: something',
