@@ -81,7 +81,8 @@ def _classify(training: DataFrame, wanted: DataFrame) -> DataFrame:
         "guess": F.col("prediction").cast("int"),
         "certainty": F.array_max(vector_to_array("probability")),
     }
-    return forest.fit(training).transform(wanted).withColumns(guesses)
+    # A copy lacks the training summary, which holds the session and may not be serializable.
+    return forest.fit(training).copy().transform(wanted).withColumns(guesses)
 
 
 def _features() -> list[Column]:

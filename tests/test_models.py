@@ -7,6 +7,7 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import NUMBER
@@ -246,6 +247,14 @@ def test_column_roles_are_recognized_without_headers_or_order(spark, large_dir):
     }
 
 
+def test_column_roles_are_predicted_in_a_session_that_has_observed_metrics(spark, samples):
+    observing, metrics = spark.newSession(), Observation()
+    observing.range(3).observe(metrics, F.count("*").alias("rows")).collect()
+    assert metrics.get == {"rows": 3}
+    found = column_roles.column_role_model(observing, str(samples / "sf0.01")).collect()
+    assert {row.predicted_role for row in found} == set(column_roles.ROLES)
+
+
 def test_planted_breaks_are_found_and_told_apart(spark):
     draw = random.Random(4)
 
