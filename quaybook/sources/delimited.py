@@ -1,5 +1,7 @@
 """Headed text tables of a known dialect, read by Spark's own splittable CSV reader."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -56,9 +58,14 @@ def read_delimited(
     )
 
 
-def cast_inferred_types(table: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that fits all its cells; missing ones are null."""
-    texts = {name: column_named(name) for name, kind in table.dtypes if kind == "string"}
+def cast_inferred_types(table: DataFrame, keep_as_text: Collection[str] = ()) -> DataFrame:
+    """Give each text column the narrowest type that fits all its cells; missing ones are null.
+
+    Digits become a number even if they begin with zeros, so name the columns that hold codes in
+    ``keep_as_text``. These stay as they are.
+    """
+    names = (name for name, kind in table.dtypes if kind == "string" and name not in keep_as_text)
+    texts = {name: column_named(name) for name in names}
     if not texts:
         return table
     kinds = table.agg(*map(inferred_type, texts.values())).first()

@@ -195,3 +195,9 @@ def test_types_are_inferred_from_all_cells(spark):
     table = cast_inferred_types(text_frame(spark, "i;d;b;s;e\n 1;1;TRUE;1;NA\nNA;2.5e1;false;1,5;"))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert_same_rows(table, [(1, 1.0, True, "1", None), (None, 25.0, False, "1,5", None)])
+
+
+def test_codes_that_are_kept_as_text_keep_their_leading_zeros(spark):
+    table = text_frame(spark, "code;number\n0504;0504\n504;504")
+    typed = cast_inferred_types(table, keep_as_text=["code"])
+    assert_same_rows(typed, [("0504", 504), ("504", 504)])
