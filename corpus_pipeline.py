@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quaybook.llm.decontamination import drop_contaminated
 from quaybook.llm.mixing import cyclic_weights, mix_sources
 from quaybook.llm.near_duplicates import drop_near_duplicates
-from quaybook.llm.privacy import sanitise
+from quaybook.llm.privacy import Policy, sanitise
 from quaybook.llm.quality import keep_good_documents
 from quaybook.llm.queries import SOURCE_WEIGHTS
 from quaybook.session import build_session
@@ -40,8 +40,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask addresses and numbers, and the terms that would reveal them; null texts stay null."""
-    return sanitise(docs, length_column="n_chars")
+    """Mask addresses and numbers, and the terms that would reveal them; null texts stay null.
+
+    Copies are gone by now and most addresses stand in one document, so every mention counts.
+    """
+    return sanitise(docs, Policy(least_documents=1), length_column="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

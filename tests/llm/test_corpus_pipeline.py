@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from quaybook.sinks.scratch import staged
 from quaybook.sources.tables import read_table
-from tests.llm.made_up import corpus, edited, handed_on, prose, table
+from tests.llm.made_up import corpus, edited, handed_on, prose, table, words
 from tests.support.compare import assert_same_rows
 
 ITEM = prose(30, "item")
@@ -34,7 +34,10 @@ def folder(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, folder):
-    masked = {90: f"{prose(150, 90)} [EMAIL]"}
+    # Among 32 documents, a word beside the address reveals it if at most one other has that word.
+    own, stand_ins = words(150, 90), {0: "", 1: "[WORD]"}
+    elsewhere = {word: sum(word in text.split() for text in CLEAN.values()) for word in own[-10:]}
+    masked = {90: " ".join(stand_ins.get(elsewhere.get(word), word) for word in own) + " [EMAIL]"}
     expected = [
         CLEAN | COPIES | CONTAMINATED | PRIVATE,
         CLEAN | CONTAMINATED | PRIVATE,
@@ -53,6 +56,15 @@ def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, folder)
     assert {row.copy_no_ for row in result.collect()} == {1, 2, 3}
 
 
+def test_an_address_in_one_document_loses_the_terms_that_reveal_it(spark, folder):
+    texts = ["ask Quillon of Fjordvik at q@post.example", "Fjordvik lies north"]
+    texts += [f"ask at the end of {number}" for number in range(100)]
+    documents = corpus(spark, enumerate(texts))
+    result = corpus_pipeline.mask_personal_data(spark, documents, folder)
+    masked = [text for _, text in handed_on(result, documents)]
+    assert masked == ["ask  of [NAME] at [EMAIL]", *texts[1:]]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[2:])
 def test_later_stages_take_the_odd_rows_that_earlier_ones_would_remove(spark, folder, name, stage):
     result = stage(spark, read_table(spark, folder, "documents"), folder).collect()
