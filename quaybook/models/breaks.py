@@ -14,6 +14,7 @@ from quaybook.models.gaps import SERIES, coverage_changes
 from quaybook.operators.crosstab import latest_figures
 from quaybook.operators.ledger import current_sales_lines
 from quaybook.operators.monthly import PERIOD
+from quaybook.operators.windows import spread_for_windows
 from quaybook.sinks.scratch import staged
 from quaybook.sources.tables import read_ledger, read_sheets, read_table
 
@@ -139,9 +140,9 @@ def _year_on_year_shifts(series: DataFrame) -> DataFrame:
     season = F.avg(log_weight).over(same_month) - F.avg(log_weight).over(_own_series())
     noise = F.greatest(F.median("step").over(_own_series()) / _MEDIAN_STEP, F.lit(_LEAST_NOISE))
     error = F.col("noise") * F.sqrt(F.pow("months_before", -1) + F.pow("months_after", -1))
+    reported = series.filter(F.col("weight") > 0)
     return (
-        series.filter(F.col("weight") > 0)
-        .repartition("receiver_id")
+        spread_for_windows(reported, reported.count(), "receiver_id")
         .withColumn("index", month_index(F.col("year"), F.col("month")))
         .withColumn("level", log_weight - season)
         .withColumn("step", F.abs(level - F.lag(level).over(_own_series().orderBy("index"))))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.dates import month_index, year_and_month_of_index
 from quaybook.operators.joins import look_up
+from quaybook.operators.windows import spread_for_windows
+from quaybook.sinks.scratch import staged
 
 SERIES = ("receiver_id", "source")
 
@@ -66,8 +68,10 @@ def _calendar(series: DataFrame) -> DataFrame:
         .agg(F.min("busy").alias("first"), F.max("busy").alias("last"))
     )
     months = reported.groupBy(*SERIES).agg(F.collect_set("index").alias("months"))
+    spanned = staged(look_up(months, spans, ["source"]))
+    (month_count,) = spanned.agg(F.sum(F.col("last") - F.col("first") + 1)).first()
     return (
-        look_up(months, spans, ["source"])
+        spread_for_windows(spanned, month_count or 0, *SERIES)
         .withColumn("index", F.explode(F.sequence("first", "last")))
         .withColumn("is_reported", F.array_contains("months", F.col("index")))
         .drop("months")

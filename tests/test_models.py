@@ -11,7 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quaybook.functions.numbers import NUMBER
-from quaybook.models import breaks, column_roles, crosstab_fits, forecast, prices, segments
+from quaybook.models import breaks, column_roles, crosstab_fits, forecast, gaps, prices, segments
 from quaybook.operators.ledger import bind_ledger, sales_lines
 from quaybook.sources.tables import bind_sheets, read_ledger, read_sheets, read_table
 from quaybook.vocabulary import LEDGER_ALIASES, MONTH_NAMES
@@ -293,6 +293,22 @@ def test_planted_breaks_are_found_and_told_apart(spark):
     )
 
 
+def test_series_are_divided_among_tasks_by_their_months_not_their_bytes(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    monthly = spark.range(25_000 * 96).selectExpr(
+        "id div 96 AS receiver_id",
+        "'ledger' AS source",
+        "int(2018 + id % 96 div 12) AS year",
+        "int(id % 12 + 1) AS month",
+        "1D AS weight",
+        "1D AS parts",
+    )
+    sparse = monthly.filter("year * 100 + month IN (201801, 202512)")
+    for months in (breaks._year_on_year_shifts(monthly), gaps._calendar(sparse)):
+        sizes = [size for _, size in months.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 25_000 * 96 and max(sizes) < 250_000
+
+
 def test_a_change_to_kilograms_stands_out_in_the_sample_ledger(spark, large_dir, large_sales):
     by_receiver = plain.groups(large_sales, attrgetter("receiver_id"))
     changed = sorted(filter(None, by_receiver), key=lambda each: -len(by_receiver[each]))[:50]
