@@ -65,7 +65,8 @@ class EditionSeries:
         sheet = ["sheet_id", "receiver_id", "origin"]
         stated = pick_figures(sheets, sheet, earliest=F.min, latest=F.max)
         known = self.editions.versions_of(sheets).filter("is_new").select(*_EDITION_KEY)
-        compared = look_up(stated, known.withColumn("is_known", F.lit(True)), _EDITION_KEY, "left")
+        flagged = known.withColumn("is_known", F.lit(True))
+        compared = look_up(stated, flagged, _EDITION_KEY, "left", bare_keys=True)
         return compared.withColumn("is_new", F.col("is_known").isNull())
 
     def _series_changes(self, editions: DataFrame) -> DataFrame:

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
     """The rows that all scans of an action take from files, by an event log in a new ``folder``."""
+    tasks = task_metrics(spark, action, folder)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict]:
+    """What Spark measures for each task of an action, by an event log in a new ``folder``."""
     folder.mkdir()
     context, jvm = spark._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false")
@@ -28,8 +34,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path) -
         context.removeSparkListener(log)
         log.stop()
     lines = (line for file in folder.glob("*/events*") for line in file.read_text().splitlines())
-    tasks = (json.loads(line) for line in lines if '"Task Metrics"' in line)
-    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+    return [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
 
 
 def shuffled_columns(table: DataFrame) -> list[str]:

@@ -5,10 +5,22 @@ from pyspark.sql import functions as F
 
 from quaybook.maintenance import corrections, editions, extracts
 from quaybook.operators.monthly import project_monthly, published_totals
+from quaybook.sinks.scratch import staged
 from quaybook.sources.tables import bind_sheets, read_table
+from quaybook.vocabulary import MONTH_NAMES
 from tests.support import awkward, plain
-from tests.support.build import data_folder, delivery, extract, frame, line, read_rows
+from tests.support.build import (
+    YEARS,
+    data_folder,
+    delivery,
+    extract,
+    frame,
+    line,
+    read_rows,
+    sheet_row,
+)
 from tests.support.compare import assert_same_rows, stated_result, tuples
+from tests.support.meters import task_metrics
 from tests.support.stops import stop_at_marker
 
 
@@ -85,6 +97,27 @@ def test_sheets_may_come_in_parts_out_of_order_and_twice(spark, output):
     assert_same_rows(series.read().rejected, [(41, 1, 2021, "5 t")])
 
 
+def test_the_keys_of_a_large_load_do_not_pass_through_the_driver(spark, setting, tmp_path, output):
+    setting("spark.sql.autoBroadcastJoinThreshold", "2m")
+    figures = {f"y{year}": "1" for year in YEARS}
+    rows = [sheet_row(1, month, name, **figures) for month, name in enumerate(MONTH_NAMES, 1)]
+    varied = {name: F.abs(F.hash("id", "row_no", F.lit(name))).cast("string") for name in figures}
+    ids = {"sheet_id": F.col("id"), "receiver_id": F.xxhash64("id")}
+    copies = frame(spark, "crosstab_rows", rows).crossJoin(spark.range(2_000))
+    sheets = bind_sheets(staged(copies.withColumns(varied | ids).drop("id")))
+    series = editions.EditionSeries(spark, output)
+
+    def merge_twice():
+        for label in ("all", "all again"):
+            series.record(label, sheets)
+            series.settle()
+
+    tasks = task_metrics(spark, merge_twice, tmp_path / "events")
+    # Every task sends a few kilobytes of its own metrics.
+    assert sum(max(task["Result Size"] - 20_000, 0) for task in tasks) < 500_000
+    assert tuples(series.read().rows.groupBy("editions").count()) == [(1, 2_000 * 12 * len(YEARS))]
+
+
 def test_a_refresh_replaces_whole_extracts_and_only_with_sound_newer_ones(spark, output):
     def refreshed(*rows):
         table = extracts.ExtractMonths(spark, output)
