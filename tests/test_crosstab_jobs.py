@@ -97,7 +97,14 @@ def test_publishing_a_folder_replaces_domestic_first_and_keeps_it(spark, tmp_pat
     assert crosstabs.publish_crosstabs(str(raw), output).rows.count() == 2 * (1 + 2)
 
     (raw / DOMESTIC.crosstab_file).write_text(CROSSTAB)
-    domestic_then_failure = [crosstabs.current_file_cells(str(raw), DOMESTIC), OSError()]
+    domestic = crosstabs.current_file_cells(str(raw), DOMESTIC)
+
+    def domestic_then_failure(files, origin, *options):
+        # Both origins are read at once, so either may be asked for first.
+        if origin == FOREIGN:
+            raise OSError
+        return domestic
+
     with patch.object(crosstabs, "current_file_cells", side_effect=domestic_then_failure):
         with pytest.raises(OSError):
             crosstabs.publish_crosstabs(str(raw), output)
