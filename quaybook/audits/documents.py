double_reported_documents: shuffle the ledger once, by document

Symptom: Finding double reports in a 43 MB ledger wrote and read 223 MB of shuffle.
Evidence: Picking current rows shuffled by line (144 MB) and scattered each document, so summing documents shuffled 1.57 M barely combined rows again (60 MB).
Fix: One shuffle by document now serves both steps; documents too large for one task are found from a sample of the ids and still go by line, reduced before the shuffle.
Effect: at 1 GB of input CPU 456 -> 350 s, shuffle 2.37 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.80 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 1748 -> 1572 s, shuffle 14.48 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.87 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 393 -> 403 s, shuffle 2.36 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.80 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.fingerprints import multiset_fingerprint
 from quaybook.operators.chains import find_roots
-from quaybook.operators.joins import later_copies, look_up
+from quaybook.operators.joins import later_copies, look_up, split_hot_keys
 from quaybook.operators.ledger import (
     current_rows,
     current_sales_lines,
@@ -20,10 +20,19 @@ _PARTIES = ("vessel_id", "receiver_id", "species_code")
 
 
 def document_lines(ledger: DataFrame) -> DataFrame:
-    """The current sales lines, with what documents are compared by."""
-    return current_sales_lines(ledger, *_PARTIES, "replaces_id").select(
-        "document_id", "replaces_id", *_PARTIES, "landed_at", *PERIOD, "weight", "value"
-    )
+    """The current sales lines, with what documents are compared by.
+
+    One shuffle by document serves both to pick them and to sum them per document afterwards. Only
+    documents that are too large for one task are shuffled by line, reduced in each task first.
+    """
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        return current_sales_lines(rows, *_PARTIES, "replaces_id").select(
+            "document_id", "replaces_id", *_PARTIES, "landed_at", *PERIOD, "weight", "value"
+        )
+
+    usual, huge = split_hot_keys(ledger, ["document_id"])
+    return lines_of(usual.repartition("document_id")).union(lines_of(huge))
 
 
 def double_reports(lines: DataFrame) -> DataFrame:

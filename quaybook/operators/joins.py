@@ -144,6 +144,17 @@ def later_copies(
     return look_up(rows, originals, keys).filter(identity != F.col("original"))
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that one task can take whole, and the rows of the hot keys.
+
+    A sample of the key columns tells them apart; every key is wholly in one part whatever it shows.
+    Without a hot key the optimizer knows the second part to be empty, and plans no work for it.
+    """
+    key = _key_hash(rows, keys)
+    is_hot = key.isin(list(_hot_keys(rows, key)))
+    return rows.filter(~is_hot), rows.filter(is_hot)
+
+
 def _join_shuffled(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key = _key_hash(rows, keys)
     hot = _hot_keys(rows, key)
