monthly_overcount_audit: shuffle the ledger once, by document

Symptom: Auditing a 43 MB ledger wrote and read 179 MB of shuffle.
Evidence: Summing copies shuffled 2.30 M of 2.34 M rows (83 MB), and the window that compares versions shuffled them again by other keys (96 MB).
Fix: The parsed rows are shuffled once by document and sorted once for both steps; only documents too large for one task are still summed first and compared by line in bands.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 346 s, shuffle 1.93 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1347 -> 1216 s, shuffle 11.69 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.17 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 448 -> 318 s, shuffle 1.93 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.36 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.numbers import document_code, sum_where
 from quaybook.functions.text import is_missing
 from quaybook.operators.columns import with_pinned_column
-from quaybook.operators.joins import look_up
+from quaybook.operators.joins import look_up, split_hot_keys
 from quaybook.operators.ledger import (
     LINE_KEY,
     ROLE_COLUMNS,
@@ -90,27 +90,34 @@ def ledger_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def overcounts(ledger: DataFrame, versions_per_task: int = VERSIONS_PER_TASK) -> DataFrame:
     """Each month's sales lines divided into current ones, repeats of these, and outdated versions.
 
-    Copies are summed before a line's versions are compared. Should a line have very many versions,
-    they are compared in bands, and its highest one is looked up.
+    Copies are summed before a line's versions are compared, and one shuffle by document serves both
+    steps. Only documents that are too large for one task are summed in each task and shuffled by
+    line. Should such a line have very many versions, they are compared in bands, and its highest
+    one is looked up.
     """
     version, rows, weight = F.col("version_no"), F.col("rows"), F.col("weight")
-    period = [F.when(F.col("is_sale"), F.col(name)).alias(name) for name in PERIOD]
+    period = {name: F.when(F.col("is_sale"), F.col(name)) for name in PERIOD}
+    band = F.greatest(F.floor(version / versions_per_task), F.lit(0))
+    usual, huge = split_hot_keys(ledger, ["document_id"])
     long_lines = (
-        ledger.filter(version >= versions_per_task)
+        huge.filter(version >= versions_per_task)
         .groupBy(*LINE_KEY)
         .agg(F.max(version).alias("highest"))
     )
-    copies = (
-        parse_rows(look_up(ledger, long_lines, LINE_KEY, "left"))
-        .groupBy(*LINE_KEY, "version_no", "highest", *period)
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(weight).alias("weight"),
-            F.max("received_at").alias("received_at"),
-            F.max_by(weight, "received_at").alias("last_weight"),
-        )
+    spread = (
+        parse_rows(look_up(huge, long_lines, LINE_KEY, "left"))
+        .withColumns(period)
+        .withColumn("band", band)
     )
-    band = Window.partitionBy(*LINE_KEY, F.greatest(F.floor(version / versions_per_task), F.lit(0)))
+    # No look-up finds a line without a whole key, so its bands stay apart in any document.
+    lacks_key = F.col("document_id").isNull() | F.col("line_no").isNull()
+    gathered = (
+        parse_rows(usual)
+        .withColumns(period)
+        .repartition("document_id")
+        .withColumns({"highest": F.lit(None).cast("int"), "band": F.when(lacks_key, band)})
+    )
+    copies = _summed_copies(gathered).union(_summed_copies(spread))
     is_outdated = version < F.coalesce("highest", "newest.version_no")
     is_current = ~is_outdated & (F.col("received_at") == F.col("newest.received_at"))
     current_rows = F.count_if(is_current)
@@ -124,8 +131,7 @@ def overcounts(ledger: DataFrame, versions_per_task: int = VERSIONS_PER_TASK) ->
         "outdated_weight": sum_where(is_outdated, weight).cast("double"),
     }
     return (
-        copies.withColumn("newest", F.max(F.struct(*VERSION_ORDER)).over(band))
-        .filter(F.col("month").isNotNull())
+        copies.filter(F.col("month").isNotNull())
         .groupBy(*PERIOD)
         .agg(*(total.alias(name) for name, total in classes.items()))
     )
@@ -134,3 +140,21 @@ def overcounts(ledger: DataFrame, versions_per_task: int = VERSIONS_PER_TASK) ->
 def monthly_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeats and outdated versions inflate each month of the ledger's rollup."""
     return overcounts(read_ledger(spark, data_dir))
+
+
+def _summed_copies(rows: DataFrame) -> DataFrame:
+    """The sums of each version of a line per month, with the ``newest`` arrival in its band."""
+    arrival = F.struct("received_at", F.col("weight").alias("last_weight"))
+    newest = F.max(F.struct(*VERSION_ORDER)).over(Window.partitionBy(*LINE_KEY, "band"))
+    # Spark sorts to aggregate a struct, and with the window's keys in front one sort serves both.
+    return (
+        rows.groupBy(*LINE_KEY, "band", "version_no", *PERIOD)
+        .agg(
+            F.max("highest").alias("highest"),
+            F.count("*").alias("rows"),
+            F.sum("weight").alias("weight"),
+            F.max_by(arrival, "received_at").alias("last"),
+        )
+        .select("*", "last.*")
+        .withColumn("newest", newest)
+    )

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from quaybook.audits.documents import double_reported_documents
+from quaybook.audits.ledger import monthly_overcount_audit
 from tests.support.build import data_folder, line
 from tests.support.compare import assert_same_rows, stated_result
 from tests.support.meters import task_metrics
@@ -20,7 +21,7 @@ HUGE = {
     "versions": lambda n: line(-1, version_no=100 * n, rundvekt=str(n)),
     "copies": lambda n: line(-1, received_at=datetime(2024, 1, 16) + timedelta(seconds=n)),
 }
-AUDITS = [double_reported_documents]
+AUDITS = [double_reported_documents, monthly_overcount_audit]
 
 
 def shuffled_rows(spark, audit, data_dir, folder) -> list[int]:
@@ -36,6 +37,18 @@ def test_the_lines_are_shuffled_once(spark, setting, tmp_path, audit):
     assert sum(shuffled_rows(spark, audit, data_dir, tmp_path / "events")) < 1.25 * len(USUAL)
 
 
+def test_one_sort_serves_to_sum_copies_and_compare_versions(spark, tmp_path):
+    months = monthly_overcount_audit(spark, data_folder(tmp_path, landing_lines=USUAL))
+    assert months._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_high_version_numbers_cost_no_second_shuffle(spark, tmp_path):
+    data_dir = data_folder(tmp_path, landing_lines=[row | {"version_no": 20_000} for row in USUAL])
+    received = shuffled_rows(spark, monthly_overcount_audit, data_dir, tmp_path / "events")
+    assert sum(received) < 1.25 * len(USUAL)
+
+
 @pytest.mark.parametrize("audit", AUDITS)
 @pytest.mark.parametrize("row", HUGE.values(), ids=HUGE)
 def test_no_task_receives_a_huge_document(spark, setting, tmp_path, audit, row):
@@ -73,6 +86,31 @@ def test_double_reports_among_nulls_repeats_and_withdrawn_lines(spark, tmp_path)
     assert_same_rows(found, [(2, 1, 1, 1.0), (3, 1, 1, 1.0), (6, None, 1, 7.0)])
 
 
+def test_overcounts_among_nulls_repeats_and_withdrawn_lines(spark, tmp_path):
+    by_month = {
+        1: [line(None), line(None), line(None, version_no=-1, rundvekt="4")],
+        2: [line(2, line_no=None), line(2, line_no=None, version_no=1, rundvekt=None)],
+        3: [line(3), line(3, version_no=20_000, dokumenttype=None)],
+        4: [line(4, received_at=None), line(5, version_no=None)],
+        5: [line(6), line(6, received_at=datetime(2024, 6, 1), rundvekt="2")],
+        6: [line(7, line_no=None), line(7, line_no=None, version_no=20_000)],
+    }
+    rows = [
+        row | {"landingsdato": f"2024-{month}-15"} for month in by_month for row in by_month[month]
+    ]
+    assert_same_rows(
+        monthly_overcount_audit(spark, data_folder(tmp_path, landing_lines=rows)),
+        [
+            (2024, 1, 1, 1, 1, 1.0, 1.0, 4.0),
+            (2024, 2, 1, 0, 1, 0.0, 0.0, 1.0),
+            (2024, 3, 0, 0, 1, 0.0, 0.0, 1.0),
+            (2024, 4, 0, 2, 0, 0.0, 1.0, 0.0),
+            (2024, 5, 1, 1, 0, 2.0, 1.0, 0.0),
+            (2024, 6, 2, 0, 0, 2.0, 0.0, 0.0),
+        ],
+    )
+
+
 @pytest.mark.parametrize("audit", AUDITS)
 def test_an_empty_ledger_has_nothing_to_report(spark, tmp_path, audit):
     assert_same_rows(audit(spark, data_folder(tmp_path, landing_lines=[])), [])
